@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +14,7 @@ from clickmart.operators.events import device_events
 from clickmart.operators.sessions import merge_sessions, number_sessions, session_pieces
 from clickmart.plans.models.holdout import DEFAULT_CUTOFF, midnight
 from clickmart.schemas import CART_ADD, PURCHASE
-from clickmart.session import materialize_measured
+from clickmart.session import materialize_measured, scratch_folder
 from clickmart.sources.tables import read_table
 
 FEATURES = (
