@@ -11,7 +11,7 @@ from clickmart.schemas import EVENT, ddl
 ACCEPTED = "accepted"
 
 # Every quantifier below is possessive, so matching takes linear time and no stack.
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'
 _ONLY_STRICT_STRINGS = rf"""\A(?:[^"']++|{_STRING})*+\z"""
 _NON_FINITE = r"NaN|-?Infinity"
 _NULL_LITERAL = r"\A[ \t\r\n]*+null[ \t\r\n]*+\z"

@@ -132,17 +132,24 @@ def dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each star table: its rows, its distinct keys (null is one) and the sum of its keys."""
-
-    def totals(name: str) -> DataFrame:
-        counts = tables[name].groupBy(F.col(STAR_KEYS[name]).cast("long").alias("key")).count()
-        return counts.agg(
-            F.lit(name).alias("table_name"),
-            F.zeroifnull(F.sum("count")).alias("row_count"),
-            F.count("*").alias("distinct_keys"),
-            F.zeroifnull(F.sum(F.col("key") * F.col("count"))).alias("key_sum"),
+    stored = (
+        rows.selectExpr(f"'{name}' AS table_name", f"bigint({STAR_KEYS[name]}) AS key", "1 AS n")
+        for name, rows in tables.items()
+    )
+    # One row that counts for nothing keeps an empty table in the report.
+    names = tables[FACT_TABLE].sparkSession.range(1, numPartitions=1)
+    names = names.select(F.explode(F.lit(list(tables))).alias("table_name"))
+    return (
+        union_all([*stored, names])
+        .groupBy("table_name", "key")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("table_name")
+        .agg(
+            F.zeroifnull(F.sum("n")).alias("row_count"),
+            F.count("n").alias("distinct_keys"),
+            F.zeroifnull(F.sum(F.col("key") * F.col("n"))).alias("key_sum"),
         )
-
-    return union_all(map(totals, tables))
+    )
 
 
 def id_keys(events: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -40,7 +40,7 @@ def segment_devices(behaviour: DataFrame, segments: int = 5) -> DataFrame:
     points, found = materialize_measured(
         devices.groupBy(*MEASURES).count(), "points", points=F.count("*")
     )
-    if not found["points"]:
+    if found["points"] < 2:
         return devices.withColumn("segment", F.lit(0))
     centres = _centres(points, min(segments, found["points"]))
     return devices.withColumn("segment", _nearest(centres)["segment"])
@@ -66,7 +66,7 @@ def _nearest(centres: list[Centre]) -> Column:
 
 def _centres(points: DataFrame, wanted: int) -> list[Centre]:
     """Exactly ``wanted`` centres that all have points, from the least active to the most."""
-    k_means = KMeans(k=max(wanted, 2), weightCol="count", maxIter=100, tol=1e-3, seed=7)
+    k_means = KMeans(k=wanted, weightCol="count", maxIter=100, tol=1e-3, seed=7)
     model = k_means.fit(points.withColumn("features", array_to_vector(_point())))
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:

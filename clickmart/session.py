@@ -5,10 +5,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -20,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and loops repeat more plans than the default cache of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -47,7 +52,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="clickmart-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+        spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/clickmart/{label}-{uuid.uuid4().hex}"
 
 
@@ -79,9 +84,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, action: Callable[[str], object], names: Iterable[str]) -> None:
-    """Run a Spark action for a few tables at once, since one small table cannot fill a cluster."""
+def side_by_side(
+    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
+) -> dict[str, Result]:
+    """Run a Spark action for a few tables at once, since one small table cannot fill a cluster.
+
+    All actions end before this returns, or raises the error of the first name that failed.
+    """
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
-    for run in runs:
-        run.result()
+        runs = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+    return {name: run.result() for name, run in runs.items()}

@@ -6,7 +6,8 @@ checkpoints, this needs storage with an atomic rename and one writer per table.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,14 +57,27 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store rows as the named batch, unless that batch is stored already."""
-        if self.holds(batch):
-            return
+        if not self.holds(batch):
+            with self.staged(rows, batch) as publish:
+                publish()
+
+    @contextmanager
+    def staged(self, rows: DataFrame, batch: str) -> Iterator[Callable[[], None]]:
+        """Write a batch out of sight, and provide the quick step that makes it visible."""
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
+
+        def publish() -> None:
+            folder = self._hadoop_path(self._folder(batch))
+            if self.holds(batch) or not self._files.rename(self._hadoop_path(pending), folder):
+                raise OSError(f"Could not publish batch {batch} of {self.path}")
+
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items())
-        write_parquet(rows.selectExpr(*typed), pending, self._partition_by)
-        folder = self._folder(batch)
-        if not self._files.rename(self._hadoop_path(pending), self._hadoop_path(folder)):
-            raise OSError(f"Could not publish {folder}")
+        try:
+            write_parquet(rows.selectExpr(*typed), pending, self._partition_by)
+            yield publish
+        finally:
+            # This call made the pending folder, which is still there only if it was not published.
+            self._files.delete(self._hadoop_path(pending), True)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """All stored rows, or those of the named batches."""

@@ -65,7 +65,14 @@ def start_topic_scan(spark: SparkSession, topic: Topic, folder: str, run: Run) -
         )
     )
     table = extent_table(spark, folder)
-    return start_batches(extents, lambda rows, _: table.replace(rows), run, "complete")
+
+    def store(changed: DataFrame, batch: str) -> None:
+        with cached(changed):
+            # Spark saves a batch's state only if it is read, even when the table holds it already.
+            changed.count()
+            table.upsert(changed, batch)
+
+    return start_batches(extents, store, run, "update")
 
 
 def topic_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,20 +1,21 @@
 """Running SQL on a data folder with DuckDB, and comparing tables regardless of row order."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickmart.schemas import TABLES
 from clickmart.statements import completed
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a complete statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
