@@ -16,7 +16,8 @@ OTHER = "Other"
 _ANDROID_MODEL = r"(?s)\A(?>.*?\(Linux; Android )(?>.*?; )(.*?)(?: Build/|\) AppleWebKit)"
 
 
-def _mentions(agent: Column, *markers: str) -> Column:
+def mentions(agent: Column, *markers: str) -> Column:
+    """True if the agent contains any of the markers, in exactly that case."""
     return reduce(or_, (agent.contains(marker) for marker in markers))
 
 
@@ -32,9 +33,9 @@ def browser_family(agent: Column) -> Column:
     """One of seven major browser families, or 'Other'."""
     mobile, chrome, safari = (agent.contains(word) for word in ("Mobile", "Chrome/", "Safari/"))
     rules = [
-        (_mentions(agent, "Edg/", "EdgA/", "EdgiOS/"), "Edge"),
+        (mentions(agent, "Edg/", "EdgA/", "EdgiOS/"), "Edge"),
         (agent.contains("OPR/"), "Opera"),
-        (_mentions(agent, "Firefox/", "FxiOS/"), "Firefox"),
+        (mentions(agent, "Firefox/", "FxiOS/"), "Firefox"),
         (agent.contains("CriOS/") | (chrome & mobile), "Chrome Mobile"),
         (chrome, "Chrome"),
         (safari & mobile, "Mobile Safari"),
@@ -46,7 +47,7 @@ def browser_family(agent: Column) -> Column:
 def operating_system(agent: Column) -> Column:
     """One of five operating systems, or 'Other'."""
     rules = [
-        (_mentions(agent, "iPhone", "iPad"), "iOS"),
+        (mentions(agent, "iPhone", "iPad"), "iOS"),
         (agent.contains("Android"), "Android"),
         (agent.contains("Windows"), "Windows"),
         (agent.contains("Macintosh"), "macOS"),
@@ -62,7 +63,7 @@ def device_type(agent: Column) -> Column:
         (agent.rlike("(?i)bot|spider"), "bot"),
         (agent.contains("iPad") | (agent.contains("Android") & ~mobile), "tablet"),
         (agent.contains("iPhone") | mobile, "phone"),
-        (_mentions(agent, "Windows", "Macintosh", "Linux"), "desktop"),
+        (mentions(agent, "Windows", "Macintosh", "Linux"), "desktop"),
     ]
     return _first_label(agent, rules, "other")
 

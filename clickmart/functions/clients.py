@@ -1,9 +1,11 @@
 """The precise client behind a user agent: robots, in-app browsers and rare browsers by name."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickmart.functions.agents import OTHER
+from clickmart.functions.agents import OTHER, mentions
 
 # Product tokens that identify a client, with its family. The first one present decides.
 _FAMILY_BY_TOKEN = {
@@ -81,7 +83,7 @@ _FAMILY_BY_TOKEN = {
 }
 
 # Tokens that mean another edition when the agent also says 'Mobile' or 'Tablet'.
-_MOBILE_FAMILY_BY_TOKEN = {
+_HANDHELD_EDITIONS = {
     "Edge": "Edge Mobile",
     "OPR": "Opera Mobile",
     "Firefox": "Firefox Mobile",
@@ -91,20 +93,22 @@ _MOBILE_FAMILY_BY_TOKEN = {
 
 _SEPARATORS = r"[\s/;,()\[\]]+"
 
+_ROBOT_WORDS = ("bot", "spider", "crawler", "scraper")
+
 # A robot's own name. Links in the agent are skipped, and so is the phone maker Cubot.
-_ROBOT = r"(?i)(?:\A|[\s;(])(?!cubot)([\w.-]*?(?:bot|spider|crawler|scraper)(?![a-z])[\w-]*+)"
+_ROBOT = rf"(?i)(?:\A|[\s;(])(?!cubot)([\w.-]*?(?:{'|'.join(_ROBOT_WORDS)})(?![a-z])[\w-]*+)"
 
 # Libraries and apps that imitate no browser start with their own name and version.
 _LEADING_PRODUCT = r"\A(?!Mozilla/)([A-Za-z][\w.-]*+)/v?\d"
 
 
-def _texts(values) -> Column:
+def _texts(values: Iterable[str]) -> Column:
     """An array of constant texts, sent to the JVM in one call and folded by the optimizer."""
     return F.split(F.lit("\n".join(values)), "\n")
 
 
-def _lookup(table: dict[str, str], key: Column) -> Column:
-    return F.try_element_at(F.map_from_arrays(_texts(table), _texts(table.values())), key)
+def _constant_map(table: dict[str, str]) -> Column:
+    return F.map_from_arrays(_texts(table), _texts(table.values()))
 
 
 def _captured(agent: Column, pattern: str) -> Column:
@@ -117,11 +121,13 @@ def client_family(agent: Column) -> Column:
     Robots and HTTP libraries are reported under the name they give, so new ones need no rule.
     """
     token = F.get(F.array_intersect(_texts(_FAMILY_BY_TOKEN), F.split(agent, _SEPARATORS)), 0)
-    handheld = agent.contains("Mobile") | agent.contains("Tablet")
+    families = F.when(
+        mentions(agent, "Mobile", "Tablet"), _constant_map(_FAMILY_BY_TOKEN | _HANDHELD_EDITIONS)
+    ).otherwise(_constant_map(_FAMILY_BY_TOKEN))
+    spellings = (case(word) for word in _ROBOT_WORDS for case in (str.lower, str.title, str.upper))
     family = F.coalesce(
-        _captured(agent, _ROBOT),
-        F.when(handheld, _lookup(_MOBILE_FAMILY_BY_TOKEN, token)),
-        _lookup(_FAMILY_BY_TOKEN, token),
+        F.when(mentions(agent, *spellings), _captured(agent, _ROBOT)),
+        F.try_element_at(families, token),
         _captured(agent, _LEADING_PRODUCT),
         F.lit(OTHER),
     )

@@ -6,17 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType
 
-from clickmart.schemas import EVENT, ddl
+from clickmart.schemas import EVENT, Schema, ddl
 
 ACCEPTED = "accepted"
 
-# Every quantifier below is possessive, so matching takes linear time and no stack.
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'
-_ONLY_STRICT_STRINGS = rf"""\A(?:[^"']++|{_STRING})*+\z"""
 _NON_FINITE = r"NaN|-?Infinity"
 _NULL_LITERAL = r"\A[ \t\r\n]*+null[ \t\r\n]*+\z"
+_QUOTED_TIME = r"""["']time_stamp["']\s*+:\s*+["']"""
 
-FAULT_FIELD = "_fault"
+# The extra field in which the parser reports that something did not fit.
+_FAULT = "_fault"
 
 
 def encoding_fault(payload: Column) -> Column:
@@ -29,18 +28,17 @@ def encoding_fault(payload: Column) -> Column:
 def is_json(text: Column) -> Column:
     """True if the text is exactly one JSON value. Repeated names, NaN and Infinity are allowed.
 
-    Spark's parser stops at the end of the first value, so the text is parsed as the content of
-    an array. Text that closes this array by itself is exposed by adding an element behind it.
-    The pattern rules out the single quotes and control characters that the parser would accept.
+    Spark's parser ignores what follows the first value, so the text is parsed inside an array and
+    again inside an object. Trailing text can close one of the two by itself, but never both.
     """
     plain = _with_plain_numbers(text)
-    alone = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), plain, F.lit(",0]")))
-    return alone.eqNullSafe(1) & followed.eqNullSafe(2) & text.rlike(_ONLY_STRICT_STRINGS)
+    length = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]")))
+    member = _parse(F.concat(F.lit('{"":'), plain, F.lit("}")), {}, allowSingleQuotes="false")
+    return length.eqNullSafe(1) & member[_FAULT].isNull()
 
 
 def _with_plain_numbers(text: Column) -> Column:
-    """Replace the numbers that Spark's parser refuses: non-finite ones, and those over 1000 digits."""
+    """Replace the numbers that the parser refuses: non-finite ones and those over 1000 digits."""
     may_be_non_finite = text.contains("NaN") | text.contains("Infinity")
     finite = F.regexp_replace(text, _NON_FINITE, " 0 ")
     plain = F.regexp_replace(finite, r"(\d{20})\d++", "$1")
@@ -58,28 +56,44 @@ def payload_outcome(payload: Column) -> Column:
 
 def top_level_names(text: Column) -> Column:
     """The distinct names of a JSON object; null for any other value."""
-    return F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>")))
+    # The first way is faster, but only the second reads an object that holds NaN or Infinity.
+    ways = F.json_object_keys(text), F.map_keys(F.from_json(text, "map<string,string>"))
+    return F.array_distinct(F.coalesce(*ways))
 
 
-def parse_event(text: Column, fields: Sequence[str]) -> Column:
-    """Parse the named event fields, and ``FAULT_FIELD``, which is set if anything did not fit."""
-    schema = {name: EVENT[name] for name in fields} | {FAULT_FIELD: "string"}
-    return F.from_json(text, ddl(schema), {"columnNameOfCorruptRecord": FAULT_FIELD})
+def _is_non_finite(number: Column) -> Column:
+    """True for both infinities and for NaN, which Spark orders above them."""
+    return F.abs(number) >= float("inf")
+
+
+def _parse(text: Column, schema: Schema, **options: str) -> Column:
+    options["columnNameOfCorruptRecord"] = _FAULT
+    return F.from_json(text, ddl({**schema, _FAULT: "string"}), options)
 
 
-def is_malformed_event(text: Column) -> Column:
-    """True if the text does not start with a whole JSON object, whatever its fields hold."""
-    return parse_event(text, ())[FAULT_FIELD].isNotNull()
+def parse_event(text: Column, fields: Sequence[str]) -> Column:
+    """An array of one struct with the named event fields; the struct is null for malformed text.
+
+    Spark's parser keeps what it read before some syntax errors, and takes a quoted "NaN" for a
+    number. Only the few payloads for which either could have happened are looked at again.
+    """
 
+    def checked(event: Column) -> Column:
+        malformed = event[_FAULT].isNotNull() & _parse(text, {})[_FAULT].isNotNull()
+        choice = F.when(malformed, None)
+        if "time_stamp" in fields:
+            quoted = _is_non_finite(event["time_stamp"]) & text.rlike(_QUOTED_TIME)
+            choice = choice.when(quoted, event.withField("time_stamp", F.lit(None).cast("double")))
+        return choice.otherwise(event)
 
-def has_quoted_time(text: Column) -> Column:
-    """True if an event's ``time_stamp`` is written as a string."""
-    return text.rlike(r"""["']time_stamp["']\s*+:\s*+["']""")
+    return F.transform(F.array(_parse(text, {name: EVENT[name] for name in fields})), checked)
 
 
 def event_json(event: Column) -> Column:
     """An event as JSON that decodes to the same values: a non-finite time is written bare."""
-    return F.regexp_replace(F.to_json(event), rf'([{{,]"time_stamp":)"({_NON_FINITE})"', "$1$2")
+    text = F.to_json(event)
+    unquoted = F.regexp_replace(text, rf'([{{,]"time_stamp":)"({_NON_FINITE})"', "$1$2")
+    return F.when(_is_non_finite(event["time_stamp"]), unquoted).otherwise(text)
 
 
 def to_bytes(value: Column, kind: DataType) -> Column:

@@ -23,21 +23,8 @@ def decode_events(
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     # Filters do not move below a generator, where each would parse the payload once more.
-    event = F.explode(F.array(payloads.parse_event(text, fields))).alias("_event")
-    parsed = messages.select("*", event)
-
-    # The parser keeps what it read before some syntax errors, and reads a quoted "NaN" as a
-    # number. Only the few rows where either could have happened are looked at again.
-    fault = F.col("_event")[payloads.FAULT_FIELD]
-    sound = F.col("_event")
-    if "time_stamp" in fields:
-        stamp = sound["time_stamp"]
-        is_number = (F.abs(stamp) < float("inf")) | ~payloads.has_quoted_time(text)
-        sound = sound.withField("time_stamp", F.when(is_number, stamp))
-    sound = F.when(fault.isNull() | ~payloads.is_malformed_event(fault), sound)
-    return parsed.select(*keep, F.explode(F.array(sound)).alias("_sound")).selectExpr(
-        *keep, *(f"_sound.{name}" for name in fields)
-    )
+    parsed = messages.select(*keep, F.inline(payloads.parse_event(text, fields)))
+    return parsed.selectExpr(*keep, *fields)
 
 
 def normalize_events(events: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ short and a lost executor costs at most part of one pass. A node's neighbours ar
 aggregated, never listed, so a hub is no burden. Every loop runs until it has converged.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from clickmart.session import materialize, materialize_measured
 # Search levels are gathered into one table this often, so that plans do not grow with the depth.
 _LEVELS_PER_TABLE = 16
 
+# PageRank steps of one pass share one shuffle of the edges.
+_STEPS_PER_PASS = 6
+_EXTRAPOLATED_PASS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node``, the least node of its ``component``. That node itself has no row.
@@ -75,9 +81,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, steps_per_pass: int = 6
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The ``score`` of each ``node``, for edges whose ``probability`` sums to 1 per source.
 
     Scores are proportional to the solution of ``x = c + damping * inflow(x)`` for any constant
@@ -85,32 +89,45 @@ def page_rank(
     varies by less than ``tolerance`` between nodes is within that relative error at every node,
     so that is the test for stopping.
     """
-    edges = edges.select("src", "dst", (damping * F.col("probability")).alias("weight"))
     # A weightless loop gives every source an incoming edge, so no node drops out of a step.
-    loops = edges.selectExpr("src", "src AS dst", "0.0D AS weight").distinct()
-    edges = materialize(edges.union(loops), "edges")
-    scores = edges.selectExpr("dst AS src", "1.0D AS score").distinct()
+    with_loops = f"stack(2, dst, {damping}D * probability, src, 0.0D) AS (dst, weight)"
+    edges = materialize(edges.selectExpr("src", with_loops).distinct(), "edges")
+    scores, jump = edges.selectExpr("dst AS src", "1.0D AS score").distinct(), 1 - damping
+    for number in count(1):
+        advanced, seen = _advanced(scores, edges, jump)
+        if seen["total"] is None or seen["most"] <= seen["least"] * (1 + tolerance):
+            break
+        if number == _EXTRAPOLATED_PASS:
+            scores = _extrapolated(scores, advanced, damping**_STEPS_PER_PASS)
+        else:
+            scores, jump = advanced, seen["mean"]
+    share = F.col("score") / F.lit(seen["total"]).cast("double")
+    return advanced.select(F.col("src").alias("node"), share.alias("score"))
+
+
+def _advanced(scores: DataFrame, edges: DataFrame, jump: float) -> tuple[DataFrame, dict]:
+    """Take a pass of steps, and measure the constant that the last step implies for each node."""
+    score = (F.sum(F.col("score") * F.col("weight")) + jump).alias("score")
+    target = F.col("dst").alias("src")
+    for _ in range(_STEPS_PER_PASS):
+        before, scores = scores, lookup(edges, scores, ["src"], "inner").groupBy(target).agg(score)
+    constant = F.col("before") - F.col("score") + jump
+    scores, seen = materialize_measured(
+        lookup(scores, before.withColumnRenamed("score", "before"), ["src"]),
+        "scores",
+        least=F.min(constant),
+        most=F.max(constant),
+        mean=F.avg(constant),
+        total=F.sum("score"),
+    )
+    return scores.drop("before"), seen
 
-    def step(scores: DataFrame, jump: float) -> DataFrame:
-        inflow = F.sum(F.col("score") * F.col("weight"))
-        sent = lookup(edges, scores.select("src", "score"), ["src"], "inner")
-        return sent.groupBy(F.col("dst").alias("src")).agg((inflow + jump).alias("score"))
 
-    jump = 1 - damping
-    while True:
-        for _ in range(steps_per_pass - 1):
-            scores = step(scores, jump)
-        before = scores.withColumnRenamed("score", "before")
-        constant = F.col("before") - F.col("score") + jump
-        scores, seen = materialize_measured(
-            lookup(step(scores, jump), before, ["src"]),
-            "scores",
-            least=F.min(constant),
-            most=F.max(constant),
-            mean=F.avg(constant),
-            total=F.sum("score"),
-        )
-        if seen["total"] is None or seen["most"] <= seen["least"] * (1 + tolerance):
-            share = F.col("score") / F.lit(seen["total"]).cast("double")
-            return scores.select(F.col("src").alias("node"), share.alias("score"))
-        scores, jump = scores.drop("before"), seen["mean"]
+def _extrapolated(earlier: DataFrame, later: DataFrame, decay: float) -> DataFrame:
+    """Remove the slowest part of the error, which shrank by exactly ``decay`` between the two.
+
+    This is the power extrapolation of Haveliwala et al. (2003).
+    """
+    both = later.join(earlier.withColumnRenamed("score", "earlier"), "src")
+    limit = (F.col("score") - decay * F.col("earlier")) / (1 - decay)
+    return both.select("src", limit.alias("score"))

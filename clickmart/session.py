@@ -19,6 +19,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column doubles the time it takes to build a plan.
@@ -41,8 +42,8 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
     A single-process session without that setting is given a temporary folder. A cluster without
     it is refused, because a machine-local folder would be lost with its machine.
@@ -53,7 +54,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="clickmart-")
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/clickmart/{label}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Name a new folder inside the shared one."""
+    return f"{shared_folder(spark)}/clickmart/{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Save ``rows`` in the shared folder for as long as they are in use; Spark then removes them."""
+    context, root = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -6,15 +6,16 @@ checkpoints, this needs storage with an atomic rename and one writer per table.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Container, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup
 from clickmart.schemas import Schema, ddl
+from clickmart.session import checkpointed
 from clickmart.sources.tables import write_parquet
 
 _BATCH_PREFIX = "batch="
@@ -36,6 +37,7 @@ class AppendTable:
         self.path = path
         self.schema = schema
         self._partition_by = partition_by
+        self._published: list[str] = []
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -48,12 +50,10 @@ class AppendTable:
         """Tell whether a batch has been stored."""
         return self._exists(self._folder(batch))
 
-    def batches(self, pattern: str = "*", last: int | None = None) -> list[str]:
-        """The sorted names of the batches that match a glob pattern, or only the ``last`` few."""
-        found = self._files.globStatus(self._hadoop_path(self._folder(pattern))) or []
-        first = 0 if last is None else max(len(found) - last, 0)
-        names = (found[index].getPath().getName() for index in range(first, len(found)))
-        return [name.removeprefix(_BATCH_PREFIX) for name in names]
+    def batches(self) -> list[str]:
+        """The names of the stored batches, sorted."""
+        found = self._files.globStatus(self._hadoop_path(self._folder("*"))) or []
+        return sorted(entry.getPath().getName().removeprefix(_BATCH_PREFIX) for entry in found)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store rows as the named batch, unless that batch is stored already."""
@@ -70,6 +70,7 @@ class AppendTable:
             folder = self._hadoop_path(self._folder(batch))
             if self.holds(batch) or not self._files.rename(self._hadoop_path(pending), folder):
                 raise OSError(f"Could not publish batch {batch} of {self.path}")
+            self._published.append(batch)
 
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items())
         try:
@@ -81,21 +82,19 @@ class AppendTable:
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """All stored rows, or those of the named batches."""
-        return self._scan(batches).selectExpr(*self.schema)
-
-    def read_except(self, batch: str) -> DataFrame:
-        """The rows of all other batches."""
-        return self._scan().where(F.col("batch") != batch).selectExpr(*self.schema)
-
-    def _scan(self, batches: Sequence[str] | None = None) -> DataFrame:
-        schema = {**self.schema, "batch": "string"}
         paths = [self.path] if batches is None else [self._folder(batch) for batch in batches]
         if not paths or not self._exists(self.path):
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(ddl(schema))
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(ddl(self.schema))
         if batches is not None:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths)
+        return reader.parquet(*paths).selectExpr(*self.schema)
+
+    def withdraw(self, keep: Container[str]) -> None:
+        """Remove the batches that this very object published, but for those in ``keep``."""
+        for batch in [batch for batch in self._published if batch not in keep]:
+            self._files.delete(self._hadoop_path(self._folder(batch)), True)
+            self._published.remove(batch)
 
     def _folder(self, batch: str) -> str:
         return f"{self.path}/{_BATCH_PREFIX}{batch}"
@@ -104,108 +103,146 @@ class AppendTable:
         return self._files.exists(self._hadoop_path(path))
 
 
-class _Version(NamedTuple):
-    """One write to an ``UpsertTable``, as told by the name of its folder."""
+class MemberTable(AppendTable):
+    """An append-only table that takes only the rows whose key it lacks.
 
-    number: int
-    kind: str
+    A stream adds a folder with every batch. So that it need not open them all each time, the
+    stored keys are gathered into one checkpoint after every ``gather_every`` batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, key: str, gather_every: int = 30
+    ):
+        super().__init__(spark, path, schema)
+        self._key = [key]
+        self._gather_every = gather_every
+        self._gathered: DataFrame | None = None
+
+    def staged(self, rows: DataFrame, batch: str) -> AbstractContextManager[Callable[[], None]]:
+        # Probing with the batch first spares the stored keys a shuffle whenever the batch is small.
+        known = lookup(self._stored_keys(), rows.select(self._key), self._key, "left_semi")
+        return super().staged(lookup(rows, known, self._key, "left_anti"), batch)
+
+    def _stored_keys(self) -> DataFrame:
+        if self._gathered is None:
+            self._gathered = self.read().select(self._key)
+        keys = self._gathered.union(self.read(self._published).select(self._key))
+        if len(self._published) >= self._gather_every:
+            keys = checkpointed(keys.coalesce(self.spark.sparkContext.defaultParallelism))
+            self._gathered, self._published = keys, []
+        return keys
+
+
+class _Layer(NamedTuple):
+    """A folder of an ``UpsertTable``: the writes that it covers, and the batch of the last one."""
+
+    first: int
+    last: int
     batch: str
 
     @classmethod
-    def parse(cls, name: str) -> "_Version":
-        number, kind, batch = name.split("-", 2)
-        return cls(int(number), kind, batch)
+    def parse(cls, name: str) -> "_Layer":
+        last, first, batch = name.split("-", 2)
+        return cls(int(first), int(last), batch)
 
-    def __str__(self) -> str:
-        return f"{self.number:012d}-{self.kind}-{self.batch}"
+    @property
+    def name(self) -> str:
+        return f"{self.last:012d}-{self.first:012d}-{self.batch}"
 
 
 class UpsertTable:
     """A table with one current row per key.
 
     A batch stores only the rows that it changes, and ``read`` takes the newest row of each key.
-    Every ``snapshot_every`` batches the whole table is written instead, which bounds the work of
-    a read. Folders older than the newest snapshot are no longer read and may be expired.
+    Every 16th write also takes in the 15 before it, every 256th the 255 before it, and so on. So
+    a read opens few folders, and a row is rewritten only a few times in its life. Files are
+    sorted by the keys, which lets a filter on the first key skip most of them.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        keys: Sequence[str],
-        snapshot_every: int = 100,
+        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], fan_in: int = 16
     ):
         self.schema = schema
         self.keys = list(keys)
-        self._snapshot_every = snapshot_every
-        self._log = AppendTable(spark, path, {**schema, "_version": "bigint", "_gone": "boolean"})
+        self._fan_in = fan_in
+        self._log = AppendTable(spark, path, {**schema, "_write": "bigint", "_gone": "boolean"})
 
     def holds(self, batch: str) -> bool:
-        """Tell whether a batch has been applied."""
-        return bool(self._names_of(batch))
+        """Tell whether a recent batch has been applied. A stream only ever repeats its latest."""
+        return any(layer.batch == batch for layer in self._layers())
 
     def is_new(self) -> bool:
         """Tell whether nothing was ever written."""
-        return not self._log.batches(last=1)
+        return not self._layers()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, those that agree with one of its rows.
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``matching`` and pass ``where``.
 
-        ``matching`` holds some or all key columns. It is applied before versions are compared,
-        so the rest of the table is not aggregated.
+        Both are applied before versions are compared, so the rest of the table costs no shuffle.
+        ``matching`` must therefore hold only key columns, and ``where`` must not let an old row
+        of a key pass unless it lets the newer ones pass too.
         """
-        versions = self._live_versions()
-        rows = self._log.read([str(version) for version in versions])
+        layers = self._live_layers()
+        rows = self._rows_of(layers)
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
-        return self._current(rows if len(versions) < 2 else self._newest(rows))
+        return self._current(rows if len(layers) < 2 else self._newest(rows))
 
     def written_by(self, batch: str) -> DataFrame:
-        """The rows that a batch inserted or updated."""
-        names = self._names_of(batch)
-        numbers = [_Version.parse(name).number for name in names]
-        return self._current(self._log.read(names).where(F.col("_version").isin(numbers)))
+        """The rows that a recent batch inserted or updated."""
+        (layer,) = (layer for layer in self._layers() if layer.batch == batch)
+        return self._current(self._rows_of([layer]).where(F.col("_write") == layer.last))
 
-    def upsert(self, rows: DataFrame, batch: str, gone: str | None = None) -> None:
-        """Insert or update rows, one per key. Rows whose column ``gone`` is true delete theirs."""
+    def upsert(self, rows: DataFrame, batch: str, gone: str = "false") -> None:
+        """Insert or update rows, one per key. A row for which ``gone`` is true deletes its key."""
         if self.holds(batch):
             return
-        versions = self._live_versions()
-        number = versions[-1].number + 1 if versions else 1
-        rows = rows.selectExpr(*self.schema, f"{number}L AS _version", f"{gone or False} AS _gone")
-        if 0 < len(versions) < self._snapshot_every:
-            self._log.append(rows, str(_Version(number, "changes", batch)))
-            return
-        if versions:
-            stored = self._log.read([str(version) for version in versions])
-            rows = self._newest(stored.unionByName(rows))
-        self._log.append(rows.where("NOT _gone"), str(_Version(number, "snapshot", batch)))
+        layers = self._live_layers()
+        number, span = _next_number(layers), 1
+        while number % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        absorbed = [layer for layer in layers if layer.last > number - span]
+        rows = rows.selectExpr(*self.schema, f"{number}L AS _write", f"{gone} AS _gone")
+        if absorbed:
+            rows = self._newest(self._rows_of(absorbed).unionByName(rows))
+            # What the previous merge absorbed has had time to lose its last readers.
+            self._log.withdraw(keep=[layer.name for layer in layers])
+        self._write(rows, _Layer(absorbed[0].first if absorbed else number, number, batch))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, in one step."""
-        versions = self._live_versions()
-        number = versions[-1].number + 1 if versions else 1
-        rows = rows.selectExpr(*self.schema, f"{number}L AS _version", "false AS _gone")
-        self._log.append(rows, str(_Version(number, "snapshot", "rebuild")))
-
-    def _names_of(self, batch: str) -> list[str]:
-        names = self._log.batches(f"*-{batch}")
-        return [name for name in names if _Version.parse(name).batch == batch]
-
-    def _live_versions(self) -> list[_Version]:
-        """The newest snapshot and the changes made since."""
-        snapshots = self._log.batches(f"{'?' * 12}-snapshot-*", last=1)
-        if not snapshots:
-            return []
-        (newest,) = self._log.batches(last=1)
-        count = _Version.parse(newest).number - _Version.parse(snapshots[0]).number + 1
-        return [_Version.parse(name) for name in self._log.batches(last=count)]
+        number = _next_number(self._layers())
+        rows = rows.selectExpr(*self.schema, f"{number}L AS _write", "false AS _gone")
+        self._write(rows, _Layer(1, number, "whole"))
+
+    def _write(self, rows: DataFrame, layer: _Layer) -> None:
+        if layer.first == 1:
+            rows = rows.where("NOT _gone")
+        self._log.append(rows.sortWithinPartitions(self.keys), layer.name)
+
+    def _layers(self) -> list[_Layer]:
+        return [_Layer.parse(name) for name in self._log.batches()]
+
+    def _live_layers(self) -> list[_Layer]:
+        """The layers that no later one has absorbed, oldest first."""
+        live = []
+        for layer in reversed(self._layers()):
+            if not live or layer.last < live[0].first:
+                live.insert(0, layer)
+        return live
+
+    def _rows_of(self, layers: Sequence[_Layer]) -> DataFrame:
+        return self._log.read([layer.name for layer in layers])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        others = F.struct(*(name for name in self._log.schema if name not in self.keys))
-        newest = rows.groupBy(*self.keys).agg(F.max_by(others, "_version").alias("newest"))
-        return newest.select(*self.keys, "newest.*")
+        others = (name for name in self._log.schema if name not in self.keys)
+        return rows.groupBy(self.keys).agg(*(F.max_by(name, "_write").alias(name) for name in others))
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _gone").selectExpr(*self.schema)
+
+
+def _next_number(layers: Sequence[_Layer]) -> int:
+    return layers[-1].last + 1 if layers else 1

@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from clickmart.schemas import ENVELOPE, ddl
 from clickmart.settings import KafkaSettings, masked
@@ -85,17 +86,19 @@ class KafkaTopic:
         return {**options, **self.cluster.options(), **self.extra_options}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read)
+        return self._load(spark, spark.read)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.readStream)
+        return self._load(spark, spark.readStream)
 
     def write(self, messages: DataFrame, batch: str) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.format("kafka").options(**self.writer_options()).mode("append").save()
 
-    def _load(self, reader) -> DataFrame:
-        options = self.reader_options()
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        # A busy Kafka partition is read as several offset ranges instead of by a single task.
+        tasks = str(spark.sparkContext.defaultParallelism)
+        options = {"minPartitions": tasks, **self.reader_options()}
         log.info("Reading Kafka with %s", masked(options))
         return from_kafka_columns(reader.format("kafka").options(**options).load())
 

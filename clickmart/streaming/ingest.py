@@ -8,15 +8,17 @@ from clickmart.functions.payloads import ACCEPTED, payload_outcome
 from clickmart.functions.text import empty_as_null
 from clickmart.functions.times import DAY
 from clickmart.operators.events import curate_messages
+from clickmart.operators.pruning import around
 from clickmart.operators.ranking import top_per_group
 from clickmart.schemas import CURATED, ENVELOPE, POSITION
 from clickmart.session import cached, scratch_folder
-from clickmart.sources.folders import AppendTable
+from clickmart.sources.folders import AppendTable, UpsertTable
 from clickmart.sources.topics import Topic, external_topic, local_topic
 from clickmart.streaming.relay import reject_table
 from clickmart.streaming.runner import Run, start_batches
 
 _ORIGIN = (*POSITION, "msg_time")
+_SIGHTING = {"msg_time": "timestamp", "original_id": "string"}
 
 # Copies of an event whose messages are further apart than this may both be kept.
 REDELIVERY_SPAN = 8 * DAY
@@ -57,23 +59,22 @@ def start_dedup(
 ) -> StreamingQuery:
     """Append each event id once. Events without an id are all kept.
 
-    The output table is the memory of seen ids, and only its rows within ``span`` of the batch's
-    message times are read. A watermark would bound that memory too, but it would drop late
-    messages, and one message from a wrong clock would make all that follow it late.
+    Seen ids are kept in a table, of which a batch reads the part within ``span`` of its own message
+    times. A watermark would bound that memory too, but it would drop late messages, and one
+    message from a wrong clock would make all that follow it late.
     """
-    lacks_id = empty_as_null("original_id").isNull()
+    seen = UpsertTable(spark, f"{events.path}/_seen", _SIGHTING, list(_SIGHTING))
+    has_id = empty_as_null("original_id").isNotNull()
+    sent_order = ["msg_time", "msg_offset", "msg_partition"]
 
     def append_unseen(messages: DataFrame, batch: str) -> None:
         with cached(curate_messages(messages, keep=_ORIGIN)) as arrived:
-            sent = F.unix_micros("msg_time")
-            first, last = arrived.agg(F.min(sent) - span, F.max(sent) + span).first()
-            if first is None:
-                return
-            recent = F.col("msg_time").between(*map(F.timestamp_micros, map(F.lit, (first, last))))
-            seen = events.read().where(recent & ~lacks_id)
-            firsts = top_per_group(arrived.where(~lacks_id), ["original_id"], _ORIGIN[::-1], 1)
-            unseen = firsts.drop("position").join(seen, "original_id", "left_anti")
-            events.append(unseen.unionByName(arrived.where(lacks_id)), batch)
+            named = arrived.where(has_id)
+            known = seen.read(named.select("original_id").distinct(), around(named, "msg_time", span))
+            firsts = top_per_group(named, ["original_id"], sent_order, 1).drop("position")
+            unseen = firsts.join(known, "original_id", "left_anti")
+            events.append(unseen.unionByName(arrived.where(~has_id)), batch)
+        seen.upsert(events.read([batch]).where(has_id), batch)
 
     return start_batches(topic.read_stream(spark).select(*_ORIGIN, "msg_value"), append_unseen, run)
 

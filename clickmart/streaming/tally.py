@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from clickmart.operators.pruning import around
 from clickmart.schemas import Schema
 from clickmart.session import cached
 from clickmart.sources.folders import UpsertTable
@@ -17,7 +18,10 @@ from clickmart.sources.folders import UpsertTable
 
 @dataclass(frozen=True)
 class Tally:
-    """Integer ``measures`` per key, each with the function that combines it, such as ``F.sum``."""
+    """Integer ``measures`` per key, each with the function that combines it, such as ``F.sum``.
+
+    The first key is a timestamp or a day number, so a batch reads only the days that it touches.
+    """
 
     keys: Schema
     measures: Mapping[str, Callable[[str], Column]]
@@ -32,7 +36,7 @@ class Tally:
         if table.holds(batch):
             return
         with cached(self._combined(rows)) as arrived:
-            stored = table.read(matching=arrived.select(*self.keys))
+            stored = table.read(arrived.select(table.keys), around(arrived, table.keys[0]))
             table.upsert(self._combined(stored.unionByName(arrived)), batch)
 
     def _combined(self, rows: DataFrame) -> DataFrame:

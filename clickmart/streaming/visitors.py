@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.times import MINUTE, SECOND, floor_to
 from clickmart.operators.events import decode_events, device_events, product_events
+from clickmart.operators.pruning import around
 from clickmart.operators.ranking import top_per_group
-from clickmart.operators.sessions import SESSION, number_sessions, session_pieces
+from clickmart.operators.sessions import SESSION, SESSION_GAP, number_sessions, session_pieces
 from clickmart.schemas import CART_ADD, POSITION, PRODUCT_VIEW, PURCHASE
 from clickmart.session import cached, scratch_folder
 from clickmart.sources.folders import AppendTable, UpsertTable
@@ -44,12 +45,12 @@ VIEW_TO_CART = {
 }
 
 _PRODUCT_EVENT = {
-    "msg_partition": "bigint",
-    "msg_offset": "bigint",
+    "event_time": "timestamp",
     "device_id": "string",
     "product_id": "string",
-    "at": "bigint",
     "collection": "string",
+    "msg_partition": "bigint",
+    "msg_offset": "bigint",
 }
 
 _FIELDS = ["time_stamp", "device_id", "collection", "product_id"]
@@ -59,7 +60,7 @@ CART_REACH = 30 * MINUTE
 
 def session_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The table that ``start_sessions`` keeps."""
-    return UpsertTable(spark, f"{folder}/sessions", LIVE_SESSION, ["device_id", "session_start"])
+    return UpsertTable(spark, f"{folder}/sessions", LIVE_SESSION, ["session_start", "device_id"])
 
 
 def start_sessions(spark: SparkSession, topic: Topic, folder: str, run: Run) -> StreamingQuery:
@@ -69,7 +70,9 @@ def start_sessions(spark: SparkSession, topic: Topic, folder: str, run: Run) ->
     def extend(events: DataFrame, batch: str) -> None:
         purchases = F.count_if(F.col("collection") == PURCHASE).alias("purchases")
         with cached(session_pieces(events, F.count("*").alias("events"), purchases)) as pieces:
-            stored = table.read(matching=pieces.select("device_id").distinct())
+            starts = pieces.select(F.timestamp_micros("first_at").alias("session_start"))
+            nearby = around(starts, "session_start", SESSION_GAP, until="session_end")
+            stored = table.read(pieces.select("device_id").distinct(), nearby)
             table.upsert(_session_changes(stored, pieces), batch, gone="absorbed")
 
     events = device_events(decode_events(topic.read_stream(spark), _FIELDS))
@@ -151,15 +154,17 @@ class CartMatches:
     """Cart additions, each with the views of the same product in the 30 minutes before it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._events = AppendTable(spark, f"{folder}/product_events", _PRODUCT_EVENT, "collection")
+        self._events = UpsertTable(spark, f"{folder}/events", _PRODUCT_EVENT, list(_PRODUCT_EVENT))
         self._pairs = AppendTable(spark, f"{folder}/view_to_cart", VIEW_TO_CART)
 
     def add(self, events: DataFrame, batch: str) -> None:
-        """Store a batch's events, and every pair of which it brings the second half or both."""
-        self._events.append(events, batch)
-        arrived, earlier = self._events.read([batch]), self._events.read_except(batch)
-        pairs = _pairs(arrived, arrived.unionByName(earlier)).unionByName(_pairs(earlier, arrived))
-        self._pairs.append(pairs, batch)
+        """Store every pair that a batch completes, and then its events for later batches."""
+        with cached(events) as arrived:
+            interests = arrived.select("device_id", "product_id").distinct()
+            earlier = self._events.read(interests, around(arrived, "event_time", CART_REACH))
+            of_new_carts = _pairs(arrived, arrived.unionByName(earlier))
+            self._pairs.append(of_new_carts.unionByName(_pairs(earlier, arrived)), batch)
+            self._events.upsert(arrived, batch)
 
     def read(self) -> DataFrame:
         """All pairs, plus one row without a view for each cart addition that has none so far."""
@@ -175,7 +180,7 @@ def _side(events: DataFrame, kind: str, name: str) -> DataFrame:
     return events.where(F.col("collection") == kind).selectExpr(
         f"msg_partition AS {name}_partition",
         f"msg_offset AS {name}_offset",
-        f"at AS {name}_at",
+        f"unix_micros(event_time) AS {name}_at",
         "device_id",
         "product_id",
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clickmart.operators.pruning import around
 from clickmart.operators.quantiles import exact_percentiles
 from clickmart.operators.ranges import with_block
 from clickmart.operators.timeline import Running, with_neighbours, with_running
@@ -77,6 +78,20 @@ def test_percentiles_are_exact(spark, bins):
     }
 
 
+@pytest.mark.parametrize("days", [[], [None], [0, 19_000, 19_001, 22_000], range(-900, 900, 7)])
+def test_a_batch_filter_keeps_what_is_near_and_drops_what_is_far(spark, days):
+    def at_noon(numbers):
+        noon = F.timestamp_seconds(F.col("day") * 86_400 + 43_200)
+        return frame(spark, zip(numbers), day="bigint").withColumn("time", noon)
+
+    stored = at_noon([None, *range(-1000, 23_000)])
+    near = {None} | {day + step for day in days if day is not None for step in range(-2, 3)}
+    for column, margin in (("day", 2), ("time", 2 * 86_400_000_000)):
+        kept = {row.day for row in stored.where(around(at_noon(days), column, margin)).collect()}
+        assert near <= kept
+        assert not kept & {-1000, 10_000, 20_000}
+
+
 def test_the_narrowest_block_wins(spark):
     rng = Random(7)
     blocks = [(n, *sorted(rng.randrange(0, 80_000, 1024) - rng.randrange(2) for _ in "ab")) for n in range(40)]

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickmart.sources.database import Database, DatabaseTable, embedded_database
-from clickmart.sources.folders import AppendTable, UpsertTable
+from clickmart.sources.folders import AppendTable, MemberTable, UpsertTable
 from clickmart.sources.tables import write_table
 from tests.columns import frame
 
@@ -63,18 +63,19 @@ def test_rows_doubled_by_a_retried_task_are_not_published(spark, database, monke
     assert content(table.read()) == [(1, "a")]
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 2, 100])
-def test_upserts_keep_the_newest_row_per_key(spark, tmp_path, snapshot_every):
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_upserts_keep_the_newest_row_per_key(spark, tmp_path, fan_in):
     batches = {
         "a": [(1, "one", False), (2, "two", False), (None, "none", False)],
         "b-a": [(1, "uno", False), (2, None, True)],
         "c": [(None, None, False), (3, "three", False)],
         "d": [],
         "e": [(2, "back", False), (3, None, True)],
+        "f": [(1, None, True)],
     }
     expected = {}
     for batch, rows in batches.items():
-        table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], snapshot_every)
+        table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], fan_in)
         assert not table.holds(batch)
         for offered in (rows, [(1, "replayed", False)]):
             table.upsert(frame(spark, offered, **SCHEMA, gone="boolean"), batch, gone="gone")
@@ -85,6 +86,27 @@ def test_upserts_keep_the_newest_row_per_key(spark, tmp_path, snapshot_every):
     assert content(table.read(matching=wanted)) == [(2, "back"), (None, None)]
 
 
+def test_merging_removes_only_folders_that_the_same_table_object_wrote(spark, tmp_path):
+    def write(table: UpsertTable, number: int) -> None:
+        table.upsert(frame(spark, [(number, "x")], **SCHEMA), str(number))
+
+    write(UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], fan_in=2), 1)
+    restarted = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], fan_in=2)
+    for number in range(2, 7):
+        write(restarted, number)
+    assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == ["1", "4", "5", "6"]
+    assert content(restarted.read()) == [(number, "x") for number in range(1, 7)]
+
+
+def test_a_member_table_knows_its_keys_before_and_after_gathering_them(spark, tmp_path):
+    for restart in range(2):
+        table = MemberTable(spark, str(tmp_path), SCHEMA, "id", gather_every=2)
+        for number in range(4 * restart, 4 + restart):
+            offered = [(key, str(number)) for key in (None, *range(number + 1))]
+            table.append(frame(spark, offered, **SCHEMA), str(number))
+    assert content(table.read()) == [*((key, str(key)) for key in range(5)), (None, "0")]
+
+
 def test_replacing_leaves_earlier_readers_their_rows(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.replace(frame(spark, [(1, "old")], **SCHEMA))
