@@ -1,9 +1,9 @@
 """The command line: long-running streams, and any job over a data folder."""
 
-import argparse
 import inspect
 import logging
 import os
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
@@ -52,12 +52,12 @@ def _topic(address: str, cluster: str, limit: int | None = None) -> Topic:
     return KafkaTopic(address.removeprefix(_KAFKA), settings, limit)
 
 
-def _relay(spark: SparkSession, source: Topic, args: argparse.Namespace, run: Run) -> StreamingQuery:
+def _relay(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
     target = _topic(args.target, _LOCAL)
     return start_relay(spark, source, target, reject_table(spark, args.rejects), run)
 
 
-def _load(spark: SparkSession, source: Topic, args: argparse.Namespace, run: Run) -> StreamingQuery:
+def _load(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
     rules = {"unique_members": not args.repeat_members, "keep_null_ids": args.keep_null_ids}
     if args.warehouse == _POSTGRES:
         database = Database(spark, DatabaseSettings.from_environment(os.environ))
@@ -65,16 +65,17 @@ def _load(spark: SparkSession, source: Topic, args: argparse.Namespace, run: Run
     return start_star_load(spark, source, Warehouse.in_folder(spark, args.warehouse, **rules), run)
 
 
-def _ingest(spark: SparkSession, source: Topic, args: argparse.Namespace, run: Run) -> StreamingQuery:
-    events, quarantine = ingest.event_table(spark, args.events), reject_table(spark, args.quarantine)
+def _ingest(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
+    events = ingest.event_table(spark, args.events)
+    quarantine = reject_table(spark, args.quarantine)
     return ingest.start_validated_ingest(spark, source, events, quarantine, run)
 
 
-def _dedup(spark: SparkSession, source: Topic, args: argparse.Namespace, run: Run) -> StreamingQuery:
+def _dedup(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
     return ingest.start_dedup(spark, source, ingest.event_table(spark, args.events), run)
 
 
-def _live(spark: SparkSession, source: Topic, args: argparse.Namespace, run: Run) -> StreamingQuery:
+def _live(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
     if args.table in _LIVE_TABLES:
         return _LIVE_TABLES[args.table](spark, source, args.folder, run)
     start, table = _JOINED_LIVE_TABLES[args.table]
@@ -83,13 +84,13 @@ def _live(spark: SparkSession, source: Topic, args: argparse.Namespace, run: Run
     return start(spark, source, lambda: read_table(spark, args.data_dir, table), args.folder, run)
 
 
-def _run_stream(args: argparse.Namespace) -> None:
+def _run_stream(args: Namespace) -> None:
     source = _topic(args.source, args.source_cluster, args.batch_limit)
     run = Run(args.checkpoint, None if args.once else args.interval)
     run_until_stopped(args.start(build_session(f"clickmart {args.command}"), source, args, run))
 
 
-def _run_job(args: argparse.Namespace) -> None:
+def _run_job(args: Namespace) -> None:
     job = all_jobs().get(args.job)
     if job is None:
         raise SystemExit(f"There is no job {args.job}; 'clickmart jobs' lists them")
@@ -103,20 +104,20 @@ def _run_job(args: argparse.Namespace) -> None:
         result.show()
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _list_jobs(_: Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="clickmart", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="clickmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     default_topics = {
         _OUTSIDE: _KAFKA + os.environ.get("SRC_KAFKA_INPUT_TOPIC", SOURCE_TOPIC),
         _LOCAL: _KAFKA + os.environ.get("KAFKA_OUTPUT_TOPIC", LOCAL_TOPIC),
     }
 
-    def stream(name: str, start, cluster: str, purpose: str) -> argparse.ArgumentParser:
+    def stream(name: str, start, cluster: str, purpose: str) -> ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(action=_run_stream, start=start, source_cluster=cluster)
         command.add_argument("--source", default=default_topics[cluster], help=_TOPIC_HELP)

@@ -25,7 +25,7 @@ SMALL_BASKET = 256
 
 @dataclass(frozen=True)
 class Baskets:
-    """Distinct entries of ``basket`` and ``item``, split by basket size. ``large`` may be absent."""
+    """Distinct entries of ``basket`` and ``item``, split by basket size; ``large`` may be None."""
 
     small: DataFrame
     large: DataFrame | None
@@ -98,10 +98,12 @@ class Baskets:
         return self.large.select("basket", F.col("item").alias(name))
 
     def _meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Match the remaining entries of each large basket, a bounded tile of ``left`` at a time."""
+        """Match the remaining entries of each large basket, in bounded tiles of ``left``."""
         tiles = f"(size div {self.small_size})"
         left = left.selectExpr("basket", "item AS a", f"pmod(xxhash64(item), {tiles}) AS tile")
-        right = right.selectExpr("basket", "item AS b", f"explode(sequence(0, {tiles} - 1)) AS tile")
+        right = right.selectExpr(
+            "basket", "item AS b", f"explode(sequence(0, {tiles} - 1)) AS tile"
+        )
         return left.join(right, ["basket", "tile"]).select("a", "b")
 
     def _counted(self, nominees: DataFrame | None = None) -> DataFrame:

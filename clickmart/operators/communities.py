@@ -29,7 +29,8 @@ def communities(edges: DataFrame, moves_per_level: int = 3, min_gain: float = 0.
             nodes = materialize(_moved(graph, nodes, total, f"{level}-{move}"), "moves")
         merged = nodes.select("node", "community")
         before = modularity
-        graph, nodes, total, modularity = _level(_renamed(_renamed(graph, "src", merged), "dst", merged))
+        coarser = _renamed(_renamed(graph, "src", merged), "dst", merged)
+        graph, nodes, total, modularity = _level(coarser)
         if modularity > before:
             members = _renamed(members, "community", merged)
         if modularity < before + min_gain:

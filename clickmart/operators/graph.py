@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), which even on long chains needs only about log n passes.
     """
-    links = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-    links, previous = links.distinct(), None
+    links = edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
+    links, previous = links.where("high != low").distinct(), None
     while True:
         links, summary = materialize_measured(
             links, "components", links=F.count("*"), digest=F.bit_xor(F.xxhash64("high", "low"))
@@ -45,7 +45,8 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from a node to a greater one over to that node's least neighbour."""
     least = _least_neighbours(links).withColumnRenamed("high", "low")
-    return lookup(links, least, ["low"]).selectExpr("high", "coalesce(least, low) AS low").distinct()
+    moved = lookup(links, least, ["low"]).selectExpr("high", "coalesce(least, low) AS low")
+    return moved.distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

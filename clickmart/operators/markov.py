@@ -39,7 +39,8 @@ def removal_effects(steps: DataFrame, max_dense_steps: int = 2000) -> DataFrame:
     solve = _escapes_by_matrix if found["size"] <= max_dense_steps else _escapes_by_joins
     departures = moves.groupBy(F.col("state").alias("channel")).agg(F.sum("steps").alias("steps"))
     effect = F.col("steps") * F.col("escape") / F.lit(found["purchases"]).cast("double")
-    return departures.join(solve(chances), "channel").select("channel", effect.alias("removal_effect"))
+    solved = departures.join(solve(chances), "channel")
+    return solved.select("channel", effect.alias("removal_effect"))
 
 
 def _escapes_by_matrix(chances: DataFrame) -> DataFrame:
@@ -52,8 +53,9 @@ def _escapes_by_matrix(chances: DataFrame) -> DataFrame:
         elif row.next_state != LEAVE:
             onward[place[row.state], place[row.next_state]] = row.chance
     visits = np.linalg.inv(np.eye(len(place)) - onward)
-    escapes = {"channel": pa.array(list(place), pa.string()), "escape": visits @ buying / visits.diagonal()}
-    return chances.sparkSession.createDataFrame(pa.table(escapes))
+    escapes = visits @ buying / visits.diagonal()
+    table = pa.table({"channel": pa.array(list(place), pa.string()), "escape": escapes})
+    return chances.sparkSession.createDataFrame(table)
 
 
 def _escapes_by_joins(chances: DataFrame) -> DataFrame:
@@ -67,9 +69,10 @@ def _escapes_by_joins(chances: DataFrame) -> DataFrame:
             lookup(walks, chances, ["state"], "inner")
             .where(f"next_state NOT IN (channel, '{LEAVE}')")
             .selectExpr("channel", "next_state AS state", "mass * chance AS mass")
+            .union(walks.where(is_bought))
         )
         walks, left = materialize_measured(
-            moved.union(walks.where(is_bought)).groupBy("channel", "state").agg(F.sum("mass").alias("mass")),
+            moved.groupBy("channel", "state").agg(F.sum("mass").alias("mass")),
             "walks",
             unsettled=F.sum(F.when(is_bought, 0.0).otherwise(F.col("mass"))),
         )

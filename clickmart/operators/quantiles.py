@@ -27,15 +27,16 @@ def exact_percentiles(
         .withColumn("_rank", F.expr("(_rows * percent + 99) div 100"))
     )
     while True:
-        ranges, left = materialize_measured(
-            _narrowed(ranges, values, keys, bins), "percentiles", open=F.expr("count_if(_low < _high)")
-        )
+        ranges = _narrowed(ranges, values, keys, bins)
+        ranges, left = materialize_measured(ranges, "ranges", open=F.expr("count_if(_low < _high)"))
         if not left["open"]:
             return ranges.select(*keys, "percent", F.col("_low").alias(value))
 
 
 def _extent() -> list[Column]:
-    return [F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+    return [
+        F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    ]
 
 
 def _narrowed(ranges: DataFrame, values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:

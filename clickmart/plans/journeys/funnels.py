@@ -88,7 +88,7 @@ def uptake(events: DataFrame, reach: int = 30 * MINUTE) -> DataFrame:
     """How many views a cart addition follows within ``reach``, by their recommendation flags."""
     flag = F.lower(F.trim("show_recommendation"))
     shown = F.when(flag == "true", True).when(flag == "false", False).alias("shown")
-    # Time runs backwards here, because Spark computes frames that grow faster than ones that shrink.
+    # Time is negated here, so that looking back along the timeline finds the next cart addition.
     moments = (
         product_events(events, PRODUCT_VIEW, CART_ADD)
         .groupBy(*INTEREST, (-F.col("at")).alias("at"), "collection", shown, "recommendation")

@@ -34,7 +34,7 @@ def forecast_week(
     )
 
     def week_of(value: Column, chosen: Column) -> Column:
-        """Seven sums of ``value``: over the rows where ``chosen`` is 0, where it is 1, and so on."""
+        """Seven sums of ``value``: where ``chosen`` is 0, where it is 1, and so on."""
         return F.array(*(F.sum(F.when(chosen == n, value).otherwise(0)) for n in range(7)))
 
     all_weights = sum(weekly_decay**age for age in range(weeks))

@@ -56,17 +56,17 @@ def session_features(events: DataFrame) -> DataFrame:
     def magnitude(count: Column) -> Column:
         return F.floor(F.log2(F.zeroifnull(count.over(past)) + 1))
 
-    features = (
-        F.col("opening.collection"),
-        tidy_label("opening.utm_source"),
-        F.col("opening.signed_in"),
-        device_type(F.col("opening.user_agent")),
-        magnitude(F.count("*")),
-        magnitude(F.sum("carts")),
-        magnitude(F.count("bought_at")),
-    )
-    labels = (value.cast("string").alias(name) for name, value in zip(FEATURES, features, strict=True))
-    return sessions.select("device_id", "session_start", "bought_at", *labels)
+    features = {
+        "first_kind": F.col("opening.collection"),
+        "source": tidy_label("opening.utm_source"),
+        "signed_in": F.col("opening.signed_in"),
+        "device_type": device_type(F.col("opening.user_agent")),
+        "past_sessions": magnitude(F.count("*")),
+        "past_carts": magnitude(F.sum("carts")),
+        "past_purchases": magnitude(F.count("bought_at")),
+    }
+    categories = (features[name].cast("string").alias(name) for name in FEATURES)
+    return sessions.select("device_id", "session_start", "bought_at", *categories)
 
 
 def predict_purchases(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:

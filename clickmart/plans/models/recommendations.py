@@ -95,7 +95,8 @@ def embed_products(views: DataFrame, dimensions: int = 32) -> DataFrame:
 
 def _unit(vector: Column) -> Column:
     def scaled(squares: Column) -> Column:
-        return F.when(squares > 0, F.transform(vector, lambda x: (x / F.sqrt(squares)).cast("float")))
+        divided = F.transform(vector, lambda x: (x / F.sqrt(squares)).cast("float"))
+        return F.when(squares > 0, divided)
 
     return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x, scaled)
 

@@ -67,7 +67,7 @@ def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_profile(events: DataFrame, by: str) -> DataFrame:
-    """Nulls, empties, distinct values and greatest length of each text field, per value of ``by``."""
+    """Nulls, empties, distinct values and greatest length of each text field, per ``by``."""
     fields = [name for name, kind in EVENT.items() if kind == "string"]
     values = (
         events.withColumn("_group", F.col(by))

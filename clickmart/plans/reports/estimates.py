@@ -20,15 +20,13 @@ _RANK_ACCURACY = 2000
 
 def device_sketches(facts: DataFrame) -> DataFrame:
     """Per store and day, the views and a mergeable HyperLogLog sketch of the devices."""
-    return (
-        facts.dropna(subset="date_id")
-        .groupBy("store_id", "date_id")
-        .agg(F.count("*").alias("views"), F.hll_sketch_agg("device_id", SKETCH_BITS).alias("sketch"))
-    )
+    sketch = F.hll_sketch_agg("device_id", SKETCH_BITS).alias("sketch")
+    dated = facts.dropna(subset="date_id")
+    return dated.groupBy("store_id", "date_id").agg(F.count("*").alias("views"), sketch)
 
 
 def unique_devices(sketches: DataFrame) -> DataFrame:
-    """Estimate the devices per store and day, per store, per day and overall by merging sketches."""
+    """Merge the sketches into estimates per store and day, per store, per day and overall."""
     levels = F.lit(["store_day", "store", "day", "all"])
     totals = sketches.cube("store_id", "date_id").agg(
         levels[F.grouping_id().cast("int")].alias("level"),

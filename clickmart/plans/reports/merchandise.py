@@ -61,9 +61,10 @@ def option_choices(events: DataFrame) -> DataFrame:
         labels = ("option_label", "value_label")
         return F.struct(*(tidy_label(option[label]).alias(label) for label in labels))
 
+    choices = F.array_distinct(F.transform("option", choice))
     counts = (
         events.where(is_filled("product_id"))
-        .select("product_id", "collection", F.inline(F.array_distinct(F.transform("option", choice))))
+        .select("product_id", "collection", F.inline(choices))
         .dropna(subset=["option_label", "value_label"])
         .groupBy("product_id", "option_label", "value_label")
         .agg(

@@ -1,6 +1,7 @@
 WITH searches AS (
     SELECT device_id,
-        string_split(regexp_extract(split_part(current_url, '#', 1), '(?s)\?(.*)', 1), '&') AS parts,
+        string_split(regexp_extract(split_part(current_url, '#', 1), '(?s)\?(.*)', 1), '&')
+            AS parts,
         [part[3:] FOR part IN parts IF starts_with(part, 'q=')][1] AS raw
     FROM raw_events
     WHERE collection = 'search'

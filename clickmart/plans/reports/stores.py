@@ -124,7 +124,7 @@ def calendar_store_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shopping_hours(events: DataFrame) -> DataFrame:
-    """Events per store, weekday (1 is Sunday) and hour of ``local_time``; null if it is unusable."""
+    """Events per store, weekday (1 is Sunday) and hour of ``local_time``; nulls if unusable."""
     counts = (
         events.select("store_id", wall_clock(F.col("local_time")).alias("clock"))
         .groupBy(

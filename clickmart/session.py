@@ -63,7 +63,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Save ``rows`` in the shared folder for as long as they are in use; Spark then removes them."""
+    """Save ``rows`` in the shared folder, where Spark can remove them once they are unused."""
     context, root = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)

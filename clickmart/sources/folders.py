@@ -238,7 +238,8 @@ class UpsertTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         others = (name for name in self._log.schema if name not in self.keys)
-        return rows.groupBy(self.keys).agg(*(F.max_by(name, "_write").alias(name) for name in others))
+        newest = (F.max_by(name, "_write").alias(name) for name in others)
+        return rows.groupBy(self.keys).agg(*newest)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _gone").selectExpr(*self.schema)

@@ -70,7 +70,8 @@ def start_dedup(
     def append_unseen(messages: DataFrame, batch: str) -> None:
         with cached(curate_messages(messages, keep=_ORIGIN)) as arrived:
             named = arrived.where(has_id)
-            known = seen.read(named.select("original_id").distinct(), around(named, "msg_time", span))
+            ids = named.select("original_id").distinct()
+            known = seen.read(ids, around(named, "msg_time", span))
             firsts = top_per_group(named, ["original_id"], sent_order, 1).drop("position")
             unseen = firsts.join(known, "original_id", "left_anti")
             events.append(unseen.unionByName(arrived.where(~has_id)), batch)

@@ -199,13 +199,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     names = [None, "", "Zed", "é", "😀", "\uffff"]
     return {
         "raw_events": _events(rng, 1500),
-        "source_messages": _topic(rng, [*payloads[200:], *payloads[340:], b"1" * 8192, b"1" * 8193]),
+        "source_messages": _topic(
+            rng, [*payloads[200:], *payloads[340:], b"1" * 8192, b"1" * 8193]
+        ),
         "view_messages": _topic(rng, payloads),
         "wh_fact_view": _facts(rng, 1000),
         "wh_dim_product": _drawn(rng, 12, product_id=[*_KEYS, 5], product_name=names),
         "wh_dim_store": _drawn(rng, 8, store_id=[*_KEYS, 5], store_name=names),
         "wh_dim_user": _drawn(rng, 8, user_id=_KEYS, email_address=_EVENT_VALUES["email_address"]),
-        "wh_dim_device": _drawn(rng, 30, device_id=[*_KEYS[1:], *range(20)], user_agent=_AGENTS, os=names),
+        "wh_dim_device": _drawn(
+            rng, 30, device_id=[*_KEYS[1:], *range(20)], user_agent=_AGENTS, os=names
+        ),
         "wh_dim_date": _drawn(
             rng,
             9,

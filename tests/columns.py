@@ -20,7 +20,9 @@ def table_of(spark: SparkSession, rows: list[dict], schema: Schema) -> DataFrame
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+    spark: SparkSession, function: Callable[
+        [Column], Column
+    ], values: Iterable, kind: str = "string"
 ) -> dict:
     """Map each value to what ``function`` makes of it."""
     values = list(values)

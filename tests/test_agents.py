@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows, select
 WINDOWS = "Mozilla/5.0 (Windows NT 10.0) AppleWebKit/537.36 Chrome/120.0.0.0 Safari/537.36"
 ANDROID = "Mozilla/5.0 (Linux; Android 14; {}) AppleWebKit/537.36 Chrome/120.0 Mobile Safari/537.36"
 PHONE = ANDROID.format("KV-410B")
+TABLET = ANDROID.format("tab (8) play Build/UP1A").replace(" Mobile", "")
 IN_APP = "Mozilla/5.0 (iPhone; CPU iPhone OS 17_2 like Mac OS X) AppleWebKit/605.1.15 Mobile/15E148"
 IPHONE = f"{IN_APP} Safari/604.1"
 MAC = "Mozilla/5.0 (Macintosh) AppleWebKit/605.1.15 Version/17.1 Safari/605.1.15"
@@ -41,7 +42,7 @@ def test_devices_are_labelled(spark):
 
     expected = {
         PHONE: ["Android", "phone", "KV-410B"],
-        ANDROID.format("tab (8) play Build/UP1A").replace(" Mobile", ""): ["Android", "tablet", "tab (8) play"],
+        TABLET: ["Android", "tablet", "tab (8) play"],
         "Mozilla/5.0 (Linux; Android 14) AppleWebKit/537.36": ["Android", "tablet", None],
         IPHONE: ["iOS", "phone", "iPhone"],
         MAC: ["macOS", "desktop", None],

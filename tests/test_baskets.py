@@ -35,14 +35,18 @@ def crawled_dir(tmp_path_factory):
         (view_rules, "product_view_rules"),
     ],
 )
-def test_the_size_of_a_small_basket_changes_no_result(spark, crawled_dir, operator, job, small_size):
+def test_the_size_of_a_small_basket_changes_no_result(
+    spark, crawled_dir, operator, job, small_size
+):
     found = operator(read_table(spark, crawled_dir, "raw_events"), small_size=small_size)
     assert_same_rows(found, run_sql(statement(job), crawled_dir))
 
 
 def test_crawlers_of_the_whole_catalog_cost_linear_work(spark):
     products, crawlers = 5000, 4
-    entries = spark.range(products * crawlers).selectExpr(f"id div {products} AS basket", f"id % {products} AS id")
+    entries = spark.range(products * crawlers).selectExpr(
+        f"id div {products} AS basket", f"id % {products} AS id"
+    )
     baskets = Baskets.of(entries, min_support=2)
     assert baskets.closest_pairs(10).count() <= 11 * products
     assert baskets.frequent_pairs(F.lit(5), F.lit(5)).count() == 0

@@ -21,7 +21,9 @@ def test_relay_then_load(spark, clickmart, awkward_dir, tmp_path):
         f"relay --once --source {awkward_dir}/source_messages.parquet --target {tmp_path}/topic"
         f" --rejects {tmp_path}/rejects --checkpoint {tmp_path}/relay"
     )
-    clickmart(f"load --once --source {tmp_path}/topic --warehouse {tmp_path} --checkpoint {tmp_path}/load")
+    clickmart(
+        f"load --once --source {tmp_path}/topic --warehouse {tmp_path} --checkpoint {tmp_path}/load"
+    )
     facts = Warehouse.in_folder(spark, str(tmp_path)).read("fact_view")
     assert facts.count() == run_sql(statement("topic_relay"), awkward_dir).num_rows
 
@@ -37,7 +39,9 @@ def test_live_table(spark, clickmart, awkward_dir, tmp_path):
 
 def test_run_writes_a_jobs_result(spark, clickmart, awkward_dir, tmp_path):
     clickmart(f"run dim_user {awkward_dir} --output {tmp_path}/users")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/users"), run_sql(statement("dim_user"), awkward_dir))
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/users"), run_sql(statement("dim_user"), awkward_dir)
+    )
 
 
 @pytest.mark.parametrize(

@@ -51,7 +51,9 @@ def test_each_cluster_has_its_own_variables():
 
 
 def test_credentials_are_never_shown(caplog):
-    database = DatabaseSettings("jdbc:postgresql://made:up@db.example/shop?password=made-up", "made", "made")
+    database = DatabaseSettings(
+        "jdbc:postgresql://made:up@db.example/shop?password=made-up", "made", "made"
+    )
     with caplog.at_level(logging.INFO, logger="clickmart"):
         KafkaTopic("views", SECURED).read_stream(MagicMock())
     shown = f"{caplog.text} {KafkaTopic('views', SECURED)} {database} {masked(database.options())}"

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickmart.plans.reports import estimates
 from tests.compare import records, select
@@ -50,7 +49,9 @@ def test_unique_devices(spark, facts_dir):
 
 def test_audience_overlap(spark, facts_dir):
     sql = """
-        WITH audience AS (SELECT store_id, list(DISTINCT device_id) AS ids FROM wh_fact_view GROUP BY ALL)
+        WITH audience AS (
+            SELECT store_id, list(DISTINCT device_id) AS ids FROM wh_fact_view GROUP BY ALL
+        )
         SELECT a.store_id AS store_a, b.store_id AS store_b, list_unique(a.ids || b.ids) AS either,
             len(a.ids) + len(b.ids) - either::BIGINT AS shared
         FROM audience a JOIN audience b ON a.store_id < b.store_id
@@ -74,7 +75,7 @@ def test_dwell_quantiles(spark, facts_dir):
         WHERE dwell <= 1800 GROUP BY ALL
     """
     found = estimates.approx_dwell_quantiles(spark, facts_dir)
-    assert found.where(~F.col("p90_seconds").between(F.col("p50_seconds"), F.col("p99_seconds"))).isEmpty()
+    assert found.where("p90_seconds NOT BETWEEN p50_seconds AND p99_seconds").isEmpty()
     for row, exact in paired(found, select(sql, facts_dir), "store_id"):
         dwells, size = exact["dwells"], len(exact["dwells"])
         assert row["dwells"] == size

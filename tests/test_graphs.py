@@ -19,7 +19,8 @@ from tests.folders import event
 
 
 def transitions(data_dir: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(statement("product_transitions"), data_dir).to_pylist()]
+    moves = run_sql(statement("product_transitions"), data_dir)
+    return [tuple(row.values()) for row in moves.to_pylist()]
 
 
 def solved_page_rank(edges: list[tuple]) -> dict:
@@ -30,7 +31,8 @@ def solved_page_rank(edges: list[tuple]) -> dict:
         walk[place[target], place[source]] = probability
     uniform = np.ones(len(nodes)) / max(len(nodes), 1)
     walk[:, walk.sum(axis=0) == 0] = uniform[:, None]
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk, 0.15 * uniform), strict=True))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk, 0.15 * uniform)
+    return dict(zip(nodes, scores, strict=True))
 
 
 def test_product_scores_solve_the_page_rank_equation(spark, data_dir):
@@ -40,7 +42,9 @@ def test_product_scores_solve_the_page_rank_equation(spark, data_dir):
 
 
 def test_page_rank_copes_with_cycles_dead_ends_and_sources(spark):
-    edges = [(0, 1, 1.0), (1, 0, 1.0), *((n, target, 0.5) for n in range(3, 40) for target in (0, 2))]
+    edges = [
+        (0, 1, 1.0), (1, 0, 1.0), *((n, target, 0.5) for n in range(3, 40) for target in (0, 2))
+    ]
     found = page_rank(frame(spark, edges, src="int", dst="int", probability="double"))
     assert dict(found.collect()) == pytest.approx(solved_page_rank(edges), rel=1e-3)
 
@@ -64,7 +68,9 @@ def test_click_depths_equal_a_breadth_first_search(spark, data_dir):
 
 def test_search_follows_long_chains_and_leaves_the_rest_out(spark):
     edges = [*pairwise(range(20)), (19, 3), (100, 1), (50, 0)]
-    found = nearest_sources(frame(spark, edges, src="int", dst="int"), frame(spark, [(100,), (0,)], node="int"))
+    found = nearest_sources(
+        frame(spark, edges, src="int", dst="int"), frame(spark, [(100,), (0,)], node="int")
+    )
     assert sorted(map(tuple, found.collect())) == [*((n, n, 0) for n in range(20)), (100, 0, 100)]
 
 
@@ -93,7 +99,9 @@ def test_communities_are_named_and_sized_by_their_members(spark, data_dir):
     for row in rows:
         members[row["community_id"], row["community_size"]].append(row["product_id"])
     assert all(label == (min(group), len(group)) for label, group in members.items())
-    assert sorted(row["product_id"] for row in rows) == sorted({n for edge in edges for n in edge[:2]})
+    assert sorted(row["product_id"] for row in rows) == sorted(
+        {n for edge in edges for n in edge[:2]}
+    )
     if len(rows) >= 300:
         assert modularity(edges, {row["product_id"]: row["community_id"] for row in rows}) >= 0.5
 
@@ -137,7 +145,9 @@ def test_removal_effects_equal_removing_each_channel(spark, data_dir):
     """
     steps = Counter()
     for journey in select(sql, data_dir, uses="device_events").to_pylist():
-        steps.update(pairwise([START, *(journey["touches"] or []), BUY if journey["buys"] else LEAVE]))
+        steps.update(
+            pairwise([START, *(journey["touches"] or []), BUY if journey["buys"] else LEAVE])
+        )
     expected = effects_by_removal(steps)
     found = markov_attribution(spark, data_dir).collect()
     assert {row.channel: row.removal_effect for row in found} == pytest.approx(expected, abs=1e-12)
@@ -149,7 +159,13 @@ def test_a_large_chain_is_solved_by_joins_to_the_same_effects(spark):
     journeys = [[START, "a", "a", "b", "a", BUY], [START, "c", LEAVE], [START, BUY]]
     journeys += [[START, "a", LEAVE], [START, "b", BUY]] * 40
     steps = Counter(step for journey in journeys for step in pairwise(journey))
-    rows = frame(spark, [(*step, n) for step, n in steps.items()], state="string", next_state="string", steps="bigint")
+    rows = frame(
+        spark,
+        [(*step, n) for step, n in steps.items()],
+        state="string",
+        next_state="string",
+        steps="bigint",
+    )
     found = dict(removal_effects(rows, max_dense_steps=0).collect())
     assert found == pytest.approx(effects_by_removal(steps), abs=1e-9)
 

@@ -98,7 +98,8 @@ def test_times_before_1970_are_floored(spark):
 
 def test_weeks_start_on_monday_and_end_with_the_weekend(spark):
     week = [date(2024, 1, day) for day in range(1, 8)]
-    assert list(evaluate(spark, times.is_weekend, week, "date").values()) == [False] * 5 + [True] * 2
+    weekend = evaluate(spark, times.is_weekend, week, "date")
+    assert list(weekend.values()) == [False] * 5 + [True] * 2
     assert set(evaluate(spark, times.week_start, week, "date").values()) == {week[0]}
 
 

@@ -78,10 +78,15 @@ def test_every_viewed_product_gets_a_unit_or_zero_vector(spark, data_dir):
 def test_products_viewed_in_succession_later_have_closer_vectors(spark, sample_dir, folder_of):
     rows = records(product_embeddings(spark, folder_of(raw_events=before_cutoff(sample_dir))))
     vectors = {row["product_id"]: np.array(row["embedding"]) for row in rows}
-    held_out = [row for row in read_rows(sample_dir, "raw_events") if (row["time_stamp"] or 0) >= CUTOFF]
-    moves = select("FROM product_transitions", folder_of(raw_events=held_out), uses="product_transitions")
+    held_out = [
+        row for row in read_rows(sample_dir, "raw_events") if (row["time_stamp"] or 0) >= CUTOFF
+    ]
+    moves = select(
+        "FROM product_transitions", folder_of(raw_events=held_out), uses="product_transitions"
+    )
     pairs = [(move["from_product"], move["to_product"]) for move in moves.to_pylist()]
-    first, second = np.array([[vectors[p] for p in pair] for pair in pairs if set(pair) <= vectors.keys()]).swapaxes(0, 1)
+    known = [pair for pair in pairs if set(pair) <= vectors.keys()]
+    first, second = (np.array([vectors[pair[side]] for pair in known]) for side in (0, 1))
     similarities = first @ second.T
     assert area_under_roc(np.eye(len(first), dtype=bool).ravel(), similarities.ravel()) > 0.7
 
@@ -94,7 +99,10 @@ def area_under_roc(outcomes: np.ndarray, scores: np.ndarray) -> float:
 
 def test_every_later_session_gets_a_probability(spark, data_dir):
     found = purchase_propensity(spark, data_dir)
-    sql = f"SELECT device_id, session_start, purchased FROM device_sessions WHERE session_start >= '{DEFAULT_CUTOFF}'"
+    sql = f"""
+        SELECT device_id, session_start, purchased
+        FROM device_sessions WHERE session_start >= '{DEFAULT_CUTOFF}'
+    """
     scored = found.where("probability BETWEEN 0 AND 1").drop("probability")
     assert_same_rows(scored, select(sql, data_dir, uses="device_sessions"))
 
@@ -109,21 +117,24 @@ def test_propensity_ranks_and_is_calibrated(spark, large_sample_dir):
 def test_a_probability_ignores_the_rest_of_its_session(spark, awkward_dir, folder_of):
     start = CUTOFF - T0 + DAY
     events = [*before_cutoff(awkward_dir), event("browses", start), event("buys", start)]
-    events += [event("buys", start + MINUTE, kind, user_id_db="7") for kind in ("cart_add", "purchase")]
+    events += [
+        event("buys", start + MINUTE, kind, user_id_db="7") for kind in ("cart_add", "purchase")
+    ]
     found = records(purchase_propensity(spark, folder_of(raw_events=events)))
     assert {row["purchased"] for row in found} == {False, True}
     assert len({row["probability"] for row in found}) == 1
 
 
 def segment_quality(found) -> tuple[float, float]:
-    """The part of devices nearest to their own segment's mean, and the variance left unexplained."""
+    """The part of devices nearest to their own segment's mean, and the unexplained variance."""
     table = found.toArrow().to_pandas()
     points, segments = np.log1p(table[list(MEASURES)].to_numpy()), table["segment"].to_numpy()
     assert set(segments) == set(range(5))
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), segments]
-    return np.mean(own <= distances.min(axis=1)), own.sum() / ((points - points.mean(axis=0)) ** 2).sum()
+    spread = ((points - points.mean(axis=0)) ** 2).sum()
+    return np.mean(own <= distances.min(axis=1)), own.sum() / spread
 
 
 def test_segments_describe_every_device(spark, data_dir):
@@ -148,19 +159,24 @@ def test_segments_are_tight(spark, request, folder):
 def test_all_segments_are_used_once_there_are_enough_distinct_devices(spark, folder_of, kinds):
     sizes = [1] * 200 + list(range(1, kinds + 1))
     events = [event(f"d{device}", 0) for device, size in enumerate(sizes) for _ in range(size)]
-    found = device_segments(spark, folder_of(raw_events=events)).select("events", "segment").distinct().collect()
+    segmented = device_segments(spark, folder_of(raw_events=events))
+    found = segmented.select("events", "segment").distinct().collect()
     assert len(found) == kinds
     assert {row.segment for row in found} == set(range(min(kinds, 5)))
 
 
 def test_forecast_rows_carry_the_actual_and_the_naive_count(spark, data_dir):
     sql = """
-        WITH days AS (SELECT store_id, event_time::DATE AS day FROM archive_events WHERE store_id != '')
+        WITH days AS (
+            SELECT store_id, event_time::DATE AS day FROM archive_events WHERE store_id != ''
+        )
         SELECT store_id, DATE '2024-02-05' + ahead::INTEGER AS forecast_date,
             count(*) FILTER (day = forecast_date) AS actual,
             count(*) FILTER (day = forecast_date - 7) AS naive
         FROM days, range(7) AS week (ahead)
-        WHERE store_id IN (SELECT store_id FROM days WHERE day BETWEEN '2024-01-01' AND '2024-02-04')
+        WHERE store_id IN (
+            SELECT store_id FROM days WHERE day BETWEEN '2024-01-01' AND '2024-02-04'
+        )
         GROUP BY store_id, ahead
     """
     found = traffic_forecast(spark, data_dir).where("forecast >= 0 AND NOT isnan(forecast)")
@@ -169,6 +185,8 @@ def test_forecast_rows_carry_the_actual_and_the_naive_count(spark, data_dir):
 
 def test_the_forecast_beats_last_weeks_counts_without_seeing_ahead(spark, sample_dir, folder_of):
     found = traffic_forecast(spark, sample_dir)
-    assert found.selectExpr("sum(abs(forecast - actual)) / sum(abs(naive - actual))").first()[0] < 0.85
+    errors = found.selectExpr("sum(abs(forecast - actual))", "sum(abs(naive - actual))")
+    error, naive = errors.first()
+    assert error < 0.85 * naive
     blind = traffic_forecast(spark, folder_of(raw_events=before_cutoff(sample_dir)))
     assert_same_rows(found.drop("actual"), blind.drop("actual"))

@@ -23,7 +23,9 @@ from tests.folders import HOUR, MINUTE, SECOND, T0, event
 @pytest.fixture(scope="module")
 def timeline(spark):
     rng = Random(5)
-    places = {(rng.choice(["hot", "hot", "cold", None]), rng.randint(-400, 400)) for _ in range(500)}
+    places = {
+        (rng.choice(["hot", "hot", "cold", None]), rng.randint(-400, 400)) for _ in range(500)
+    }
     rows = [(*place, rng.choice([None, None, *range(9)])) for place in sorted(places, key=repr)]
     return frame(spark, rows, key="string", at="bigint", value="bigint")
 
@@ -70,7 +72,9 @@ def test_percentiles_are_exact(spark, bins):
     for key, value in sorted((row for row in rows if row[1] is not None), key=lambda row: row[1]):
         values[key].append(value)
     percents = [1, 50, 95, 100]
-    found = exact_percentiles(frame(spark, rows, key="string", v="bigint"), ["key"], "v", percents, bins)
+    found = exact_percentiles(
+        frame(spark, rows, key="string", v="bigint"), ["key"], "v", percents, bins
+    )
     assert set(map(tuple, found.collect())) == {
         (key, percent, ordered[math.ceil(len(ordered) * percent / 100) - 1])
         for key, ordered in values.items()
@@ -94,9 +98,14 @@ def test_a_batch_filter_keeps_what_is_near_and_drops_what_is_far(spark, days):
 
 def test_the_narrowest_block_wins(spark):
     rng = Random(7)
-    blocks = [(n, *sorted(rng.randrange(0, 80_000, 1024) - rng.randrange(2) for _ in "ab")) for n in range(40)]
+    blocks = [
+        (n, *sorted(rng.randrange(0, 80_000, 1024) - rng.randrange(2) for _ in "ab"))
+        for n in range(40)
+    ]
     blocks += [(40, -(2**63), 2**63 - 1), (41, 9, 3), (42, 2**32 - 1, 2**32)]
-    addresses = {bound + step for block in blocks[:40] for bound in block[1:] for step in (-1, 0, 1)}
+    addresses = {
+        bound + step for block in blocks[:40] for bound in block[1:] for step in (-1, 0, 1)
+    }
     addresses = {address for address in addresses if address >= 0} | {2**32 - 1, 2**31}
 
     def narrowest(address: int) -> int:
@@ -104,7 +113,8 @@ def test_the_narrowest_block_wins(spark):
 
     table = frame(spark, blocks, block_id="bigint", first_ip="bigint", last_ip="bigint")
     rows = frame(spark, zip([*addresses, None]), address="bigint")
-    found = with_block(rows, F.col("address"), table.withColumn("n", F.col("block_id")), ["n"]).collect()
+    table = table.withColumn("n", F.col("block_id"))
+    found = with_block(rows, F.col("address"), table, ["n"]).collect()
     assert len(found) == len(addresses) + 1
     assert dict(found) == {None: None} | {address: narrowest(address) for address in addresses}
 

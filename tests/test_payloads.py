@@ -1,4 +1,4 @@
-"""Validation, decoding and encoding of payloads. All corrupted payloads are made up for the test."""
+"""Validating, decoding and encoding payloads. All corrupted payloads are made up for the test."""
 
 import json
 import math
@@ -29,7 +29,8 @@ def mutations(count: int) -> set[bytes]:
     """Copies of short payloads with a few random tokens inserted or cut out."""
     rng = Random(3)
     tokens = [*(bytes([byte]) for byte in b"{}[],:\"'\\ \t\n\x0c\x000-+.e/#\xff"), b"NaN", b"null"]
-    tokens += [b"Infinity", b"INF", b"true", b"1" * 30, b"\\u12", b"\xef\xbb\xbf", b"\xe2\x80\xa8", b""]
+    tokens += [b"Infinity", b"INF", b"true", b"1" * 30, b"\\u12", b""]
+    tokens += ["\ufeff".encode(), "\u2028".encode()]
     found = set()
     while len(found) < count:
         payload = rng.choice([WHOLE, b"null", b"[1, 2]", b'"text"', b"0", b"{}"])
@@ -42,7 +43,9 @@ def mutations(count: int) -> set[bytes]:
 
 def decoded(spark, payloads) -> dict[bytes, dict]:
     """The non-null fields of each payload."""
-    rows = records(decode_events(frame(spark, zip(payloads), msg_value="binary"), keep=["msg_value"]))
+    rows = records(
+        decode_events(frame(spark, zip(payloads), msg_value="binary"), keep=["msg_value"])
+    )
     return {
         row.pop("msg_value"): {name: value for name, value in row.items() if value is not None}
         for row in rows
@@ -50,7 +53,8 @@ def decoded(spark, payloads) -> dict[bytes, dict]:
 
 
 def test_validation_agrees_with_pythons_parser(spark):
-    payloads = mutations(20_000) | {b"1] x", b"1,2] x", b"1],[2", b"", b"1" * 2000, b"[" * 50 + b"]" * 50}
+    closing_early = {b"1] x", b"1} x", b"1,2] x", b"1],[2", b'1,"x":2'}
+    payloads = mutations(20_000) | closing_early | {b"", b"1" * 2000, b"[" * 50 + b"]" * 50}
     found = evaluate(spark, payload_outcome, payloads, "binary")
     assert {p: outcome for p, outcome in found.items() if outcome != outcome_by_python(p)} == {}
 
@@ -69,7 +73,8 @@ def test_decoding_is_lenient_field_by_field(spark):
         b"{'ip': 'a'}": {"ip": "a"},
         b'{"ip": "a"} {"ip": "b"}': {"ip": "a"},
         b'{"ip": " \\u00e9\\n"}': {"ip": " é\n"},
-        b'{"ip": 5, "id": false, "_id": {"a": [1, 2]}}': {"ip": "5", "id": "false", "_id": '{"a":[1,2]}'},
+        b'{"ip": 5, "id": false}': {"ip": "5", "id": "false"},
+        b'{"_id": {"a": [1, 2]}}': {"_id": '{"a":[1,2]}'},
         b'{"time_stamp": "17", "recommendation": "true", "ip": "a"}': {"ip": "a"},
         b'{"time_stamp": "NaN", "ip": "a"}': {"ip": "a"},
         b'{"time_stamp": -Infinity}': {"time_stamp": -math.inf},

@@ -22,7 +22,14 @@ def plan(rows: DataFrame) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["payload_validate", "event_decode", "event_curate", "fact_view", "browser_enrich", "browser_long_tail"],
+    [
+        "payload_validate",
+        "event_decode",
+        "event_curate",
+        "fact_view",
+        "browser_enrich",
+        "browser_long_tail",
+    ],
 )
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, sample_dir, name):
     assert not re.search("Exchange|Python", plan(JOBS[name](spark, sample_dir)))
@@ -39,7 +46,8 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, sample_dir):
 
 def test_scans_read_few_columns_and_take_the_filters(spark, sample_dir):
     assert "ReadSchema: struct<store_id:string>" in plan(JOBS["dim_store"](spark, sample_dir))
-    (pushed,) = set(re.findall(r"PushedFilters: \[(.*?)\]", plan(JOBS["product_transitions"](spark, sample_dir))))
+    transitions = plan(JOBS["product_transitions"](spark, sample_dir))
+    (pushed,) = set(re.findall(r"PushedFilters: \[(.*?)\]", transitions))
     assert "EqualTo(collection,product_view)" in pushed and "LessThan(time_stamp" in pushed
 
 
@@ -62,7 +70,9 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, name):
     ],
 )
 def test_events_are_only_ever_sorted_within_a_slice_of_time(spark, sample_dir, name):
-    windows = re.findall(r"windowspecdefinition\((.*?)\bat#\d+L [AD]", plan(JOBS[name](spark, sample_dir)))
+    windows = re.findall(
+        r"windowspecdefinition\((.*?)\bat#\d+L [AD]", plan(JOBS[name](spark, sample_dir))
+    )
     assert windows and all("_slice#" in keys for keys in windows)
 
 
@@ -73,8 +83,12 @@ def test_a_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.shuffle.partitions": "64",
     }
-    rows = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    rows = spark.range(300_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value"
+    )
     with settings(spark, small_cluster):
-        joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("value"), F.max("count"))
+        joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(
+            F.max("value"), F.max("count")
+        )
         assert joined.collect()[0][1] == 100_000
         assert "skew=true" in plan(joined)

@@ -36,7 +36,7 @@ def test_the_topic_holds_exactly_the_records_counted_as_sent(spark, awkward_dir,
     topic = FolderTopic(str(tmp_path))
     assert publish_counts(spark, awkward_dir, topic).first().fail_count == 1
     sql = """
-        SELECT * FROM (SELECT msg_key, coalesce(msg_value, 'null') AS msg_value FROM source_messages)
+        FROM (SELECT msg_key, coalesce(msg_value, 'null') AS msg_value FROM source_messages)
         WHERE octet_length(msg_value) <= 8192
     """
     assert_same_rows(topic.read(spark).select("msg_key", "msg_value"), select(sql, awkward_dir))
@@ -47,7 +47,8 @@ def test_offsets_continue_without_gaps(spark, tmp_path):
     for tasks in (2, 3):
         numbers = spark.range(12, numPartitions=tasks)
         publish(numbers.selectExpr("NULL AS msg_key", "binary(string(id)) AS msg_value"), topic)
-    offsets = topic.read(spark).groupBy("msg_partition").agg(F.sort_array(F.collect_list("msg_offset")))
+    in_order = F.sort_array(F.collect_list("msg_offset"))
+    offsets = topic.read(spark).groupBy("msg_partition").agg(in_order)
     assert dict(offsets.collect()) == {0: [*range(10)], 1: [*range(10)], 2: [*range(4)]}
 
 

@@ -55,7 +55,9 @@ class GrowingFolder:
         self._numbers = count()
 
     def receive(self, messages: list[dict]) -> None:
-        pq.write_table(arrow_table(messages, ENVELOPE), self._topic / f"{next(self._numbers)}.parquet")
+        pq.write_table(
+            arrow_table(messages, ENVELOPE), self._topic / f"{next(self._numbers)}.parquet"
+        )
 
 
 def arrivals(data_dir: str, topic: str) -> list[list[dict]]:
@@ -104,7 +106,9 @@ def in_batches(spark, job, data_dir: str, topic: str, root: Path, crashing):
 
 
 @pytest.mark.parametrize("name", TOPIC_OF)
-def test_batches_crashes_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_path, crashing, name):
+def test_batches_crashes_and_restarts_do_not_change_the_result(
+    spark, awkward_dir, tmp_path, crashing, name
+):
     result = in_batches(spark, JOBS[name], awkward_dir, TOPIC_OF[name], tmp_path, crashing)
     assert_same_rows(result, run_sql(statement(name), awkward_dir))
 
@@ -130,7 +134,8 @@ def test_late_events_join_sessions_and_move_their_start(spark, empty_dir, tmp_pa
     def sessions_after(*minutes: int) -> list[tuple]:
         folder.receive([message(100 + minute, event("d", minute * MINUTE)) for minute in minutes])
         rows = records(stream_sessions(spark, folder.data_dir, folder.work_dir))
-        return sorted(((row["session_start"] - NEW_YEAR) / timedelta(minutes=1), row["events"]) for row in rows)
+        minute = timedelta(minutes=1)
+        return sorted(((row["session_start"] - NEW_YEAR) / minute, row["events"]) for row in rows)
 
     assert sessions_after(0, 60, 200) == [(0, 1), (60, 1), (200, 1)]
     assert sessions_after(30) == [(0, 3), (200, 1)]
@@ -139,12 +144,21 @@ def test_late_events_join_sessions_and_move_their_start(spark, empty_dir, tmp_pa
 
 @pytest.mark.parametrize(
     ("job", "table", "set_aside"),
-    [(topic_relay, "rejects", "payload IS NULL"), (validated_ingest, "quarantine", "outcome != 'accepted'")],
+    [
+        (topic_relay, "rejects", "payload IS NULL"),
+        (validated_ingest, "quarantine", "outcome != 'accepted'"),
+    ],
 )
-def test_bad_messages_are_kept_with_their_reason(spark, awkward_dir, tmp_path, job, table, set_aside):
+def test_bad_messages_are_kept_with_their_reason(
+    spark, awkward_dir, tmp_path, job, table, set_aside
+):
     job(spark, awkward_dir, str(tmp_path))
-    kept = reject_table(spark, str(tmp_path / table)).read().select(*POSITION, "msg_value", "reason")
-    sql = f"SELECT msg_partition, msg_offset, msg_value, outcome AS reason FROM judged_messages WHERE {set_aside}"
+    stored = reject_table(spark, str(tmp_path / table)).read()
+    kept = stored.select(*POSITION, "msg_value", "reason")
+    sql = f"""
+        SELECT msg_partition, msg_offset, msg_value, outcome AS reason
+        FROM judged_messages WHERE {set_aside}
+    """
     assert_same_rows(kept, select(sql, awkward_dir, "source_messages AS messages, judged_messages"))
 
 
@@ -171,7 +185,9 @@ def test_a_clean_stop_waits_for_the_running_batch(spark, awkward_dir, tmp_path):
         time.sleep(1)
         written.append(rows.agg(F.count("*")).first()[0])
 
-    query = start_batches(local_topic(awkward_dir).read_stream(spark), slow_write, Run(str(tmp_path)))
+    query = start_batches(
+        local_topic(awkward_dir).read_stream(spark), slow_write, Run(str(tmp_path))
+    )
     assert started.wait(60)
     stop_after_batch(query)
     assert written == [len(read_rows(awkward_dir, "view_messages"))]

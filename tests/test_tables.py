@@ -40,7 +40,9 @@ def test_a_batch_is_stored_once_and_intact(spark, table):
 
 def test_a_failed_write_leaves_nothing_to_read(spark, table):
     rows = spark.range(8, numPartitions=8).selectExpr("int(id)", "'x' AS name")
-    failing = rows.withColumn("name", F.when(F.col("id") == 7, F.raise_error("lost")).otherwise("x"))
+    failing = rows.withColumn(
+        "name", F.when(F.col("id") == 7, F.raise_error("lost")).otherwise("x")
+    )
     with pytest.raises(Exception, match="lost"):
         table.append(failing, "first")
     assert content(table.read()) == []

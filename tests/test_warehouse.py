@@ -106,7 +106,10 @@ def test_a_loaded_folder_is_a_sound_warehouse_for_the_reports(spark, awkward_dir
 
 def test_wide_keys_tell_all_ids_apart(spark, data_dir):
     keys = wide_keys(spark, data_dir)
-    sql = "SELECT DISTINCT field, raw_id, key_value AS old_key FROM archive_id_keys WHERE raw_id NOTNULL"
+    sql = """
+        SELECT DISTINCT field, raw_id, key_value AS old_key
+        FROM archive_id_keys WHERE raw_id IS NOT NULL
+    """
     assert_same_rows(keys.drop("wide_key"), select(sql, data_dir, uses="archive_id_keys"))
     assert keys.agg(F.count_distinct("wide_key") == F.count("*")).first()[0]
 
@@ -142,9 +145,13 @@ def test_upserting_the_same_messages_again_changes_no_user(spark, awkward_dir, t
         (locations.fact_location_fill, "wh_fact_view", ["view_id", "ip_address", "location_id"]),
     ],
 )
-def test_a_rewritten_table_holds_what_the_job_reports(spark, awkward_dir, tmp_path, job, table, columns):
+def test_a_rewritten_table_holds_what_the_job_reports(
+    spark, awkward_dir, tmp_path, job, table, columns
+):
     report = job(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(read_table(spark, str(tmp_path), table).select(columns), report.select(columns))
+    assert_same_rows(
+        read_table(spark, str(tmp_path), table).select(columns), report.select(columns)
+    )
 
 
 def test_deduplicated_events_keep_all_their_fields(spark, awkward_dir, tmp_path):
@@ -156,7 +163,9 @@ def test_deduplicated_events_keep_all_their_fields(spark, awkward_dir, tmp_path)
 def test_the_location_dimension_has_each_used_location_once(spark, awkward_dir, tmp_path: Path):
     located = locations.fact_location_fill(spark, awkward_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "wh_dim_location.parquet"))
-    assert_same_rows(stored.select("location_id"), located.select("location_id").dropna().distinct())
+    assert_same_rows(
+        stored.select("location_id"), located.select("location_id").dropna().distinct()
+    )
 
 
 def test_filled_names_are_stored(spark, awkward_dir, tmp_path):
