@@ -31,10 +31,14 @@ def is_json(text: Column) -> Column:
     Spark's parser ignores what follows the first value, so the text is parsed inside an array and
     again inside an object. Trailing text can close one of the two by itself, but never both.
     """
-    plain = _with_plain_numbers(text)
-    length = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]")))
-    member = _parse(F.concat(F.lit('{"":'), plain, F.lit("}")), {}, allowSingleQuotes="false")
-    return length.eqNullSafe(1) & member[_FAULT].isNull()
+
+    def parses(plain: Column) -> Column:
+        length = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]")))
+        member = _parse(F.concat(F.lit('{"":'), plain, F.lit("}")), {}, allowSingleQuotes="false")
+        return length.eqNullSafe(1) & member[_FAULT].isNull()
+
+    # As the argument of a lambda, the prepared text is computed once for both parses.
+    return F.exists(F.array(_with_plain_numbers(text)), parses)
 
 
 def _with_plain_numbers(text: Column) -> Column:

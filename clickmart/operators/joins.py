@@ -3,9 +3,17 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.session import materialize_measured
+
+MAX_BROADCAST_BYTES = 256 * 2**20
+
+_ROWS_PER_SALT = 10_000
+_MAX_SALTS = 4096
+_MAX_SALTED_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -20,6 +28,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame
+) -> DataFrame:
+    """A left ``lookup`` that spreads the hottest keys itself, given the rows' ``count`` per key.
+
+    Adaptive execution judges a partition by its compressed size, so it underrates one that is full
+    of copies. The list of salted keys is bounded; any other key has under 0.1% of the rows.
+    """
+    count = F.col("count")
+    hottest = counts.where(count > _ROWS_PER_SALT).orderBy(count.desc(), *keys)
+    needed = F.least(F.ceil(count / _ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts")
+    hottest = F.broadcast(hottest.limit(_MAX_SALTED_KEYS).select(*keys, needed))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, hottest, keys).withColumn("_salt", salt).drop("_salts")
+
+    # Salting by task separates even identical rows, and a repeated task salts its rows alike.
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, copied, [*keys, "_salt"]).drop("_salt")
+
+
+def broadcast_if_small(table: DataFrame, label: str) -> DataFrame:
+    """Store a table, and mark it for broadcast if its rows, written as JSON, fit the limit."""
+    size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
+    stored, measured = materialize_measured(table, label, size=size)
+    return F.broadcast(stored) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else stored
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

@@ -10,16 +10,18 @@ from clickmart.session import materialize_measured
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], bins: int = 2**16
+    counts: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], bins: int = 2**16
 ) -> DataFrame:
     """Per key and ``percent``, the integer ``value`` at position ceil(n * percent / 100).
 
-    Each percentile is known to lie in a range of values. A pass counts that range's rows into
-    ``bins`` bins and keeps the bin that holds the position, so a task never sorts more than
-    ``bins`` rows of a group. Ranges with fewer rows than that are settled at once. Null values
-    are ignored. ``rows`` is read several times and should be cheap to read.
+    ``counts`` tells the ``count`` of each value of a key; null values are ignored. It is read
+    several times and should be cheap to read.
+
+    Each percentile is known to lie in a range of values. A pass counts that range into ``bins``
+    bins and keeps the bin that holds the position, so a task never sorts more than ``bins`` rows
+    of a group. Ranges with fewer rows than that are settled at once.
     """
-    values = rows.select(*keys, F.col(value).alias("_value")).dropna(subset="_value")
+    values = counts.select(*keys, F.col(value).alias("_value"), "count").dropna(subset="_value")
     ranges = (
         values.groupBy(*keys)
         .agg(*_extent())
@@ -35,7 +37,9 @@ def exact_percentiles(
 
 def _extent() -> list[Column]:
     return [
-        F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.sum("count").alias("_rows"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
     ]
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.session import materialize
+from clickmart.operators.joins import broadcast_if_small
 
 _LAST_ADDRESS = 2**32 - 1
 _CELL_BITS = 14
@@ -49,10 +49,9 @@ def with_block(
 ) -> DataFrame:
     """Add the attributes of the narrowest block around each row's numeric address, or nulls.
 
-    The segments are stored first. Spark then knows their size, and unless that is too large to
-    broadcast, the rows are not shuffled at all.
+    Unless the segments turn out too large to broadcast, the rows are not shuffled at all.
     """
-    segments = materialize(address_segments(blocks, attributes), "segments").alias("segment")
+    segments = broadcast_if_small(address_segments(blocks, attributes), "segments").alias("segment")
     inside = F.expr(
         f"shiftright(_address, {_CELL_BITS}) = segment.cell"
         " AND segment.start <= _address AND _address < segment.end"

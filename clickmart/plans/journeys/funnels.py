@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clickmart.functions.sums import sum_if
 from clickmart.functions.times import DAY, MINUTE, SECOND
 from clickmart.operators.events import product_events
 from clickmart.operators.joins import lookup
@@ -99,14 +100,13 @@ def uptake(events: DataFrame, reach: int = 30 * MINUTE) -> DataFrame:
         so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         return {"wait": F.col("at") - F.max(F.when(_is(CART_ADD), F.col("at"))).over(so_far)}
 
-    views = F.col("count")
     return (
         with_neighbours(moments, INTEREST, wait, reach)
         .where(_is(PRODUCT_VIEW))
         .groupBy("shown", "recommendation")
         .agg(
-            F.sum(views).alias("views"),
-            F.sum(F.when(F.col("wait") <= reach, views).otherwise(0)).alias("converted"),
+            F.sum("count").alias("views"),
+            sum_if(F.col("wait") <= reach, "count").alias("converted"),
         )
         .withColumn("conversion_rate", F.col("converted") / F.col("views"))
     )

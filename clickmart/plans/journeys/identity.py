@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.text import empty_as_null, is_filled
 from clickmart.operators.events import device_events
 from clickmart.operators.graph import connected_components
-from clickmart.operators.joins import lookup
+from clickmart.operators.joins import lookup, salted_lookup
 from clickmart.operators.timeline import Running, with_running
 from clickmart.session import materialize
 from clickmart.sources.tables import read_table
@@ -15,21 +15,23 @@ from clickmart.sources.tables import read_table
 def resolve_users(events: DataFrame) -> DataFrame:
     """Give each event its own user, or else the device's latest earlier or first later one."""
     events = device_events(events).withColumn("user", empty_as_null("user_id_db"))
-    moments = events.groupBy("device_id", "at").agg(F.max("user").alias("user"))
+    moment = ["device_id", "at"]
+    moments = events.groupBy(moment).agg(F.max("user").alias("user"), F.count("*").alias("count"))
+    moments = materialize(moments, "moments")
     sign_in = F.when(F.isnotnull("user"), F.struct("at", "user"))
     nearest = with_running(
         moments,
         ["device_id"],
         earlier=Running(F.max, sign_in),
         later=Running(F.min, sign_in, ahead=True),
-    ).selectExpr("device_id", "at", "earlier.user AS earlier", "later.user AS later")
+    ).selectExpr(*moment, "earlier.user AS earlier", "later.user AS later")
     basis = (
         F.when(F.isnotnull("user"), "own")
         .when(F.isnotnull("earlier"), "earlier")
         .when(F.isnotnull("later"), "later")
         .otherwise("none")
     )
-    return lookup(events, nearest, ["device_id", "at"]).select(
+    return salted_lookup(events, nearest, moment, moments).select(
         F.col("_id").alias("original_id"),
         "device_id",
         F.timestamp_micros("at").alias("event_time"),

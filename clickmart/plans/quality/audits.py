@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.functions.sums import sum_if
 from clickmart.operators.joins import union_all
 from clickmart.operators.star import KEY_SOURCES, dimension_keys, id_keys, key_usage
 from clickmart.schemas import DIMENSION_KEYS, EVENT, FACT_TABLE, STAR
@@ -33,8 +34,8 @@ def integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.count_if(has_key & (stored > 0)).alias("distinct_keys"),
         F.count_if(has_key & (stored > 1)).alias("repeated_keys"),
         F.count_if(has_key & (facts == 0)).alias("unused_keys"),
-        F.sum(F.when(has_key, 0).otherwise(facts)).alias("null_key_facts"),
-        F.sum(F.when(orphaned, facts).otherwise(0)).alias("orphan_facts"),
+        sum_if(~has_key, "facts").alias("null_key_facts"),
+        sum_if(orphaned, "facts").alias("orphan_facts"),
         F.count_if(orphaned).alias("orphan_keys"),
     )
 
@@ -75,11 +76,11 @@ def text_profile(events: DataFrame, by: str) -> DataFrame:
         .groupBy(F.col("_group").alias(by), "field", "value")
         .count()
     )
-    value, count = F.col("value"), F.col("count")
+    value = F.col("value")
     return values.groupBy(by, "field").agg(
-        F.sum(count).alias("events"),
-        F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_values"),
-        F.sum(F.when(value == "", count).otherwise(0)).alias("empty_values"),
+        F.sum("count").alias("events"),
+        sum_if(value.isNull(), "count").alias("null_values"),
+        sum_if(value == "", "count").alias("empty_values"),
         F.count(value).alias("distinct_values"),
         F.max(F.length(value)).alias("max_length"),
     )

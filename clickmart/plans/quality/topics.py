@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions import payloads, times
+from clickmart.functions.sums import sum_if
 from clickmart.operators.events import decode_events
 from clickmart.operators.joins import lookup
 from clickmart.operators.quantiles import exact_percentiles
@@ -47,12 +48,12 @@ def relay_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_arrivals(messages: DataFrame) -> DataFrame:
     """Per day, how many of the valid JSON objects have each top-level name."""
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    names = F.when(payloads.is_json(text), payloads.top_level_names(text))
+    accepted = messages.where(payloads.payload_outcome(F.col("msg_value")) == payloads.ACCEPTED)
+    names = payloads.top_level_names(F.col("msg_value").cast("string"))
     # A null name stands for the object itself, which counts the day's objects in the same pass.
     field = F.explode(F.array_append(names, F.lit(None).cast("string"))).alias("field")
     counts = materialize(
-        messages.select(times.utc_date(F.col("msg_time")).alias("msg_date"), field)
+        accepted.select(times.utc_date(F.col("msg_time")).alias("msg_date"), field)
         .groupBy("msg_date", "field")
         .agg(F.count("*").alias("messages")),
         "field-counts",
@@ -74,19 +75,17 @@ def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_lag(messages: DataFrame) -> DataFrame:
     """Per hour of ``msg_time``, how long after their event the messages were sent."""
+    hour = times.window_start(F.col("msg_time"), times.HOUR).alias("hour_start")
+    delay = F.unix_micros("msg_time") - times.epoch_micros(F.col("time_stamp"))
+    events = decode_events(messages, ["time_stamp"], keep=["msg_time"])
+    lags = materialize(events.groupBy(hour, delay.alias("lag")).count(), "lags")
+
     lag = F.col("lag")
-    lags = materialize(
-        decode_events(messages, ["time_stamp"], keep=["msg_time"]).select(
-            times.window_start(F.col("msg_time"), times.HOUR).alias("hour_start"),
-            (F.unix_micros("msg_time") - times.epoch_micros(F.col("time_stamp"))).alias("lag"),
-        ),
-        "lags",
-    )
     counts = lags.groupBy("hour_start").agg(
-        F.count("*").alias("messages"),
-        F.count(lag).alias("timed"),
-        F.count_if(lag < 0).alias("early"),
-        F.count_if(lag > LATE_AFTER).alias("late"),
+        F.sum("count").alias("messages"),
+        sum_if(lag.isNotNull(), "count").alias("timed"),
+        sum_if(lag < 0, "count").alias("early"),
+        sum_if(lag > LATE_AFTER, "count").alias("late"),
     )
     names = {50: "p50_seconds", 95: "p95_seconds", 100: "max_seconds"}
     seconds = (

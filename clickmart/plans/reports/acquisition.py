@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.functions.text import empty_as_null, tidy_label
+from clickmart.functions.text import empty_as_null, is_filled, tidy_label
 from clickmart.functions.times import utc_date
 from clickmart.functions.urls import site_name, url_host
 from clickmart.operators.events import device_events, timed
@@ -16,12 +16,11 @@ def top_referrers(facts: DataFrame, stores: DataFrame, size: int = 5) -> DataFra
     """Each day's outside hosts that sent the most views. The stores' own hosts are left out."""
     own_hosts = stores.select(site_name(F.col("host")).alias("host"))
     counts = (
-        facts.dropna(subset="date_id")
-        .withColumn("host", site_name(url_host(F.col("referrer_url"))))
-        .where(F.col("host") != "")
-        .join(own_hosts, "host", "left_anti")
-        .groupBy("date_id", "host")
+        facts.where(F.isnotnull("date_id") & is_filled("referrer_url"))
+        .groupBy("date_id", site_name(url_host(F.col("referrer_url"))).alias("host"))
         .agg(F.count("*").alias("views"), F.count_distinct("device_id").alias("devices"))
+        .where(is_filled("host"))
+        .join(own_hosts, "host", "left_anti")
     )
     leaders = top_per_group(counts, ["date_id"], [F.desc("views"), "host"], size)
     return leaders.select("date_id", "position", "host", "views", "devices")

@@ -1,9 +1,10 @@
 """Who visits: their browsers, how many are active and how many come back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.agents import browser_family, operating_system
+from clickmart.functions.sums import sum_if
 from clickmart.functions.times import utc_date, utc_hour, week_start
 from clickmart.operators.events import device_events, timed
 from clickmart.sources.tables import read_table
@@ -81,16 +82,12 @@ def rolling_activity(events: DataFrame) -> DataFrame:
         .count()
     )
     age = F.col("age")
-
-    def devices(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         tallies.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .groupBy(F.date_add("visit", age).alias("event_date"))
         .agg(
-            *(devices(age < span).alias(f"devices_{span}d") for span in ACTIVITY_SPANS),
-            devices((age == 0) & F.col("is_first")).alias("new_devices"),
+            *(sum_if(age < span, "count").alias(f"devices_{span}d") for span in ACTIVITY_SPANS),
+            sum_if((age == 0) & F.col("is_first"), "count").alias("new_devices"),
         )
         .where("devices_1d > 0")
         .withColumn("stickiness", F.col("devices_1d") / F.col(f"devices_{longest}d"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.keys import is_known_member
+from clickmart.functions.sums import sum_if
 from clickmart.functions.text import empty_as_null, is_filled, tidy_label
 from clickmart.functions.times import utc_date
 from clickmart.functions.urls import search_parameter, search_term
@@ -122,7 +123,7 @@ def category_revenue(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(utc_date(F.timestamp_micros("at")).alias("event_date"), or_unknown("category"))
         .agg(
             F.sum(units).alias("purchases"),
-            F.sum(F.when(price.isNotNull(), units).otherwise(0)).alias("priced"),
+            sum_if(price.isNotNull(), "units").alias("priced"),
             F.zeroifnull(F.sum(units * price)).cast("decimal(20,2)").alias("revenue"),
         )
     )

@@ -7,7 +7,7 @@ from clickmart.functions.keys import is_known_member
 from clickmart.functions.times import HOUR, wall_clock, window_start
 from clickmart.operators.catalog import or_unknown
 from clickmart.operators.events import timed
-from clickmart.operators.joins import lookup
+from clickmart.operators.joins import broadcast_if_small, lookup
 from clickmart.session import scratch_folder
 from clickmart.sources.folders import UpsertTable
 from clickmart.sources.tables import read_table
@@ -104,7 +104,7 @@ def calendar_cube(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
     axes = ["year_month", "is_weekend", "store_id"]
     return (
-        lookup(facts, calendar, ["date_id"])
+        lookup(facts, broadcast_if_small(calendar, "calendar"), ["date_id"])
         .groupBy(*axes, "device_id")
         .count()
         .cube(*axes)

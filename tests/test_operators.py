@@ -72,9 +72,8 @@ def test_percentiles_are_exact(spark, bins):
     for key, value in sorted((row for row in rows if row[1] is not None), key=lambda row: row[1]):
         values[key].append(value)
     percents = [1, 50, 95, 100]
-    found = exact_percentiles(
-        frame(spark, rows, key="string", v="bigint"), ["key"], "v", percents, bins
-    )
+    counts = frame(spark, rows, key="string", value="bigint").groupBy("key", "value").count()
+    found = exact_percentiles(counts, ["key"], "value", percents, bins)
     assert set(map(tuple, found.collect())) == {
         (key, percent, ordered[math.ceil(len(ordered) * percent / 100) - 1])
         for key, ordered in values.items()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickmart.jobs import all_jobs
 from clickmart.operators.events import decode_events, product_events
-from clickmart.operators.joins import lookup
+from clickmart.operators.joins import broadcast_if_small, lookup, salted_lookup
 from clickmart.sources.tables import read_table
 from tests.columns import settings
 
@@ -92,3 +92,24 @@ def test_a_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark):
         )
         assert joined.collect()[0][1] == 100_000
         assert "skew=true" in plan(joined)
+
+
+def test_a_salted_lookup_spreads_identical_rows_without_adaptive_help(spark):
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    rows = spark.range(400_000, numPartitions=32).selectExpr("IF(id % 4 = 0, id, NULL) AS key")
+    counts = rows.groupBy("key").count()
+    table = counts.where("key IS NULL OR key % 8 = 0")
+    with settings(spark, no_help):
+        joined = salted_lookup(rows, table, ["key"], counts)
+        tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert max(size for _, size in tasks.collect()) < 120_000
+        found = dict(joined.groupBy(F.col("count").alias("found")).count().collect())
+    assert found == {300_000: 300_000, 1: 50_000, None: 50_000}
+
+
+@pytest.mark.parametrize(("limit", "join"), [(2000, "BroadcastHashJoin"), (500, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_if_it_measures_small(spark, monkeypatch, limit, join):
+    monkeypatch.setattr("clickmart.operators.joins.MAX_BROADCAST_BYTES", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = broadcast_if_small(spark.range(100), "numbers")
+        assert join in plan(lookup(spark.range(1000), table, ["id"]))
