@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.jobs import all_jobs
-from clickmart.session import build_session
+from clickmart.plans.loading.loads import load_archive
+from clickmart.session import build_session, tidy_scratch
 from clickmart.settings import DatabaseSettings, KafkaSettings
 from clickmart.sources.database import Database
 from clickmart.sources.tables import read_table
@@ -57,12 +58,16 @@ def _relay(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> Str
     return start_relay(spark, source, target, reject_table(spark, args.rejects), run)
 
 
-def _load(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     rules = {"unique_members": not args.repeat_members, "keep_null_ids": args.keep_null_ids}
-    if args.warehouse == _POSTGRES:
-        database = Database(spark, DatabaseSettings.from_environment(os.environ))
-        return start_star_load(spark, source, Warehouse.in_database(database, **rules), run)
-    return start_star_load(spark, source, Warehouse.in_folder(spark, args.warehouse, **rules), run)
+    if args.warehouse != _POSTGRES:
+        return Warehouse.in_folder(spark, args.warehouse, **rules)
+    settings = DatabaseSettings.from_environment(os.environ)
+    return Warehouse.in_database(Database(spark, settings), **rules)
+
+
+def _load(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
+    return start_star_load(spark, source, _warehouse(spark, args), run)
 
 
 def _ingest(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
@@ -95,13 +100,21 @@ def _run_job(args: Namespace) -> None:
     if job is None:
         raise SystemExit(f"There is no job {args.job}; 'clickmart jobs' lists them")
     options = {name: getattr(args, name) for name in ("work_dir", "cutoff") if getattr(args, name)}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} takes no {name}")
-    result = job(build_session(f"clickmart {args.job}"), args.data_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    if refused := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no {' or '.join(sorted(refused))}")
+    spark = build_session(f"clickmart {args.job}")
+    with tidy_scratch(spark):
+        result = job(spark, args.data_dir, **options)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show()
+
+
+def _backfill(args: Namespace) -> None:
+    spark = build_session("clickmart backfill")
+    events = read_table(spark, args.data_dir, "raw_events")
+    load_archive(events, _warehouse(spark, args), args.batch)
 
 
 def _list_jobs(_: Namespace) -> None:
@@ -131,10 +144,15 @@ def _parser() -> ArgumentParser:
     command.add_argument("--target", default=default_topics[_LOCAL], help=_TOPIC_HELP)
     command.add_argument("--rejects", required=True, help="folder for messages that are not text")
 
-    command = stream("load", _load, _LOCAL, "load the local topic into the star schema")
-    command.add_argument("--warehouse", default=_POSTGRES, help="a folder (default: PostgreSQL)")
-    command.add_argument("--repeat-members", action="store_true", help="append stored keys again")
-    command.add_argument("--keep-null-ids", action="store_true", help="null ids give null keys")
+    load = stream("load", _load, _LOCAL, "load the local topic into the star schema")
+    backfill = commands.add_parser("backfill", help="load an event archive into the star schema")
+    backfill.set_defaults(action=_backfill)
+    backfill.add_argument("data_dir")
+    backfill.add_argument("--batch", required=True, help="a name under which it is loaded once")
+    for command in (load, backfill):
+        command.add_argument("--warehouse", default=_POSTGRES, help="folder (default: PostgreSQL)")
+        command.add_argument("--repeat-members", action="store_true", help="append known keys too")
+        command.add_argument("--keep-null-ids", action="store_true", help="null ids give null keys")
 
     command = stream("ingest", _ingest, _OUTSIDE, "validate and curate the tracker's topic")
     command.add_argument("--events", required=True, help="folder for curated events")

@@ -1,12 +1,10 @@
 """Message payloads: how values become bytes, and how bytes are judged and parsed as JSON."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType
 
-from clickmart.schemas import EVENT, Schema, ddl
+from clickmart.schemas import Schema, ddl
 
 ACCEPTED = "accepted"
 
@@ -75,8 +73,8 @@ def _parse(text: Column, schema: Schema, **options: str) -> Column:
     return F.from_json(text, ddl({**schema, _FAULT: "string"}), options)
 
 
-def parse_event(text: Column, fields: Sequence[str]) -> Column:
-    """An array of one struct with the named event fields; the struct is null for malformed text.
+def parse_object(text: Column, schema: Schema) -> Column:
+    """An array of one struct with the schema's fields; the struct is null for malformed text.
 
     Spark's parser keeps what it read before some syntax errors, and takes a quoted "NaN" for a
     number. Only the few payloads for which either could have happened are looked at again.
@@ -85,12 +83,12 @@ def parse_event(text: Column, fields: Sequence[str]) -> Column:
     def checked(event: Column) -> Column:
         malformed = event[_FAULT].isNotNull() & _parse(text, {})[_FAULT].isNotNull()
         choice = F.when(malformed, None)
-        if "time_stamp" in fields:
+        if schema.get("time_stamp") == "double":
             quoted = _is_non_finite(event["time_stamp"]) & text.rlike(_QUOTED_TIME)
             choice = choice.when(quoted, event.withField("time_stamp", F.lit(None).cast("double")))
         return choice.otherwise(event)
 
-    return F.transform(F.array(_parse(text, {name: EVENT[name] for name in fields})), checked)
+    return F.transform(F.array(_parse(text, schema)), checked)
 
 
 def event_json(event: Column) -> Column:

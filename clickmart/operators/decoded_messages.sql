@@ -1,19 +1,8 @@
 -- The position, time and 21 event fields of each row of messages.
--- Of the lenient forms, this knows wholly single-quoted objects and trailing text without a brace.
--- uses: judged_messages
-WITH mended AS (
-    SELECT msg_partition, msg_offset, sent_time,
-        regexp_extract(
-            IF(contains(payload, '"'), payload, replace(payload, '''', '"')), '(?s)^\s*\{.*\}'
-        ) AS body
-    FROM judged_messages
-), last_values AS (
-    SELECT msg_partition, msg_offset, member.key AS name, arg_max(member.value, member.id) AS value
-    FROM mended, json_each(IF(json_valid(body), body, '{}')) AS member
-    GROUP BY ALL
-), objects AS (
+-- uses: message_members
+WITH objects AS (
     SELECT msg_partition, msg_offset, to_json(map(list(name), list(value))) AS e
-    FROM last_values
+    FROM message_members
     GROUP BY ALL
 )
 SELECT msg_partition, msg_offset, sent_time,
@@ -45,4 +34,4 @@ SELECT msg_partition, msg_offset, sent_time,
             "value_label": "VARCHAR", "value_id": "VARCHAR"
         }]') END AS option,
     e ->> 'id' AS id
-FROM mended LEFT JOIN objects USING (msg_partition, msg_offset)
+FROM judged_messages LEFT JOIN objects USING (msg_partition, msg_offset)

@@ -22,9 +22,9 @@ def decode_events(
     in UTF-8 is null in every field.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    event = payloads.parse_object(text, {name: EVENT[name] for name in fields})
     # Filters do not move below a generator, where each would parse the payload once more.
-    parsed = messages.select(*keep, F.inline(payloads.parse_event(text, fields)))
-    return parsed.selectExpr(*keep, *fields)
+    return messages.select(*keep, F.inline(event)).selectExpr(*keep, *fields)
 
 
 def normalize_events(events: DataFrame) -> DataFrame:

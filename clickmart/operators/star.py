@@ -131,7 +131,10 @@ def dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each star table: its rows, its distinct keys (null is one) and the sum of its keys."""
+    """For each star table: its rows, its distinct keys (null is one) and the sum of its keys.
+
+    The sum is null if it exceeds 64 bits, as it can for the keys of ten billion facts.
+    """
     stored = (
         rows.selectExpr(f"'{name}' AS table_name", f"bigint({STAR_KEYS[name]}) AS key", "1 AS n")
         for name, rows in tables.items()
@@ -139,6 +142,7 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     # One row that counts for nothing keeps an empty table in the report.
     names = tables[FACT_TABLE].sparkSession.range(1, numPartitions=1)
     names = names.select(F.explode(F.lit(list(tables))).alias("table_name"))
+    key_sum = F.sum(F.col("key") * F.col("n").cast("decimal(17)"))
     return (
         union_all([*stored, names])
         .groupBy("table_name", "key")
@@ -147,7 +151,7 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(
             F.zeroifnull(F.sum("n")).alias("row_count"),
             F.count("n").alias("distinct_keys"),
-            F.zeroifnull(F.sum(F.col("key") * F.col("n"))).alias("key_sum"),
+            F.zeroifnull(key_sum).try_cast("long").alias("key_sum"),
         )
     )
 

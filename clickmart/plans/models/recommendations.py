@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators.events import product_events
-from clickmart.operators.joins import lookup
+from clickmart.operators.joins import lookup, union_all
 from clickmart.operators.neighbours import popularity, viewed_together
 from clickmart.operators.ranking import top_per_group
 from clickmart.plans.models.holdout import DEFAULT_CUTOFF, midnight
@@ -36,7 +36,8 @@ def recommend(views: DataFrame, size: int = 10, neighbours: int = 20) -> DataFra
     )
     ranks = products.selectExpr("product_id AS other_id", "rank")
     model = closest.join(products.drop("rank"), "product_id").join(ranks, "other_id")
-    vote = F.col("devices") / (F.col("audience") + _PRIOR_AUDIENCE)
+    # Multiples of a power of two add up exactly, so scores do not depend on the order of the votes.
+    vote = F.rint(2**24 * F.col("devices") / (F.col("audience") + _PRIOR_AUDIENCE)) / 2**24
     # A product's vote against itself outweighs all others, which rules out what was viewed.
     votes = model.select("product_id", "rank", vote.alias("vote")).unionByName(
         products.select("product_id", "rank", F.lit(float("-inf")).alias("vote"))
@@ -45,11 +46,8 @@ def recommend(views: DataFrame, size: int = 10, neighbours: int = 20) -> DataFra
     seen = views.select("device_id", "product_id").distinct()
     # Of the first n + size products, at least size are new to a device that has viewed n.
     popular = F.explode(F.sequence(F.lit(1), F.col("count") + size)).alias("rank")
-    candidates = (
-        lookup(seen, votes, ["product_id"], "inner")
-        .drop("product_id")
-        .unionByName(seen.groupBy("device_id").count().select("device_id", popular), True)
-    )
+    fillers = seen.groupBy("device_id").count().select("device_id", popular)
+    candidates = union_all([lookup(seen, votes, ["product_id"], "inner"), fillers])
     score = F.zeroifnull(F.sum("vote")) + _POPULARITY_SCORE / F.col("rank")
     scored = candidates.groupBy("device_id", "rank").agg(score.alias("score")).where("score > 0")
     best = top_per_group(scored, ["device_id"], [F.desc("score"), "rank"], size)

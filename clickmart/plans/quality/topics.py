@@ -1,4 +1,4 @@
-"""Audits of the two topics: lost payloads, drifting fields and delivery lag."""
+"""Audits of the local topic: lost offsets, drifting and mistyped fields, and delivery lag."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,42 +8,31 @@ from clickmart.functions.sums import sum_if
 from clickmart.operators.events import decode_events
 from clickmart.operators.joins import lookup
 from clickmart.operators.quantiles import exact_percentiles
-from clickmart.schemas import EVENT
+from clickmart.operators.timeline import Running, with_running
+from clickmart.schemas import EVENT, POSITION
 from clickmart.session import materialize
 from clickmart.sources.tables import read_table
 
 LATE_AFTER = 10 * times.MINUTE
 
 
-def reconcile(source: DataFrame, local: DataFrame) -> DataFrame:
-    """Count each text payload on both sides of the relay. Only digests are shuffled."""
-    value = F.col("msg_value")
-    sides = source.select(value, F.lit(True).alias("in_source")).unionByName(
-        local.select(value, F.lit(False).alias("in_source"))
-    )
-    sent, received = F.col("source_copies"), F.col("local_copies")
-    status = (
-        F.when(sent == 0, "not_in_source")
-        .when(received < sent, "missing")
-        .when(received > sent, "duplicated")
-        .otherwise("ok")
-    )
-    return (
-        sides.where(payloads.encoding_fault(value).isNull())
-        .groupBy(F.sha2(value, 256).alias("payload_sha256"))
-        .agg(
-            F.count_if("in_source").alias("source_copies"),
-            F.count_if(~F.col("in_source")).alias("local_copies"),
-        )
-        .withColumn("status", status)
+def lost_ranges(messages: DataFrame) -> DataFrame:
+    """Each run of missing offsets in a partition, with the times of the messages around it."""
+    previous = Running(F.max, F.struct("msg_offset", "msg_time"), inclusive=False)
+    positions = messages.select(*POSITION, "msg_time")
+    linked = with_running(positions, ["msg_partition"], ["msg_offset"], 2**16, previous=previous)
+    return linked.where("msg_offset - 1 > previous.msg_offset").selectExpr(
+        "msg_partition",
+        "previous.msg_offset + 1 AS first_lost",
+        "msg_offset - 1 AS last_lost",
+        "previous.msg_time AS time_before",
+        "msg_time AS time_after",
     )
 
 
-def relay_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the payloads that the relay lost or delivered too often."""
-    return reconcile(
-        read_table(spark, data_dir, "source_messages"), read_table(spark, data_dir, "view_messages")
-    )
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the offset ranges that the local topic has lost, and when they were sent."""
+    return lost_ranges(read_table(spark, data_dir, "view_messages"))
 
 
 def field_arrivals(messages: DataFrame) -> DataFrame:
@@ -73,6 +62,27 @@ def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_arrivals(read_table(spark, data_dir, "view_messages"))
 
 
+def mistyped_fields(messages: DataFrame) -> DataFrame:
+    """Per day, how often each field that is not text was ``sent``, and how often ``lost``."""
+    typed = [name for name, kind in EVENT.items() if kind != "string"]
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    as_text = payloads.parse_object(text, dict.fromkeys(typed, "string"))
+    fields = ", ".join(f"'{name}', written.{name} IS NOT NULL, {name} IS NULL" for name in typed)
+    return (
+        decode_events(messages, typed, keep=["msg_time", "msg_value"])
+        .withColumn("written", F.explode(as_text))
+        .selectExpr("msg_time", f"stack({len(typed)}, {fields}) AS (field, is_sent, is_lost)")
+        .where("is_sent")
+        .groupBy(times.utc_date(F.col("msg_time")).alias("msg_date"), "field")
+        .agg(F.count("*").alias("sent"), F.count_if("is_lost").alias("lost"))
+    )
+
+
+def payload_type_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values that decoding silently turns into nulls because they have the wrong type."""
+    return mistyped_fields(read_table(spark, data_dir, "view_messages"))
+
+
 def delivery_lag(messages: DataFrame) -> DataFrame:
     """Per hour of ``msg_time``, how long after their event the messages were sent."""
     hour = times.window_start(F.col("msg_time"), times.HOUR).alias("hour_start")

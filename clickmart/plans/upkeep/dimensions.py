@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import agents
 from clickmart.functions.keys import member_key
+from clickmart.operators import star
 from clickmart.operators.catalog import newest_value
 from clickmart.operators.joins import union_all
-from clickmart.schemas import DIMENSION_KEYS, STAR
-from clickmart.session import scratch_folder, side_by_side
+from clickmart.schemas import DIMENSION_KEYS, FACT_TABLE, STAR
+from clickmart.session import materialize, scratch_folder, side_by_side
 from clickmart.sources.tables import read_table, write_table
 
 
@@ -93,6 +94,35 @@ def dim_device_classify(
     return stored.select("device_id", "user_agent", "os", "device_model", "device_type").distinct()
 
 
+def inferred_members(orphans: DataFrame, dimension: str) -> DataFrame:
+    """Rows for a dimension's orphan keys. Only a date's attributes follow from its key."""
+    key = DIMENSION_KEYS[dimension]
+    rows = orphans.where(F.col("dimension") == dimension).select(F.col("key_value").alias(key))
+    if dimension == "dim_date":
+        day = F.regexp_replace(F.format_string("%08d", key), r"(\d\d)(\d\d)\z", "-$1-$2")
+        midnight = F.timestamp_seconds(F.unix_date(day.try_cast("date")).cast("long") * 86_400)
+        rows = star.with_calendar(rows.withColumn("event_time", midnight))
+    return star.as_star_table(rows, dimension)
+
+
+def orphan_members_fill(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the dimensions with a row for each key that only facts have, and list those keys.
+
+    Afterwards an inner join to a dimension loses no fact that has a key.
+    """
+    tables = {name: read_table(spark, data_dir, f"wh_{name}") for name in STAR}
+    used = star.key_usage(tables[FACT_TABLE]).dropna(subset="key_value")
+    stored = star.dimension_keys(tables).distinct()
+    orphans = materialize(used.join(stored, stored.columns, "left_anti"), "orphans")
+    completed = {
+        name: tables[name].unionByName(inferred_members(orphans, name)) for name in DIMENSION_KEYS
+    }
+    _write_dimensions(spark, completed, work_dir or scratch_folder(spark, "completed"))
+    return orphans
+
+
 def _write_dimensions(spark: SparkSession, dimensions: dict[str, DataFrame], folder: str) -> None:
     def write(name: str) -> None:
         write_table(dimensions[name].select(*STAR[name]), folder, f"wh_{name}")

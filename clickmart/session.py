@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from clickmart.sources.storage import Storage
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -26,9 +28,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and loops repeat more plans than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
+# The folders that ``materialize`` has made in this process.
+_materialized: list[str] = []
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master and all sizing are left to ``spark-submit`` or ``settings``."""
@@ -78,6 +84,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _materialized.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -88,6 +95,18 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     return materialize(observed, label), observation.get
 
 
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block materializes when it ends, so its results must be consumed inside it."""
+    already = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > already:
+            folder = _materialized.pop()
+            Storage(spark, folder).remove(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a block feeds them to several writes."""

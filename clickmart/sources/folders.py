@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from clickmart.operators.joins import lookup
 from clickmart.schemas import Schema, ddl
 from clickmart.session import checkpointed
+from clickmart.sources.storage import Storage
 from clickmart.sources.tables import write_parquet
 
-_BATCH_PREFIX = "batch="
+_PREFIX = "batch="
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -38,22 +39,20 @@ class AppendTable:
         self.schema = schema
         self._partition_by = partition_by
         self._published: list[str] = []
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._storage = Storage(spark, path)
 
     def create(self) -> None:
         """Make the table's folder if it is missing, so that a stream can watch it."""
-        if not self._exists(self.path):
-            self._files.mkdirs(self._hadoop_path(self.path))
+        self._storage.create(self.path)
 
     def holds(self, batch: str) -> bool:
         """Tell whether a batch has been stored."""
-        return self._exists(self._folder(batch))
+        return self._storage.exists(self._folder(batch))
 
     def batches(self) -> list[str]:
         """The names of the stored batches, sorted."""
-        found = self._files.globStatus(self._hadoop_path(self._folder("*"))) or []
-        return sorted(entry.getPath().getName().removeprefix(_BATCH_PREFIX) for entry in found)
+        names = self._storage.names_in(self.path)
+        return [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store rows as the named batch, unless that batch is stored already."""
@@ -67,9 +66,7 @@ class AppendTable:
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
 
         def publish() -> None:
-            folder = self._hadoop_path(self._folder(batch))
-            if self.holds(batch) or not self._files.rename(self._hadoop_path(pending), folder):
-                raise OSError(f"Could not publish batch {batch} of {self.path}")
+            self._storage.rename(pending, self._folder(batch))
             self._published.append(batch)
 
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items())
@@ -78,12 +75,12 @@ class AppendTable:
             yield publish
         finally:
             # This call made the pending folder, which is still there only if it was not published.
-            self._files.delete(self._hadoop_path(pending), True)
+            self._storage.remove(pending)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """All stored rows, or those of the named batches."""
         paths = [self.path] if batches is None else [self._folder(batch) for batch in batches]
-        if not paths or not self._exists(self.path):
+        if not paths or not self._storage.exists(self.path):
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(ddl(self.schema))
         if batches is not None:
@@ -93,14 +90,11 @@ class AppendTable:
     def withdraw(self, keep: Container[str]) -> None:
         """Remove the batches that this very object published, but for those in ``keep``."""
         for batch in [batch for batch in self._published if batch not in keep]:
-            self._files.delete(self._hadoop_path(self._folder(batch)), True)
+            self._storage.remove(self._folder(batch))
             self._published.remove(batch)
 
     def _folder(self, batch: str) -> str:
-        return f"{self.path}/{_BATCH_PREFIX}{batch}"
-
-    def _exists(self, path: str) -> bool:
-        return self._files.exists(self._hadoop_path(path))
+        return f"{self.path}/{_PREFIX}{batch}"
 
 
 class MemberTable(AppendTable):

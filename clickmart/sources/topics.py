@@ -135,13 +135,14 @@ class FolderTopic:
 
 def _placed_after(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Give records a time and a position: each task continues the partition of its own number."""
+    # One row per partition, and a topic has no more partitions than a write has tasks.
     ends = stored.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
     task = F.spark_partition_id().cast("long")
     # Spark documents this id as the task's number shifted by 33 bits, plus the row's number.
     row = F.monotonically_increasing_id() - F.shiftleft(task, 33)
     return (
         records.withColumns({"msg_partition": task, "row": row, "msg_time": F.current_timestamp()})
-        .join(ends, "msg_partition", "left")
+        .join(F.broadcast(ends), "msg_partition", "left")
         .withColumn("msg_offset", F.coalesce("next_offset", F.lit(0)) + F.col("row"))
     )
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -19,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.ui.showConsoleProgress": "false",
@@ -51,12 +53,26 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of three data folders: realistic rows, rows full of ties and gaps, and no rows."""
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def start_for_names(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[str, Future]]]:
+    """Start ``work(name)`` for each selected test of the module that has a parameter ``name``.
+
+    On small tables a job mostly waits for planning, so running several at once saves most time.
+    """
+    cases = (item for item in request.session.items if item.module is request.module)
+    parameters = (item.callspec.params for item in cases if hasattr(item, "callspec"))
+    names = dict.fromkeys(given["name"] for given in parameters if "name" in given)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def folder_of(tmp_path: Path) -> Callable[..., str]:
     """Make a data folder from lists of rows, given by table name. Other tables are empty."""

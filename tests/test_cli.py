@@ -28,6 +28,14 @@ def test_relay_then_load(spark, clickmart, awkward_dir, tmp_path):
     assert facts.count() == run_sql(statement("topic_relay"), awkward_dir).num_rows
 
 
+def test_an_archive_is_loaded_once_per_name(spark, clickmart, folder_of, tmp_path):
+    data_dir = folder_of(raw_events=[{"product_id": "1"}])
+    for batch in ("january", "january", "february"):
+        clickmart(f"backfill {data_dir} --warehouse {tmp_path} --batch {batch}")
+    warehouse = Warehouse.in_folder(spark, str(tmp_path))
+    assert [warehouse.read(name).count() for name in ("dim_product", "fact_view")] == [1, 2]
+
+
 def test_live_table(spark, clickmart, awkward_dir, tmp_path):
     clickmart(
         f"live category-counts --once --source {awkward_dir}/view_messages.parquet"
@@ -38,9 +46,9 @@ def test_live_table(spark, clickmart, awkward_dir, tmp_path):
 
 
 def test_run_writes_a_jobs_result(spark, clickmart, awkward_dir, tmp_path):
-    clickmart(f"run dim_user {awkward_dir} --output {tmp_path}/users")
+    clickmart(f"run session_paths {awkward_dir} --output {tmp_path}/paths")
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/users"), run_sql(statement("dim_user"), awkward_dir)
+        spark.read.parquet(f"{tmp_path}/paths"), run_sql(statement("session_paths"), awkward_dir)
     )
 
 

@@ -9,6 +9,11 @@ from tests.compare import assert_same_rows, run_sql
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, start_for_names):
+    return start_for_names(lambda name: JOBS[name](spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", [name for name in statement_names() if name in JOBS])
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(statement(name), data_dir))
+def test_job_matches_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(statement(name), data_dir))

@@ -32,6 +32,7 @@ TOPIC_OF = {
     "relay_to_star": "source_messages",
     "validated_ingest": "source_messages",
     "star_stream_load": "view_messages",
+    "stream_dedup": "view_messages",
     "topic_scan": "view_messages",
     "daily_aggregate_refresh": "view_messages",
     "stream_store_counts": "view_messages",
@@ -67,10 +68,10 @@ def arrivals(data_dir: str, topic: str) -> list[list[dict]]:
     return [messages[:third], [], messages[third:-third], messages[-third:]]
 
 
-@pytest.fixture
-def crashing(monkeypatch):
-    """Make a function run a job that crashes after every write, and restart it until it ends."""
-    staged = AppendTable.staged
+@pytest.fixture(scope="module")
+def run_with_crashes():
+    """A function that runs a job which crashes after every write, restarting it until it ends."""
+    staged, doomed_folders = AppendTable.staged, set()
 
     @contextmanager
     def staged_to_crash(table: AppendTable, rows, batch: str):
@@ -78,45 +79,51 @@ def crashing(monkeypatch):
 
             def publish_and_crash() -> None:
                 publish()
-                raise RuntimeError("crash after a write")
+                if table.path.startswith(tuple(doomed_folders)):
+                    raise RuntimeError("crash after a write")
 
             yield publish_and_crash
 
-    def run(job, *arguments):
-        with monkeypatch.context() as patch:
-            patch.setattr(AppendTable, "staged", staged_to_crash)
-            for _ in range(20):
-                try:
-                    return job(*arguments)
-                except StreamingQueryException as error:
-                    assert "crash after a write" in str(error)
-        pytest.fail("The stream makes no progress across restarts")
+    def run(job, spark, data_dir: str, work_dir: str):
+        doomed_folders.add(work_dir)
+        for crashes in range(20):
+            try:
+                result = job(spark, data_dir, work_dir)
+            except StreamingQueryException as error:
+                assert "crash after a write" in str(error)
+            else:
+                assert crashes > 0
+                doomed_folders.remove(work_dir)
+                return result
+        raise AssertionError("The stream makes no progress across restarts")
 
-    return run
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(AppendTable, "staged", staged_to_crash)
+        yield run
 
 
-def in_batches(spark, job, data_dir: str, topic: str, root: Path, crashing):
-    """Run a job after each arrival on one checkpoint, with crashes while it handles the third."""
-    folder = GrowingFolder(data_dir, topic, root)
-    for number, messages in enumerate(arrivals(data_dir, topic), start=1):
-        folder.receive(messages)
-        arguments = (spark, folder.data_dir, folder.work_dir)
-        result = crashing(job, *arguments) if number == 3 else job(*arguments)
-    return result
+@pytest.fixture(scope="module")
+def interrupted(spark, awkward_dir, tmp_path_factory, run_with_crashes, start_for_names):
+    """Each job's result after a run per arrival on one checkpoint, with crashes in the third."""
+    root = tmp_path_factory.mktemp("interrupted")
 
+    def in_batches(name: str):
+        folder = GrowingFolder(awkward_dir, TOPIC_OF[name], root / name)
+        job, arguments = JOBS[name], (spark, folder.data_dir, folder.work_dir)
+        for number, messages in enumerate(arrivals(awkward_dir, TOPIC_OF[name]), start=1):
+            folder.receive(messages)
+            result = run_with_crashes(job, *arguments) if number == 3 else job(*arguments)
+        return result.toArrow()
 
-@pytest.mark.parametrize("name", TOPIC_OF)
-def test_batches_crashes_and_restarts_do_not_change_the_result(
-    spark, awkward_dir, tmp_path, crashing, name
-):
-    result = in_batches(spark, JOBS[name], awkward_dir, TOPIC_OF[name], tmp_path, crashing)
-    assert_same_rows(result, run_sql(statement(name), awkward_dir))
+    return start_for_names(in_batches)
 
 
-def test_dedup_remembers_ids_across_restarts(spark, awkward_dir, tmp_path, crashing):
-    kept = in_batches(spark, stream_dedup, awkward_dir, "view_messages", tmp_path, crashing)
-    expected = run_sql(statement("stream_dedup"), awkward_dir)
-    assert_same_rows(kept.select("original_id"), expected.select(["original_id"]))
+@pytest.mark.parametrize("name", TOPIC_OF)
+def test_batches_crashes_and_restarts_do_not_change_the_result(interrupted, awkward_dir, name):
+    found, expected = interrupted[name].result(), run_sql(statement(name), awkward_dir)
+    # Which copy of an event survives does depend on the batches, but not that exactly one does.
+    columns = ["original_id"] if name == "stream_dedup" else expected.column_names
+    assert_same_rows(found.select(columns), expected.select(columns))
 
 
 def test_dedup_loses_nothing_to_a_wrong_clock(spark, empty_dir, tmp_path):

@@ -1,9 +1,13 @@
 """Tables take each batch once, in Parquet folders and in a database."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from clickmart.session import materialize, tidy_scratch
 from clickmart.sources.database import Database, DatabaseTable, embedded_database
 from clickmart.sources.folders import AppendTable, MemberTable, UpsertTable
 from clickmart.sources.tables import write_table
@@ -122,3 +126,14 @@ def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     with pytest.raises(PySparkException, match="already exists"):
         write_table(frame(spark, [], **SCHEMA), str(tmp_path), "things")
     assert content(stored) == [(1, "kept")]
+
+
+def test_tidying_removes_only_what_its_block_materialized(spark):
+    def folder(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    before = folder(materialize(spark.range(3), "before"))
+    with tidy_scratch(spark):
+        inside = folder(materialize(spark.range(3), "inside"))
+        assert inside.exists()
+    assert before.exists() and not inside.exists()

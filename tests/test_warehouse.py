@@ -1,9 +1,9 @@
 """Loading the star schema, and what the jobs that store tables leave behind."""
 
 import logging
+import shutil
 from contextlib import nullcontext
 from dataclasses import replace
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -160,7 +160,7 @@ def test_deduplicated_events_keep_all_their_fields(spark, awkward_dir, tmp_path)
     assert kept.exceptAll(read_table(spark, awkward_dir, "raw_events")).isEmpty()
 
 
-def test_the_location_dimension_has_each_used_location_once(spark, awkward_dir, tmp_path: Path):
+def test_the_location_dimension_has_each_used_location_once(spark, awkward_dir, tmp_path):
     located = locations.fact_location_fill(spark, awkward_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "wh_dim_location.parquet"))
     assert_same_rows(
@@ -173,3 +173,14 @@ def test_filled_names_are_stored(spark, awkward_dir, tmp_path):
     for name in ("dim_product", "dim_store"):
         reported = report.where(F.col("dimension") == name).select("key_value", "name")
         assert_same_rows(read_table(spark, str(tmp_path), f"wh_{name}"), reported.toDF(*STAR[name]))
+
+
+def test_inferred_members_leave_no_orphan_fact(spark, folder_of, tmp_path):
+    days = [20240106, 10101, 20240230, None]
+    facts = [dict.fromkeys(DIMENSION_KEYS.values(), 7) | {"date_id": day} for day in days]
+    data_dir, filled = folder_of(wh_fact_view=facts), str(tmp_path / "filled")
+    dimensions.orphan_members_fill(spark, data_dir, filled)
+    shutil.copy(f"{data_dir}/wh_fact_view.parquet", filled)
+    assert {audit["orphan_facts"] for audit in records(star_integrity_audit(spark, filled))} == {0}
+    dates = read_table(spark, filled, "wh_dim_date").selectExpr("date_id", "string(full_date)")
+    assert dict(dates.collect()) == {20240106: "2024-01-06", 10101: "0001-01-01", 20240230: None}
