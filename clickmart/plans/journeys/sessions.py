@@ -1,6 +1,6 @@
 """The archive's sessions, and the sequences of event kinds that they go through."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.text import empty_as_null
@@ -15,7 +15,7 @@ from clickmart.operators.sessions import (
     with_piece,
 )
 from clickmart.schemas import PURCHASE
-from clickmart.session import materialize_measured
+from clickmart.session import materialize, materialize_measured
 from clickmart.sources.tables import read_table
 
 
@@ -53,49 +53,65 @@ def common_paths(events: DataFrame, size: int = 100, long_path: int = 100_000) -
     lengths, so a path of more than ``long_path`` characters is built only if enough sessions
     share its length for it to make the list.
     """
-    parts, found = materialize_measured(
-        _path_parts(events),
-        "path-parts",
-        sessions=F.count_if("opens"),
-        long_sessions=F.count_if(F.col("opens") & (F.col("length") > long_path)),
+    steps = materialize(_steps(events), "steps")
+    opens, is_long = F.isnull("kind_before"), F.col("length") > long_path
+    pieces, found = materialize_measured(
+        _measured_pieces(steps),
+        "pieces",
+        sessions=F.count_if(opens),
+        long_sessions=F.count_if(opens & is_long),
     )
     if found["long_sessions"]:
-        short, long = parts.where(f"length <= {long_path}"), parts.where(f"length > {long_path}")
-        listed, fewest = _top_paths(short, size).agg(F.count("*"), F.min("sessions")).first()
+        short, long = pieces.where(~is_long), pieces.where(is_long)
+        listed, fewest = _top_paths(steps, short, size).agg(F.count("*"), F.min("sessions")).first()
         needed = fewest if listed == size else 1
-        lengths = long.where("opens").groupBy("length").count().where(F.col("count") >= needed)
-        parts = short.unionByName(lookup(long, lengths, ["length"], "left_semi"))
-    position = F.row_number().over(Window.orderBy(F.desc("sessions"), "path"))
-    share = F.try_divide("sessions", F.lit(found["sessions"]))
-    return _top_paths(parts, size).select(position.alias("position"), "*", share.alias("share"))
+        lengths = long.where(opens).groupBy("length").count().where(F.col("count") >= needed)
+        pieces = short.unionByName(lookup(long, lengths, ["length"], "left_semi"))
+    position = F.row_number().over(Window.orderBy(F.desc("sessions"), "path")).alias("position")
+    share = F.try_divide("sessions", F.lit(found["sessions"])).alias("share")
+    return _top_paths(steps, pieces, size).select(position, "*", share)
 
 
-def _path_parts(events: DataFrame) -> DataFrame:
-    """The ``part`` of its session's path that each piece adds, and that path's ``length``."""
+def _steps(events: DataFrame) -> DataFrame:
+    """The events at which the ``kind`` changes within a piece, with the time that piece ends."""
     kind = F.coalesce(empty_as_null("collection"), F.lit("unknown")).alias("kind")
-    steps = F.sort_array(F.collect_set(F.struct("at", kind)))["kind"]
-    pieces = session_pieces(device_events(events), steps.alias("kinds"))
-    kinds = F.col("kinds")
+    piece = Window.partitionBy(PIECE)
+    return (
+        with_piece(device_events(events).select("device_id", "at", kind).distinct())
+        .withColumn("previous", F.lag("kind").over(piece.orderBy("at", "kind")))
+        .withColumn("last_at", F.max("at").over(piece))
+        .where("kind IS DISTINCT FROM previous")
+        .drop("previous")
+    )
 
-    def starts_run(step: Column, place: Column) -> Column:
-        return ~step.eqNullSafe(F.get(kinds, place - 1))
 
+def _measured_pieces(steps: DataFrame) -> DataFrame:
+    """Each piece's session, the ``kind_before`` it there, and the ``length`` of the whole path."""
+    step = F.struct("at", "kind")
+    pieces = steps.groupBy(PIECE).agg(
+        F.min("at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.min(step)["kind"].alias("first_kind"),
+        F.max(step)["kind"].alias("last_kind"),
+        F.sum(F.length("kind") + 1).alias("characters"),
+    )
     session = Window.partitionBy(SESSION)
-    kind_before = F.lag(F.element_at(kinds, -1)).over(session.orderBy("first_at"))
-    new_kinds = F.slice(kinds, F.when(kinds[0] == kind_before, 2).otherwise(1), F.size(kinds))
-    part = F.array_join(F.array_prepend(new_kinds, ""), ">")
+    added = F.expr("characters - IF(first_kind = kind_before, length(first_kind) + 1, 0)")
     return (
-        number_sessions(pieces.withColumn("kinds", F.filter(kinds, starts_run)))
-        .select(*SESSION, "first_at", part.alias("part"), kind_before.isNull().alias("opens"))
-        .withColumn("length", F.sum(F.length("part")).over(session))
+        number_sessions(pieces)
+        .withColumn("kind_before", F.lag("last_kind").over(session.orderBy("first_at")))
+        .withColumn("length", F.sum(added).over(session) - 1)
+        .drop("last_at", "last_kind", "characters")
     )
 
 
-def _top_paths(parts: DataFrame, size: int) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("first_at", "part")))["part"]
+def _top_paths(steps: DataFrame, pieces: DataFrame, size: int) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("at", "kind")))["kind"]
     return (
-        parts.groupBy(SESSION)
-        .agg(F.substr(F.array_join(in_order, ""), F.lit(2)).alias("path"))
+        steps.join(pieces, PIECE)
+        .where("NOT (at = first_at AND kind = first_kind AND kind <=> kind_before)")
+        .groupBy(SESSION)
+        .agg(F.array_join(in_order, ">").alias("path"))
         .groupBy("path")
         .agg(F.count("*").alias("sessions"), F.count_distinct("device_id").alias("devices"))
         .orderBy(F.desc("sessions"), "path")

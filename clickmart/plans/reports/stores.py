@@ -9,8 +9,8 @@ from clickmart.operators.catalog import or_unknown
 from clickmart.operators.events import timed
 from clickmart.operators.joins import broadcast_if_small, lookup
 from clickmart.session import scratch_folder
-from clickmart.sources.folders import UpsertTable
 from clickmart.sources.tables import read_table
+from clickmart.sources.upserts import UpsertTable
 
 STORE_HOUR = {
     "store_id": "bigint",

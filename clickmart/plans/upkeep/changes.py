@@ -11,8 +11,8 @@ from clickmart.operators.events import decode_events, device_events, normalize_e
 from clickmart.operators.timeline import Running, with_running
 from clickmart.schemas import TABLES
 from clickmart.session import materialize, scratch_folder
-from clickmart.sources.folders import UpsertTable
 from clickmart.sources.tables import read_table
+from clickmart.sources.upserts import UpsertTable
 
 
 def newest_emails(messages: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ Jobs see only the ``Topic`` interface, so the same code runs on a live cluster a
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -73,17 +72,15 @@ class KafkaTopic:
     name: str
     cluster: KafkaSettings
     max_messages_per_batch: int | None = None
-    extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self) -> dict[str, str]:
         options = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
-        return {**options, **self.cluster.options(), **self.extra_options}
+        return options | self.cluster.options()
 
     def writer_options(self) -> dict[str, str]:
-        options = {"topic": self.name, **_PRODUCER_DEFAULTS}
-        return {**options, **self.cluster.options(), **self.extra_options}
+        return {"topic": self.name} | _PRODUCER_DEFAULTS | self.cluster.options()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark, spark.read)

@@ -15,9 +15,9 @@ from clickmart.operators.ranking import top_per_group
 from clickmart.operators.star import fact_rows, key_events
 from clickmart.schemas import CART_ADD, PRODUCT_VIEW, PURCHASE
 from clickmart.session import scratch_folder
-from clickmart.sources.folders import UpsertTable
 from clickmart.sources.tables import read_table
 from clickmart.sources.topics import Topic, local_topic
+from clickmart.sources.upserts import UpsertTable
 from clickmart.streaming.runner import Run, start_batches
 from clickmart.streaming.tally import Tally
 

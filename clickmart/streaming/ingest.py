@@ -12,8 +12,9 @@ from clickmart.operators.pruning import around
 from clickmart.operators.ranking import top_per_group
 from clickmart.schemas import CURATED, ENVELOPE, POSITION
 from clickmart.session import cached, scratch_folder
-from clickmart.sources.folders import AppendTable, UpsertTable
+from clickmart.sources.folders import AppendTable
 from clickmart.sources.topics import Topic, external_topic, local_topic
+from clickmart.sources.upserts import UpsertTable
 from clickmart.streaming.relay import reject_table
 from clickmart.streaming.runner import Run, start_batches
 

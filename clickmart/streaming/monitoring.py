@@ -10,8 +10,9 @@ from clickmart.operators.joins import lookup
 from clickmart.operators.timeline import Running, with_running
 from clickmart.schemas import POSITION
 from clickmart.session import cached, scratch_folder
-from clickmart.sources.folders import AppendTable, UpsertTable
+from clickmart.sources.folders import AppendTable
 from clickmart.sources.topics import Topic, local_topic
+from clickmart.sources.upserts import UpsertTable
 from clickmart.streaming.runner import Run, start_batches
 from clickmart.streaming.tally import Tally
 
@@ -91,7 +92,8 @@ def start_late_events(spark: SparkSession, topic: Topic, folder: str, run: Run)
     """Record the messages whose event is over ten minutes behind their partition's high mark.
 
     The high mark is the greatest event time at a lower offset. Within a batch it is a running
-    maximum over slices of offsets; across batches it is kept in a table.
+    maximum over slices of offsets; across batches it is kept in a table. Batches must therefore
+    follow each other in offset order, as those from Kafka do.
     """
     late = late_message_table(spark, folder)
     progress = _PROGRESS.table(spark, f"{folder}/progress")

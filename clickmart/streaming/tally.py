@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from clickmart.operators.pruning import around
 from clickmart.schemas import Schema
 from clickmart.session import cached
-from clickmart.sources.folders import UpsertTable
+from clickmart.sources.upserts import UpsertTable
 
 
 @dataclass(frozen=True)

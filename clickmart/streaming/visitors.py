@@ -15,8 +15,9 @@ from clickmart.operators.ranking import top_per_group
 from clickmart.operators.sessions import SESSION, SESSION_GAP, number_sessions, session_pieces
 from clickmart.schemas import CART_ADD, POSITION, PRODUCT_VIEW, PURCHASE
 from clickmart.session import cached, scratch_folder
-from clickmart.sources.folders import AppendTable, UpsertTable
+from clickmart.sources.folders import AppendTable
 from clickmart.sources.topics import Topic, local_topic
+from clickmart.sources.upserts import UpsertTable
 from clickmart.streaming.runner import Run, start_batches
 
 LIVE_SESSION = {

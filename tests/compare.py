@@ -1,6 +1,7 @@
 """Running SQL on a data folder with DuckDB, and comparing tables regardless of row order."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -31,24 +32,27 @@ def records(rows: DataFrame) -> list[dict]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal names, types and rows, in any row order. Doubles may differ by a billionth."""
-    actual, expected = _plain(actual), _plain(expected)
+    actual, expected = _arrow(actual), _arrow(expected)
     assert _signature(actual) == _signature(expected), f"{actual.schema} != {expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
-def _plain(rows: DataFrame | pa.Table) -> pa.Table:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    columns = [
-        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    ]
-    return pa.table(columns, names=table.column_names)
+def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("<")[0]) for field in table.schema]
+    """Names and types, without a timestamp's zone or the name that a list gives its elements."""
+    return [(field.name, re.split(r"[<\[]", str(field.type))[0]) for field in table.schema]
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    """Timestamps are compared as text, since a window may start before Python's year 1."""
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp("us")).cast(pa.string())
+    return column.to_pylist()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -56,7 +60,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
         exact = [value for value in row if not isinstance(value, float)]
         return repr(exact), [f"{value:.6e}" for value in row if isinstance(value, float)], repr(row)
 
-    return sorted(zip(*table.to_pydict().values(), strict=True), key=order)
+    return sorted(zip(*map(_values, table.columns), strict=True), key=order)
 
 
 def _is_close(got: object, wanted: object) -> bool:

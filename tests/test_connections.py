@@ -50,6 +50,12 @@ def test_each_cluster_has_its_own_variables():
         DatabaseSettings.from_environment(environment)
 
 
+def test_client_properties_win_over_the_defaults():
+    environment = {"KAFKA_BOOTSTRAP_SERVERS": "b:1", "KAFKA_PROPERTIES": "acks=1 client.id='a b=c'"}
+    options = KafkaTopic("views", KafkaSettings.from_environment(environment)).writer_options()
+    assert (options["kafka.acks"], options["kafka.client.id"]) == ("1", "a b=c")
+
+
 def test_credentials_are_never_shown(caplog):
     database = DatabaseSettings(
         "jdbc:postgresql://made:up@db.example/shop?password=made-up", "made", "made"

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from clickmart.session import materialize, tidy_scratch
 from clickmart.sources.database import Database, DatabaseTable, embedded_database
-from clickmart.sources.folders import AppendTable, MemberTable, UpsertTable
+from clickmart.sources.folders import AppendTable, MemberTable
 from clickmart.sources.tables import write_table
+from clickmart.sources.upserts import UpsertTable
 from tests.columns import frame
 
 SCHEMA = {"id": "int", "name": "string"}
