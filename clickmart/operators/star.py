@@ -32,7 +32,9 @@ MEMBER_ATTRIBUTES = {
 }
 
 
-def key_events(events: DataFrame, keep_null_ids: bool = False) -> DataFrame:
+def key_events(
+    events: DataFrame, keep_null_ids: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Reduce curated events to their keys and the attributes that the star schema stores."""
     time = F.col("event_time")
     members = (
@@ -51,6 +53,7 @@ def key_events(events: DataFrame, keep_null_ids: bool = False) -> DataFrame:
         "email_address",
         "resolution",
         "user_agent",
+        *keep,
     )
 
 

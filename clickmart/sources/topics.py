@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 SOURCE_TOPIC = "product_view"
 LOCAL_TOPIC = "data-output-topic"
 
+# A backlog is worked off in batches of about this size per core, so that a batch fits the cache.
+_MESSAGES_PER_CORE = 1_000_000
+_FILE_BYTES_PER_CORE = 128 * 2**20
+
 # The Kafka connector's name for each envelope column.
 _KAFKA_COLUMNS = {
     "msg_offset": "offset",
@@ -94,19 +98,25 @@ class KafkaTopic:
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # A busy Kafka partition is read as several offset ranges instead of by a single task.
-        tasks = str(spark.sparkContext.defaultParallelism)
-        options = {"minPartitions": tasks, **self.reader_options()}
+        cores = spark.sparkContext.defaultParallelism
+        sizing = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * _MESSAGES_PER_CORE}
+        options = {name: str(value) for name, value in sizing.items()} | self.reader_options()
         log.info("Reading Kafka with %s", masked(options))
         return from_kafka_columns(reader.format("kafka").options(**options).load())
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as one Parquet file or a folder of them. Each batch is written only once."""
+    """A topic kept as one Parquet file or a folder of them. Each batch is written only once.
+
+    A stream takes the files in the order they were written, which need not be that of the offsets.
+    With ``whole_backlog``, it takes all that are waiting as one batch.
+    """
 
     path: str
     name: str = LOCAL_TOPIC
     max_files_per_batch: int | None = None
+    whole_backlog: bool = False
 
     def table(self, spark: SparkSession) -> AppendTable:
         """The topic's storage, for reading single batches."""
@@ -119,6 +129,9 @@ class FolderTopic:
         reader = spark.readStream.schema(ddl(ENVELOPE)).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        elif not self.whole_backlog:
+            cores = spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * _FILE_BYTES_PER_CORE)
         return reader.parquet(self.path)
 
     def write(self, messages: DataFrame, batch: str) -> None:

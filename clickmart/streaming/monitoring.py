@@ -1,5 +1,7 @@
 """Streams that watch the topic itself: its extent, its lost offsets and its late messages."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -133,5 +135,6 @@ def stream_late_events(
 ) -> DataFrame:
     """Report the local topic's messages that arrived far behind their partition's progress."""
     work_dir = work_dir or scratch_folder(spark, "late-events")
-    start_late_events(spark, local_topic(data_dir), work_dir, Run.once(work_dir)).awaitTermination()
+    topic = replace(local_topic(data_dir), whole_backlog=True)
+    start_late_events(spark, topic, work_dir, Run.once(work_dir)).awaitTermination()
     return late_message_table(spark, work_dir).read()
