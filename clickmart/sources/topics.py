@@ -26,6 +26,8 @@ LOCAL_TOPIC = "data-output-topic"
 _MESSAGES_PER_CORE = 1_000_000
 _FILE_BYTES_PER_CORE = 128 * 2**20
 
+KAFKA_FORMAT = "kafka"
+
 # The Kafka connector's name for each envelope column.
 _KAFKA_COLUMNS = {
     "msg_offset": "offset",
@@ -59,7 +61,7 @@ class Topic(Protocol):
         """Append rows with ``msg_key`` and ``msg_value``, or raise an error."""
 
 
-def from_kafka_columns(records: DataFrame) -> DataFrame:
+def _as_envelope(records: DataFrame) -> DataFrame:
     """Rename the Kafka connector's columns to the envelope's."""
     return records.selectExpr(
         *(f"CAST(`{_KAFKA_COLUMNS[name]}` AS {kind}) AS {name}" for name, kind in ENVELOPE.items())
@@ -94,7 +96,7 @@ class KafkaTopic:
 
     def write(self, messages: DataFrame, batch: str) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.format("kafka").options(**self.writer_options()).mode("append").save()
+        records.write.format(KAFKA_FORMAT).options(**self.writer_options()).mode("append").save()
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # A busy Kafka partition is read as several offset ranges instead of by a single task.
@@ -102,7 +104,7 @@ class KafkaTopic:
         sizing = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * _MESSAGES_PER_CORE}
         options = {name: str(value) for name, value in sizing.items()} | self.reader_options()
         log.info("Reading Kafka with %s", masked(options))
-        return from_kafka_columns(reader.format("kafka").options(**options).load())
+        return _as_envelope(reader.format(KAFKA_FORMAT).options(**options).load())
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """One Spark session for all tests, and the data folders that they read."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
@@ -61,19 +61,24 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture(scope="module")
-def start_for_names(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[str, Future]]]:
-    """Start ``work(name)`` for each selected test of the module that has a parameter ``name``.
+def start_all() -> Iterator[Callable[..., dict[Hashable, Future]]]:
+    """Start ``work(case)`` for several cases at once, and return their futures by case.
 
-    On small tables a job mostly waits for planning, so running several at once saves most time.
+    On small tables a job mostly waits for planning, so this saves most of the time.
     """
-    cases = (item for item in request.session.items if item.module is request.module)
-    parameters = (item.callspec.params for item in cases if hasattr(item, "callspec"))
-    names = dict.fromkeys(given["name"] for given in parameters if "name" in given)
     pool = ThreadPoolExecutor(max_workers=6)
-    yield lambda work: {name: pool.submit(work, name) for name in names}
+    yield lambda work, cases: {case: pool.submit(work, case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The values of the parameter ``name`` among this module's tests that are going to run."""
+    cases = (item for item in request.session.items if item.module is request.module)
+    parameters = (item.callspec.params for item in cases if hasattr(item, "callspec"))
+    return list(dict.fromkeys(given["name"] for given in parameters if "name" in given))
+
+
 @pytest.fixture
 def folder_of(tmp_path: Path) -> Callable[..., str]:
     """Make a data folder from lists of rows, given by table name. Other tables are empty."""

@@ -12,6 +12,13 @@ from clickmart.statements import statement
 from tests.compare import assert_same_rows, run_sql
 from tests.folders import event, write_folder
 
+OPERATORS = {
+    "product_coviews": also_viewed,
+    "approx_similar_products": similar_audiences,
+    "product_view_rules": view_rules,
+}
+CASES = [(job, small_size) for job in OPERATORS for small_size in (1, 4, 25)]
+
 
 @pytest.fixture(scope="module")
 def crawled_dir(tmp_path_factory):
@@ -26,20 +33,19 @@ def crawled_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("crawled"), {"raw_events": events})
 
 
-@pytest.mark.parametrize("small_size", [1, 4, 25])
-@pytest.mark.parametrize(
-    ("operator", "job"),
-    [
-        (also_viewed, "product_coviews"),
-        (similar_audiences, "approx_similar_products"),
-        (view_rules, "product_view_rules"),
-    ],
-)
-def test_the_size_of_a_small_basket_changes_no_result(
-    spark, crawled_dir, operator, job, small_size
-):
-    found = operator(read_table(spark, crawled_dir, "raw_events"), small_size=small_size)
-    assert_same_rows(found, run_sql(statement(job), crawled_dir))
+@pytest.fixture(scope="module")
+def results(spark, crawled_dir, start_all):
+    def run(case: tuple[str, int]):
+        job, small_size = case
+        events = read_table(spark, crawled_dir, "raw_events")
+        return OPERATORS[job](events, small_size=small_size).toArrow()
+
+    return start_all(run, CASES)
+
+
+@pytest.mark.parametrize(("job", "small_size"), CASES)
+def test_the_size_of_a_small_basket_changes_no_result(results, crawled_dir, job, small_size):
+    assert_same_rows(results[job, small_size].result(), run_sql(statement(job), crawled_dir))
 
 
 def test_crawlers_of_the_whole_catalog_cost_linear_work(spark):

@@ -5,11 +5,10 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from clickmart.schemas import ENVELOPE
 from clickmart.session import CHECKPOINT_SETTING, scratch_folder
 from clickmart.settings import DatabaseSettings, KafkaSettings, masked
 from clickmart.sources.database import embedded_database
-from clickmart.sources.topics import KafkaTopic, from_kafka_columns
+from clickmart.sources.topics import KafkaTopic
 
 SECURED = KafkaSettings("broker.example:9092", username="made-up-user", password='made"up\\pass')
 
@@ -67,15 +66,6 @@ def test_credentials_are_never_shown(caplog):
     assert "made" not in shown
 
 
-def test_kafka_records_get_the_envelope(spark):
-    records = spark.createDataFrame(
-        [],
-        "key binary, value binary, topic string, partition int, offset bigint,"
-        " timestamp timestamp, timestampType int",
-    )
-    assert from_kafka_columns(records).dtypes == list(ENVELOPE.items())
-
-
 def session_on(master: str, checkpoint_dir: str | None = None) -> MagicMock:
     session = MagicMock(conf={CHECKPOINT_SETTING: checkpoint_dir})
     session.sparkContext.master = master

@@ -11,13 +11,24 @@ from clickmart.operators.communities import communities
 from clickmart.operators.graph import connected_components, nearest_sources, page_rank
 from clickmart.operators.markov import BUY, LEAVE, START, removal_effects
 from clickmart.plans.journeys.attribution import markov_attribution
-from clickmart.plans.products import navigation
+from clickmart.plans.products.navigation import (
+    product_click_depth,
+    product_communities,
+    product_pagerank,
+)
 from clickmart.statements import statement
 from tests.columns import frame
-from tests.compare import assert_same_rows, records, run_sql, select
+from tests.compare import assert_same_rows, run_sql, select
 from tests.folders import event
 
 
+@pytest.fixture(scope="module")
+def rows_of(spark, data_dir, start_all):
+    jobs = [product_communities, product_pagerank, product_click_depth, markov_attribution]
+    results = start_all(lambda job: job(spark, data_dir).collect(), jobs)
+    return lambda job: results[job].result()
+
+
 def transitions(data_dir: str) -> list[tuple]:
     moves = run_sql(statement("product_transitions"), data_dir)
     return [tuple(row.values()) for row in moves.to_pylist()]
@@ -35,8 +46,8 @@ def solved_page_rank(edges: list[tuple]) -> dict:
     return dict(zip(nodes, scores, strict=True))
 
 
-def test_product_scores_solve_the_page_rank_equation(spark, data_dir):
-    scores = dict(navigation.product_pagerank(spark, data_dir).collect())
+def test_product_scores_solve_the_page_rank_equation(rows_of, data_dir):
+    scores = dict(rows_of(product_pagerank))
     assert scores == pytest.approx(solved_page_rank(transitions(data_dir)), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1 if scores else 0)
 
@@ -49,7 +60,7 @@ def test_page_rank_copes_with_cycles_dead_ends_and_sources(spark):
     assert dict(found.collect()) == pytest.approx(solved_page_rank(edges), rel=1e-3)
 
 
-def test_click_depths_equal_a_breadth_first_search(spark, data_dir):
+def test_click_depths_equal_a_breadth_first_search(rows_of, data_dir):
     sql = """
         SELECT product_id, bool_or(trim(utm_source, ' ') != '') AS lands FROM raw_events
         WHERE collection = 'product_view' AND product_id != '' GROUP BY ALL
@@ -62,7 +73,7 @@ def test_click_depths_equal_a_breadth_first_search(spark, data_dir):
             if source in best:
                 offer = (best[source][0] + 1, best[source][1])
                 best[target] = min(best.get(target, offer), offer)
-    found = sorted(map(tuple, navigation.product_click_depth(spark, data_dir).collect()))
+    found = sorted(map(tuple, rows_of(product_click_depth)))
     assert found == [(product, *best.get(product, (None, None))) for product in sorted(products)]
 
 
@@ -93,8 +104,8 @@ def modularity(edges: list[tuple], community: dict) -> float:
     return inside / total - sum((degree / (2 * total)) ** 2 for degree in degrees.values())
 
 
-def test_communities_are_named_and_sized_by_their_members(spark, data_dir):
-    rows, edges = records(navigation.product_communities(spark, data_dir)), transitions(data_dir)
+def test_communities_are_named_and_sized_by_their_members(rows_of, data_dir):
+    rows, edges = rows_of(product_communities), transitions(data_dir)
     members = defaultdict(list)
     for row in rows:
         members[row["community_id"], row["community_size"]].append(row["product_id"])
@@ -132,7 +143,7 @@ def effects_by_removal(steps: Counter) -> dict:
     return {channel: 1 - conversion(channel) / conversion() for channel in states[1:]}
 
 
-def test_removal_effects_equal_removing_each_channel(spark, data_dir):
+def test_removal_effects_equal_removing_each_channel(rows_of, data_dir):
     sql = """
         WITH marked AS (
             SELECT DISTINCT device_id, micros, lower(trim(utm_source, ' ')) AS channel,
@@ -149,7 +160,7 @@ def test_removal_effects_equal_removing_each_channel(spark, data_dir):
             pairwise([START, *(journey["touches"] or []), BUY if journey["buys"] else LEAVE])
         )
     expected = effects_by_removal(steps)
-    found = markov_attribution(spark, data_dir).collect()
+    found = rows_of(markov_attribution)
     assert {row.channel: row.removal_effect for row in found} == pytest.approx(expected, abs=1e-12)
     for row in found:
         assert row.credit_share == pytest.approx(row.removal_effect / sum(expected.values()))

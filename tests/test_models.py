@@ -18,6 +18,13 @@ from tests.folders import DAY, MINUTE, T0, event, read_rows
 CUTOFF = midnight(DEFAULT_CUTOFF) // 1000
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir, start_all):
+    jobs = [purchase_propensity, product_embeddings, product_recommender, device_segments]
+    results = start_all(lambda job: job(spark, data_dir), jobs)
+    return lambda job: results[job].result()
+
+
 def viewed(data_dir: str, period: str) -> dict[str, set[str]]:
     sql = f"""
         SELECT device_id, list(product_id) AS products FROM device_events
@@ -27,9 +34,9 @@ def viewed(data_dir: str, period: str) -> dict[str, set[str]]:
     return {row["device_id"]: set(row["products"]) for row in rows}
 
 
-def recommended(spark, data_dir: str) -> dict[str, list]:
+def by_device(recommendations) -> dict[str, list]:
     lists = defaultdict(list)
-    for row in product_recommender(spark, data_dir).orderBy("position").collect():
+    for row in recommendations.orderBy("position").collect():
         lists[row.device_id].append(row)
     return lists
 
@@ -39,8 +46,8 @@ def before_cutoff(data_dir: str) -> list[dict]:
     return [row for row in rows if row["time_stamp"] is not None and row["time_stamp"] < CUTOFF]
 
 
-def test_every_device_gets_a_full_list_of_unseen_products(spark, data_dir):
-    seen, lists = viewed(data_dir, f"< {CUTOFF}"), recommended(spark, data_dir)
+def test_every_device_gets_a_full_list_of_unseen_products(result_of, data_dir):
+    seen, lists = viewed(data_dir, f"< {CUTOFF}"), by_device(result_of(product_recommender))
     catalog = set().union(*seen.values())
     assert lists.keys() <= seen.keys()
     for device, products in seen.items():
@@ -56,7 +63,7 @@ def test_recommendations_beat_the_most_popular_products(spark, sample_dir):
     audiences = Counter(product for products in seen.values() for product in products)
     popular = sorted(audiences, key=lambda product: (-audiences[product], product))
     hits = baseline = 0
-    for device, rows in recommended(spark, sample_dir).items():
+    for device, rows in by_device(product_recommender(spark, sample_dir)).items():
         targets = later.get(device, set())
         hits += len(targets.intersection(row.product_id for row in rows))
         baseline += len(targets.intersection([p for p in popular if p not in seen[device]][:10]))
@@ -68,8 +75,8 @@ def test_later_events_do_not_affect_recommendations(spark, sample_dir, folder_of
     assert_same_rows(product_recommender(spark, sample_dir), blind)
 
 
-def test_every_viewed_product_gets_a_unit_or_zero_vector(spark, data_dir):
-    rows = records(product_embeddings(spark, data_dir))
+def test_every_viewed_product_gets_a_unit_or_zero_vector(result_of, data_dir):
+    rows = records(result_of(product_embeddings))
     products = set().union(*viewed(data_dir, "IS NOT NULL").values())
     assert sorted(row["product_id"] for row in rows) == sorted(products)
     assert {round(math.hypot(*row["embedding"]), 4) for row in rows} <= {0, 1}
@@ -97,8 +104,8 @@ def area_under_roc(outcomes: np.ndarray, scores: np.ndarray) -> float:
     return (rank_sum - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_every_later_session_gets_a_probability(spark, data_dir):
-    found = purchase_propensity(spark, data_dir)
+def test_every_later_session_gets_a_probability(result_of, data_dir):
+    found = result_of(purchase_propensity)
     sql = f"""
         SELECT device_id, session_start, purchased
         FROM device_sessions WHERE session_start >= '{DEFAULT_CUTOFF}'
@@ -137,7 +144,7 @@ def segment_quality(found) -> tuple[float, float]:
     return np.mean(own <= distances.min(axis=1)), own.sum() / spread
 
 
-def test_segments_describe_every_device(spark, data_dir):
+def test_segments_describe_every_device(result_of, data_dir):
     sql = """
         SELECT device_id, count(*) AS events, count(DISTINCT nullif(product_id, '')) AS products,
             count(*) FILTER (collection = 'search') AS searches,
@@ -145,7 +152,7 @@ def test_segments_describe_every_device(spark, data_dir):
             count(*) FILTER (collection = 'purchase') AS purchases
         FROM raw_events WHERE device_id != '' GROUP BY ALL
     """
-    found = device_segments(spark, data_dir).where("segment BETWEEN 0 AND 4")
+    found = result_of(device_segments).where("segment BETWEEN 0 AND 4")
     assert_same_rows(found.drop("segment"), select(sql, data_dir))
 
 

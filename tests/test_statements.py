@@ -10,8 +10,8 @@ JOBS = all_jobs()
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir, start_for_names):
-    return start_for_names(lambda name: JOBS[name](spark, data_dir).toArrow())
+def results(spark, data_dir, start_all, selected_names):
+    return start_all(lambda name: JOBS[name](spark, data_dir).toArrow(), selected_names)
 
 
 @pytest.mark.parametrize("name", [name for name in statement_names() if name in JOBS])

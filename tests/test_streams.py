@@ -103,7 +103,7 @@ def run_with_crashes():
 
 
 @pytest.fixture(scope="module")
-def interrupted(spark, awkward_dir, tmp_path_factory, run_with_crashes, start_for_names):
+def interrupted(spark, awkward_dir, tmp_path_factory, run_with_crashes, start_all, selected_names):
     """Each job's result after a run per arrival on one checkpoint, with crashes in the third."""
     root = tmp_path_factory.mktemp("interrupted")
 
@@ -115,7 +115,7 @@ def interrupted(spark, awkward_dir, tmp_path_factory, run_with_crashes, start_fo
             result = run_with_crashes(job, *arguments) if number == 3 else job(*arguments)
         return result.toArrow()
 
-    return start_for_names(in_batches)
+    return start_all(in_batches, selected_names)
 
 
 @pytest.mark.parametrize("name", TOPIC_OF)

@@ -4,11 +4,17 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickmart.session import materialize, tidy_scratch
-from clickmart.sources.database import Database, DatabaseTable, embedded_database
+from clickmart.sources.database import (
+    Database,
+    DatabaseTable,
+    embedded_database,
+    without_nul_characters,
+)
 from clickmart.sources.folders import AppendTable, MemberTable
 from clickmart.sources.tables import write_table
 from clickmart.sources.upserts import UpsertTable
@@ -70,6 +76,28 @@ def test_rows_doubled_by_a_retried_task_are_not_published(spark, database, monke
     assert content(table.read()) == [(1, "a")]
 
 
+def test_of_two_writers_of_a_batch_only_the_first_publishes(spark, table):
+    late = frame(spark, [(2, "second writer")], **SCHEMA)
+    with table.staged(late, "first") as publish:
+        table.append(frame(spark, [(1, "first writer")], **SCHEMA), "first")
+        with pytest.raises((OSError, Py4JJavaError)):
+            publish()
+    assert content(table.read()) == [(1, "first writer")]
+
+
+def test_a_database_can_be_opened_again(spark, tmp_path):
+    settings = embedded_database(spark, f"file://{tmp_path}/database")
+    for row in [(1, "stored"), (2, "replayed")]:
+        table = DatabaseTable(Database(spark, settings), "things", SCHEMA, "id")
+        table.append(frame(spark, [row], **SCHEMA), "first")
+    assert content(table.read()) == [(1, "stored")]
+
+
+def test_nul_characters_are_replaced_for_postgres(spark):
+    rows = frame(spark, [(0, "a\0b"), (1, None)], **SCHEMA)
+    assert content(without_nul_characters(rows)) == [(0, "a\ufffdb"), (1, None)]
+
+
 @pytest.mark.parametrize("fan_in", [2, 16])
 def test_upserts_keep_the_newest_row_per_key(spark, tmp_path, fan_in):
     batches = {
