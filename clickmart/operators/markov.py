@@ -7,10 +7,10 @@ departures, times the chance of *escaping* to a purchase without a return, over
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.operators.joins import lookup
 from clickmart.operators.ranking import with_share
 from clickmart.session import materialize_measured
 
@@ -20,42 +20,40 @@ START, BUY, LEAVE = "START", "BUY", "LEAVE"
 _UNSETTLED_LIMIT = 1e-12
 
 
-def removal_effects(steps: DataFrame, max_dense_steps: int = 2000) -> DataFrame:
+def removal_effects(steps: DataFrame, max_dense_channels: int = 2000) -> DataFrame:
     """The ``removal_effect`` of each ``channel``, or null if no journey ends in a purchase.
 
-    ``steps`` counts the ``steps`` from each ``state`` to each ``next_state``. A shop has few
-    channels, and up to ``max_dense_steps`` such rows the chain is solved as one small matrix. A
-    larger chain is solved by joins.
+    ``steps`` counts the ``steps`` from each ``state`` to each ``next_state``. The number of
+    channels does not grow with the traffic, and up to ``max_dense_channels`` the chain is solved
+    as one matrix. A larger chain is solved by joins.
     """
     # Staying in a channel changes no outcome, and neither does where a journey came from.
     moves, found = materialize_measured(
         steps.where("state != next_state"),
         "chain",
-        size=F.count("*"),
         purchases=F.sum(F.when(F.col("next_state") == BUY, F.col("steps"))),
     )
     moves = moves.where(F.col("state") != START)
     chances = with_share(moves, ["state"], "steps", "chance").drop("steps")
-    solve = _escapes_by_matrix if found["size"] <= max_dense_steps else _escapes_by_joins
     departures = moves.groupBy(F.col("state").alias("channel")).agg(F.sum("steps").alias("steps"))
+    solve = _escapes_by_matrix if departures.count() <= max_dense_channels else _escapes_by_joins
     effect = F.col("steps") * F.col("escape") / F.lit(found["purchases"]).cast("double")
     solved = departures.join(solve(chances), "channel")
     return solved.select("channel", effect.alias("removal_effect"))
 
 
 def _escapes_by_matrix(chances: DataFrame) -> DataFrame:
-    rows = chances.collect()
-    place = {channel: index for index, channel in enumerate(sorted({row.state for row in rows}))}
-    onward, buying = np.zeros((len(place), len(place))), np.zeros(len(place))
-    for row in rows:
-        if row.next_state == BUY:
-            buying[place[row.state]] = row.chance
-        elif row.next_state != LEAVE:
-            onward[place[row.state], place[row.next_state]] = row.chance
-    visits = np.linalg.inv(np.eye(len(place)) - onward)
-    escapes = visits @ buying / visits.diagonal()
-    table = pa.table({"channel": pa.array(list(place), pa.string()), "escape": escapes})
-    return chances.sparkSession.createDataFrame(table)
+    """A channel's chance of ever buying, divided by the expected number of visits to itself."""
+    table = chances.toArrow()
+    channels = table["state"].unique().sort()
+    size = len(channels)
+    states = pa.concat_arrays([channels, pa.array([BUY, LEAVE], channels.type)])
+    rows, columns = (pc.index_in(table[end], states).to_numpy() for end in ("state", "next_state"))
+    matrix = np.zeros((size, len(states)))
+    matrix[rows, columns] = table["chance"].to_numpy()
+    visits = np.linalg.inv(np.eye(size) - matrix[:, :size])
+    escapes = visits @ matrix[:, size] / visits.diagonal()
+    return chances.sparkSession.createDataFrame(pa.table({"channel": channels, "escape": escapes}))
 
 
 def _escapes_by_joins(chances: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def _escapes_by_joins(chances: DataFrame) -> DataFrame:
     walks = walks.union(nothing_bought)
     while True:
         moved = (
-            lookup(walks, chances, ["state"], "inner")
+            walks.join(chances, "state")
             .where(f"next_state NOT IN (channel, '{LEAVE}')")
             .selectExpr("channel", "next_state AS state", "mass * chance AS mass")
             .union(walks.where(is_bought))

@@ -166,18 +166,26 @@ def test_removal_effects_equal_removing_each_channel(rows_of, data_dir):
         assert row.credit_share == pytest.approx(row.removal_effect / sum(expected.values()))
 
 
+def step_table(spark, steps: Counter):
+    rows = [(*step, count) for step, count in steps.items()]
+    return frame(spark, rows, state="string", next_state="string", steps="bigint")
+
+
 def test_a_large_chain_is_solved_by_joins_to_the_same_effects(spark):
     journeys = [[START, "a", "a", "b", "a", BUY], [START, "c", LEAVE], [START, BUY]]
     journeys += [[START, "a", LEAVE], [START, "b", BUY]] * 40
     steps = Counter(step for journey in journeys for step in pairwise(journey))
-    rows = frame(
-        spark,
-        [(*step, n) for step, n in steps.items()],
-        state="string",
-        next_state="string",
-        steps="bigint",
-    )
-    found = dict(removal_effects(rows, max_dense_steps=0).collect())
+    found = dict(removal_effects(step_table(spark, steps), max_dense_channels=0).collect())
+    assert found == pytest.approx(effects_by_removal(steps), abs=1e-9)
+
+
+def test_many_channels_and_an_endless_journey_are_solved_exactly(spark):
+    rng = Random(10)
+    channels = [f"c{number}" for number in range(80)]
+    journeys = [[START, *rng.choices(channels, k=4), rng.choice([BUY, LEAVE])] for _ in range(2000)]
+    journeys.append([START, "c0", *["ping", "pong"] * 50_000, BUY])
+    steps = Counter(step for journey in journeys for step in pairwise(journey))
+    found = dict(removal_effects(step_table(spark, steps)).collect())
     assert found == pytest.approx(effects_by_removal(steps), abs=1e-9)
 
 
