@@ -37,12 +37,11 @@ class UpsertTable:
     sorted by the keys, which lets a filter on the first key skip most of them.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], fan_in: int = 16
-    ):
+    fan_in = 16
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
         self.schema = schema
         self.keys = list(keys)
-        self._fan_in = fan_in
         self._log = AppendTable(spark, path, {**schema, "_write": "bigint", "_gone": "boolean"})
 
     def holds(self, batch: str) -> bool:
@@ -79,8 +78,8 @@ class UpsertTable:
             return
         layers = self._live_layers()
         number, span = _next_number(layers), 1
-        while number % (span * self._fan_in) == 0:
-            span *= self._fan_in
+        while number % (span * self.fan_in) == 0:
+            span *= self.fan_in
         absorbed = [layer for layer in layers if layer.last > number - span]
         rows = rows.selectExpr(*self.schema, f"{number}L AS _write", f"{gone} AS _gone")
         if absorbed:

@@ -17,6 +17,7 @@ from clickmart.jobs import all_jobs
 from clickmart.schemas import ENVELOPE, POSITION
 from clickmart.sources.folders import AppendTable
 from clickmart.sources.topics import FolderTopic, local_topic
+from clickmart.sources.upserts import UpsertTable
 from clickmart.statements import statement
 from clickmart.streaming.ingest import stream_dedup, validated_ingest
 from clickmart.streaming.relay import reject_table, topic_relay
@@ -65,7 +66,15 @@ def arrivals(data_dir: str, topic: str) -> list[list[dict]]:
     """A topic's messages in offset order, cut into four batches of which one is empty."""
     messages = sorted(read_rows(data_dir, topic), key=lambda row: row["msg_offset"])
     third = len(messages) // 3
-    return [messages[:third], [], messages[third:-third], messages[-third:]]
+    return [messages[:third], messages[third:-third], messages[-third:], []]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def frequent_merges():
+    """Make live tables merge their folders at every second write, so that a few batches do."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(UpsertTable, "fan_in", 2)
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +113,7 @@ def run_with_crashes():
 
 @pytest.fixture(scope="module")
 def interrupted(spark, awkward_dir, tmp_path_factory, run_with_crashes, start_all, selected_names):
-    """Each job's result after a run per arrival on one checkpoint, with crashes in the third."""
+    """Each job's result after a run per arrival on one checkpoint, with crashes in two of them."""
     root = tmp_path_factory.mktemp("interrupted")
 
     def in_batches(name: str):
@@ -112,7 +121,7 @@ def interrupted(spark, awkward_dir, tmp_path_factory, run_with_crashes, start_al
         job, arguments = JOBS[name], (spark, folder.data_dir, folder.work_dir)
         for number, messages in enumerate(arrivals(awkward_dir, TOPIC_OF[name]), start=1):
             folder.receive(messages)
-            result = run_with_crashes(job, *arguments) if number == 3 else job(*arguments)
+            result = run_with_crashes(job, *arguments) if number in (2, 3) else job(*arguments)
         return result.toArrow()
 
     return start_all(in_batches, selected_names)

@@ -99,7 +99,8 @@ def test_nul_characters_are_replaced_for_postgres(spark):
 
 
 @pytest.mark.parametrize("fan_in", [2, 16])
-def test_upserts_keep_the_newest_row_per_key(spark, tmp_path, fan_in):
+def test_upserts_keep_the_newest_row_per_key(spark, tmp_path, monkeypatch, fan_in):
+    monkeypatch.setattr(UpsertTable, "fan_in", fan_in)
     batches = {
         "a": [(1, "one", False), (2, "two", False), (None, "none", False)],
         "b-a": [(1, "uno", False), (2, None, True)],
@@ -110,7 +111,7 @@ def test_upserts_keep_the_newest_row_per_key(spark, tmp_path, fan_in):
     }
     expected = {}
     for batch, rows in batches.items():
-        table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], fan_in)
+        table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"])
         assert not table.holds(batch)
         for offered in (rows, [(1, "replayed", False)]):
             table.upsert(frame(spark, offered, **SCHEMA, gone="boolean"), batch, gone="gone")
@@ -121,12 +122,14 @@ def test_upserts_keep_the_newest_row_per_key(spark, tmp_path, fan_in):
     assert content(table.read(matching=wanted)) == [(2, "back"), (None, None)]
 
 
-def test_merging_removes_only_folders_that_the_same_table_object_wrote(spark, tmp_path):
+def test_merging_removes_only_folders_that_the_same_object_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "fan_in", 2)
+
     def write(table: UpsertTable, number: int) -> None:
         table.upsert(frame(spark, [(number, "x")], **SCHEMA), str(number))
 
-    write(UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], fan_in=2), 1)
-    restarted = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"], fan_in=2)
+    write(UpsertTable(spark, str(tmp_path), SCHEMA, ["id"]), 1)
+    restarted = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"])
     for number in range(2, 7):
         write(restarted, number)
     assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == ["1", "4", "5", "6"]
