@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart.jobs import all_jobs
 from clickmart.plans.loading.loads import load_archive
 from clickmart.session import build_session, tidy_scratch
-from clickmart.settings import DatabaseSettings, KafkaSettings
+from clickmart.settings import DatabaseSettings, KafkaSettings, SettingsError
 from clickmart.sources.database import Database
 from clickmart.sources.tables import read_table
 from clickmart.sources.topics import LOCAL_TOPIC, SOURCE_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -183,4 +183,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickmart").setLevel(os.environ.get("LOG_LEVEL", "INFO").upper())
     args = _parser().parse_args(arguments)
-    args.action(args)
+    try:
+        args.action(args)
+    except SettingsError as error:
+        raise SystemExit(str(error)) from None

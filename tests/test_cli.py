@@ -54,9 +54,14 @@ def test_run_writes_a_jobs_result(spark, clickmart, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("line", "complaint"),
-    [("run no_such_job data", "no job"), ("run dim_user data --work-dir out", "takes no work_dir")],
+    [
+        ("run no_such_job data", "no job"),
+        ("run dim_user data --work-dir out", "takes no work_dir"),
+        ("load --checkpoint position", "KAFKA_BOOTSTRAP_SERVERS must be set"),
+    ],
 )
-def test_mistakes_are_explained(clickmart, line, complaint):
+def test_mistakes_are_explained(clickmart, monkeypatch, line, complaint):
+    monkeypatch.delenv("KAFKA_BOOTSTRAP_SERVERS", raising=False)
     with pytest.raises(SystemExit, match=complaint):
         clickmart(line)
 
