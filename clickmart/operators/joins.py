@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickmart.session import materialize_measured
 
-MAX_BROADCAST_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _ROWS_PER_SALT = 10_000
 _MAX_SALTS = 4096
