@@ -1 +1,8 @@
-"""A web shop's clickstream on Spark: topic relay, star schema loads, live tables and reports."""
+
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with each job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
