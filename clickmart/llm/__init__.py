@@ -1,11 +1,4 @@
 """Preparing text, conversations and embeddings for training language models.
 
-Nothing else in clickmart imports this package. Its task code travels with each job, so executors
-need NumPy, Arrow and the other dependencies, but no copy of clickmart.
+Nothing else in clickmart imports this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,6 +19,9 @@ FEATURES = 2**18
 
 _HASHED = "doc_id bigint, grade int, features array<int>, values array<float>"
 _ENTRIES_PER_BATCH = 2**19
+_FULL_RATE = 1 / 50
+# The prior spread of a weight for each unit of evidence, and the least evidence assumed.
+_SPREAD, _MIN_EVIDENCE = 8.0, 0.002
 
 # What a byte contributes to the shape of a word. Bytes beyond ASCII count as small letters.
 _BYTE_SHAPES = np.frombuffer(
@@ -113,9 +116,9 @@ def grade_documents(
 def text_features(texts: pa.Array) -> SparseRows:
     """Hash what each text says, how its words look, and how much it repeats itself.
 
-    A word, without case and surrounding punctuation, counts once however long the text is, so that
-    a single telling word is not diluted. Shapes, such as ``Aaa.`` or ``AA!!``, and classes of
-    repetition count by the root of their share of the words.
+    A word, without case and surrounding punctuation, counts by its rate, up to one word in fifty so
+    that the commonest do not drown the telling ones. Shapes, such as ``Aaa.`` or ``AA!!``, and
+    classes of repetition count by the root of their share of the words.
     """
     words = Words(texts)
     encoded = words.values.dictionary_encode()
@@ -125,17 +128,18 @@ def text_features(texts: pa.Array) -> SparseRows:
         return np.unique(owners * FEATURES + hashes.view(np.int64) % FEATURES, return_counts=True)
 
     def shares(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.sqrt(counts / words.counts[entries // FEATURES])
+        return counts / words.counts[entries // FEATURES]
 
     stems = pc.ascii_trim(pc.utf8_lower(encoded.dictionary), string.punctuation)
     said, times = counted(rows, string_hashes(stems)[codes])
     shapes = counted(rows, _shape_hashes(encoded.dictionary)[codes])
     # A word's class is the tenth in which the root of its repeats' share of the text falls.
-    classes = scrambled((10 * shares(said, times - 1)).astype(np.uint64))
+    classes = scrambled((10 * np.sqrt(shares(said, times - 1))).astype(np.uint64))
     repeats = counted(np.repeat(said // FEATURES, times), np.repeat(classes, times))
 
     entries = np.concatenate([said, shapes[0], repeats[0]])
-    values = np.concatenate([np.ones(len(said)), 8 * shares(*shapes), 8 * shares(*repeats)])
+    rates = np.minimum(shares(said, times) / _FULL_RATE, 1)
+    values = np.concatenate([rates, np.sqrt(shares(*shapes)), np.sqrt(shares(*repeats))])
     order = np.argsort(entries, kind="stable")
     owners, features = np.divmod(entries[order], FEATURES)
     counts = np.bincount(owners, minlength=len(texts))
@@ -190,13 +194,12 @@ def _prior_spread(sample: list[tuple[SparseRows, np.ndarray]], levels: int) -> n
     """
     mass = np.zeros((levels, FEATURES))
     for rows, grades in sample:
-        for grade in range(levels):
-            mass[grade] += rows.feature_sums(grades == grade, FEATURES)
+        np.add.at(mass, (np.repeat(grades, rows.counts), rows.features), 1)
     mass = mass[mass.any(axis=1)]
-    spread = np.where(mass.any(axis=0), 0.02, 0.0)
+    spread = np.where(mass.any(axis=0), _MIN_EVIDENCE, 0.0)
     for lower, upper in zip(mass[:-1], mass[1:], strict=True):
         share = lower.sum() / (lower.sum() + upper.sum())
         lower, upper = lower + share, upper + 1 - share
         ratio = np.abs(np.log(lower / share) - np.log(upper / (1 - share)))
         spread = np.maximum(spread, ratio - 2 * np.sqrt(1 / lower + 1 / upper))
-    return spread
+    return _SPREAD * spread
