@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup, union_all
-from clickmart.session import materialize, materialize_measured
+from clickmart.session import materialize, materialize_measured, release
 
 # Search levels are gathered into one table this often, so that plans do not grow with the depth.
 _LEVELS_PER_TABLE = 16
@@ -28,14 +28,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014), which even on long chains needs only about log n passes.
     """
     links = edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-    links, previous = links.where("high != low").distinct(), None
+    moved, previous = links.where("high != low").distinct(), None
     while True:
-        links, summary = materialize_measured(
-            links, "components", links=F.count("*"), digest=F.bit_xor(F.xxhash64("high", "low"))
+        stored, summary = materialize_measured(
+            moved, "components", links=F.count("*"), digest=F.bit_xor(F.xxhash64("high", "low"))
         )
+        release(links)
+        links = stored
         if summary == previous or not summary["links"]:
             return links.selectExpr("high AS node", "low AS component")
-        links, previous = _small_star(_large_star(links)), summary
+        moved, previous = _small_star(_large_star(links)), summary
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -101,6 +103,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         if number == _EXTRAPOLATED_PASS:
             scores = _extrapolated(scores, advanced, damping**_STEPS_PER_PASS)
         else:
+            release(scores)
             scores, jump = advanced, seen["mean"]
     share = F.col("score") / F.lit(seen["total"]).cast("double")
     return advanced.select(F.col("src").alias("node"), share.alias("score"))

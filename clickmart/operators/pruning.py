@@ -12,6 +12,11 @@ _MAX_CELLS = 10_000
 _MAX_RANGES = 16
 
 
+def micros_of(column: str) -> str:
+    """The integer twin of a stored timestamp, whose default encoding has no statistics."""
+    return f"_{column}_micros"
+
+
 def around(batch: DataFrame, column: str, margin: int = 0, until: str | None = None) -> Column:
     """A filter that keeps at least the rows whose ``column`` is within ``margin`` of the batch's.
 
@@ -20,17 +25,17 @@ def around(batch: DataFrame, column: str, margin: int = 0, until: str | None = N
     One range from least to greatest would not do, since nearly every batch has a wrong clock in it.
     """
     is_time = isinstance(batch.schema[column].dataType, TimestampType)
-    width, literal = (DAY, "timestamp_micros({})") if is_time else (1, "{}")
+    width, stored = (DAY, micros_of) if is_time else (1, str)
     cell = floor_to(F.unix_micros(column) if is_time else F.col(column), width)
     cells = sorted(row[0] for row in batch.select(cell).dropna().distinct().take(_MAX_CELLS))
     if len(cells) == _MAX_CELLS:
         return F.lit(True)
     tests = (
-        f"{until or column} >= {literal.format(first - margin)}"
-        f" AND {column} < {literal.format(last + width + margin)}"
+        f"{stored(until or column)} >= {first - margin}"
+        f" AND {stored(column)} < {last + width + margin}"
         for first, last in _ranges(cells, width + 2 * margin)
     )
-    return F.expr(" OR ".join([f"{column} IS NULL", *tests]))
+    return F.expr(" OR ".join([f"{stored(column)} IS NULL", *tests]))
 
 
 def _ranges(cells: list[int], min_gap: int) -> list[tuple[int, int]]:

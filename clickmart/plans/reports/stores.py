@@ -9,8 +9,7 @@ from clickmart.operators.catalog import or_unknown
 from clickmart.operators.events import timed
 from clickmart.operators.joins import broadcast_if_small, lookup
 from clickmart.session import scratch_folder
-from clickmart.sources.tables import read_table
-from clickmart.sources.upserts import UpsertTable
+from clickmart.sources.tables import read_table, replace_table
 
 STORE_HOUR = {
     "store_id": "bigint",
@@ -49,10 +48,9 @@ def store_hourly_views(
 ) -> DataFrame:
     """Build the hourly aggregation table. A rerun on the same ``work_dir`` replaces its rows."""
     work_dir = work_dir or scratch_folder(spark, "store-hours")
-    table = UpsertTable(spark, f"{work_dir}/store_hours", STORE_HOUR, ["store_id", "hour_start"])
     facts = read_table(spark, data_dir, "wh_fact_view")
-    table.replace(store_hours(facts, read_table(spark, data_dir, "store_catalog")))
-    return table.read()
+    hours = store_hours(facts, read_table(spark, data_dir, "store_catalog"))
+    return replace_table(hours, work_dir, "store_hours")
 
 
 def rank_by_country(facts: DataFrame, stores: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Attributes that change over time: overwritten for users, kept as versions for devices."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,8 @@ from clickmart.functions.keys import member_key
 from clickmart.functions.text import empty_as_null, is_filled
 from clickmart.operators.events import decode_events, device_events, normalize_events
 from clickmart.operators.timeline import Running, with_running
-from clickmart.schemas import TABLES
-from clickmart.session import materialize, scratch_folder
-from clickmart.sources.tables import read_table
-from clickmart.sources.upserts import UpsertTable
+from clickmart.session import materialize, materialize_measured, scratch_folder
+from clickmart.sources.tables import has_table, read_table, replace_table
 
 
 def newest_emails(messages: DataFrame) -> DataFrame:
@@ -33,7 +29,7 @@ def compare_users(users: DataFrame, stored: DataFrame) -> DataFrame:
         .when(email.eqNullSafe(F.col("previous_email")), "keep")
         .otherwise("update")
     )
-    return users.join(previous, "user_id", "left").select(
+    return users.join(previous, "user_id", "full").select(
         "user_id", email.alias("email_address"), "previous_email", action.alias("action")
     )
 
@@ -41,18 +37,22 @@ def compare_users(users: DataFrame, stored: DataFrame) -> DataFrame:
 def dim_user_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give each user the newest email address of the local topic, and report what changed.
 
-    The first run copies the dimension to ``work_dir`` with one row per key. Only inserted and
-    updated rows are written after that.
+    The result is a plain ``wh_dim_user`` in ``work_dir``, with one row per key. Later runs start
+    from that table, and leave it alone if no user changes.
     """
     work_dir = work_dir or scratch_folder(spark, "users")
-    table = UpsertTable(spark, f"{work_dir}/dim_user", TABLES["wh_dim_user"], ["user_id"])
-    if table.is_new():
-        greatest = F.max(empty_as_null("email_address")).alias("email_address")
-        table.replace(read_table(spark, data_dir, "wh_dim_user").groupBy("user_id").agg(greatest))
-    before = table.read()
+    is_copied = has_table(spark, work_dir, "wh_dim_user")
+    stored = read_table(spark, work_dir if is_copied else data_dir, "wh_dim_user")
+    greatest = F.max(empty_as_null("email_address")).alias("email_address")
     seen = newest_emails(read_table(spark, data_dir, "view_messages"))
-    table.upsert(compare_users(seen, before).where("action != 'keep'"), batch=uuid.uuid4().hex)
-    return compare_users(table.read(), before)
+    users, found = materialize_measured(
+        compare_users(seen, stored.groupBy("user_id").agg(greatest)),
+        "users",
+        changes=F.count_if(F.col("action") != "keep"),
+    )
+    if found["changes"] or not is_copied:
+        replace_table(users.select(stored.columns), work_dir, "wh_dim_user")
+    return users
 
 
 def device_versions(events: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,8 +33,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# The folders that ``materialize`` has made in this process.
-_materialized: list[str] = []
+# The folders that ``materialize`` has made in this process, and the tables that read them.
+_materialized: set[str] = set()
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -82,10 +84,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of an executor. It also gives the
     planner the true size of the rows, where estimates would compound from pass to pass.
     """
-    path = scratch_folder(rows.sparkSession, label)
+    root = shared_folder(rows.sparkSession)
+    path = Storage(rows.sparkSession, root).new_name(f"{root}/clickmart/{label}")
     rows.write.parquet(path)
-    _materialized.append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized.add(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """Make ``rows`` cheap to read twice: materialize them, unless they are stored or cached."""
+    return rows if rows in _folders or rows.is_cached else materialize(rows, label)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove those of the tables that ``materialize`` returned. Nothing may read them again."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    if folder in _materialized:
+        Storage(spark, folder).remove(folder)
+        _materialized.remove(folder)
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
@@ -98,13 +121,12 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
 @contextmanager
 def tidy_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what a block materializes when it ends, so its results must be consumed inside it."""
-    already = len(_materialized)
+    already = set(_materialized)
     try:
         yield
     finally:
-        while len(_materialized) > already:
-            folder = _materialized.pop()
-            Storage(spark, folder).remove(folder)
+        for folder in _materialized - already:
+            _remove(spark, folder)
 
 
 @contextmanager

@@ -5,19 +5,24 @@ or none, and a batch that is offered again is recognised by its folder. Like Spa
 checkpoints, this needs storage with an atomic rename and one writer per table.
 """
 
+import re
 import uuid
-from collections.abc import Callable, Container, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Collection, Container, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup
 from clickmart.schemas import Schema, ddl
 from clickmart.session import checkpointed
-from clickmart.sources.storage import Storage
+from clickmart.sources.storage import Storage, is_own
 from clickmart.sources.tables import write_parquet
 
 _PREFIX = "batch="
+# Holds an entry for each batch whose own folder is gone, and for a stream only for its latest.
+_ABSORBED = "_absorbed"
+_STREAM_BATCH = re.compile(r"([0-9a-f-]{36})-\d{10}")
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -26,8 +31,24 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*columns).where("false")
 
 
+def _series(batch: str) -> str:
+    """The stream that a batch is from, or its own name. A stream's batches come in order."""
+    match = _STREAM_BATCH.fullmatch(batch)
+    return match[1] if match else batch
+
+
+def _is_among(parts: Collection[int | None]) -> Column:
+    part = F.col("part")
+    named = part.isNotNull() & part.isin([value for value in parts if value is not None])
+    return named | part.isNull() if None in parts else named
+
+
 class AppendTable:
-    """An append-only table. Any Parquet reader can read its folder as it is."""
+    """A table that grows by batches. Any Parquet reader can read its folder as it is.
+
+    Upkeep can replace it part by part. A *part* is the rows with one value of the integer column
+    ``partition_by``; a table without that column has the single part None.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, partition_by: str | None = None
@@ -36,7 +57,6 @@ class AppendTable:
         self.path = path
         self.schema = schema
         self._partition_by = partition_by
-        self._published: list[str] = []
         self._storage = Storage(spark, path)
 
     def create(self) -> None:
@@ -44,8 +64,11 @@ class AppendTable:
         self._storage.create(self.path)
 
     def holds(self, batch: str) -> bool:
-        """Tell whether a batch has been stored."""
-        return self._storage.exists(self._folder(batch))
+        """Tell whether a batch has been stored, even if its rows have since been replaced."""
+        self._storage.settle(self.path)
+        absorbed = self._storage.names_in(f"{self.path}/{_ABSORBED}")
+        passed = any(_series(name) == _series(batch) and name >= batch for name in absorbed)
+        return passed or self._storage.exists(self._folder(batch))
 
     def batches(self) -> list[str]:
         """The names of the stored batches, sorted."""
@@ -61,22 +84,13 @@ class AppendTable:
     @contextmanager
     def staged(self, rows: DataFrame, batch: str) -> Iterator[Callable[[], None]]:
         """Write a batch out of sight, and provide the quick step that makes it visible."""
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-
-        def publish() -> None:
-            self._storage.rename(pending, self._folder(batch))
-            self._published.append(batch)
-
-        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items())
-        try:
-            write_parquet(rows.selectExpr(*typed), pending, self._partition_by)
-            yield publish
-        finally:
-            # This call made the pending folder, which is still there only if it was not published.
-            self._storage.remove(pending)
+        with self._storage.pending(self.path) as pending:
+            write_parquet(self._typed(rows), pending, self._partition_by)
+            yield lambda: self._storage.rename(pending, self._folder(batch))
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """All stored rows, or those of the named batches."""
+        self._storage.settle(self.path)
         paths = [self.path] if batches is None else [self._folder(batch) for batch in batches]
         if not paths or not self._storage.exists(self.path):
             return empty_table(self.spark, self.schema)
@@ -85,11 +99,66 @@ class AppendTable:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*paths).selectExpr(*self.schema)
 
-    def withdraw(self, keep: Container[str]) -> None:
-        """Remove the batches that this very object published, but for those in ``keep``."""
-        for batch in [batch for batch in self._published if batch not in keep]:
-            self._storage.remove(self._folder(batch))
-            self._published.remove(batch)
+    @property
+    def part(self) -> Column:
+        """The part that a stored row belongs to."""
+        value = F.col(self._partition_by) if self._partition_by else F.lit(None)
+        return value.cast("long").alias("part")
+
+    def read_parts(self, parts: Collection[int | None]) -> DataFrame:
+        """The rows of some parts, each with its ``part``. No other files are opened."""
+        return self.read().select("*", self.part).where(_is_among(parts))
+
+    def files(self) -> DataFrame:
+        """The ``batch``, ``part``, ``folder``, ``name`` and ``length`` of each data file."""
+        self.create()
+        self._storage.settle(self.path)
+        listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        layout = f"/({_PREFIX}([^/]+)(?:/{self._partition_by}=([^/]+))?)/([^/]+)$"
+        fields = enumerate(["folder", "batch", "part", "name"], start=1)
+        parsed = (F.regexp_extract("path", layout, group).alias(name) for group, name in fields)
+        return listed.select(*parsed, "length").withColumn("part", F.col("part").try_cast("long"))
+
+    def sizes(self) -> DataFrame:
+        """Each ``part`` with its number of ``files`` and their ``total_bytes``."""
+        totals = F.count("*").alias("files"), F.sum("length").alias("total_bytes")
+        return self.files().groupBy("part").agg(*totals)
+
+    def replace(
+        self, rows: DataFrame, parts: Collection[int | None], batch: str | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of some parts, in one step that survives a crash.
+
+        The rows are written as they are partitioned. Batches that lose theirs still count as held.
+        """
+        goes = _is_among(parts)
+        folders = F.collect_set(F.when(goes, F.col("folder"))).alias("folders")
+        touched = self.files().groupBy("batch").agg(folders, F.bool_and(goes).alias("whole"))
+        touched = touched.where("size(folders) > 0 OR batch = ''").collect()
+        if not all(row.batch for row in touched):
+            raise ValueError(f"{self.path} has files that are not in a batch folder")
+        emptied = [row.batch for row in touched if row.whole]
+        self._note_absorbed(emptied)
+        old = [_PREFIX + name for name in emptied]
+        old += [folder for row in touched if not row.whole for folder in row.folders]
+        new = _PREFIX + (batch or f"rewritten-{uuid.uuid4().hex}")
+        with self._storage.replacing(self.path, old, new) as pending:
+            self._typed(rows).write.parquet(pending, partitionBy=self._partition_by)
+
+    def withdraw(self, keep: Container[str]) -> list[str]:
+        """Remove the batches not in ``keep`` that this run wrote, and return the folders left."""
+        unwanted = [self._folder(batch) for batch in self.batches() if batch not in keep]
+        left = [folder for folder in unwanted if not is_own(folder)]
+        for folder in filter(is_own, unwanted):
+            self._storage.remove(folder)
+        return left
+
+    def _note_absorbed(self, batches: Iterable[str]) -> None:
+        for latest in {_series(batch): batch for batch in sorted(batches)}.values():
+            self._storage.create(f"{self.path}/{_ABSORBED}/{latest}")
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.schema.items()))
 
     def _folder(self, batch: str) -> str:
         return f"{self.path}/{_PREFIX}{batch}"
@@ -109,11 +178,25 @@ class MemberTable(AppendTable):
         self._key = [key]
         self._gather_every = gather_every
         self._gathered: DataFrame | None = None
+        self._published: list[str] = []
 
-    def staged(self, rows: DataFrame, batch: str) -> AbstractContextManager[Callable[[], None]]:
+    @contextmanager
+    def staged(self, rows: DataFrame, batch: str) -> Iterator[Callable[[], None]]:
         # Probing with the batch first spares the stored keys a shuffle whenever the batch is small.
         known = lookup(self._stored_keys(), rows.select(self._key), self._key, "left_semi")
-        return super().staged(lookup(rows, known, self._key, "left_anti"), batch)
+        with super().staged(lookup(rows, known, self._key, "left_anti"), batch) as publish:
+
+            def publish_and_note() -> None:
+                publish()
+                self._published.append(batch)
+
+            yield publish_and_note
+
+    def replace(
+        self, rows: DataFrame, parts: Collection[int | None], batch: str | None = None
+    ) -> None:
+        self._gathered, self._published = None, []
+        super().replace(rows, parts, batch)
 
     def _stored_keys(self) -> DataFrame:
         if self._gathered is None:

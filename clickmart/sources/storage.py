@@ -1,7 +1,33 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system.
+
+A run only ever deletes folders that it made itself. When it replaces data of an earlier run, that
+data is kept out of the readers' sight under ``_superseded``, and a warning names it.
+"""
+
+import logging
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+SUPERSEDED = "_superseded"
+
+_NEXT = "_next"
+_JOURNAL = "_replaces"
+
+# The folders that this process has made, under their current names.
+_made: set[str] = set()
+
+
+def is_own(path: str) -> bool:
+    """Tell whether this process made a folder, or one around it."""
+    while path and path not in _made:
+        path = path.rpartition("/")[0]
+    return bool(path)
+
 
 class Storage:
     """The file system on which ``path`` lies."""
@@ -22,11 +48,68 @@ class Storage:
         if not self.exists(folder):
             self._files.mkdirs(self._path(folder))
 
+    def new_name(self, prefix: str) -> str:
+        """A path that nothing has had before, for a folder that this process may remove again."""
+        _made.add(folder := f"{prefix}-{uuid.uuid4().hex}")
+        return folder
+
     def rename(self, source: str, target: str) -> None:
         """Give a folder a name that is not taken."""
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
+        _made.discard(target)
+        if source in _made:
+            _made.remove(source)
+            _made.add(target)
 
     def remove(self, folder: str) -> None:
-        """Remove a folder. Callers pass only folders that they have made themselves."""
+        """Remove a folder that this process made."""
+        if not is_own(folder):
+            raise PermissionError(f"{folder} was not made by this run")
         self._files.delete(self._path(folder), True)
+        _made.discard(folder)
+
+    @contextmanager
+    def pending(self, parent: str) -> Iterator[str]:
+        """A hidden new folder to write to. Unless the block renames it, it is removed."""
+        folder = self.new_name(f"{parent}/_pending")
+        try:
+            yield folder
+        finally:
+            if folder in _made:
+                self.remove(folder)
+
+    @contextmanager
+    def replacing(self, parent: str, old: Iterable[str], new: str) -> Iterator[str]:
+        """A folder to write to, which then takes the place of ``old`` under the name ``new``.
+
+        All names are relative to ``parent``. One rename commits the change, and ``settle`` can
+        complete it from any point after that. Old and new rows are never visible together.
+        """
+        with self.pending(parent) as folder:
+            yield folder
+            with closing(self._files.create(self._path(f"{folder}/{_JOURNAL}"))) as journal:
+                journal.write("\n".join([new, *old]).encode())
+            self.rename(folder, f"{parent}/{_NEXT}")
+        self.settle(parent)
+
+    def settle(self, parent: str) -> None:
+        """Complete a committed replacement, if there is one."""
+        committed = f"{parent}/{_NEXT}"
+        if not self.exists(committed):
+            return
+        with closing(self._files.open(self._path(f"{committed}/{_JOURNAL}"))) as journal:
+            new, *old = journal.readAllBytes().decode().split("\n")
+        for name in old:
+            if self.exists(f"{parent}/{name}"):
+                self._retire(parent, name)
+        self.rename(committed, f"{parent}/{new}")
+
+    def _retire(self, parent: str, name: str) -> None:
+        if is_own(f"{parent}/{name}"):
+            self.remove(f"{parent}/{name}")
+            return
+        kept = f"{parent}/{SUPERSEDED}/{name.replace('/', '-')}-{uuid.uuid4().hex}"
+        self.create(f"{parent}/{SUPERSEDED}")
+        self.rename(f"{parent}/{name}", kept)
+        log.warning("An earlier run wrote %s. It is no longer read, and is kept as %s", name, kept)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.schemas import TABLES, ddl
+from clickmart.sources.storage import Storage
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,6 +27,23 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Tell whether a table exists, after completing a replacement that was interrupted."""
+    storage = Storage(spark, folder)
+    storage.settle(folder.rstrip("/"))
+    return storage.exists(table_path(folder, name))
+
+
+def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a plain table and swap it in for the present one, which ``rows`` may still read."""
+    spark, path = rows.sparkSession, table_path(folder, name)
+    parent, _, entry = path.rpartition("/")
+    old = [entry] if has_table(spark, parent, name) else []
+    with Storage(spark, parent).replacing(parent, old, entry) as pending:
+        rows.write.parquet(pending)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write rows to a new folder, optionally with a sub-folder for each value of a column.
 

@@ -1,5 +1,6 @@
 """Upserts for plain Parquet, which has no MERGE: changed rows are appended, and the newest wins."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup
+from clickmart.operators.pruning import micros_of
 from clickmart.schemas import Schema
 from clickmart.sources.folders import AppendTable
 
+log = logging.getLogger(__name__)
+
 
 class _Layer(NamedTuple):
     """A folder of an ``UpsertTable``: the writes that it covers, and the batch of the last one."""
@@ -42,7 +46,9 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]):
         self.schema = schema
         self.keys = list(keys)
-        self._log = AppendTable(spark, path, {**schema, "_write": "bigint", "_gone": "boolean"})
+        self._times = [name for name, kind in schema.items() if kind == "timestamp"]
+        numbers = dict.fromkeys([*map(micros_of, self._times), "_write"], "bigint")
+        self._log = AppendTable(spark, path, {**schema, **numbers, "_gone": "boolean"})
 
     def holds(self, batch: str) -> bool:
         """Tell whether a recent batch has been applied. A stream only ever repeats its latest."""
@@ -83,20 +89,16 @@ class UpsertTable:
         absorbed = [layer for layer in layers if layer.last > number - span]
         rows = rows.selectExpr(*self.schema, f"{number}L AS _write", f"{gone} AS _gone")
         if absorbed:
-            rows = self._newest(self._rows_of(absorbed).unionByName(rows))
+            rows = self._newest(self._rows_of(absorbed).select(rows.columns).union(rows))
             # What the previous merge absorbed has had time to lose its last readers.
-            self._log.withdraw(keep=[layer.name for layer in layers])
+            if left := self._log.withdraw(keep=[layer.name for layer in layers]):
+                log.warning("Earlier runs left folders that are no longer read: %s", " ".join(left))
         self._write(rows, _Layer(absorbed[0].first if absorbed else number, number, batch))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table, in one step."""
-        number = _next_number(self._layers())
-        rows = rows.selectExpr(*self.schema, f"{number}L AS _write", "false AS _gone")
-        self._write(rows, _Layer(1, number, "whole"))
-
     def _write(self, rows: DataFrame, layer: _Layer) -> None:
         if layer.first == 1:
             rows = rows.where("NOT _gone")
+        rows = rows.withColumns({micros_of(name): F.unix_micros(name) for name in self._times})
         self._log.append(rows.sortWithinPartitions(self.keys), layer.name)
 
     def _layers(self) -> list[_Layer]:
@@ -114,7 +116,7 @@ class UpsertTable:
         return self._log.read([layer.name for layer in layers])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        others = (name for name in self._log.schema if name not in self.keys)
+        others = (name for name in (*self.schema, "_write", "_gone") if name not in self.keys)
         newest = (F.max_by(name, "_write").alias(name) for name in others)
         return rows.groupBy(self.keys).agg(*newest)
 

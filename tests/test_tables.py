@@ -16,7 +16,7 @@ from clickmart.sources.database import (
     without_nul_characters,
 )
 from clickmart.sources.folders import AppendTable, MemberTable
-from clickmart.sources.tables import write_table
+from clickmart.sources.tables import replace_table, write_table
 from clickmart.sources.upserts import UpsertTable
 from tests.columns import frame
 
@@ -122,18 +122,22 @@ def test_upserts_keep_the_newest_row_per_key(spark, tmp_path, monkeypatch, fan_i
     assert content(table.read(matching=wanted)) == [(2, "back"), (None, None)]
 
 
-def test_merging_removes_only_folders_that_the_same_object_wrote(spark, tmp_path, monkeypatch):
+def test_merging_removes_only_folders_that_this_run_wrote(spark, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr(UpsertTable, "fan_in", 2)
 
-    def write(table: UpsertTable, number: int) -> None:
+    def write(number: int) -> UpsertTable:
+        table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"])
         table.upsert(frame(spark, [(number, "x")], **SCHEMA), str(number))
+        return table
 
-    write(UpsertTable(spark, str(tmp_path), SCHEMA, ["id"]), 1)
-    restarted = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"])
+    write(1)
+    (of_earlier_run,) = tmp_path.iterdir()
+    monkeypatch.setattr("clickmart.sources.storage._made", set())
     for number in range(2, 7):
-        write(restarted, number)
+        restarted = write(number)
     assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == ["1", "4", "5", "6"]
     assert content(restarted.read()) == [(number, "x") for number in range(1, 7)]
+    assert str(of_earlier_run) in caplog.text
 
 
 def test_a_member_table_knows_its_keys_before_and_after_gathering_them(spark, tmp_path):
@@ -145,12 +149,13 @@ def test_a_member_table_knows_its_keys_before_and_after_gathering_them(spark, tm
     assert content(table.read()) == [*((key, str(key)) for key in range(5)), (None, "0")]
 
 
-def test_replacing_leaves_earlier_readers_their_rows(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["id"])
-    table.replace(frame(spark, [(1, "old")], **SCHEMA))
-    earlier = table.read()
-    table.replace(frame(spark, [(2, "new")], **SCHEMA))
-    assert (content(earlier), content(table.read())) == ([(1, "old")], [(2, "new")])
+def test_a_replacement_may_read_the_old_rows_and_may_fail(spark, tmp_path):
+    old = replace_table(frame(spark, [(1, "old")], **SCHEMA), str(tmp_path), "things")
+    with pytest.raises(Exception, match="lost"):
+        replace_table(old.selectExpr("id", "string(raise_error('lost'))"), str(tmp_path), "things")
+    replace_table(old.selectExpr("id + 1 AS id", "'new' AS name"), str(tmp_path), "things")
+    (stored,) = tmp_path.iterdir()
+    assert content(spark.read.parquet(str(stored))) == [(2, "new")]
 
 
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
