@@ -10,7 +10,22 @@ ACCEPTED = "accepted"
 
 _NON_FINITE = r"NaN|-?Infinity"
 _NULL_LITERAL = r"\A[ \t\r\n]*+null[ \t\r\n]*+\z"
-_QUOTED_TIME = r"""["']time_stamp["']\s*+:\s*+["']"""
+
+# Rewrites of suspect payloads. Each pattern consumes whole strings, so it never matches inside one.
+_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+_VALID_CHARACTER = r"""(?:(?!\1)[^\\\x00-\x1F]|\\(?:\1|["\\/bfnrt]|u\p{XDigit}{4}))"""
+# The parser refuses names of over 50,000 UTF-16 units. No known field is that long: they go blank.
+_MAX_NAME_UNITS = 50_000
+_BLANK_LONG_NAMES = (
+    rf"""(["']){_VALID_CHARACTER}{{{_MAX_NAME_UNITS // 2},}}+\1(?=\s*+:)|({_STRING})""",
+    "$1$1$2",
+)
+# The parser takes +INF, -INF and +Infinity for numbers. Doubling the sign makes them errors.
+_SPOIL_ODD_INFINITIES = (rf"({_STRING})|([+-])INF|(\+)Infinity", "$1$2$2$3$3")
+# It also takes a quoted "NaN" or "Infinity" for a number, but not an empty string.
+_BLANK_STRING_VALUES = (rf"""({_STRING})(?=\s*+:)|(?=(["'])){_STRING}""", "$1$2$2")
+
+_NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 
 # The extra field in which the parser reports that something did not fit.
 _FAULT = "_fault"
@@ -31,20 +46,23 @@ def is_json(text: Column) -> Column:
     """
 
     def parses(plain: Column) -> Column:
-        length = F.json_array_length(F.concat(F.lit("["), plain, F.lit("]")))
-        member = _parse(F.concat(F.lit('{"":'), plain, F.lit("}")), {}, allowSingleQuotes="false")
-        return length.eqNullSafe(1) & member[_FAULT].isNull()
+        def fits(opening: str, closing: str) -> Column:
+            wrapped = F.concat(F.lit(opening), plain, F.lit(closing))
+            strict = {"allowSingleQuotes": "false"}
+            return _parse(wrapped, {}, **strict)[_FAULT].isNull()
+
+        return fits('{"":', "}") & fits('{"":[', "]}")
 
     # As the argument of a lambda, the prepared text is computed once for both parses.
-    return F.exists(F.array(_with_plain_numbers(text)), parses)
+    return F.exists(F.array(_prepared(text)), parses)
 
 
-def _with_plain_numbers(text: Column) -> Column:
-    """Replace the numbers that the parser refuses: non-finite ones and those over 1000 digits."""
-    may_be_non_finite = text.contains("NaN") | text.contains("Infinity")
-    finite = F.regexp_replace(text, _NON_FINITE, " 0 ")
-    plain = F.regexp_replace(finite, r"(\d{20})\d++", "$1")
-    return F.when(may_be_non_finite | (F.octet_length(text) > 1000), plain).otherwise(text)
+def _prepared(text: Column) -> Column:
+    """The text, rewritten in the rare cases in which the parser would misjudge it."""
+    has_odd_infinity = text.contains("INF") | text.contains("+Infinity")
+    is_suspect = has_odd_infinity | (F.octet_length(text) > _MAX_NAME_UNITS)
+    rewritten = F.regexp_replace(F.regexp_replace(text, *_BLANK_LONG_NAMES), *_SPOIL_ODD_INFINITIES)
+    return F.when(is_suspect, rewritten).otherwise(text)
 
 
 def payload_outcome(payload: Column) -> Column:
@@ -58,9 +76,20 @@ def payload_outcome(payload: Column) -> Column:
 
 def top_level_names(text: Column) -> Column:
     """The distinct names of a JSON object; null for any other value."""
-    # The first way is faster, but only the second reads an object that holds NaN or Infinity.
-    ways = F.json_object_keys(text), F.map_keys(F.from_json(text, "map<string,string>"))
-    return F.array_distinct(F.coalesce(*ways))
+    # The first way is faster, but only the second reads NaN, Infinity or very long numbers.
+    members = F.from_json(text, "map<string,string>", _NO_LIMITS)
+    return F.array_distinct(F.coalesce(F.json_object_keys(text), F.map_keys(members)))
+
+
+def last_boolean(text: Column, name: str) -> Column:
+    """The last value of a name at the top of a JSON object, if that value is true or false."""
+    # Values are read as their JSON text, so strings go blank lest "true" be taken for true.
+    plain = F.regexp_replace(_prepared(text), *_BLANK_STRING_VALUES)
+    members = F.map_entries(F.from_json(plain, "map<string,string>", _NO_LIMITS))
+    last = F.try_element_at(F.filter(members, lambda member: member["key"] == name), F.lit(-1))
+    meanings = F.create_map(F.lit("true"), F.lit(True), F.lit("false"), F.lit(False))
+    may_be_named = text.contains(name) | text.contains("\\u")
+    return F.when(may_be_named, F.try_element_at(meanings, last["value"]))
 
 
 def _is_non_finite(number: Column) -> Column:
@@ -70,7 +99,7 @@ def _is_non_finite(number: Column) -> Column:
 
 def _parse(text: Column, schema: Schema, **options: str) -> Column:
     options["columnNameOfCorruptRecord"] = _FAULT
-    return F.from_json(text, ddl({**schema, _FAULT: "string"}), options)
+    return F.from_json(text, ddl({**schema, _FAULT: "string"}), _NO_LIMITS | options)
 
 
 def parse_object(text: Column, schema: Schema) -> Column:
@@ -80,15 +109,18 @@ def parse_object(text: Column, schema: Schema) -> Column:
     number. Only the few payloads for which either could have happened are looked at again.
     """
 
-    def checked(event: Column) -> Column:
-        malformed = event[_FAULT].isNotNull() & _parse(text, {})[_FAULT].isNotNull()
+    def checked(plain: Column, event: Column) -> Column:
+        malformed = event[_FAULT].isNotNull() & _parse(plain, {})[_FAULT].isNotNull()
         choice = F.when(malformed, None)
         if schema.get("time_stamp") == "double":
-            quoted = _is_non_finite(event["time_stamp"]) & text.rlike(_QUOTED_TIME)
-            choice = choice.when(quoted, event.withField("time_stamp", F.lit(None).cast("double")))
+            unquoted = F.regexp_replace(plain, *_BLANK_STRING_VALUES)
+            time = _parse(unquoted, {"time_stamp": "double"})["time_stamp"]
+            may_be_quoted = _is_non_finite(event["time_stamp"])
+            choice = choice.when(may_be_quoted, event.withField("time_stamp", time))
         return choice.otherwise(event)
 
-    return F.transform(F.array(_parse(text, schema)), checked)
+    plain = _prepared(text)
+    return F.transform(F.array(_parse(plain, schema)), lambda event: checked(plain, event))
 
 
 def event_json(event: Column) -> Column:

@@ -119,3 +119,37 @@ def test_values_are_encoded_by_their_type(spark):
     for value, encoded in expected.items():
         (sent,) = records(to_messages(spark.sql(f"SELECT {value} AS v"), key="v", value="v"))
         assert sent == {"msg_key": encoded, "msg_value": encoded or b"null"}
+
+
+def test_the_corners_of_the_parser_do_not_show(spark):
+    expected = {
+        b'{"time_stamp":5,"time_stamp":"x"}': {"time_stamp": 5.0},
+        b'{"time_stamp":5,"time_stamp":"NaN"}': {"time_stamp": 5.0},
+        b'{"store_id":NaN}': {"store_id": '"NaN"'},
+        b'{"time_stamp":Infinity,"meta":{"time_stamp":"x"}}': {"time_stamp": math.inf},
+        b'{"time\\u005fstamp":"NaN"}': {},
+        b"{'time_stamp':'\\u004eaN','ip':'\"'}": {"ip": '"'},
+        b'{"time_stamp":+INF,"ip":"a"}': {},
+        b'{"x":[-INF],"ip":"a"}': {},
+        b'{"x":+Infinity,"ip":"a"}': {},
+        b'{"ip":"it\'s \\" +INF"} -INF': {"ip": "it's \" +INF"},
+    }
+    assert decoded(spark, expected) == expected
+
+
+def test_no_size_of_number_name_or_nesting_loses_an_event(spark):
+    oversized = [b'"x":' + b"1" * 1200, b'"x":0.' + b"1" * 1200]
+    oversized += [b'"x":' + b"[" * 5000 + b"]" * 5000]
+    oversized += [b'"%b" :1' % name for name in (b"n" * 60_000, "😀".encode() * 25_001)]
+    oversized += [b'"x":{"%b":1}' % (b'\\"\'' * 30_000), b'"x":"%b"' % (b"v" * 60_000)]
+    payloads = [b'{"_id":"e",%b,"ip":"a"}' % member for member in oversized]
+    assert set(evaluate(spark, payload_outcome, payloads, "binary").values()) == {"accepted"}
+    assert list(decoded(spark, payloads).values()) == [{"_id": "e", "ip": "a"}] * len(payloads)
+    broken = [b'{"%b\\x":1}' % (b"n" * 60_000), b"[" * 5000 + b"]" * 4999]
+    assert set(evaluate(spark, payload_outcome, broken, "binary").values()) == {"invalid_json"}
+
+
+def test_oversized_values_of_known_fields_affect_no_other_field(spark):
+    values = [b"1" * 1200, b"[" * 1500 + b"]" * 1500]
+    number, nested = decoded(spark, [b'{"_id":%b,"ip":"a"}' % value for value in values]).values()
+    assert number == {"_id": "1" * 1200, "ip": "a"} and nested["ip"] == "a"
