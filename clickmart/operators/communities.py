@@ -11,30 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.operators.joins import lookup, union_all
-from clickmart.session import materialize, materialize_measured
+from clickmart.session import materialize, materialize_measured, release
 
 
-def communities(edges: DataFrame, moves_per_level: int = 3, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """The ``community`` of each ``node``, for undirected edges with an integer ``weight``.
 
-    Levels are added until one raises the modularity by less than ``min_gain``.
+    A level ends with the first sweep that raises the modularity by less than ``min_gain``, and the
+    search with the first such level. Meanwhile nodes go by 64-bit hashes of their ids.
     """
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    graph, nodes, total, modularity = _level(both_ways)
-    members = nodes.select("node", "community")
+    both_ways = materialize(both_ways, "edges")
+    numbered = both_ways.withColumns({end: F.xxhash64(end) for end in ("src", "dst")})
+    members = both_ways.selectExpr("src AS node", "xxhash64(src) AS community").distinct()
     for level in count():
+        graph, nodes, total = _level(numbered)
         if not total:
             break
-        for move in range(moves_per_level):
-            nodes = materialize(_moved(graph, nodes, total, f"{level}-{move}"), "moves")
-        merged = nodes.select("node", "community")
-        before = modularity
-        coarser = _renamed(_renamed(graph, "src", merged), "dst", merged)
-        graph, nodes, total, modularity = _level(coarser)
-        if modularity > before:
-            members = _renamed(members, "community", merged)
-        if modularity < before + min_gain:
+        merged, gain = _settled(graph, nodes, total, min_gain, level)
+        members = _renamed(members, "community", merged)
+        if gain < min_gain:
             break
+        numbered = _renamed(_renamed(graph, "src", merged), "dst", merged)
     return members
 
 
@@ -44,21 +42,40 @@ def _renamed(rows: DataFrame, name: str, merged: DataFrame) -> DataFrame:
     return joined.drop(name).withColumnRenamed("_merged", name)
 
 
-def _level(edges: DataFrame) -> tuple[DataFrame, DataFrame, int, float]:
-    """Store a graph and its nodes, each a community of its own; add total weight and modularity."""
-    graph = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "graph")
-    nodes, sums = materialize_measured(
-        graph.groupBy(F.col("src").alias("node")).agg(
-            F.sum("weight").alias("degree"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
-        ),
-        "nodes",
-        total=F.sum("degree"),
-        inside=F.sum("inside"),
-        squares=F.sum(F.col("degree").cast("decimal(19)") * F.col("degree")),
-    )
-    total = sums["total"] or 0
-    modularity = (sums["inside"] * total - int(sums["squares"])) / total**2 if total else 0.0
-    return graph, nodes.selectExpr("node", "node AS community", "degree"), total, modularity
+def _level(edges: DataFrame) -> tuple[DataFrame, DataFrame, int | None]:
+    """Store a graph; also return its nodes, each a community of its own, and its total weight."""
+    summed = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    graph, found = materialize_measured(summed, "graph", total=F.sum("weight"))
+    nodes = graph.groupBy("src").agg(F.sum("weight").alias("degree"))
+    return graph, nodes.selectExpr("src AS node", "src AS community", "degree"), found["total"]
+
+
+def _settled(
+    graph: DataFrame, nodes: DataFrame, total: int, min_gain: float, level: int
+) -> tuple[DataFrame, float]:
+    """Sweep while that pays. Returns the best communities seen and their gain in modularity.
+
+    A sweep also measures the communities that it starts from, so measuring costs no further job.
+    """
+    best, scores = nodes, []
+    for sweep in count():
+        moved, sums = materialize_measured(
+            _moved(graph, nodes, total, f"{level}-{sweep}"),
+            "moves",
+            inside=F.sum("home_pull"),
+            squares=F.sum(F.col("degree").cast("decimal(19)") * F.col("home_volume")),
+        )
+        # Loops are inside every community alike, so gains do not depend on them.
+        score = (sums["inside"] * total - int(sums["squares"])) / total**2
+        gain = score - scores[-1] if scores else min_gain
+        if scores and gain > 0:
+            release(best)
+            best = nodes
+        scores.append(score)
+        if gain < min_gain or gain <= 0:
+            release(moved)
+            return best.select("node", "community"), max(scores) - scores[0]
+        nodes = moved
 
 
 def _moved(graph: DataFrame, nodes: DataFrame, total: int, salt: str) -> DataFrame:
@@ -76,12 +93,13 @@ def _moved(graph: DataFrame, nodes: DataFrame, total: int, salt: str) -> DataFra
         .agg(F.sum("weight").alias("pull"))
     )
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    homes = nodes.withColumnRenamed("community", "home")
+    homes = nodes.selectExpr("node", "community AS home", "degree")
     choices = lookup(lookup(choices, volumes, ["community"], "inner"), homes, ["node"], "inner")
 
     stays, degree = F.col("community") == F.col("home"), F.col("degree")
     others = F.col("volume") - F.when(stays, degree).otherwise(0)
     gain = F.col("pull") - degree * (others / total)
     may_move = F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(4)) > 0
-    best = F.max(F.struct(gain, stays, "community"))["community"]
-    return choices.where(stays | may_move).groupBy("node", "degree").agg(best.alias("community"))
+    at_home = (F.max(F.when(stays, F.col(n))).alias(f"home_{n}") for n in ("pull", "volume"))
+    best = F.max(F.struct(gain, stays, "community"))["community"].alias("community")
+    return choices.where(stays | may_move).groupBy("node", "degree").agg(best, *at_home)

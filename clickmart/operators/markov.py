@@ -3,29 +3,32 @@
 A channel's removal effect is the fraction of the chain's purchases that pass through it. Each
 such path leaves the channel for a last time. The effect is therefore the channel's observed
 departures, times the chance of *escaping* to a purchase without a return, over all purchases.
+
+With Q the chances of moving between channels, that chance follows from the inverse of I - Q. The
+executors invert it by Gauss-Jordan elimination on square tiles, in one pass per row of tiles.
+This is a direct method, so journeys that go round in circles cost nothing extra.
 """
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.operators.ranking import with_share
-from clickmart.session import materialize_measured
+from clickmart.operators.joins import lookup, union_all
+from clickmart.session import materialize, materialize_measured, release
 
 # Channels are in lower case, so these states cannot be mistaken for one.
 START, BUY, LEAVE = "START", "BUY", "LEAVE"
 
-_UNSETTLED_LIMIT = 1e-12
-
 
-def removal_effects(steps: DataFrame, max_dense_channels: int = 2000) -> DataFrame:
+def removal_effects(steps: DataFrame, tile_channels: int = 512) -> DataFrame:
     """The ``removal_effect`` of each ``channel``, or null if no journey ends in a purchase.
 
-    ``steps`` counts the ``steps`` from each ``state`` to each ``next_state``. The number of
-    channels does not grow with the traffic, and up to ``max_dense_channels`` the chain is solved
-    as one matrix. A larger chain is solved by joins.
+    ``steps`` counts the ``steps`` from each ``state`` to each ``next_state``. Channels are hashed
+    into blocks of about ``tile_channels``, which changes the size of the tasks but not the result.
     """
     # Staying in a channel changes no outcome, and neither does where a journey came from.
     moves, found = materialize_measured(
@@ -34,45 +37,90 @@ def removal_effects(steps: DataFrame, max_dense_channels: int = 2000) -> DataFra
         purchases=F.sum(F.when(F.col("next_state") == BUY, F.col("steps"))),
     )
     moves = moves.where(F.col("state") != START)
-    chances = with_share(moves, ["state"], "steps", "chance").drop("steps")
-    departures = moves.groupBy(F.col("state").alias("channel")).agg(F.sum("steps").alias("steps"))
-    solve = _escapes_by_matrix if departures.count() <= max_dense_channels else _escapes_by_joins
-    effect = F.col("steps") * F.col("escape") / F.lit(found["purchases"]).cast("double")
-    solved = departures.join(solve(chances), "channel")
-    return solved.select("channel", effect.alias("removal_effect"))
+    departures = moves.groupBy("state").agg(F.sum("steps").alias("departures"))
+    blocks = max(1, math.ceil(departures.count() / tile_channels))
+    slot = F.row_number().over(Window.partitionBy("i").orderBy("state")) - 1
+    channels, numbered = materialize_measured(
+        departures.withColumn("i", F.pmod(F.hash("state"), F.lit(blocks))).withColumn("row", slot),
+        "channels",
+        side=F.max("row") + 1,
+    )
+    side = numbered["side"] or 1
+    tiles = materialize(_system(moves, channels, blocks, side), "tiles")
+    for pivot in range(blocks):
+        tiles, before = materialize(_eliminated(tiles, pivot, side), "tiles"), tiles
+        release(before)
+    effect = F.col("departures") * F.col("escape") / F.lit(found["purchases"]).cast("double")
+    solved = channels.join(_escapes(tiles, blocks, side), ["i", "row"])
+    return solved.select(F.col("state").alias("channel"), effect.alias("removal_effect"))
 
 
-def _escapes_by_matrix(chances: DataFrame) -> DataFrame:
-    """A channel's chance of ever buying, divided by the expected number of visits to itself."""
-    table = chances.toArrow()
-    channels = table["state"].unique().sort()
-    size = len(channels)
-    states = pa.concat_arrays([channels, pa.array([BUY, LEAVE], channels.type)])
-    rows, columns = (pc.index_in(table[end], states).to_numpy() for end in ("state", "next_state"))
-    matrix = np.zeros((size, len(states)))
-    matrix[rows, columns] = table["chance"].to_numpy()
-    visits = np.linalg.inv(np.eye(size) - matrix[:, :size])
-    escapes = visits @ matrix[:, size] / visits.diagonal()
-    return chances.sparkSession.createDataFrame(pa.table({"channel": channels, "escape": escapes}))
-
-
-def _escapes_by_joins(chances: DataFrame) -> DataFrame:
-    """Let a unit of mass walk from every channel until it has bought, left or come back."""
-    walks = chances.selectExpr("state AS channel", "state", "1.0D AS mass").distinct()
-    nothing_bought = walks.selectExpr("channel", f"'{BUY}' AS state", "0.0D AS mass")
-    is_bought = F.col("state") == BUY
-    walks = walks.union(nothing_bought)
-    while True:
-        moved = (
-            walks.join(chances, "state")
-            .where(f"next_state NOT IN (channel, '{LEAVE}')")
-            .selectExpr("channel", "next_state AS state", "mass * chance AS mass")
-            .union(walks.where(is_bought))
-        )
-        walks, left = materialize_measured(
-            moved.groupBy("channel", "state").agg(F.sum("mass").alias("mass")),
-            "walks",
-            unsettled=F.sum(F.when(is_bought, 0.0).otherwise(F.col("mass"))),
+def _system(moves: DataFrame, channels: DataFrame, blocks: int, side: int) -> DataFrame:
+    """Every ``tile`` (i, j) of I - Q, and the chances of buying at once as a last column."""
+    targets = channels.selectExpr("state AS next_state", "i AS j", "row AS column")
+    onward = lookup(moves.where(F.col("next_state") != LEAVE), channels, ["state"])
+    chances = lookup(onward, targets, ["next_state"]).selectExpr(
+        "i",
+        "row",
+        f"coalesce(j, {blocks}) AS j",
+        "column",
+        "IF(j IS NULL, steps, -steps) / departures AS value",
+    )
+    identity = channels.selectExpr("i", "row", "i AS j", "row AS column", "1D AS value")
+    grid = moves.sparkSession.range(blocks, numPartitions=1)
+    grid = grid.selectExpr("int(id) AS i", f"explode(sequence(0, {blocks})) AS j")
+
+    def dense(key: tuple, entries: pa.Table) -> pa.Table:
+        tile = np.zeros((side, 1 if key[1].as_py() == blocks else side))
+        rows, columns, values = (entries[name].to_numpy() for name in ("row", "column", "value"))
+        np.add.at(tile, (rows, columns), values)
+        return pa.table({"i": [key[0]], "j": [key[1]], "tile": [tile.tobytes()]})
+
+    entries = union_all([chances, identity, grid]).fillna(0)
+    return entries.groupBy("i", "j").applyInArrow(dense, "i int, j int, tile binary")
+
+
+def _eliminated(tiles: DataFrame, pivot: int, side: int) -> DataFrame:
+    """One step of inverting in place: the pivot's column is taken out and starts again as I."""
+    in_row, in_column = F.col("i") == pivot, F.col("j") == pivot
+    factors = tiles.where(in_column).selectExpr("i", "tile AS factor")
+    rest = tiles.withColumn("tile", F.when(~in_column, F.col("tile")))
+    rest = lookup(rest, factors, ["i"], "inner")
+
+    def divided(tile: np.ndarray | None, factor: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(factor, np.eye(side) if tile is None else tile)
+
+    def reduced(tile: np.ndarray | None, factor: np.ndarray, leading: np.ndarray) -> np.ndarray:
+        return (0 if tile is None else tile) - factor @ leading
+
+    leaders = rest.where(in_row).select("i", "j", _on_tiles(divided, side, "tile", "factor"))
+    others = lookup(rest.where(~in_row), leaders.selectExpr("j", "tile AS leading"), ["j"], "inner")
+    updated = _on_tiles(reduced, side, "tile", "factor", "leading")
+    return leaders.union(others.select("i", "j", updated))
+
+
+def _on_tiles(operation: Callable[..., np.ndarray], side: int, *names: str) -> Column:
+    """The ``tile`` that a matrix operation makes of the named ones in each row."""
+
+    @F.arrow_udf("binary")
+    def applied(operands: pa.Array) -> pa.Array:
+        matrices = (
+            [tile and np.frombuffer(tile).reshape(side, -1) for tile in row.as_py()]
+            for row in operands
         )
-        if not left["unsettled"] or left["unsettled"] < _UNSETTLED_LIMIT:
-            return walks.where(is_bought).selectExpr("channel", "mass AS escape")
+        return pa.array([operation(*given).tobytes() for given in matrices], pa.binary())
+
+    return applied(F.array(*names)).alias("tile")
+
+
+def _escapes(inverted: DataFrame, blocks: int, side: int) -> DataFrame:
+    """A channel's chance of ever buying, divided by the expected number of visits to itself."""
+
+    def quotients(key: tuple, pair: pa.Table) -> pa.Table:
+        visits, buys = map(np.frombuffer, pair.sort_by("j")["tile"].to_pylist())
+        escapes = buys / visits.reshape(side, side).diagonal()
+        rows = np.arange(side, dtype=np.int32)
+        return pa.table({"i": pa.repeat(key[0], side), "row": rows, "escape": escapes})
+
+    needed = inverted.where(f"j IN (i, {blocks})")
+    return needed.groupBy("i").applyInArrow(quotients, "i int, row int, escape double")

@@ -129,18 +129,18 @@ def test_planted_communities_are_found_whatever_the_partitioning(spark):
     assert_same_rows(communities(graph.repartition(5)), found)
 
 
-def effects_by_removal(steps: Counter) -> dict:
+def effects_by_removal(steps: Counter, channels: list[str] | None = None) -> dict:
     """Solve the chain once as it is and once without each channel."""
     states = [START, *sorted({state for state, _ in steps} - {START})]
+    counts = np.array([[steps[a, b] for b in (*states, BUY, LEAVE)] for a in states], float)
 
     def conversion(without: str | None = None) -> float:
-        counts = np.array([[steps[a, b] for b in (*states, BUY, LEAVE)] for a in states], float)
         chances = counts / counts.sum(axis=1, keepdims=True)
         if without:
             chances[states.index(without)] = 0
         return np.linalg.solve(np.eye(len(states)) - chances[:, :-2], chances[:, -2])[0]
 
-    return {channel: 1 - conversion(channel) / conversion() for channel in states[1:]}
+    return {name: 1 - conversion(name) / conversion() for name in channels or states[1:]}
 
 
 def test_removal_effects_equal_removing_each_channel(rows_of, data_dir):
@@ -171,11 +171,11 @@ def step_table(spark, steps: Counter):
     return frame(spark, rows, state="string", next_state="string", steps="bigint")
 
 
-def test_a_large_chain_is_solved_by_joins_to_the_same_effects(spark):
+def test_the_size_of_a_tile_changes_no_effect(spark):
     journeys = [[START, "a", "a", "b", "a", BUY], [START, "c", LEAVE], [START, BUY]]
     journeys += [[START, "a", LEAVE], [START, "b", BUY]] * 40
     steps = Counter(step for journey in journeys for step in pairwise(journey))
-    found = dict(removal_effects(step_table(spark, steps), max_dense_channels=0).collect())
+    found = dict(removal_effects(step_table(spark, steps), tile_channels=1).collect())
     assert found == pytest.approx(effects_by_removal(steps), abs=1e-9)
 
 
@@ -189,6 +189,18 @@ def test_many_channels_and_an_endless_journey_are_solved_exactly(spark):
     assert found == pytest.approx(effects_by_removal(steps), abs=1e-9)
 
 
+def test_thousands_of_channels_with_an_endless_journey(spark):
+    rng = Random(11)
+    channels = [f"c{number}" for number in range(1999)]
+    journeys = [[START, name, rng.choice(channels), rng.choice([BUY, LEAVE])] for name in channels]
+    journeys.append([START, "c0", *["ping", "pong"] * 5000, BUY])
+    steps = Counter(step for journey in journeys for step in pairwise(journey))
+    found = dict(removal_effects(step_table(spark, steps)).collect())
+    expected = effects_by_removal(steps, ["c0", "c7", "pong"])
+    assert len(found) == 2001
+    assert {name: found[name] for name in expected} == pytest.approx(expected, abs=1e-9)
+
+
 def test_a_zero_divisor_gives_null_credit(spark, folder_of):
     touched = [event("a", 0, utm_source="mail")]
     for events, effect in ((touched, None), ([*touched, event("b", 0, "purchase")], 0.0)):
