@@ -1,38 +1,31 @@
-"""The archive's sessions, and the sequences of event kinds that they go through."""
+"""The archive's sessions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.text import empty_as_null
 from clickmart.operators.events import device_events
-from clickmart.operators.joins import lookup
-from clickmart.operators.sessions import (
-    PIECE,
-    SESSION,
-    merge_sessions,
-    number_sessions,
-    session_pieces,
-    with_piece,
-)
+from clickmart.operators.sessions import PIECE, merge_sessions, number_sessions, with_piece
 from clickmart.schemas import PURCHASE
-from clickmart.session import materialize, materialize_measured
+from clickmart.session import materialize
 from clickmart.sources.tables import read_table
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """One row per session: its span, its events, its distinct products and whether it bought."""
-    events = device_events(events)
-    numbers = number_sessions(session_pieces(events)).select(*PIECE, "session_number")
-    per_product = (
-        with_piece(events)
+    per_product = materialize(
+        with_piece(device_events(events))
         .groupBy(*PIECE, empty_as_null("product_id").alias("product_id"))
         .agg(
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),
             F.count("*").alias("events"),
             F.count_if(F.col("collection") == PURCHASE).alias("purchases"),
-        )
+        ),
+        "session-pieces",
     )
+    span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    numbers = number_sessions(per_product.groupBy(PIECE).agg(*span)).drop("first_at", "last_at")
     return merge_sessions(
         per_product.join(numbers, PIECE),
         F.sum("events").alias("events"),
@@ -44,81 +37,3 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each device's events into sessions that end after 30 minutes of silence."""
     return summarize_sessions(read_table(spark, data_dir, "raw_events"))
-
-
-def common_paths(events: DataFrame, size: int = 100, long_path: int = 100_000) -> DataFrame:
-    """The most common whole paths, such as 'product_view>cart_add', with repeats collapsed.
-
-    A robot's endless session has a path too long to build in one task. Equal paths have equal
-    lengths, so a path of more than ``long_path`` characters is built only if enough sessions
-    share its length for it to make the list.
-    """
-    steps = materialize(_steps(events), "steps")
-    opens, is_long = F.isnull("kind_before"), F.col("length") > long_path
-    pieces, found = materialize_measured(
-        _measured_pieces(steps),
-        "pieces",
-        sessions=F.count_if(opens),
-        long_sessions=F.count_if(opens & is_long),
-    )
-    if found["long_sessions"]:
-        short, long = pieces.where(~is_long), pieces.where(is_long)
-        listed, fewest = _top_paths(steps, short, size).agg(F.count("*"), F.min("sessions")).first()
-        needed = fewest if listed == size else 1
-        lengths = long.where(opens).groupBy("length").count().where(F.col("count") >= needed)
-        pieces = short.unionByName(lookup(long, lengths, ["length"], "left_semi"))
-    position = F.row_number().over(Window.orderBy(F.desc("sessions"), "path")).alias("position")
-    share = F.try_divide("sessions", F.lit(found["sessions"])).alias("share")
-    return _top_paths(steps, pieces, size).select(position, "*", share)
-
-
-def _steps(events: DataFrame) -> DataFrame:
-    """The events at which the ``kind`` changes within a piece, with the time that piece ends."""
-    kind = F.coalesce(empty_as_null("collection"), F.lit("unknown")).alias("kind")
-    piece = Window.partitionBy(PIECE)
-    return (
-        with_piece(device_events(events).select("device_id", "at", kind).distinct())
-        .withColumn("previous", F.lag("kind").over(piece.orderBy("at", "kind")))
-        .withColumn("last_at", F.max("at").over(piece))
-        .where("kind IS DISTINCT FROM previous")
-        .drop("previous")
-    )
-
-
-def _measured_pieces(steps: DataFrame) -> DataFrame:
-    """Each piece's session, the ``kind_before`` it there, and the ``length`` of the whole path."""
-    step = F.struct("at", "kind")
-    pieces = steps.groupBy(PIECE).agg(
-        F.min("at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.min(step)["kind"].alias("first_kind"),
-        F.max(step)["kind"].alias("last_kind"),
-        F.sum(F.length("kind") + 1).alias("characters"),
-    )
-    session = Window.partitionBy(SESSION)
-    added = F.expr("characters - IF(first_kind = kind_before, length(first_kind) + 1, 0)")
-    return (
-        number_sessions(pieces)
-        .withColumn("kind_before", F.lag("last_kind").over(session.orderBy("first_at")))
-        .withColumn("length", F.sum(added).over(session) - 1)
-        .drop("last_at", "last_kind", "characters")
-    )
-
-
-def _top_paths(steps: DataFrame, pieces: DataFrame, size: int) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("at", "kind")))["kind"]
-    return (
-        steps.join(pieces, PIECE)
-        .where("NOT (at = first_at AND kind = first_kind AND kind <=> kind_before)")
-        .groupBy(SESSION)
-        .agg(F.array_join(in_order, ">").alias("path"))
-        .groupBy("path")
-        .agg(F.count("*").alias("sessions"), F.count_distinct("device_id").alias("devices"))
-        .orderBy(F.desc("sessions"), "path")
-        .limit(size)
-    )
-
-
-def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hundred most common sequences of event kinds that sessions go through."""
-    return common_paths(read_table(spark, data_dir, "raw_events"))

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickmart.operators.pruning import around
+from clickmart.operators.pruning import around, micros_of
 from clickmart.operators.quantiles import exact_percentiles
 from clickmart.operators.ranges import with_block
 from clickmart.operators.timeline import Running, with_neighbours, with_running
-from clickmart.plans.journeys.sessions import common_paths
+from clickmart.plans.journeys.paths import common_paths
 from clickmart.plans.quality.anomalies import bot_bursts, traffic_spikes
 from clickmart.sources.tables import read_table
 from tests.columns import frame
@@ -88,9 +88,10 @@ def test_a_batch_filter_keeps_what_is_near_and_drops_what_is_far(spark, days):
         return frame(spark, zip(numbers), day="bigint").withColumn("time", noon)
 
     stored = at_noon([None, *range(-1000, 23_000)])
+    with_twin = stored.withColumn(micros_of("time"), F.unix_micros("time"))
     near = {None} | {day + step for day in days if day is not None for step in range(-2, 3)}
     for column, margin in (("day", 2), ("time", 2 * 86_400_000_000)):
-        kept = {row.day for row in stored.where(around(at_noon(days), column, margin)).collect()}
+        kept = {row.day for row in with_twin.where(around(at_noon(days), column, margin)).collect()}
         assert near <= kept
         assert not kept & {-1000, 10_000, 20_000}
 
@@ -118,13 +119,25 @@ def test_the_narrowest_block_wins(spark):
     assert dict(found) == {None: None} | {address: narrowest(address) for address in addresses}
 
 
-@pytest.mark.parametrize(("size", "long_path"), [(3, 12), (5, 25), (100, 25), (10, 0)])
-def test_skipping_hopeless_long_paths_changes_nothing(spark, awkward_dir, size, long_path):
-    found = common_paths(read_table(spark, awkward_dir, "raw_events"), size, long_path)
+@pytest.mark.parametrize(("size", "chunk_length"), [(3, 12), (5, 25), (100, 25), (10, 1), (70, 3)])
+def test_the_length_of_a_chunk_changes_no_path(spark, awkward_dir, size, chunk_length):
+    found = common_paths(read_table(spark, awkward_dir, "raw_events"), size, chunk_length)
     sql = f"SELECT * FROM session_paths WHERE position <= {size}"
     assert_same_rows(found, select(sql, awkward_dir, uses="session_paths"))
 
 
+def test_long_paths_that_tie_are_told_apart_by_their_ends(spark, folder_of):
+    def robot(device: str, *ending: str) -> list[dict]:
+        kinds = [*["search", "view"] * 2000, *ending]
+        return [event(device, n * MINUTE, kind) for n, kind in enumerate(kinds)]
+
+    events = robot("a", "z") + robot("b", "y") + robot("c") + [event("d", 0, "a>b")]
+    events += [event("e", 0, "a"), event("e", 1, "b")]
+    found = common_paths(read_table(spark, folder_of(raw_events=events), "raw_events"), 3)
+    listed = [(row.sessions, len(row.path), row.path[-3:]) for row in sorted(found.collect())]
+    assert listed == [(2, 3, "a>b"), (1, 23_999, "iew"), (1, 24_001, "w>y")]
+
+
 def test_a_burst_is_ten_distinct_times_within_under_a_minute(spark, folder_of):
     start = 16 * MINUTE - 30 * SECOND
     nine = [start + n * SECOND for n in range(9)]
