@@ -1,35 +1,48 @@
 """Exact counts of how many baskets two or three items share, without pairing up large baskets.
 
 Nearly all baskets are small, and pairing their items costs a bounded amount per entry. A crawler's
-basket can hold the whole catalog, so large baskets are treated the other way around: pairs are
-looked up in them. A pair that no small basket holds has to be nominated for that lookup. If it
-needs n shared baskets, both items must be in n - 1 baskets that rank before the last one they
-share (prefix filtering; Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Baskets
-are ranked largest first, so the very largest nominate nothing.
+basket can hold the whole catalog. So each item has a bitmap of the large baskets that hold it, and
+a pair's count in all of them is ``bit_count(a & b)``.
+
+A pair that no small basket holds has to be nominated. If it needs n shared baskets, both items must
+be in n - 1 baskets that rank before the last one they share (prefix filtering; Bayardo et al.,
+"Scaling Up All Pairs Similarity Search", 2007). Baskets are ranked largest first, so the very
+largest nominate nothing. The others compare bitmaps in bounded tiles, and only pairs that can be in
+the result leave a tile, each from its last shared basket alone.
 
 Items are structs of ``support`` and ``id``. In a pair ``a`` sorts before ``b``, so it is the rarer.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from clickmart.operators.joins import lookup
+from clickmart.operators.joins import lookup, salted_lookup, tiled_join, tiles
 from clickmart.operators.ranking import top_per_group
 from clickmart.operators.timeline import Running, with_running
 from clickmart.session import materialize, materialize_measured
 
 SMALL_BASKET = 256
 
+_WORD_BITS = 64
+
 
 @dataclass(frozen=True)
 class Baskets:
-    """Distinct entries of ``basket`` and ``item``, split by basket size; ``large`` may be None."""
+    """Distinct entries of ``basket`` and ``item``, split by basket size.
+
+    ``large`` and the items' ``bitmaps``, maps from a word's number to its bits, may be None.
+    """
 
     small: DataFrame
     large: DataFrame | None
-    small_size: int
+    bitmaps: DataFrame | None
+    tile_rows: int
 
     @classmethod
     def of(cls, entries: DataFrame, min_support: int, small_size: int = SMALL_BASKET) -> "Baskets":
@@ -45,8 +58,8 @@ class Baskets:
             "baskets",
             large=F.count_if(is_large),
         )
-        large = materialize(_ranked(entries.where(is_large)), "large") if found["large"] else None
-        return cls(entries.where(~is_large), large, small_size)
+        large, bitmaps = _with_bitmaps(entries.where(is_large)) if found["large"] else (None, None)
+        return cls(entries.where(~is_large), large, bitmaps, tile_rows=4 * small_size)
 
     def frequent_pairs(self, a_needs: Column, b_needs: Column) -> DataFrame:
         """``a``, ``b`` and their ``shared`` baskets, for at least all pairs that share enough.
@@ -55,86 +68,162 @@ class Baskets:
         """
         if self.large is None:
             return self._counted()
-        a, b = (self.large.where(F.col("before") + 1 >= needs) for needs in (a_needs, b_needs))
-        return self._counted(self._meetings(a, b).where("a < b"))
+        a, b = (
+            self.large.withColumn("needs", needs.cast("double")).where("before + 1 >= needs")
+            for needs in (a_needs, b_needs)
+        )
+
+        def enough(shared: np.ndarray, left: pa.Table, right: pa.Table) -> np.ndarray:
+            return shared >= np.maximum.outer(left["needs"].to_numpy(), right["needs"].to_numpy())
+
+        return self._counted(self._nominees(a, b, enough).where("a < b"))
 
     def closest_pairs(self, size: int) -> DataFrame:
         """Pairs with their ``shared`` baskets, among them each item's ``size`` closest partners.
 
-        Closest means sharing the most baskets, at least two, with ties going to the least id.
-        Items of a large basket that are also in the same baskets before it differ only by id
-        there, so the basket needs to nominate only the first few of each such class.
+        Closest means sharing the most baskets, at least two, with ties going to the least id. Small
+        baskets only add to a count, so it is enough to nominate the closest by large ones. Items of
+        a large basket that are also in the same baskets before it differ only by id there, so only
+        the first few of each such class need to be compared.
         """
         if self.large is None:
             return self._counted()
         repeated = self.large.where("before > 0")
-        firsts = top_per_group(repeated, ["basket", "pattern"], ["item.id"], size + 1)
-        met = self._meetings(repeated, firsts).where("a != b")
-        return self._counted(met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
+        firsts = top_per_group(repeated, ["number", "pattern"], ["item.id"], size + 1)
+
+        def closest(shared: np.ndarray, *_: pa.Table) -> np.ndarray:
+            chosen = np.zeros(shared.shape, bool)
+            np.put_along_axis(chosen, np.argsort(-shared, kind="stable")[:, : size + 1], True, 1)
+            return chosen
+
+        met = self._nominees(repeated, firsts, closest).where("a != b")
+        best = top_per_group(met, ["a"], [F.desc("shared"), "b.id"], size)
+        return self._counted(best.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
 
     def triples(self, pairs: DataFrame) -> DataFrame:
-        """``a``, ``b``, ``c`` and their ``shared`` baskets, where ``pairs`` has a-b and a-c."""
+        """``a``, ``b``, ``c`` and their ``shared`` baskets, where ``pairs`` has a-b and a-c.
+
+        Three items meet in a small basket, or else both pairs have a large basket in common.
+        """
         pairs = pairs.select("a", "b")
         held = lookup(self._small_pairs(), pairs, ["a", "b"], "left_semi")
-        if self.large is not None:
-            possible = lookup(pairs, self._large_entries("a"), ["a"], "inner")
-            held = held.unionByName(possible.join(self._large_entries("b"), ["basket", "b"]))
-        return (
-            held.join(held.withColumnRenamed("b", "c"), ["basket", "a"])
-            .where("b < c")
-            .groupBy("a", "b", "c")
-            .agg(F.count("*").alias("shared"))
-        )
+        in_small = _pairs_within(held.withColumnRenamed("b", "item"), ["basket", "a"], "b", "c")
+        if self.large is None:
+            return self._counted(held=in_small)
+        joint = materialize(self._in_large(pairs).where("in_large > 0").select("a", "b"), "joint")
+        possible = tiled_join(joint, joint.withColumnRenamed("b", "c"), ["a"], self.tile_rows)
+        return self._counted(possible.where("b < c"), in_small)
 
     def _small_pairs(self) -> DataFrame:
-        return (
-            self.small.groupBy("basket")
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
-            .selectExpr("basket", "items", "posexplode(items) AS (place, b)")
-            .selectExpr("basket", "explode(slice(items, 1, place)) AS a", "b")
-        )
-
-    def _large_entries(self, name: str) -> DataFrame:
-        return self.large.select("basket", F.col("item").alias(name))
-
-    def _meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Match the remaining entries of each large basket, in bounded tiles of ``left``."""
-        tiles = f"(size div {self.small_size})"
-        left = left.selectExpr("basket", "item AS a", f"pmod(xxhash64(item), {tiles}) AS tile")
-        right = right.selectExpr(
-            "basket", "item AS b", f"explode(sequence(0, {tiles} - 1)) AS tile"
-        )
-        return left.join(right, ["basket", "tile"]).select("a", "b")
-
-    def _counted(self, nominees: DataFrame | None = None) -> DataFrame:
-        pairs = self._small_pairs().selectExpr("a", "b", "1 AS shared")
+        return _pairs_within(self.small, ["basket"], "a", "b")
+
+    def _counted(
+        self, nominees: DataFrame | None = None, held: DataFrame | None = None
+    ) -> DataFrame:
+        """Count all baskets of the nominees and of the itemsets ``held`` by small baskets."""
+        held = (self._small_pairs() if held is None else held).drop("basket")
+        found = held.withColumn("shared", F.lit(1))
+        if nominees is not None:
+            found = found.union(nominees.select(*held.columns, F.lit(0)))
+        counted = found.groupBy(held.columns).agg(F.sum("shared").alias("shared"))
         if nominees is None:
-            return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-        pairs = pairs.unionByName(nominees.withColumn("shared", F.lit(0)))
-        pairs = pairs.groupBy("a", "b").agg(F.sum("shared").alias("in_small"))
-        holding_b = self._large_entries("b").withColumn("in_large", F.lit(1))
-        return (
-            pairs.join(self._large_entries("a"), "a", "left")
-            .join(holding_b, ["basket", "b"], "left")
-            .groupBy("a", "b")
-            .agg((F.max("in_small") + F.count("in_large")).alias("shared"))
-        )
+            return counted
+        counted = self._in_large(materialize(counted, "itemsets"))
+        return counted.selectExpr(*held.columns, "shared + in_large AS shared")
+
+    def _in_large(self, itemsets: DataFrame) -> DataFrame:
+        """Add ``in_large``, the number of large baskets that hold all items of a stored row."""
+
+        def common(one: Column, other: Column) -> Column:
+            return F.map_zip_with(one, other, lambda _, x, y: F.zeroifnull(x.bitwiseAND(y)))
+
+        joined, bits = itemsets, None
+        for name in itemsets.drop("shared").columns:
+            bitmaps, own = self.bitmaps.toDF(name, f"{name}_bits"), F.col(f"{name}_bits")
+            joined = salted_lookup(joined, bitmaps, [name], itemsets.groupBy(name).count())
+            bits = own if bits is None else common(bits, own)
+        count = F.aggregate(F.map_values(bits), F.lit(0), lambda n, word: n + F.bit_count(word))
+        return joined.select(*itemsets.columns, F.zeroifnull(count).alias("in_large"))
+
+    def _nominees(
+        self, left: DataFrame, right: DataFrame, choose: Callable[..., np.ndarray]
+    ) -> DataFrame:
+        """The pairs that ``choose`` marks in a tile's matrix of counts. Its columns are by id."""
+
+        def compared(key: tuple, ours: pa.Table, theirs: pa.Table) -> pa.Table:
+            theirs = theirs.sort_by("id")
+            shared = _shared_up_to(key[0].as_py(), ours["bitmap"], theirs["bitmap"])
+            rows, columns = np.nonzero(choose(shared, ours, theirs) & (shared > 0))
+            a, b = ours["item"].take(rows), theirs["item"].take(columns)
+            return pa.table({"a": a, "b": b, "shared": shared[rows, columns]})
+
+        # Both sides come from one table, and a cogroup needs their columns to be new ones.
+        sides = (side.toDF(*side.columns).select("*", "item.id") for side in (left, right))
+        ours, theirs, keys = tiles(*sides, ["number"], self.tile_rows)
+        item = left.schema["item"].dataType
+        schema = StructType().add("a", item).add("b", item).add("shared", LongType())
+        return ours.groupBy(keys).cogroup(theirs.groupBy(keys)).applyInArrow(compared, schema)
+
+
+def _pairs_within(entries: DataFrame, groups: list[str], first: str, second: str) -> DataFrame:
+    """Every two items of each group, in order. No group may be larger than a small basket."""
+    return (
+        entries.groupBy(groups)
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .selectExpr(*groups, "items", f"posexplode(items) AS (place, {second})")
+        .selectExpr(*groups, f"explode(slice(items, 1, place)) AS {first}", second)
+    )
 
 
-def _ranked(entries: DataFrame) -> DataFrame:
-    """Add how many of an item's large baskets rank ``before`` this one, and their ``pattern``.
+def _with_bitmaps(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the entries of the large baskets, and each item's ``bitmap`` of those baskets.
 
-    The rank puts the basket's order of magnitude in the high bits and its hash in the low ones.
+    An entry has its basket's ``number``, its item's bitmap, how many of the item's baskets come
+    ``before`` this one, and a digest of those, the ``pattern``. Baskets are numbered by their order
+    of magnitude and then by their hash.
     """
-    digest = F.xxhash64("basket")
     magnitude = F.floor(F.log2("size"))
-    rank = F.shiftleft(63 - magnitude, 56) + F.shiftrightunsigned(digest, 8)
-    ranked = with_running(
-        entries.withColumn("rank", rank),
+    rank = F.shiftleft(63 - magnitude, 56) + F.shiftrightunsigned(F.xxhash64("basket"), 8)
+    baskets = entries.select("basket", rank.alias("rank")).distinct()
+    baskets = with_running(baskets, [], ["rank", "basket"], 2**48, number=Running(F.sum, F.lit(1)))
+    entries = materialize(lookup(entries, baskets, ["basket"]).select("item", "number"), "numbered")
+    bitmaps = materialize(
+        entries.groupBy("item", F.expr(f"number div {_WORD_BITS} AS word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(number % {_WORD_BITS}))) AS bits"))
+        .groupBy("item")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap")),
+        "bitmaps",
+    )
+    placed = with_running(
+        entries,
         ["item"],
-        order=["rank", "basket"],
-        width=2**48,
+        order=["number"],
+        width=2**12,
         before=Running(F.sum, F.lit(1), inclusive=False),
-        pattern=Running(F.bit_xor, digest, inclusive=False),
+        pattern=Running(F.bit_xor, F.xxhash64("number"), inclusive=False),
     )
-    return ranked.drop("rank").fillna(0, ["before"])
+    return materialize(lookup(placed.fillna(0, ["before"]), bitmaps, ["item"]), "large"), bitmaps
+
+
+def _shared_up_to(last: int, left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """The bits that each left bitmap shares with each right one; 0 if any lies beyond ``last``."""
+    ours, theirs = _by_word(left), _by_word(right)
+    shared = np.zeros((len(left), len(right)), np.int64)
+    meets_later = np.zeros(shared.shape, bool)
+    for word in ours.keys() & theirs.keys():
+        (rows, our_bits), (columns, their_bits) = ours[word], theirs[word]
+        common, cells = our_bits[:, None] & their_bits, np.ix_(rows, columns)
+        shared[cells] += np.bitwise_count(common)
+        if (reached := last + 1 - word * _WORD_BITS) < _WORD_BITS:
+            meets_later[cells] |= common >> np.uint64(max(reached, 0)) > 0
+    return np.where(meets_later, 0, shared)
+
+
+def _by_word(bitmaps: pa.ChunkedArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each word's number, the rows that have that word and their bits."""
+    bitmaps = bitmaps.combine_chunks()
+    rows = np.repeat(np.arange(len(bitmaps)), np.diff(bitmaps.offsets.to_numpy()))
+    words, bits = bitmaps.keys.to_numpy(), bitmaps.items.to_numpy().view(np.uint64)
+    order = np.argsort(words, kind="stable")
+    runs = np.split(order, np.flatnonzero(np.diff(words[order])) + 1)
+    return {int(words[run[0]]): (rows[run], bits[run]) for run in runs if len(run)}

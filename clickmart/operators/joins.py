@@ -51,6 +51,43 @@ def salted_lookup(
     return lookup(spread, copied, [*keys, "_salt"]).drop("_salt")
 
 
+def tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal out two sides, on both of which a key may be hot, and name the keys of their tiles.
+
+    The rows of such a key are few beside its pairs, so adaptive execution would not split it. Here
+    each side is hashed into parts of about ``tile_rows``, and every two parts meet on their own.
+    Each side is read more than once.
+    """
+    sides = {"_left": left, "_right": right}
+    tagged = union_all(side.select(*keys, F.lit(1).alias(name)) for name, side in sides.items())
+    parts = (F.ceil(F.count(name) / tile_rows).alias(name) for name in sides)
+    hot = tagged.groupBy(*keys).agg(*parts).where("greatest(_left, _right) > 1")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(own: str, other: str) -> DataFrame:
+        lot = F.xxhash64(F.to_json(F.struct(*sides[own].columns)))
+        return (
+            lookup(sides[own], hot, keys)
+            .fillna(1, list(sides))
+            .where(F.col(other) > 0)
+            .withColumn(own, F.when(F.col(own) > 1, F.pmod(lot, own)).otherwise(0))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(tasks, *keys, *sides)
+        )
+
+    return dealt("_left", "_right"), dealt("_right", "_left"), [*keys, *sides]
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 512
+) -> DataFrame:
+    """An inner join over ``tiles``, so that no task makes all the pairs of a hot key."""
+    left, right, tile = tiles(left, right, keys, tile_rows)
+    return left.join(right, tile).drop(*tile[len(keys) :])
+
+
 def broadcast_if_small(table: DataFrame, label: str) -> DataFrame:
     """Store a table, and mark it for broadcast if its rows, written as JSON, fit the limit."""
     size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))

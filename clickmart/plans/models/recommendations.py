@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators.events import product_events
-from clickmart.operators.joins import lookup, union_all
+from clickmart.operators.joins import lookup, salted_lookup, union_all
 from clickmart.operators.neighbours import popularity, viewed_together
 from clickmart.operators.ranking import top_per_group
 from clickmart.plans.models.holdout import DEFAULT_CUTOFF, midnight
@@ -45,13 +45,19 @@ def recommend(views: DataFrame, size: int = 10, neighbours: int = 20) -> DataFra
 
     seen = views.select("device_id", "product_id").distinct()
     # Of the first n + size products, at least size are new to a device that has viewed n.
-    popular = F.explode(F.sequence(F.lit(1), F.col("count") + size)).alias("rank")
-    fillers = seen.groupBy("device_id").count().select("device_id", popular)
+    # They are listed a thousand at a time, since for a crawler they are the whole catalog.
+    last = F.col("count") + size
+    firsts = F.explode(F.sequence(F.lit(1), last, F.lit(1000)))
+    popular = F.explode(F.sequence("first", F.least(F.col("first") + 999, last))).alias("rank")
+    counts = seen.groupBy("device_id").count()
+    fillers = counts.withColumn("first", firsts).select("device_id", popular)
     candidates = union_all([lookup(seen, votes, ["product_id"], "inner"), fillers])
     score = F.zeroifnull(F.sum("vote")) + _POPULARITY_SCORE / F.col("rank")
     scored = candidates.groupBy("device_id", "rank").agg(score.alias("score")).where("score > 0")
     best = top_per_group(scored, ["device_id"], [F.desc("score"), "rank"], size)
-    return best.join(products, "rank").select("device_id", "position", "product_id", "score")
+    best = materialize(best, "recommended")
+    named = salted_lookup(best, products, ["rank"], best.groupBy("rank").count())
+    return named.select("device_id", "position", "product_id", "score")
 
 
 def product_recommender(

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from clickmart.operators.baskets import Baskets
 from clickmart.plans.products.affinity import also_viewed, similar_audiences, view_rules
 from clickmart.sources.tables import read_table
 from clickmart.statements import statement
+from tests.columns import frame
 from tests.compare import assert_same_rows, run_sql
 from tests.folders import event, write_folder
 
@@ -56,3 +58,15 @@ def test_crawlers_of_the_whole_catalog_cost_linear_work(spark):
     baskets = Baskets.of(entries, min_support=2)
     assert baskets.closest_pairs(10).count() <= 11 * products
     assert baskets.frequent_pairs(F.lit(5), F.lit(5)).count() == 0
+
+
+def test_unrelated_crawlers_shuffle_only_the_pairs_that_can_matter(spark):
+    products, crawlers = 1500, 24
+    viewed = np.random.default_rng(9).random((products, crawlers)) < 0.5
+    entries = frame(spark, map(tuple, np.argwhere(viewed).tolist()), id="int", basket="int")
+    pairs = Baskets.of(entries, min_support=2).closest_pairs(10).select("a.id", "b.id", "shared")
+    found = {frozenset(row[:2]): row.shared for row in pairs.collect()}
+    assert len(found) <= 10 * products
+    shared = viewed.astype(int) @ viewed.T * (1 - np.eye(products, dtype=int))
+    for product, closest in enumerate(np.argsort(-shared, kind="stable")[:, :10].tolist()):
+        assert [found[frozenset((product, n))] for n in closest] == [*shared[product, closest]]
