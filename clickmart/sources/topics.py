@@ -4,7 +4,7 @@ Jobs see only the ``Topic`` interface, so the same code runs on a live cluster a
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -39,6 +39,9 @@ _KAFKA_COLUMNS = {
     "msg_value": "value",
 }
 
+# Consumer defaults: messages of aborted transactions are never read.
+_CONSUMER_DEFAULTS = {"kafka.isolation.level": "read_committed"}
+
 # Producer defaults: every replica confirms a write, and a retried write is not doubled.
 _PRODUCER_DEFAULTS = {
     "kafka.acks": "all",
@@ -57,6 +60,9 @@ class Topic(Protocol):
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the earliest offset on, as a stream. Lost offsets are skipped."""
 
+    def in_offset_order(self) -> "Topic":
+        """The same topic, streamed so that no batch overtakes a waiting message of lower offset."""
+
     def write(self, messages: DataFrame, batch: str) -> None:
         """Append rows with ``msg_key`` and ``msg_value``, or raise an error."""
 
@@ -83,7 +89,7 @@ class KafkaTopic:
         options = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
-        return options | self.cluster.options()
+        return options | _CONSUMER_DEFAULTS | self.cluster.options()
 
     def writer_options(self) -> dict[str, str]:
         return {"topic": self.name} | _PRODUCER_DEFAULTS | self.cluster.options()
@@ -94,6 +100,9 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return self._load(spark, spark.readStream)
 
+    def in_offset_order(self) -> "KafkaTopic":
+        return self
+
     def write(self, messages: DataFrame, batch: str) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.format(KAFKA_FORMAT).options(**self.writer_options()).mode("append").save()
@@ -136,6 +145,9 @@ class FolderTopic:
             reader = reader.option("maxBytesPerTrigger", cores * _FILE_BYTES_PER_CORE)
         return reader.parquet(self.path)
 
+    def in_offset_order(self) -> "FolderTopic":
+        return replace(self, max_files_per_batch=None, whole_backlog=True)
+
     def write(self, messages: DataFrame, batch: str) -> None:
         """Append messages. Those that come from another topic keep their position and time."""
         table = self.table(messages.sparkSession)
@@ -147,14 +159,13 @@ class FolderTopic:
 
 def _placed_after(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Give records a time and a position: each task continues the partition of its own number."""
-    # One row per partition, and a topic has no more partitions than a write has tasks.
     ends = stored.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
     task = F.spark_partition_id().cast("long")
     # Spark documents this id as the task's number shifted by 33 bits, plus the row's number.
     row = F.monotonically_increasing_id() - F.shiftleft(task, 33)
     return (
         records.withColumns({"msg_partition": task, "row": row, "msg_time": F.current_timestamp()})
-        .join(F.broadcast(ends), "msg_partition", "left")
+        .join(ends, "msg_partition", "left")
         .withColumn("msg_offset", F.coalesce("next_offset", F.lit(0)) + F.col("row"))
     )
 

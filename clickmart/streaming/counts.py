@@ -89,15 +89,19 @@ def start_category_counts(
     """Count views per hour and category. The catalog is read anew for every batch.
 
     Views are counted per product before the catalog join, so a hot product joins once an hour.
+    Only the revisions of the batch's own products are aggregated.
     """
     table = category_count_table(spark, folder)
 
     def add(views: DataFrame, batch: str) -> None:
         hour = window_start(F.col("event_time"), HOUR).alias("hour_start")
         counts = views.groupBy(hour, "product_id").agg(F.count("*").alias("views"))
-        categories = newest_value(read_catalog(), "product_id", "category")
-        labelled = lookup(counts, categories, ["product_id"])
-        CATEGORY_COUNTS.add(table, labelled.withColumn("category", or_unknown("category")), batch)
+        with cached(counts):
+            viewed = lookup(read_catalog(), counts, ["product_id"], "left_semi")
+            categories = newest_value(viewed, "product_id", "category")
+            labelled = lookup(counts, categories, ["product_id"])
+            labelled = labelled.withColumn("category", or_unknown("category"))
+            CATEGORY_COUNTS.add(table, labelled, batch)
 
     return start_batches(_timed_views(topic.read_stream(spark)), add, run)
 

@@ -5,24 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.payloads import ACCEPTED, payload_outcome
-from clickmart.functions.text import empty_as_null
-from clickmart.functions.times import DAY
-from clickmart.operators.events import curate_messages
-from clickmart.operators.pruning import around
-from clickmart.operators.ranking import top_per_group
+from clickmart.functions.text import is_filled
+from clickmart.operators.events import curate_messages, decode_events
+from clickmart.operators.joins import union_all
 from clickmart.schemas import CURATED, ENVELOPE, POSITION
 from clickmart.session import cached, scratch_folder
 from clickmart.sources.folders import AppendTable
 from clickmart.sources.topics import Topic, external_topic, local_topic
-from clickmart.sources.upserts import UpsertTable
 from clickmart.streaming.relay import reject_table
-from clickmart.streaming.runner import Run, start_batches
+from clickmart.streaming.runner import BatchHandler, Run, start_batches, start_stateful
 
 _ORIGIN = (*POSITION, "msg_time")
-_SIGHTING = {"msg_time": "timestamp", "original_id": "string"}
-
-# Copies of an event whose messages are further apart than this may both be kept.
-REDELIVERY_SPAN = 8 * DAY
 
 
 def event_table(spark: SparkSession, path: str) -> AppendTable:
@@ -55,30 +48,41 @@ def validated_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
     return events.read().drop("msg_time")
 
 
-def start_dedup(
-    spark: SparkSession, topic: Topic, events: AppendTable, run: Run, span: int = REDELIVERY_SPAN
+def start_first_copies(
+    spark: SparkSession, topic: Topic, handle: BatchHandler, run: Run
 ) -> StreamingQuery:
-    """Append each event id once. Events without an id are all kept.
+    """Call ``handle`` with the curated events of each batch whose id has not been seen before.
+
+    Events without an id are all new. The stream counts every id in keyed state, and an id is new if
+    all its copies so far are in this batch. So a batch costs only its own ids, each task reduces a
+    hot id to one row, and a retried batch picks the same copies: those sent first.
 
-    Seen ids are kept in a table, of which a batch reads the part within ``span`` of its own message
-    times. A watermark would bound that memory too, but it would drop late messages, and one
+    No id is forgotten. A watermark would bound the state, but it would drop late messages, and one
     message from a wrong clock would make all that follow it late.
     """
-    seen = UpsertTable(spark, f"{events.path}/_seen", _SIGHTING, list(_SIGHTING))
-    has_id = empty_as_null("original_id").isNotNull()
-    sent_order = ["msg_time", "msg_offset", "msg_partition"]
-
-    def append_unseen(messages: DataFrame, batch: str) -> None:
-        with cached(curate_messages(messages, keep=_ORIGIN)) as arrived:
-            named = arrived.where(has_id)
-            ids = named.select("original_id").distinct()
-            known = seen.read(ids, around(named, "msg_time", span))
-            firsts = top_per_group(named, ["original_id"], sent_order, 1).drop("position")
-            unseen = firsts.join(known, "original_id", "left_anti")
-            events.append(unseen.unionByName(arrived.where(~has_id)), batch)
-        seen.upsert(events.read([batch]).where(has_id), batch)
-
-    return start_batches(topic.read_stream(spark).select(*_ORIGIN, "msg_value"), append_unseen, run)
+    messages = topic.read_stream(spark).select(*_ORIGIN, "msg_value")
+    ids = decode_events(messages, ["_id"]).where(is_filled("_id"))
+    totals = ids.groupBy(F.col("_id").alias("original_id")).agg(F.count("*").alias("copies"))
+
+    def handle_new(rows: DataFrame, batch: str) -> None:
+        arrived = rows.where("copies IS NULL").drop("copies")
+        first = F.min_by(F.struct("*"), F.struct("msg_time", "msg_offset", "msg_partition"))
+        unseen = (
+            arrived.where(is_filled("original_id"))
+            .groupBy("original_id")
+            .agg(first.alias("first"), F.count("*").alias("copies"))
+            .join(rows.select(totals.columns), totals.columns, "left_semi")
+        )
+        nameless = arrived.where("coalesce(original_id, '') = ''")
+        handle(unseen.select("first.*").unionByName(nameless), batch)
+
+    events = curate_messages(messages, keep=_ORIGIN)
+    return start_stateful(union_all([events, totals]), handle_new, run)
+
+
+def start_dedup(spark: SparkSession, topic: Topic, events: AppendTable, run: Run) -> StreamingQuery:
+    """Append each event id once. Events without an id are all kept."""
+    return start_first_copies(spark, topic, events.append, run)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

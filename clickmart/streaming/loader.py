@@ -9,6 +9,7 @@ from clickmart.schemas import FACT_TABLE
 from clickmart.session import scratch_folder
 from clickmart.sources.topics import Topic, local_topic
 from clickmart.sources.warehouse import Warehouse
+from clickmart.streaming.ingest import start_first_copies
 from clickmart.streaming.relay import relay_into
 from clickmart.streaming.runner import Run, start_batches
 
@@ -29,6 +30,16 @@ def start_star_load(
     return start_batches(topic.read_stream(spark).select("msg_value"), load, run)
 
 
+def start_distinct_load(
+    spark: SparkSession, topic: Topic, warehouse: Warehouse, run: Run
+) -> StreamingQuery:
+    """Like ``start_star_load``, but all copies of an event become one fact.
+
+    A batch's ids count as seen only once its facts are stored, so a crash loses and doubles none.
+    """
+    return start_first_copies(spark, topic, warehouse.load, run)
+
+
 def _load_all(spark: SparkSession, topic: Topic, work_dir: str) -> DataFrame:
     warehouse = Warehouse.in_folder(spark, work_dir)
     start_star_load(spark, topic, warehouse, Run.once(work_dir)).awaitTermination()
@@ -40,6 +51,14 @@ def star_stream_load(spark: SparkSession, data_dir: str, work_dir: str | None =
     return _load_all(spark, local_topic(data_dir), work_dir or scratch_folder(spark, "star"))
 
 
+def dedup_to_star(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the local topic into a star schema without redelivered events; return the facts."""
+    work_dir = work_dir or scratch_folder(spark, "distinct-star")
+    warehouse, topic = Warehouse.in_folder(spark, work_dir), local_topic(data_dir)
+    start_distinct_load(spark, topic, warehouse, Run.once(work_dir)).awaitTermination()
+    return warehouse.read(FACT_TABLE)
+
+
 def relay_to_star(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the relay and then the loader, and count what arrived per day and store."""
     work_dir = work_dir or scratch_folder(spark, "relay-to-star")

@@ -1,7 +1,5 @@
 """Streams that watch the topic itself: its extent, its lost offsets and its late messages."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +35,7 @@ LATE_MESSAGE = {
     "seconds_behind": "double",
 }
 
-_PROGRESS = Tally(keys={"msg_partition": "bigint"}, measures={"reached": F.max})
+_PROGRESS = Tally(keys={"msg_partition": "bigint"}, measures={"reached": F.max, "passed": F.max})
 
 # An event this far ahead of its own message has a wrong clock and says nothing about progress.
 CLOCK_TOLERANCE = 5 * MINUTE
@@ -94,21 +92,25 @@ def start_late_events(spark: SparkSession, topic: Topic, folder: str, run: Run)
     """Record the messages whose event is over ten minutes behind their partition's high mark.
 
     The high mark is the greatest event time at a lower offset. Within a batch it is a running
-    maximum over slices of offsets; across batches it is kept in a table. Batches must therefore
-    follow each other in offset order, as those from Kafka do.
+    maximum over slices of offsets; across batches it is kept in a table. So the topic is read
+    in offset order, whatever its batch limit. A message that still turns up below an offset already
+    judged fails the stream, since the marks given so far would be wrong.
     """
     late = late_message_table(spark, folder)
     progress = _PROGRESS.table(spark, f"{folder}/progress")
 
     def record(messages: DataFrame, batch: str) -> None:
+        if progress.holds(batch):
+            return
         events = timed(decode_events(messages, ["time_stamp"], keep=[*POSITION, "msg_time"]))
         credible = events.where(F.col("at") <= F.unix_micros("msg_time") + CLOCK_TOLERANCE)
         with cached(credible.select(*POSITION, "at")) as arrived:
             # Progress is stored last, so a retried batch is judged by the marks from before it.
             late.append(_behind(arrived, progress.read()), batch)
-            _PROGRESS.add(progress, arrived.withColumnRenamed("at", "reached"), batch)
+            marks = arrived.withColumnsRenamed({"at": "reached", "msg_offset": "passed"})
+            _PROGRESS.add(progress, marks, batch)
 
-    return start_batches(topic.read_stream(spark), record, run)
+    return start_batches(topic.in_offset_order().read_stream(spark), record, run)
 
 
 def _behind(events: DataFrame, progress: DataFrame) -> DataFrame:
@@ -116,7 +118,9 @@ def _behind(events: DataFrame, progress: DataFrame) -> DataFrame:
     marked = with_running(
         events, ["msg_partition"], ["msg_offset"], _OFFSETS_PER_SLICE, batch_mark=earlier
     )
-    mark = F.greatest("batch_mark", "reached")
+    overtaken = F.raise_error("Messages arrived below offsets that were already judged")
+    inherited = F.when(F.col("msg_offset") < F.col("passed"), overtaken).otherwise(F.col("reached"))
+    mark = F.greatest("batch_mark", inherited)
     behind = mark - F.col("at")
     return (
         lookup(marked, progress, ["msg_partition"])
@@ -135,6 +139,5 @@ def stream_late_events(
 ) -> DataFrame:
     """Report the local topic's messages that arrived far behind their partition's progress."""
     work_dir = work_dir or scratch_folder(spark, "late-events")
-    topic = replace(local_topic(data_dir), whole_backlog=True)
-    start_late_events(spark, topic, work_dir, Run.once(work_dir)).awaitTermination()
+    start_late_events(spark, local_topic(data_dir), work_dir, Run.once(work_dir)).awaitTermination()
     return late_message_table(spark, work_dir).read()

@@ -3,17 +3,29 @@
 import logging
 import signal
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmart.session import cached
+
 log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "30 seconds"
 _POLL_SECONDS = 0.2
 
+# State on the executors' disks, of which a batch reads and saves only the keys that it touches.
+_KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -58,6 +70,35 @@ def start_batches(
     )
 
 
+def start_stateful(changes: DataFrame, handle: BatchHandler, run: Run) -> StreamingQuery:
+    """``start_batches`` for a stream with keyed state. Each batch holds the rows that changed.
+
+    The state is kept in RocksDB, unless the session has chosen otherwise.
+    """
+
+    def handle_saved(rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            # Spark saves a batch's state only if it is read, even when the sinks hold it already.
+            rows.count()
+            handle(rows, batch)
+
+    with _starting, _keyed_state(changes.sparkSession):
+        return start_batches(changes, handle_saved, run, "update")
+
+
+@contextmanager
+def _keyed_state(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they need not outlast that."""
+    unset = [name for name in _KEYED_STATE if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _KEYED_STATE[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def stop_after_batch(query: StreamingQuery) -> None:
     """Let the batch in progress finish its writes, then stop the stream."""
 

@@ -1,24 +1,28 @@
 """Live tables about single devices: sessions, recently viewed products and paths to the cart.
 
-An event may arrive however late, so these streams keep their state in tables rather than behind
-a watermark. Each batch is reduced first and then meets only the stored rows that it can change.
+An event may arrive however late, so none of these streams uses a watermark. Each batch is reduced
+first and then meets only the stored rows, or the keyed state, that it can change.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from clickmart.functions.times import MINUTE, SECOND, floor_to
 from clickmart.operators.events import decode_events, device_events, product_events
+from clickmart.operators.joins import tiled_join
 from clickmart.operators.pruning import around
-from clickmart.operators.ranking import top_per_group
 from clickmart.operators.sessions import SESSION, SESSION_GAP, number_sessions, session_pieces
 from clickmart.schemas import CART_ADD, POSITION, PRODUCT_VIEW, PURCHASE
 from clickmart.session import cached, scratch_folder
 from clickmart.sources.folders import AppendTable
 from clickmart.sources.topics import Topic, local_topic
 from clickmart.sources.upserts import UpsertTable
-from clickmart.streaming.runner import Run, start_batches
+from clickmart.streaming.runner import Run, start_batches, start_stateful
 
 LIVE_SESSION = {
     "device_id": "string",
@@ -121,24 +125,43 @@ def start_recently_viewed(
 ) -> StreamingQuery:
     """Keep the products that each device viewed last.
 
-    The list is all the state there is: a product that fell off can only return by a newer view.
+    The list is all the state there is: a product that fell off can only return by a newer view. It
+    is keyed state, so a batch costs only its own devices. Each task first cuts its views down to
+    such lists, which keeps a robot's traffic away from the one task that holds its state.
     """
-    table = recent_view_table(spark, folder)
-
-    def latest(views: DataFrame) -> DataFrame:
-        last = F.max("last_viewed").alias("last_viewed")
-        return views.groupBy("device_id", "product_id").agg(last)
 
-    def refresh(views: DataFrame, batch: str) -> None:
-        with cached(latest(views)) as arrived:
-            stored = table.read(matching=arrived.select("device_id").distinct())
-            known = latest(stored.drop("position").unionByName(arrived))
-            order = [F.desc("last_viewed"), "product_id"]
-            table.upsert(top_per_group(known, ["device_id"], order, size), batch)
+    def latest(views: pd.DataFrame) -> pd.DataFrame:
+        newest_first = views.sort_values(["at", "product_id"], ascending=[False, True])
+        distinct = newest_first.drop_duplicates(["device_id", "product_id"])
+        return distinct.groupby("device_id", sort=False).head(size)
+
+    def refreshed(
+        key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        listed = list(zip(*state.get, strict=True)) if state.exists else []
+        times = dict(listed)
+        for views in arrivals:
+            for product, at in zip(views["product_id"], views["at"].tolist(), strict=True):
+                times[product] = max(at, times.get(product, at))
+        newest = sorted(times.items(), key=lambda view: (-view[1], view[0]))[:size]
+        if newest != listed:
+            products, moments = map(list, zip(*newest, strict=True))
+            state.update((products, moments))
+            yield pd.DataFrame({"device_id": key, "products": [products], "times": [moments]})
 
     views = product_events(decode_events(topic.read_stream(spark), _FIELDS), PRODUCT_VIEW)
-    views = views.select("device_id", "product_id", F.col("event_time").alias("last_viewed"))
-    return start_batches(views, refresh, run)
+    views = views.select("device_id", "product_id", "at")
+    kept = "products array<string>, times array<bigint>"
+    changes = (
+        views.mapInPandas(lambda batches: map(latest, batches), views.schema)
+        .groupBy("device_id")
+        .applyInPandasWithState(refreshed, f"device_id string, {kept}", kept, "update", "NoTimeout")
+        .selectExpr("device_id", "times", "posexplode(products) AS (place, product_id)")
+        .withColumn("position", F.col("place") + 1)
+        .withColumn("last_viewed", F.expr("timestamp_micros(times[place])"))
+    )
+    table = recent_view_table(spark, folder)
+    return start_stateful(changes.select(*RECENT_VIEW), table.upsert, run)
 
 
 def stream_recently_viewed(
@@ -188,7 +211,7 @@ def _side(events: DataFrame, kind: str, name: str) -> DataFrame:
 
 
 def _pairs(carts_from: DataFrame, views_from: DataFrame) -> DataFrame:
-    """Join on the half hour too, so that a busy device and product is spread over many keys."""
+    """Join on the half hour too, and in tiles, so that no task makes all pairs of a busy device."""
     half_hour = floor_to(F.col("cart_at"), CART_REACH)
     carts = _side(carts_from, CART_ADD, "cart").withColumn(
         "half_hour", F.explode(F.array(half_hour - CART_REACH, half_hour))
@@ -198,7 +221,7 @@ def _pairs(carts_from: DataFrame, views_from: DataFrame) -> DataFrame:
     )
     delay = F.col("cart_at") - F.col("view_at")
     return (
-        carts.join(views, ["device_id", "product_id", "half_hour"])
+        tiled_join(carts, views, ["device_id", "product_id", "half_hour"])
         .where(delay.between(0, CART_REACH))
         .withColumn("seconds_between", delay / SECOND)
     )

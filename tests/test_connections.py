@@ -19,6 +19,7 @@ def test_a_plain_cluster_gets_no_login():
             "kafka.bootstrap.servers": "b:1",
             "subscribe": "views",
             "startingOffsets": "earliest",
+            "kafka.isolation.level": "read_committed",
             "failOnDataLoss": "false",
             "maxOffsetsPerTrigger": "500",
         }

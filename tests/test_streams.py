@@ -19,10 +19,11 @@ from clickmart.sources.folders import AppendTable
 from clickmart.sources.topics import FolderTopic, local_topic
 from clickmart.sources.upserts import UpsertTable
 from clickmart.statements import statement
-from clickmart.streaming.ingest import stream_dedup, validated_ingest
+from clickmart.streaming.ingest import event_table, start_dedup, stream_dedup, validated_ingest
+from clickmart.streaming.monitoring import late_message_table, start_late_events
 from clickmart.streaming.relay import reject_table, topic_relay
 from clickmart.streaming.runner import Run, start_batches, stop_after_batch
-from clickmart.streaming.visitors import stream_sessions
+from clickmart.streaming.visitors import start_recently_viewed, stream_sessions
 from tests.compare import assert_same_rows, records, run_sql, select
 from tests.folders import MINUTE, NEW_YEAR, arrow_table, event, message, read_rows
 
@@ -34,6 +35,7 @@ TOPIC_OF = {
     "validated_ingest": "source_messages",
     "star_stream_load": "view_messages",
     "stream_dedup": "view_messages",
+    "dedup_to_star": "view_messages",
     "topic_scan": "view_messages",
     "daily_aggregate_refresh": "view_messages",
     "stream_store_counts": "view_messages",
@@ -131,7 +133,8 @@ def interrupted(spark, awkward_dir, tmp_path_factory, run_with_crashes, start_al
 def test_batches_crashes_and_restarts_do_not_change_the_result(interrupted, awkward_dir, name):
     found, expected = interrupted[name].result(), run_sql(statement(name), awkward_dir)
     # Which copy of an event survives does depend on the batches, but not that exactly one does.
-    columns = ["original_id"] if name == "stream_dedup" else expected.column_names
+    identities = {"stream_dedup": ["original_id"], "dedup_to_star": ["view_id"]}
+    columns = identities.get(name, expected.column_names)
     assert_same_rows(found.select(columns), expected.select(columns))
 
 
@@ -144,6 +147,38 @@ def test_dedup_loses_nothing_to_a_wrong_clock(spark, empty_dir, tmp_path):
     assert sorted(row["msg_offset"] for row in records(kept)) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("start", [start_dedup, start_recently_viewed])
+def test_a_batch_touches_only_its_own_keys_of_the_state(spark, empty_dir, tmp_path, start):
+    folder = GrowingFolder(empty_dir, "view_messages", tmp_path)
+    sink = event_table(spark, f"{tmp_path}/events") if start is start_dedup else folder.work_dir
+    with pytest.MonkeyPatch.context() as patch:
+        # Between two merges of the result table, nothing stored may be read.
+        patch.setattr(UpsertTable, "fan_in", 16)
+        patch.setattr(AppendTable, "read", None)
+        for keys in (range(2000), range(2000, 2020)):
+            views = (event(f"d{n}", 0, _id=f"e{n}", product_id="p") for n in keys)
+            folder.receive([message(*sent) for sent in zip(keys, views, strict=True)])
+            query = start(spark, local_topic(folder.data_dir), sink, Run.once(folder.work_dir))
+            query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (2020, 20)
+    assert state.customMetrics["rocksdbGetCount"] < 200
+
+
+def test_late_events_do_not_depend_on_the_order_of_files(spark, awkward_dir, tmp_path):
+    folder = GrowingFolder(awkward_dir, "view_messages", tmp_path)
+    topic = FolderTopic(local_topic(folder.data_dir).path, max_files_per_batch=1)
+    for messages in reversed(arrivals(awkward_dir, "view_messages")):
+        folder.receive(messages)
+    start_late_events(spark, topic, folder.work_dir, Run.once(folder.work_dir)).awaitTermination()
+    expected = run_sql(statement("stream_late_events"), awkward_dir)
+    assert_same_rows(late_message_table(spark, folder.work_dir).read(), expected)
+    folder.receive([message(0, event("d", 0))])
+    query = start_late_events(spark, topic, folder.work_dir, Run.once(folder.work_dir))
+    with pytest.raises(StreamingQueryException, match="already judged"):
+        query.awaitTermination()
+
+
 def test_late_events_join_sessions_and_move_their_start(spark, empty_dir, tmp_path):
     folder = GrowingFolder(empty_dir, "view_messages", tmp_path)
 
