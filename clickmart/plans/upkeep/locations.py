@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.urls import ipv4_number
 from clickmart.operators.ranges import with_block
-from clickmart.session import scratch_folder
+from clickmart.session import materialize, scratch_folder
 from clickmart.sources.tables import read_table, write_table
 
 PLACE = ("location_id", "country", "city")
@@ -30,7 +30,7 @@ def fact_location_fill(
     work_dir = work_dir or scratch_folder(spark, "located")
     facts = read_table(spark, data_dir, "wh_fact_view")
     blocks = read_table(spark, data_dir, "ip_blocks")
-    located = locate_facts(facts, blocks)
+    located = materialize(locate_facts(facts, blocks), "located")
     stored = write_table(located.select(facts.columns), work_dir, "wh_fact_view", "date_id")
     write_table(location_rows(stored, blocks), work_dir, "wh_dim_location")
     return located.select("view_id", "ip_address", *PLACE)
