@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.payloads import encoding_fault
 from clickmart.functions.times import HOUR, MINUTE, SECOND, window_start
-from clickmart.operators.joins import lookup, union_all
-from clickmart.session import scratch_folder
+from clickmart.operators.joins import broadcast_if_small, lookup, union_all
+from clickmart.schemas import POSITION
+from clickmart.session import materialize, materialize_measured, scratch_folder
 from clickmart.sources.publishing import publish
 from clickmart.sources.tables import read_table
-from clickmart.sources.topics import FolderTopic, Topic
+from clickmart.sources.topics import FolderTopic, Topic, external_topic, local_topic
 
 SLOW_DELIVERY = 10 * MINUTE
 
@@ -71,20 +72,35 @@ def relay_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lost_payloads(source: DataFrame, local: DataFrame) -> DataFrame:
-    """One ``msg_value`` for each payload that the relay passed without ever delivering it.
+def lost_payloads(source: DataFrame, local: DataFrame, repaired: DataFrame) -> DataFrame:
+    """One ``msg_value`` for each payload that the relay passed, and that neither topic has.
 
-    Payloads sent after the local topic's newest message are not lost, only still to come.
+    The relay has passed each source partition up to its last message that arrived; later ones are
+    still to come. Only payloads that were sent once count for that, and no clock plays a part.
     """
-    progress = local.agg(F.max("msg_time")).scalar()
-    lost = deliveries(source, local).where(F.isnull("received_at") & (F.col("sent_at") < progress))
-    copies = lookup(_digested(source), lost, ["payload_sha256"], "left_semi")
-    return copies.select("msg_value").distinct()
+    sent = materialize(_digested(source).select("payload_sha256", *POSITION), "sent")
+    arrived = _digested(local).selectExpr("payload_sha256", "true AS arrived")
+    resent = _digested(repaired).selectExpr("payload_sha256", "false AS arrived")
+    fates = union_all([sent, arrived, resent]).groupBy("payload_sha256")
+    fates = fates.agg(F.count("msg_offset").alias("copies"), F.max("arrived").alias("arrived"))
+    traced = materialize(lookup(sent, fates, ["payload_sha256"]), "traced")
+    marks = traced.where("arrived AND copies = 1").groupBy("msg_partition")
+    marks = broadcast_if_small(marks.agg(F.max("msg_offset").alias("passed")), "progress")
+    lost = traced.join(marks, "msg_partition").where("arrived IS NULL AND msg_offset < passed")
+    firsts = lost.groupBy("payload_sha256").agg(F.min(F.struct(*POSITION)).alias("first"))
+    return source.join(firsts.select("first.*"), list(POSITION)).select("msg_value").distinct()
+
+
+def repair_relay(spark: SparkSession, source: Topic, local: Topic, target: Topic) -> None:
+    """Publish the lost payloads to ``target``, which may be the local topic. Safe to repeat."""
+    lost = lost_payloads(source.read(spark), local.read(spark), target.read(spark))
+    lost, found = materialize_measured(lost, "lost", payloads=F.count("*"))
+    if found["payloads"]:
+        publish(lost.withColumn("msg_key", F.lit(None).cast("binary")), target)
 
 
 def relay_repair(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Publish the payloads that the relay lost, once each, and return what the topic then holds."""
     topic = topic or FolderTopic(scratch_folder(spark, "topic"))
-    lost = lost_payloads(*_both_topics(spark, data_dir))
-    publish(lost.withColumn("msg_key", F.lit(None).cast("binary")), topic)
+    repair_relay(spark, external_topic(data_dir), local_topic(data_dir), topic)
     return topic.read(spark).selectExpr("CAST(msg_value AS string) AS payload")
