@@ -13,6 +13,9 @@ _FAMILY_BY_TOKEN = {
     "facebookexternalhit": "FacebookBot",
     "Mediapartners-Google": "Mediapartners-Google",
     "Google-InspectionTool": "Google-InspectionTool",
+    "GoogleOther": "GoogleOther",
+    "Google-Extended": "Google-Extended",
+    "FeedFetcher-Google": "FeedFetcher-Google",
     "BingPreview": "BingPreview",
     "Slurp": "Yahoo! Slurp",
     "Chrome-Lighthouse": "Lighthouse",
@@ -47,6 +50,13 @@ _FAMILY_BY_TOKEN = {
     "coc_coc_browser": "Coc Coc",
     "MQQBrowser": "QQ Browser Mobile",
     "QQBrowser": "QQ Browser",
+    "Maxthon": "Maxthon",
+    "MxBrowser": "Maxthon",
+    "Puffin": "Puffin",
+    "Konqueror": "Konqueror",
+    "BB10": "BlackBerry WebKit",
+    "PlayBook": "BlackBerry WebKit",
+    "BlackBerry": "BlackBerry",
     "Whale": "Whale",
     "Vivaldi": "Vivaldi",
     "Brave": "Brave",
@@ -58,7 +68,10 @@ _FAMILY_BY_TOKEN = {
     "PaleMoon": "Pale Moon",
     "Waterfox": "Waterfox",
     "Focus": "Firefox Focus",
-    # The major browsers and their editions.
+}
+
+# The major browsers and their editions, which other clients imitate. The first one present decides.
+_MAJOR_BY_TOKEN = {
     "EdgA": "Edge Mobile",
     "EdgiOS": "Edge Mobile",
     "Edg": "Edge",
@@ -95,11 +108,26 @@ _SEPARATORS = r"[\s/;,()\[\]]+"
 
 _ROBOT_WORDS = ("bot", "spider", "crawler", "scraper")
 
-# A robot's own name. Links in the agent are skipped, and so is the phone maker Cubot.
-_ROBOT = rf"(?i)(?:\A|[\s;(])(?!cubot)([\w.-]*?(?:{'|'.join(_ROBOT_WORDS)})(?![a-z])[\w-]*+)"
+_ROBOT_WORD = rf"(?i:{'|'.join(_ROBOT_WORDS)})(?![A-Za-z])[\w-]*+"
+
+# A robot's own name. It may have several words if it opens the agent or follows 'compatible;'.
+# Links in the agent are skipped, and so is the phone maker Cubot.
+_ROBOTS = (
+    rf"(?:\A\s*+|compatible; )((?:[A-Za-z][\w-]*+ ){{1,4}}{_ROBOT_WORD})",
+    rf"(?:\A|[\s;(])(?!(?i:cubot))([\w.-]*?{_ROBOT_WORD})",
+)
+
+# How clients without an entry above name themselves, with the words that hint at each.
+_SELF_NAMED = (
+    (("Preview", "Fetch"), r"(?:\A|[\s;(])([A-Z]\w*?(?:Preview|Fetch(?:er)?))[/;)]"),
+    (("Mini/",), r"[\s;(](Opera Mini|[A-Z]\w*?Mini)/"),
+    (("Browser/",), r"\s([A-Za-z]\w*?Browser)/"),
+    (("_android/",), r"\s([A-Za-z]++)_android/"),
+    (("TV",), r"[(\s]([A-Za-z]++-TV|SmartTV|HbbTV)\b"),
+)
 
 # Libraries and apps that imitate no browser start with their own name and version.
-_LEADING_PRODUCT = r"\A(?!Mozilla/)([A-Za-z][\w.-]*+)/v?\d"
+_LEADING_PRODUCT = r"\A\s*+(?!(?i:Mozilla)/)([A-Za-z][\w.-]*+)/v?\d"
 
 
 def _texts(values: Iterable[str]) -> Column:
@@ -118,16 +146,22 @@ def _captured(agent: Column, pattern: str) -> Column:
 def client_family(agent: Column) -> Column:
     """The client's precise family; 'Other' if it cannot be told and null for a null agent.
 
-    Robots and HTTP libraries are reported under the name they give, so new ones need no rule.
+    Robots, HTTP libraries and most rare browsers go by the name they give, and need no rule.
     """
-    token = F.get(F.array_intersect(_texts(_FAMILY_BY_TOKEN), F.split(agent, _SEPARATORS)), 0)
-    families = F.when(
-        mentions(agent, "Mobile", "Tablet"), _constant_map(_FAMILY_BY_TOKEN | _HANDHELD_EDITIONS)
-    ).otherwise(_constant_map(_FAMILY_BY_TOKEN))
+    tokens = F.split(agent, _SEPARATORS)
+
+    def listed(families: dict[str, str]) -> Column:
+        first = F.get(F.array_intersect(_texts(families), tokens), 0)
+        return F.try_element_at(_constant_map(families), first)
+
     spellings = (case(word) for word in _ROBOT_WORDS for case in (str.lower, str.title, str.upper))
+    is_handheld = mentions(agent, "Mobile", "Tablet")
     family = F.coalesce(
-        F.when(mentions(agent, *spellings), _captured(agent, _ROBOT)),
-        F.try_element_at(families, token),
+        F.when(mentions(agent, *spellings), F.coalesce(*(_captured(agent, p) for p in _ROBOTS))),
+        listed(_FAMILY_BY_TOKEN),
+        *(F.when(mentions(agent, *hints), _captured(agent, name)) for hints, name in _SELF_NAMED),
+        F.when(is_handheld, listed(_MAJOR_BY_TOKEN | _HANDHELD_EDITIONS)),
+        listed(_MAJOR_BY_TOKEN),
         _captured(agent, _LEADING_PRODUCT),
         F.lit(OTHER),
     )

@@ -146,6 +146,15 @@ STORE_CATALOG: Schema = {
     "host": "string",
 }
 
+CLIENT_REQUESTS: Schema = {"request_id": "bigint", "user_agent": "string"}
+
+AGENT_RULES: Schema = {
+    "rule_id": "bigint",
+    "pattern": "string",
+    "family": "string",
+    "ignore_case": "boolean",
+}
+
 IP_BLOCKS: Schema = {
     "block_id": "bigint",
     "first_ip": "bigint",
@@ -172,6 +181,8 @@ TABLES: Mapping[str, Schema] = {
     "product_catalog": PRODUCT_CATALOG,
     "store_catalog": STORE_CATALOG,
     "ip_blocks": IP_BLOCKS,
+    "client_requests": CLIENT_REQUESTS,
+    "agent_rules": AGENT_RULES,
     **{f"wh_{name}": with_long_keys(schema) for name, schema in STAR.items()},
 }
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from clickmart.functions import agents
 from clickmart.functions.clients import client_family
 from clickmart.plans.loading.events import browser_long_tail
+from clickmart.plans.reports.clients import request_families, unruled_clients
+from clickmart.schemas import TABLES
 from tests.columns import evaluate
 from tests.compare import assert_same_rows, select
 
@@ -72,6 +74,15 @@ def test_rare_clients_are_named_precisely(spark):
         WINDOWS.replace("Chrome", "HeadlessChrome"): "HeadlessChrome",
         f"{WINDOWS} ShelfSpider/2.0": "ShelfSpider",
         "Mozilla/5.0 (+https://bot.example/; compatible; PriceWatchBot/1.2)": "PriceWatchBot",
+        "Sogou web spider/4.0(+http://www.sogou.com/docs/help)": "Sogou web spider",
+        "Screaming Frog SEO Spider/19.0": "Screaming Frog SEO Spider",
+        "Mozilla/5.0 (compatible; Acme Web Crawler; +https://bot.example)": "Acme Web Crawler",
+        f"{PHONE} (compatible; GoogleOther)": "GoogleOther",
+        f"{PHONE} (compatible; ChatPreview)": "ChatPreview",
+        "Opera/9.80 (Android; Opera Mini/36.2.2254/119.132; U; id) Presto/2.12": "Opera Mini",
+        f"{WINDOWS} Maxthon/5.3.8": "Maxthon",
+        f"{PHONE} TernBrowser/4.2": "TernBrowser",
+        "Mozilla/5.0 (BB10; Touch) Version/10.0 Mobile Safari/537.10+": "BlackBerry WebKit",
         "python-requests/2.31": "python-requests",
         "unknown-client": "Other",
         "": "Other",
@@ -84,3 +95,34 @@ def test_long_tail_labels_every_event_that_has_an_agent(spark, data_dir):
     labelled = browser_long_tail(spark, data_dir).withColumn("browser", F.isnotnull("browser"))
     sql = "SELECT _id AS original_id, user_agent, user_agent IS NOT NULL AS browser FROM raw_events"
     assert_same_rows(labelled, select(sql, data_dir))
+
+
+def test_long_tail_gives_events_their_precise_family(spark, folder_of):
+    expected = {
+        f"{IN_APP} Instagram 312.0": "Instagram",
+        f"{PHONE} SamsungBrowser/23.0": "Samsung Internet",
+        "Screaming Frog SEO Spider/19.0": "Screaming Frog SEO Spider",
+        "curl/8.4.0": "curl",
+        IPHONE: "Mobile Safari",
+    }
+    data_dir = folder_of(raw_events=[{"user_agent": agent} for agent in expected])
+    assert dict(browser_long_tail(spark, data_dir).drop("original_id").collect()) == expected
+
+
+def test_the_first_matching_rule_names_a_request(spark, folder_of):
+    rules = [
+        (30, " (Chrome)/", None, False),
+        (10, "shelfbot(-[a-z]+)?/", "Shelf's bot$1", True),
+        (20, r"^\[é", "$1App", False),
+    ]
+    agents = [f"{WINDOWS} SHELFBOT/1", "shelfbot-news/2", WINDOWS, "[é]", "[É]", None, "curl/8"]
+    data_dir = folder_of(
+        agent_rules=[dict(zip(TABLES["agent_rules"], rule, strict=True)) for rule in rules],
+        client_requests=[{"request_id": n, "user_agent": agent} for n, agent in enumerate(agents)],
+    )
+    assert [row[1:] for row in sorted(request_families(spark, data_dir).collect())] == [
+        *((10, "Shelf's bot"), (10, "Shelf's bot-news"), (30, "Chrome"), (20, "App")),
+        *((None, "Other"), (None, None), (None, "Other")),
+    ]
+    unruled = sorted(unruled_clients(spark, data_dir).collect())
+    assert unruled == [("Other", 1, 1, "[É]"), ("curl", 1, 1, "curl/8")]
