@@ -6,12 +6,16 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
+import pyspark
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.jobs import all_jobs
 from clickmart.plans.loading.loads import load_archive
+from clickmart.plans.quality.delivery import repair_relay
+from clickmart.plans.upkeep import lifecycle
 from clickmart.session import build_session, tidy_scratch
 from clickmart.settings import DatabaseSettings, KafkaSettings, SettingsError
 from clickmart.sources.database import Database
@@ -19,7 +23,7 @@ from clickmart.sources.tables import read_table
 from clickmart.sources.topics import LOCAL_TOPIC, SOURCE_TOPIC, FolderTopic, KafkaTopic, Topic
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming import counts, ingest, monitoring, visitors
-from clickmart.streaming.loader import start_star_load
+from clickmart.streaming.loader import start_distinct_load, start_star_load
 from clickmart.streaming.relay import reject_table, start_relay
 from clickmart.streaming.runner import DEFAULT_INTERVAL, Run, run_until_stopped
 
@@ -27,6 +31,10 @@ _KAFKA = "kafka:"
 _POSTGRES = "postgres"
 _TOPIC_HELP = f"'{_KAFKA}NAME' or a Parquet folder (default: %(default)s)"
 
+# The Maven packages that a stock Spark lacks for a Kafka topic and for PostgreSQL.
+_KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+_POSTGRES_PACKAGE = "org.postgresql:postgresql:42.7.4"
+
 # The prefixes of the environment variables that describe the outside and the local cluster.
 _OUTSIDE, _LOCAL = "SRC_KAFKA", "KAFKA"
 
@@ -46,6 +54,27 @@ _JOINED_LIVE_TABLES = {
 }
 
 
+def _session(args: Namespace) -> SparkSession:
+    """A session with the connectors that the command needs, unless the user supplies jars."""
+    topics = (getattr(args, name, None) or "" for name in ("source", "local", "target"))
+    packages = [_KAFKA_PACKAGE] if any(topic.startswith(_KAFKA) for topic in topics) else []
+    if getattr(args, "warehouse", None) == _POSTGRES:
+        packages.append(_POSTGRES_PACKAGE)
+    if not packages or _has_own_jars():
+        return build_session(f"clickmart {args.command}")
+    return build_session(f"clickmart {args.command}", {"spark.jars.packages": ",".join(packages)})
+
+
+def _has_own_jars() -> bool:
+    """True under ``spark-submit``, or if its arguments or Spark's defaults name jars."""
+    folder = os.environ.get("SPARK_CONF_DIR") or f"{os.environ.get('SPARK_HOME', '')}/conf"
+    defaults = Path(folder, "spark-defaults.conf")
+    given = os.environ.get("PYSPARK_SUBMIT_ARGS", "").split()
+    given += defaults.read_text().splitlines() if defaults.is_file() else []
+    named = any(entry.startswith(("--packages", "--jars", "spark.jars")) for entry in given)
+    return named or "PYSPARK_GATEWAY_PORT" in os.environ
+
+
 def _topic(address: str, cluster: str, limit: int | None = None) -> Topic:
     if not address.startswith(_KAFKA):
         return FolderTopic(address, max_files_per_batch=limit)
@@ -67,7 +96,8 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _load(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
-    return start_star_load(spark, source, _warehouse(spark, args), run)
+    start = start_distinct_load if args.distinct else start_star_load
+    return start(spark, source, _warehouse(spark, args), run)
 
 
 def _ingest(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
@@ -92,7 +122,7 @@ def _live(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> Stre
 def _run_stream(args: Namespace) -> None:
     source = _topic(args.source, args.source_cluster, args.batch_limit)
     run = Run(args.checkpoint, None if args.once else args.interval)
-    run_until_stopped(args.start(build_session(f"clickmart {args.command}"), source, args, run))
+    run_until_stopped(args.start(_session(args), source, args, run))
 
 
 def _run_job(args: Namespace) -> None:
@@ -112,11 +142,40 @@ def _run_job(args: Namespace) -> None:
 
 
 def _backfill(args: Namespace) -> None:
-    spark = build_session("clickmart backfill")
+    spark = _session(args)
     events = read_table(spark, args.data_dir, "raw_events")
     load_archive(events, _warehouse(spark, args), args.batch)
 
 
+def _run_upkeep(args: Namespace) -> None:
+    spark = _session(args)
+    with tidy_scratch(spark):
+        args.upkeep(spark, args)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    local, target = (_topic(address, _LOCAL) for address in (args.local, args.target or args.local))
+    repair_relay(spark, _topic(args.source, _OUTSIDE), local, target)
+
+
+def _stored(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse.in_folder(spark, args.folder, long_keys=args.long_keys)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    lifecycle.compact_files(_stored(spark, args))
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    history, day = lifecycle.history_table(spark, args.folder), int(f"{args.before:%Y%m%d}")
+    lifecycle.expire_facts(_stored(spark, args), history, day)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    devices = lifecycle.withdrawn_devices(_topic(args.source, _LOCAL).read(spark))
+    lifecycle.erase_devices(_stored(spark, args), devices)
+
+
 def _list_jobs(_: Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
@@ -145,6 +204,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--rejects", required=True, help="folder for messages that are not text")
 
     load = stream("load", _load, _LOCAL, "load the local topic into the star schema")
+    load.add_argument("--distinct", action="store_true", help="load a redelivered event once")
     backfill = commands.add_parser("backfill", help="load an event archive into the star schema")
     backfill.set_defaults(action=_backfill)
     backfill.add_argument("data_dir")
@@ -166,6 +226,25 @@ def _parser() -> ArgumentParser:
     command.add_argument("--folder", required=True, help="where the table is kept")
     command.add_argument("--data-dir", help="data folder with the catalog and the warehouse")
 
+    def upkeep(name: str, action, purpose: str, on_folder: bool = True) -> ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(action=_run_upkeep, upkeep=action)
+        if on_folder:
+            command.add_argument("folder", help="the Parquet warehouse, with its loader stopped")
+            command.add_argument("--long-keys", action="store_true", help="its keys are 64-bit")
+        return command
+
+    command = upkeep("repair", _repair, "publish what the relay lost", on_folder=False)
+    command.add_argument("--source", default=default_topics[_OUTSIDE], help=_TOPIC_HELP)
+    command.add_argument("--local", default=default_topics[_LOCAL], help=_TOPIC_HELP)
+    command.add_argument("--target", help="where to publish (default: the local topic)")
+
+    upkeep("compact", _compact, "merge the warehouse's small files")
+    command = upkeep("expire", _expire, "replace old facts by their daily counts")
+    command.add_argument("--before", required=True, type=date.fromisoformat, help="first day kept")
+    command = upkeep("erase", _erase, "erase the devices that refuse consent")
+    command.add_argument("--source", default=default_topics[_LOCAL], help=_TOPIC_HELP)
+
     command = commands.add_parser("run", help="run one job over a data folder")
     command.set_defaults(action=_run_job)
     command.add_argument("job")

@@ -1,13 +1,17 @@
 """The command line, run on folder topics."""
 
+import re
+
 import pytest
 
 from clickmart import cli
 from clickmart.jobs import all_jobs
+from clickmart.sources.topics import FolderTopic
 from clickmart.sources.warehouse import Warehouse
 from clickmart.statements import statement
 from clickmart.streaming.counts import category_count_table
 from tests.compare import assert_same_rows, run_sql
+from tests.folders import DAY, event, message
 
 
 @pytest.fixture
@@ -70,3 +74,45 @@ def test_every_job_is_listed_with_its_purpose(clickmart, capsys):
     clickmart("jobs")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == all_jobs().keys()
+
+
+def test_a_repair_sends_what_was_passed_once_and_trusts_no_clock(spark, clickmart, folder_of):
+    sent = [(0, b"lost"), (1, b"arrived"), (2, b"twice"), (3, b"under way"), (4, b"twice")]
+    source = [*(message(*one) for one in sent), message(0, b"slow partition", partition=1)]
+    local = [message(0, b"arrived"), message(10**9, b"twice")]
+    data_dir = folder_of(source_messages=source, view_messages=local)
+    for _ in range(2):
+        clickmart(
+            f"repair --source {data_dir}/source_messages.parquet"
+            f" --local {data_dir}/view_messages.parquet --target {data_dir}/target"
+        )
+    resent = FolderTopic(f"{data_dir}/target").read(spark).collect()
+    assert [row.msg_value for row in resent] == [b"lost"]
+
+
+def test_distinct_load_and_upkeep(spark, clickmart, folder_of, tmp_path):
+    events = [event("1", 0, _id="a"), *[event("2", DAY, _id="b", consent=False)] * 2]
+    data_dir = folder_of(view_messages=[message(*sent) for sent in enumerate(events)])
+    source = f"--source {data_dir}/view_messages.parquet"
+    clickmart(f"load --once --distinct {source} --warehouse {tmp_path} --checkpoint {tmp_path}/c")
+    clickmart(f"compact {tmp_path}")
+    clickmart(f"expire {tmp_path} --before 2024-01-02")
+    clickmart(f"erase {tmp_path} {source}")
+    facts = Warehouse.in_folder(spark, str(tmp_path)).read("fact_view")
+    assert facts.select("date_id", "device_id").collect() == [(20240102, 42)]
+
+
+@pytest.mark.parametrize(
+    ("options", "submitted", "connectors"),
+    [
+        ("", "", ["spark-sql-kafka-0-10_2.13", "postgresql"]),
+        ("--source folder", "", ["postgresql"]),
+        ("--source folder --warehouse folder", "", []),
+        ("", "--jars own.jar pyspark-shell", []),
+    ],
+)
+def test_connectors_are_added_only_where_needed(monkeypatch, options, submitted, connectors):
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", submitted)
+    monkeypatch.setattr(cli, "build_session", lambda _name, settings=None: settings or {})
+    settings = cli._session(cli._parser().parse_args(f"load --checkpoint c {options}".split()))
+    assert re.findall(r":([^:,]+):", settings.get("spark.jars.packages", "")) == connectors
