@@ -33,10 +33,12 @@ def has_time(millis: Column) -> Column:
 def epoch_micros(millis: Column) -> Column:
     """Epoch milliseconds as microseconds; null for NaN and outside the years 1 to 9999.
 
-    The whole part is scaled as an integer, since a double cannot hold every microsecond.
+    The whole part is scaled as an integer, since a double cannot hold every microsecond. The
+    fraction is rounded, but never up into the next millisecond, which may be in another day.
     """
     whole = F.floor(millis)
-    return F.when(has_time(millis), whole * 1000 + F.rint((millis - whole) * 1000).cast("long"))
+    fraction = F.least(F.rint((millis - whole) * 1000).cast("long"), F.lit(999))
+    return F.when(has_time(millis), whole * 1000 + fraction)
 
 
 def event_time(millis: Column) -> Column:

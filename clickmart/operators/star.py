@@ -7,7 +7,7 @@ before the shuffle.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions import keys, times
@@ -115,6 +115,29 @@ def star_tables(keyed: DataFrame) -> dict[str, DataFrame]:
     return {**members, "dim_date": date_rows(keyed), FACT_TABLE: fact_rows(keyed)}
 
 
+def all_members(keyed: DataFrame) -> DataFrame:
+    """The members of all five dimensions from one pass over the events.
+
+    Each has its ``dimension``, ``key_value``, number of ``facts`` and ``earliest`` event.
+    """
+    owners = {name: owner for owner, names in MEMBER_ATTRIBUTES.items() for name in names}
+    own = (F.when(F.col("dimension") == owners[name], F.col(name)).alias(name) for name in owners)
+    event = F.struct(*nulls_last("event_time"), *own, "event_time")
+    columns = [F.col(key).alias(dimension) for dimension, key in DIMENSION_KEYS.items()]
+    return (
+        keyed.unpivot(["event_time", *owners], columns, "dimension", "key_value")
+        .groupBy("dimension", "key_value")
+        .agg(F.count("*").alias("facts"), F.min(event).alias("earliest"))
+    )
+
+
+def dimension_of(members: DataFrame, dimension: str) -> DataFrame:
+    """One dimension, with all its columns, out of ``all_members``."""
+    own = members.where(F.col("dimension") == dimension)
+    events = own.select(F.col("key_value").alias(DIMENSION_KEYS[dimension]), "earliest.*")
+    return as_star_table(with_calendar(events), dimension)
+
+
 def key_usage(facts: DataFrame, dimensions: Sequence[str] = tuple(DIMENSION_KEYS)) -> DataFrame:
     """Count ``facts`` per ``dimension`` and ``key_value``, for all dimensions in one pass."""
     columns = [F.col(DIMENSION_KEYS[dimension]).alias(dimension) for dimension in dimensions]
@@ -133,11 +156,17 @@ def dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each star table: its rows, its distinct keys (null is one) and the sum of its keys.
+def key_sum(key: Column, times: Column | int = 1) -> Column:
+    """The sum of the non-null keys, each taken some ``times``; 0 if there are none.
 
-    The sum is null if it exceeds 64 bits, as it can for the keys of ten billion facts.
+    A sum beyond 64 bits, as the keys of ten billion facts can give, is an error in every session.
     """
+    total = F.zeroifnull(F.sum(key * F.lit(times).cast("decimal(17)")))
+    return F.coalesce(total.try_cast("long"), F.raise_error("The sum of the keys exceeds 64 bits"))
+
+
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each star table: its rows, its distinct keys (null is one) and the sum of its keys."""
     stored = (
         rows.selectExpr(f"'{name}' AS table_name", f"bigint({STAR_KEYS[name]}) AS key", "1 AS n")
         for name, rows in tables.items()
@@ -145,7 +174,6 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     # One row that counts for nothing keeps an empty table in the report.
     names = tables[FACT_TABLE].sparkSession.range(1, numPartitions=1)
     names = names.select(F.explode(F.lit(list(tables))).alias("table_name"))
-    key_sum = F.sum(F.col("key") * F.col("n").cast("decimal(17)"))
     return (
         union_all([*stored, names])
         .groupBy("table_name", "key")
@@ -154,7 +182,7 @@ def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
         .agg(
             F.zeroifnull(F.sum("n")).alias("row_count"),
             F.count("n").alias("distinct_keys"),
-            F.zeroifnull(key_sum).try_cast("long").alias("key_sum"),
+            key_sum(F.col("key"), F.col("n")).alias("key_sum"),
         )
     )
 

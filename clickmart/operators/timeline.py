@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickmart.functions.times import HOUR
+from clickmart.session import reusable
 
 _SLICE = "_slice"
 
@@ -82,7 +83,9 @@ def with_running(
 
     Each slice is first reduced to one row. A window over those few rows finds what every slice
     inherits, and that enters the slice as an extra row without a position, which sorts first.
+    Both steps read ``rows``, so they are stored first instead of being computed twice.
     """
+    rows = reusable(rows, "timeline")
     position = order[0]
     groups = [*keys, _SLICE]
     values = {name: running.value for name, running in columns.items()}

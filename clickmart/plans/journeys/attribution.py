@@ -10,7 +10,7 @@ from clickmart.operators.joins import lookup
 from clickmart.operators.markov import BUY, LEAVE, START, removal_effects
 from clickmart.operators.timeline import Running, with_running
 from clickmart.schemas import PURCHASE
-from clickmart.session import materialize
+from clickmart.session import materialize, materialize_measured
 from clickmart.sources.tables import read_table
 
 _IS_TOUCH = "trim(utm_source) != ''"
@@ -30,13 +30,13 @@ def last_touch(events: DataFrame, lookback: int = 7 * DAY) -> DataFrame:
         )
     )
     credited = F.when(F.col("at") - F.col("touch.at") <= lookback, F.col("touch"))
-    all_purchases = events.where(_IS_PURCHASE).agg(F.count("*")).scalar()
+    moments, found = materialize_measured(moments, "moments", purchases=F.sum("purchases"))
     return (
         with_running(moments, ["device_id"], touch=Running(F.max, F.col("touch")))
         .where("purchases > 0")
         .groupBy(*(credited[tag].alias(tag) for tag in ("utm_source", "utm_medium")))
         .agg(F.sum("purchases").alias("purchases"), F.count_distinct("device_id").alias("devices"))
-        .withColumn("share", F.col("purchases") / all_purchases)
+        .withColumn("share", F.try_divide("purchases", F.lit(found["purchases"] or 0)))
     )
 
 

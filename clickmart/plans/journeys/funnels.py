@@ -1,5 +1,7 @@
 """How a device's interest in a product proceeds from view to cart to purchase."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from clickmart.operators.events import product_events
 from clickmart.operators.joins import lookup
 from clickmart.operators.timeline import Running, with_neighbours, with_running
 from clickmart.schemas import CART_ADD, PRODUCT_VIEW, PURCHASE
+from clickmart.session import materialize
 from clickmart.sources.tables import read_table
 
 INTEREST = ["device_id", "product_id"]
@@ -18,41 +21,28 @@ def _is(kind: str) -> Column:
     return F.col("collection") == kind
 
 
-def _next_step(events: DataFrame, reached: DataFrame, kind: str) -> DataFrame:
-    """The interests that go on to an event of this kind, with the time of the earliest one."""
-    candidates = product_events(events, kind).select(*INTEREST, "at").distinct()
-    return (
-        lookup(candidates, reached, INTEREST, "inner")
-        .where("at >= reached_at")
-        .groupBy(*INTEREST, "viewed_at")
-        .agg(F.min("at").alias("reached_at"))
-    )
-
-
 def funnel(events: DataFrame) -> DataFrame:
     """Per product, the devices that view it, then add it to the cart, then buy it.
 
     Each step is a minimum over the events that follow the step before, so nothing is sorted.
     """
-    first_view = F.min("at")
-    viewed = (
-        product_events(events, PRODUCT_VIEW)
-        .groupBy(INTEREST)
-        .agg(first_view.alias("viewed_at"), first_view.alias("reached_at"))
-    )
-    carted = _next_step(events, viewed, CART_ADD)
-    purchased = _next_step(events, carted, PURCHASE)
-    steps = (
-        viewed.selectExpr("product_id", "1 AS step", "NULL AS took")
-        .union(carted.selectExpr("product_id", "2", "NULL"))
-        .union(purchased.selectExpr("product_id", "3", "reached_at - viewed_at"))
+    steps = {"viewed": PRODUCT_VIEW, "carted": CART_ADD, "purchased": PURCHASE}
+    # Of an interest's views only the first matters, and they are by far the most events.
+    moments = materialize(
+        product_events(events, *steps.values())
+        .groupBy(*INTEREST, "collection", F.when(~_is(PRODUCT_VIEW), F.col("at")).alias("own"))
+        .agg(F.min("at").alias("at"))
+        .drop("own"),
+        "funnel",
     )
-    step = F.col("step")
-    return steps.groupBy("product_id").agg(
-        F.count_if(step == 1).alias("viewed"),
-        F.count_if(step == 2).alias("carted"),
-        F.count_if(step == 3).alias("purchased"),
-        (F.avg("took") / SECOND).alias("mean_seconds_to_purchase"),
+    reached = moments.where(_is(PRODUCT_VIEW)).selectExpr(*INTEREST, "at AS viewed")
+    for before, step in pairwise(steps):
+        following = lookup(moments.where(_is(steps[step])), reached, INTEREST, "inner")
+        firsts = following.where(f"at >= {before}").groupBy(INTEREST).agg(F.min("at").alias(step))
+        reached = reached.join(firsts, INTEREST, "left")
+    return reached.groupBy("product_id").agg(
+        *(F.count(step).alias(step) for step in steps),
+        (F.avg(F.col("purchased") - F.col("viewed")) / SECOND).alias("mean_seconds_to_purchase"),
     )
 
 

@@ -1,13 +1,12 @@
-"""The six star tables of the event archive, computed without storing them."""
+"""The six star tables of the event archive, each computed on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmart.operators import star
 from clickmart.operators.events import curate_events
-from clickmart.operators.joins import lookup
-from clickmart.schemas import FACT_TABLE
-from clickmart.sources.tables import read_table
+from clickmart.schemas import DIMENSION_KEYS
+from clickmart.session import materialize
+from clickmart.sources.tables import read_table, write_table
 
 
 def _keyed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +43,14 @@ def dim_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.member_rows(_keyed_archive(spark, data_dir), "dim_device")
 
 
-def star_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the archive into its dimensions and count the facts of every dimension row."""
-    tables = star.star_tables(_keyed_archive(spark, data_dir))
-    usage = star.key_usage(tables[FACT_TABLE])
-    covered = lookup(star.dimension_keys(tables), usage, ["dimension", "key_value"])
-    return covered.withColumn("facts", F.coalesce("facts", F.lit(0)))
+def star_decompose(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Split the archive into its dimensions and count the facts of every dimension row.
+
+    The archive is read once. Given a ``work_dir``, the five dimensions are also stored there.
+    """
+    members = star.all_members(_keyed_archive(spark, data_dir))
+    if work_dir:
+        members = materialize(members, "members")
+        for dimension in DIMENSION_KEYS:
+            write_table(star.dimension_of(members, dimension), work_dir, f"wh_{dimension}")
+    return members.drop("earliest")

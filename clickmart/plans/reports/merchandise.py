@@ -14,6 +14,7 @@ from clickmart.operators.joins import union_all
 from clickmart.operators.ranking import top_per_group, with_share
 from clickmart.operators.timeline import Running, with_running
 from clickmart.schemas import PURCHASE, SEARCH
+from clickmart.session import materialize
 from clickmart.sources.tables import read_table
 
 
@@ -23,9 +24,11 @@ def top_products(facts: DataFrame, size: int = 10) -> DataFrame:
     counts = views.groupBy("date_id", "product_id").agg(
         F.count("*").alias("views"), F.count_distinct("device_id").alias("devices")
     )
+    counts = materialize(counts, "daily-products")
     leaders = top_per_group(counts, ["date_id"], [F.desc("views"), "product_id"], size)
-    return leaders.join(views.groupBy("date_id").count(), "date_id").selectExpr(
-        "date_id", "position", "product_id", "views", "devices", "views / count AS share"
+    totals = counts.groupBy("date_id").agg(F.sum("views").alias("total"))
+    return leaders.join(totals, "date_id").selectExpr(
+        "date_id", "position", "product_id", "views", "devices", "views / total AS share"
     )
 
 

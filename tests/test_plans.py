@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from clickmart.jobs import all_jobs
 from clickmart.operators.events import decode_events, product_events
-from clickmart.operators.joins import broadcast_if_small, lookup, salted_lookup
+from clickmart.operators.joins import broadcast_if_small, lookup, salted_lookup, tiled_join
+from clickmart.operators.pruning import around
 from clickmart.sources.tables import read_table
+from clickmart.sources.upserts import UpsertTable
 from tests.columns import settings
 
 JOBS = all_jobs()
@@ -39,6 +41,41 @@ def test_facts_are_located_without_being_shuffled(spark, sample_dir):
     assert "Exchange hashpartitioning" not in plan(JOBS["fact_location_fill"](spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("star_decompose", 1),
+        ("fact_location_fill", 0),
+        ("device_sessions", 0),
+        ("cart_abandonment", 0),
+        ("category_revenue_daily", 0),
+        ("page_entry_exit", 0),
+        ("purchase_funnel", 0),
+        ("last_touch_attribution", 0),
+        ("top_products_daily", 0),
+    ],
+)
+def test_a_result_does_not_scan_again_what_its_job_has_read(spark, sample_dir, name, scans):
+    assert plan(JOBS[name](spark, sample_dir)).count(f"{sample_dir}/") == scans
+
+
+def test_time_filters_reach_the_scan_whatever_the_encoding_of_timestamps(spark, tmp_path):
+    rows = spark.range(3).selectExpr("timestamp_seconds(id * 1000000) AS seen")
+    table = UpsertTable(spark, str(tmp_path), {"seen": "timestamp"}, ["seen"])
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        table.upsert(rows, "first")
+    nearby = table.read(where=around(rows.limit(1), "seen"))
+    assert nearby.count() == 1 and "LessThan(_seen_micros," in plan(nearby)
+
+
+def test_a_tiled_join_spreads_the_pairs_of_a_hot_key(spark):
+    left = spark.range(600).selectExpr("IF(id < 500, 0, id) AS key", "id AS x")
+    right = spark.range(550).selectExpr("IF(id < 400, 0, id) AS key", "id AS y")
+    pairs = tiled_join(left, right, ["key"], 50).withColumn("task", F.spark_partition_id())
+    sizes = [size for _, size in pairs.groupBy("task").agg(F.count_distinct("x", "y")).collect()]
+    assert sum(sizes) == pairs.count() == 500 * 400 + 50 and max(sizes) < sum(sizes) / 4
+
+
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     events = decode_events(read_table(spark, sample_dir, "view_messages"))
     assert plan(product_events(events, "cart_add")).count("from_json(StructField(_id") == 1

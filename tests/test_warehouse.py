@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.operators.events import curate_events
-from clickmart.operators.star import key_events, star_tables
+from clickmart.operators.star import key_events, key_sum, star_tables
 from clickmart.plans.loading.keys import wide_keys
 from clickmart.plans.loading.loads import star_backfill, star_merge_load
+from clickmart.plans.loading.star import star_decompose
 from clickmart.plans.quality.audits import star_integrity_audit
 from clickmart.plans.reports.stores import store_hourly_views
 from clickmart.plans.upkeep import changes, copies, dimensions, locations
@@ -20,7 +21,7 @@ from clickmart.schemas import DIMENSION_KEYS, EVENT, FACT_TABLE, STAR
 from clickmart.sources.database import Database, embedded_database
 from clickmart.sources.tables import read_table
 from clickmart.sources.warehouse import Warehouse
-from tests.columns import table_of
+from tests.columns import settings, table_of
 from tests.compare import assert_same_rows, records, select
 from tests.folders import DAY, event
 
@@ -97,6 +98,36 @@ def test_a_rerun_changes_nothing(spark, awkward_dir, tmp_path, job):
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), first)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(store_hourly_views, "store_hours"), (changes.dim_user_upsert, "wh_dim_user")],
+)
+def test_a_replaced_table_is_plain_parquet_after_two_runs(spark, awkward_dir, tmp_path, job, table):
+    job(spark, awkward_dir, str(tmp_path))
+    returned = job(spark, awkward_dir, str(tmp_path)).drop("previous_email", "action")
+    assert [entry.name for entry in tmp_path.iterdir()] == [f"{table}.parquet"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}.parquet"), returned)
+
+
+def test_one_pass_delivers_the_dimensions_that_a_load_stores(spark, awkward_dir, tmp_path):
+    star_decompose(spark, awkward_dir, str(tmp_path))
+    tables = star_tables(key_events(curate_events(read_table(spark, awkward_dir, "raw_events"))))
+    for name in DIMENSION_KEYS:
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/wh_{name}.parquet"), tables[name])
+
+
+def test_the_last_instant_of_a_day_stays_in_it(spark):
+    keyed = key_events(curated(spark, [{"time_stamp": 1704067199999.9998}]))
+    fact = star_tables(keyed)[FACT_TABLE].first()
+    assert (fact.time_stamp, fact.date_id) == (1704067199000, 20231231)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_key_sum_beyond_64_bits_is_an_error(spark, ansi):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="64 bit"):
+        spark.range(2).agg(key_sum(F.lit(2**62))).collect()
+
+
 def test_a_loaded_folder_is_a_sound_warehouse_for_the_reports(spark, awkward_dir, tmp_path):
     star_backfill(spark, awkward_dir, str(tmp_path))
     for audit in records(star_integrity_audit(spark, str(tmp_path))):
