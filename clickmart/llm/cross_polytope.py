@@ -39,13 +39,14 @@ class CrossPolytopeHash:
 
     def cells(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
         """Per vector and table, its ``probes`` most promising cells, beginning with its own."""
-        found = np.empty((len(vectors), self.tables, min(probes, self.buckets)), np.int64)
-        for rows in chunks(len(vectors), max(1, _SCORES_AT_ONCE // (probes * self._padded * 2))):
-            columns = np.zeros((self._padded, len(rows)), np.float32)
-            columns[: self.dimension] = unit_rows(vectors[rows]).T
-            for table in range(self.tables):
-                found[rows, table] = self._probe(columns, table, probes)
-        return found
+        columns = np.zeros((self._padded, len(vectors)), np.float32)
+        columns[: self.dimension] = unit_rows(vectors).T
+        return np.stack([self._probe(columns, table, probes) for table in range(self.tables)], 1)
+
+    def in_turns(self, vectors: np.ndarray, probes: int) -> Iterator[np.ndarray]:
+        """``cells`` for a few vectors at a time, so that many probes take no more memory."""
+        at_once = max(1, _SCORES_AT_ONCE // (probes * self._padded * 2))
+        return (self.cells(vectors[rows], probes) for rows in chunks(len(vectors), at_once))
 
     def _probe(self, columns: np.ndarray, table: int, probes: int) -> np.ndarray:
         """A bucket is the more promising the further the vector reaches along all its axes."""

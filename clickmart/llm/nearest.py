@@ -8,6 +8,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -101,10 +102,10 @@ class _Index:
         queries = as_matrix(sample["embedding"], self.hasher.dimension)
         probes = 1
         while True:
-            probed = enumerate(self.hasher.cells(queries, probes))
-            reached = sum(np.isin(homes[asker == n], cells).any(axis=1).sum() for n, cells in probed)
+            probed = enumerate(chain.from_iterable(self.hasher.in_turns(queries, probes)))
+            reached = sum(np.isin(homes[asker == n], own).any(axis=1).sum() for n, own in probed)
             if reached >= min(target_recall, 1) * len(truth):
-                _log.info("%d probes reach %d of %d audited neighbours", probes, reached, len(truth))
+                _log.info("%d probes reach %d of %d true neighbours", probes, reached, len(truth))
                 return probes
             probes = math.ceil(probes * 1.2)
 
@@ -148,7 +149,8 @@ class _Index:
         def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first in range(0, len(batch), step):
-                    yield from _best_hits(sample, batch.slice(first, step), k, dimension).to_batches()
+                    tile = batch.slice(first, step)
+                    yield from _best_hits(sample, tile, k, dimension).to_batches()
 
         truth = _ranked(self.rows.drop("cells").mapInArrow(scanned, _HITS), k)
         return self.rows.join(F.broadcast(truth), "vec_id").select("query_id", "cells").toArrow()
@@ -164,9 +166,11 @@ def _with_cells(rows: DataFrame, hasher: CrossPolytopeHash, probes: range) -> Da
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = hasher.cells(as_matrix(batch["embedding"], hasher.dimension), probes.stop)
-            chosen = cells[:, :, probes.start :].reshape(len(batch), -1)
-            yield batch.append_column("cells", as_lists(chosen))
+            vectors = as_matrix(batch["embedding"], hasher.dimension)
+            for cells in hasher.in_turns(vectors, probes.stop):
+                chosen = cells[:, :, probes.start :].reshape(len(cells), -1)
+                yield batch[: len(cells)].append_column("cells", as_lists(chosen))
+                batch = batch[len(cells) :]
 
     schema = StructType(list(rows.schema)).add("cells", ArrayType(LongType()))
     return materialize(rows.mapInArrow(hashed, schema), "cells")
