@@ -101,7 +101,8 @@ def _graphs(originals: DataFrame, search: Search) -> DataFrame:
 
     Links and clumps refer to nodes by their position in the shard, which is ordered by ``lot``.
     """
-    counts = originals.groupBy("label").agg(F.ceil(F.count("*") / search.shard_rows).alias("shards"))
+    shards = F.ceil(F.count("*") / search.shard_rows).alias("shards")
+    counts = originals.groupBy("label").agg(shards)
     lot = F.xxhash64(F.lit(search.seed), "original")
     nodes = lookup(originals, broadcast_if_small(counts, "shard-counts"), ["label"]).withColumns(
         {"lot": lot, "shard": F.pmod(lot, "shards")}
@@ -141,7 +142,7 @@ class _Shard:
         self._graph, self._search = SmallWorld(self.units.astype(np.float32), layers), search
 
     def nominations(self, asking: "_Shard") -> np.ndarray:
-        """Pairs of a clump of ``asking`` and a clump of this shard that one of its nodes reaches."""
+        """Each clump of ``asking``, paired with the clumps here that any of its nodes reaches."""
         queries, clumps = self._reached(asking.units, self._audited_beam(asking.units)).T
         return np.column_stack([asking.clumps[queries], clumps])
 

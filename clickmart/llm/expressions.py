@@ -23,7 +23,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
     def doubled(totals: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(
-            totals, lambda x, i: F.when(i >= reach, combine(F.get(totals, i - reach), x)).otherwise(x)
+            totals,
+            lambda x, i: F.when(i >= reach, combine(F.get(totals, i - reach), x)).otherwise(x),
         )
 
     def scanned(items: Column) -> Column:

@@ -81,7 +81,7 @@ class SmallWorld:
         return nodes, cosines
 
     def _insert(self, new: np.ndarray, degree: int, beam: int) -> None:
-        """Link a batch to the graph. Its members cannot find each other there, so they are added."""
+        """Link a batch to the graph, and to its own members, which no search can find yet."""
         queries = self.vectors[new]
         among = queries @ queries.T
         np.fill_diagonal(among, -np.inf)
@@ -124,4 +124,5 @@ class SmallWorld:
         is_spare = candidates == NONE
         for n in range(candidates.shape[1] - 1):
             is_spare[:, n + 1 :] |= shadows[:, n, n + 1 :] & ~is_spare[:, n, None]
-        return np.take_along_axis(candidates, np.argsort(is_spare, kind="stable")[:, :count], axis=1)
+        chosen = np.argsort(is_spare, kind="stable")[:, :count]
+        return np.take_along_axis(candidates, chosen, axis=1)

@@ -130,8 +130,9 @@ def _routes(originals: DataFrame, block_documents: int) -> DataFrame:
     family shares one block. A family that is too large for a block is hashed into several.
     """
     entries = originals.select("original", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("original").alias("leader"), F.count("*").alias("n"))
-    shared = lookup(entries, buckets.where("n > 1").drop("n"), ["bucket"], "inner")
+    summary = F.min("original").alias("leader"), F.count("*").alias("members")
+    buckets = entries.groupBy("bucket").agg(*summary).where("members > 1")
+    shared = lookup(entries, buckets, ["bucket"], "inner")
     candidates = materialize(
         shared.groupBy("original")
         .agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))

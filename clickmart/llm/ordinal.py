@@ -50,7 +50,8 @@ def ordinal_loss(
     width = -np.expm1(edges[grades] - edges[grades + 1])
     loss = np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(width)
     by_below, by_above = sigmoid(below) + (1 / width - 1), -sigmoid(-above) - (1 / width - 1)
-    by_edge = np.bincount(grades, by_below, len(edges)) + np.bincount(grades + 1, by_above, len(edges))
+    by_edge = np.bincount(grades, by_below, len(edges))
+    by_edge += np.bincount(grades + 1, by_above, len(edges))
     return loss.sum(), -(by_below + by_above), by_edge[1:-1]
 
 

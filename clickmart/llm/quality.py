@@ -151,7 +151,8 @@ def _shape_hashes(words: pa.StringArray) -> np.ndarray:
     if not len(words):
         return np.zeros(0, np.uint64)
     _, offsets, content = words.buffers()
-    offsets, data = np.frombuffer(offsets, np.int32, len(words) + 1), np.frombuffer(content, np.uint8)
+    offsets = np.frombuffer(offsets, np.int32, len(words) + 1)
+    data = np.frombuffer(content, np.uint8)
     first, last = offsets[:-1], offsets[1:] - 1
     shape = np.zeros(len(words), np.uint64)
     for place in (first, first + 1, last - 1, last):

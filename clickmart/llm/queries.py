@@ -112,9 +112,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(encoded).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(encoded).alias("text_crc32"),
     )
-    return assign_shards(manifest, SHARDS).selectExpr(
-        *manifest.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "row_number"
-    )
+    places = ("'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "row_number")
+    return assign_shards(manifest, SHARDS).selectExpr(*manifest.columns, *places)
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:

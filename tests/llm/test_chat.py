@@ -29,7 +29,8 @@ def test_turns_of_one_role_share_a_block_and_markers_are_escaped(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), CHAT_ML])
 def test_odd_conversations_survive_the_round_trip(spark, template):
     chance, markers = random.Random(3), astuple(template)
-    parts = [*markers, *(m[0] for m in markers), *(m[1:] for m in markers), "\\", "\\", "\n", "😀$1"]
+    parts = [*markers, *(m[0] for m in markers), *(m[1:] for m in markers)]
+    parts += ["\\", "\\", "\n", "😀$1"]
     roles = ["user", "assistant", "assistant", "tool", None, markers[2]]
 
     def turn(conv_id: int) -> tuple:

@@ -20,7 +20,11 @@ from tests.llm.samples import is_native, physical_plan, texts_table
 ASSIGNMENT = (
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
-RULES = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
+RULES = (
+    ("assign", ASSIGNMENT, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+)
 RANDOM_KEY = "q7Zp2Lx9Vb4Nc8Rt1Ks6Wd3Hf5Jm0Gy"
 HEX_KEY = "9f86d081884c7d659a2feaa0c55ad015"
 
