@@ -124,7 +124,8 @@ def test_the_last_instant_of_a_day_stays_in_it(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_key_sum_beyond_64_bits_is_an_error(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="64 bit"):
+    mode = settings(spark, {"spark.sql.ansi.enabled": ansi})
+    with mode, pytest.raises(Exception, match="exceeds 64 bits"):
         spark.range(2).agg(key_sum(F.lit(2**62))).collect()
 
 
