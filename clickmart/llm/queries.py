@@ -79,6 +79,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation as training text, with the spans of the assistant's turns."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, then read turns and trained text back from the output to audit it."""
     formatted = F.col("formatted")
@@ -136,3 +141,17 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sequence and offset of every piece of every document."""
     pieces = checksummed_pieces(read_corpus(spark, data_dir, "documents"))
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+QUERIES = (
+    secret_scan,
+    quality_classifier,
+    neighbour_search,
+    substring_dedup,
+    formatted_chats,
+    jaccard_join,
+    shuffled_shards,
+    temperature_mix,
+    embedding_near_dedup,
+    best_fit_packing,
+)

@@ -3,24 +3,14 @@
 import pytest
 
 import corpus_pipeline
+from clickmart.llm import __main__ as command_line
 from clickmart.llm import queries
 from clickmart.llm.tables import SCHEMAS, read_corpus
 from clickmart.session import materialize
 from clickmart.sources.tables import write_table
 from tests.llm.samples import prose, table
 
-QUERIES = (
-    queries.secret_scan,
-    queries.quality_classifier,
-    queries.neighbour_search,
-    queries.substring_dedup,
-    queries.jaccard_join,
-    queries.shuffled_shards,
-    queries.temperature_mix,
-    queries.embedding_near_dedup,
-    queries.best_fit_packing,
-    corpus_pipeline.run,
-)
+QUERIES = (*queries.QUERIES, corpus_pipeline.run)
 
 
 def document(doc_id: int | None, text: str | None, source: str | None = "web") -> tuple:
@@ -80,3 +70,10 @@ def test_every_stage_takes_odd_rows(spark, empty_corpus, start_all):
 def test_empty_tables_give_no_rows(spark, empty_corpus, start_all):
     results = start_all(lambda query: query(spark, empty_corpus).collect(), QUERIES)
     assert [result.result() for result in results.values()] == [[]] * len(QUERIES)
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda _name: spark)
+    folder = corpus_folder(spark, tmp_path, documents=[document(1, "a")])
+    command_line.main(["temperature_mix", folder, "--output", f"{folder}/draws"])
+    assert [draw.doc_id for draw in spark.read.parquet(f"{folder}/draws").collect()] == [1]
