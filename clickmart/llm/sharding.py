@@ -13,6 +13,8 @@ from clickmart.llm.arrays import scrambled
 from clickmart.llm.numbering import section_count, with_rank
 
 _ROUNDS = 8
+_MAX_SECTIONS = 2**16
+_SAMPLES_PER_SECTION = 4
 
 
 @dataclass(frozen=True)
@@ -71,16 +73,14 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     if shards < 1:
         raise ValueError("There must be at least one shard")
     rows = rows.drop("row_number", "shard", "slot")
-    sections = section_count(rows)
-    shares = _constant([n / sections for n in range(1, sections)], "array<double>")
-    total, bounds = rows.agg(F.count("*"), F.percentile_approx(key, shares, 4 * sections)).first()
+    total = rows.count()
     permutation = FeistelPermutation(total, seed)
 
     @F.arrow_udf("long")
     def shuffled(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.forward(numbers.to_numpy()))
 
-    section = _bounds_reached(F.col(key), bounds or [])
+    section = _bounds_reached(F.col(key), _section_bounds(rows, key, total))
     packed = rows.select(F.struct("*").alias("row"), section.alias("section"))
     ranked = with_rank(packed, [], [F.col("row")[key], F.xxhash64(F.to_json("row"))])
     return ranked.withColumn("position", shuffled("rank")).selectExpr(
@@ -101,6 +101,13 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     ordered.write.partitionBy("shard", "file").parquet(path)
 
 
+def _section_bounds(rows: DataFrame, key: str, total: int) -> list[int]:
+    """Keys that cut the rows into similar sections. They balance the work but change no result."""
+    samples = _SAMPLES_PER_SECTION * min(section_count(rows), _MAX_SECTIONS)
+    keys = rows.select(key).dropna().where(F.xxhash64(key) % (total // samples + 1) == 0)
+    return sorted(value for (value,) in keys.distinct().take(2 * samples))[::_SAMPLES_PER_SECTION]
+
+
 def _bounds_reached(value: Column, bounds: list[int]) -> Column:
     """How many of the sorted ``bounds`` are at most ``value``, by binary search; 0 for null."""
     steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
