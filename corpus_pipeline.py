@@ -24,7 +24,7 @@ PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id
 
 # The corpus has just been rid of copies, so the mixture brings none back. It evens the sources
 # out as far as giving up a fifth of the tokens allows.
-SINGLE_PASS = Recipe(target_entropy=0.95, max_epochs=1.0, budget=0.8)
+SINGLE_PASS = Recipe(target_entropy=1.0, max_epochs=1.0, budget=0.8)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
