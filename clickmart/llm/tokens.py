@@ -2,12 +2,15 @@
 
 import json
 import os
-from itertools import chain
+import re
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from clickmart.llm.arrays import offsets_of, ranges
 
@@ -16,7 +19,8 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 150
-_WORDS_PER_CALL = 4096
+_PARTS_PER_CALL = 512
+_MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 def default_tokenizer_path() -> str:
@@ -34,8 +38,9 @@ class BatchEncoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = _splits_at_word_ends(json.loads(self._definition))
-        self._tokenizer: Tokenizer | None = None
+        self._token_bytes = _token_bytes(json.loads(self._definition))
+        self._by_word = self._token_bytes is not None
+        self._loaded: Tokenizer | None = None
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -51,47 +56,72 @@ class BatchEncoder:
         return np.frombuffer(b"".join(encoded), ID_TYPE)[places], offsets_of(lengths[codes])[bounds]
 
     def _encoded(self, parts: list[bytes]) -> list[bytes]:
+        encoded = list(map(self._known.get, parts))
+        missing = [n for n, ids in enumerate(encoded) if ids is None]
+        tokenized = self._word_ids if self._by_word else self._text_ids
+        for first in range(0, len(missing), _PARTS_PER_CALL):
+            places = missing[first : first + _PARTS_PER_CALL]
+            texts = [parts[n].decode(errors="replace") for n in places]
+            for n, ids in zip(places, tokenized(texts), strict=True):
+                encoded[n] = self._known[parts[n]] = ids
+                self._known_bytes += len(parts[n]) + len(ids) + _BYTES_PER_ENTRY
+        # Common words turn up early, so the newest are the ones to forget.
         if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [part for part in parts if part not in self._known]
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        for part, ids in zip(new, chain.from_iterable(map(self._tokenized, calls)), strict=True):
-            self._known[part] = ids
-            self._known_bytes += len(part) + len(ids) + _BYTES_PER_ENTRY
-        return [self._known[part] for part in parts]
-
-    def _tokenized(self, parts: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
+            while self._known_bytes > _MAX_REMEMBERED_BYTES * 3 // 4:
+                self._known_bytes -= sum(map(len, self._known.popitem())) + _BYTES_PER_ENTRY
+        return encoded
+
+    def _text_ids(self, texts: list[str]) -> Iterator[bytes]:
+        for text in texts:
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            yield np.array(encoding.ids, ID_TYPE).tobytes()
+
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Encode words in one call, and tell their ids apart by the bytes that tokens spell."""
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        ids = np.array(self._tokenizer.encode_batch_fast([words], **options)[0].ids, ID_TYPE)
+        word_ends = offsets_of(np.array([len(word.encode()) for word in words]))
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends) * ID_TYPE.itemsize
+        packed = ids.tobytes()
+        return (packed[start:end] for start, end in pairwise(cuts.tolist()))
+
+    @property
+    def _tokenizer(self) -> Tokenizer:
+        if self._loaded is None:
             # Spark already runs one task on each core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        texts = [part.decode(errors="replace") for part in parts]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-
-def _splits_at_word_ends(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    reaches_over_space = any(
-        token["rstrip"] or any(map(str.isspace, token["content"]))
-        for token in definition.get("added_tokens", [])
-    )
-    return (
+            self._loaded = Tokenizer.from_str(self._definition)
+            self._loaded.no_truncation()
+            self._loaded.no_padding()
+        return self._loaded
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes that each id spells, if the tokenizer is lossless and splits at word ends."""
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
-        and not reaches_over_space
+        and not any(map(definition["model"].get, _MODEL_EXTRAS))
+        and all(letter in definition["model"]["vocab"] for letter in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 def _words(texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space or newline that follows a character which is no white space.
+    """Cut texts where a word certainly ends; return the parts and where each text's parts begin.
 
-    Returns the parts and where each text's parts begin. White space beyond ASCII is encoded as C2
-    and one more byte, or E1 to E3 and two more; no cut is made after any such character.
+    That is before a space or newline that follows no white space, and before a full stop or comma
+    that follows a small ASCII letter. White space beyond ASCII is encoded as C2 and one more byte,
+    or E1 to E3 and two more, so no cut is made after any such character.
     """
     _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -104,6 +134,8 @@ def _words(texts: pa.LargeBinaryArray) -> tuple[pa.Array, np.ndarray]:
         & (data[1:-2] != 0xC2)
         & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
     )
+    is_stop = (data[1:] == ord(".")) | (data[1:] == ord(","))
+    is_cut[1:-1] |= is_stop & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

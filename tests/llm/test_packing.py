@@ -48,8 +48,8 @@ def expected_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_batches_get_the_ids_of_the_tokenizer(name):
-    parts = [*" \n\t\r\x0b\x1c\x00\x85\xa0   　é😀'’.1a", "  ", " ", " ", "'s"]
-    parts += ["the", "<|endoftext|>", "\n\n", "語"]
+    parts = [*" \n\t\r\x0b\x1c\x00\x85\xa0é😀'’.1a", "  ", " ", " ", "'s", "the", "a.", ","]
+    parts += ["<|endoftext|>", "\n\n", "語", *map(chr, (0x1680, 0x2003, 0x2028, 0x3000))]
     chance, path = random.Random(4), str(Path(default_tokenizer_path()).with_name(name))
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(4000)]
     encoder, tokenizer = BatchEncoder(path), Tokenizer.from_file(path)
