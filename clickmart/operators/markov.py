@@ -6,7 +6,9 @@ departures, times the chance of *escaping* to a purchase without a return, over
 
 With Q the chances of moving between channels, that chance follows from the inverse of I - Q. The
 executors invert it by Gauss-Jordan elimination on square tiles, in one pass per row of tiles.
-This is a direct method, so journeys that go round in circles cost nothing extra.
+This is a direct method, so journeys that go round in circles cost nothing extra. Only channels that
+lie between two others take part; the long tail of tags that merely open or close a journey cannot
+be returned to, and is worked out by one join.
 """
 
 import math
@@ -37,47 +39,70 @@ def removal_effects(steps: DataFrame, tile_channels: int = 512) -> DataFrame:
         purchases=F.sum(F.when(F.col("next_state") == BUY, F.col("steps"))),
     )
     moves = moves.where(F.col("state") != START)
-    departures = moves.groupBy("state").agg(F.sum("steps").alias("departures"))
-    blocks = max(1, math.ceil(departures.count() / tile_channels))
+    onward = ~F.col("next_state").isin(BUY, LEAVE)
+    arrivals = moves.where(onward).selectExpr("next_state AS state", "true AS entered")
+    roles = union_all([moves.withColumn("leads_on", onward), arrivals]).fillna(False)
+    flags = (F.bool_or(name).alias(name) for name in ("leads_on", "entered"))
+    channels = roles.groupBy("state").agg(F.sum("steps").alias("departures"), *flags)
+    chances = lookup(moves, channels, ["state"]).withColumn("chance", F.expr("steps / departures"))
+    chances = materialize(chances, "chances")
+
+    buy = moves.sparkSession.sql(f"SELECT '{BUY}' AS state, 1D AS buys")
+    ends = buy.union(_buying(chances.where("NOT leads_on"), buy))
+    linking = chances.where("leads_on AND entered")
+    solved = materialize(_solved(linking, _buying(linking, ends), tile_channels), "solved")
+    others = _buying(chances.where("NOT (leads_on AND entered)"), union_all([ends, solved]))
+
+    escape = F.col("buys") / F.coalesce("visits", F.lit(1))
+    effect = F.col("departures") * escape / F.lit(found["purchases"]).cast("double")
+    effects = union_all([solved, others]).join(channels, "state")
+    return effects.select(F.col("state").alias("channel"), effect.alias("removal_effect"))
+
+
+def _buying(chances: DataFrame, known: DataFrame) -> DataFrame:
+    """The chance that each ``state`` ``buys`` by way of a next state whose chance is known."""
+    reached = lookup(chances, known.selectExpr("state AS next_state", "buys"), ["next_state"])
+    return reached.groupBy("state").agg(F.expr("coalesce(sum(chance * buys), 0D) AS buys"))
+
+
+def _solved(chances: DataFrame, directly: DataFrame, tile_channels: int) -> DataFrame:
+    """Each ``state``'s chance that it ever ``buys``, and its expected ``visits`` to itself."""
+    directly, found = materialize_measured(directly, "linking", channels=F.count("*"))
+    blocks = max(1, math.ceil(found["channels"] / tile_channels))
     slot = F.row_number().over(Window.partitionBy("i").orderBy("state")) - 1
-    channels, numbered = materialize_measured(
-        departures.withColumn("i", F.pmod(F.hash("state"), F.lit(blocks))).withColumn("row", slot),
-        "channels",
+    placed, found = materialize_measured(
+        directly.withColumn("i", F.pmod(F.hash("state"), F.lit(blocks))).withColumn("row", slot),
+        "slots",
         side=F.max("row") + 1,
     )
-    side = numbered["side"] or 1
-    tiles = materialize(_system(moves, channels, blocks, side), "tiles")
+    side = found["side"] or 1
+    tiles = materialize(_system(chances, placed, blocks, side), "tiles")
     for pivot in range(blocks):
         tiles, before = materialize(_eliminated(tiles, pivot, side), "tiles"), tiles
         release(before)
-    effect = F.col("departures") * F.col("escape") / F.lit(found["purchases"]).cast("double")
-    solved = channels.join(_escapes(tiles, blocks, side), ["i", "row"])
-    return solved.select(F.col("state").alias("channel"), effect.alias("removal_effect"))
-
-
-def _system(moves: DataFrame, channels: DataFrame, blocks: int, side: int) -> DataFrame:
-    """Every ``tile`` (i, j) of I - Q, and the chances of buying at once as a last column."""
-    targets = channels.selectExpr("state AS next_state", "i AS j", "row AS column")
-    onward = lookup(moves.where(F.col("next_state") != LEAVE), channels, ["state"])
-    chances = lookup(onward, targets, ["next_state"]).selectExpr(
-        "i",
-        "row",
-        f"coalesce(j, {blocks}) AS j",
-        "column",
-        "IF(j IS NULL, steps, -steps) / departures AS value",
-    )
-    identity = channels.selectExpr("i", "row", "i AS j", "row AS column", "1D AS value")
-    grid = moves.sparkSession.range(blocks, numPartitions=1)
-    grid = grid.selectExpr("int(id) AS i", f"explode(sequence(0, {blocks})) AS j")
+    return placed.drop("buys").join(_solution(tiles, blocks, side), ["i", "row"]).drop("i", "row")
+
+
+def _system(chances: DataFrame, placed: DataFrame, blocks: int, side: int) -> DataFrame:
+    """Every ``tile`` (i, j) of I - Q, and the chances of buying directly as a last column."""
+    targets = placed.selectExpr("state AS next_state", "i AS j", "row AS column")
+    inner = lookup(lookup(chances, placed, ["state"]), targets, ["next_state"], "inner")
+    grid = chances.sparkSession.range(blocks, numPartitions=1)
+    entries = [
+        inner.selectExpr("i", "j", "row", "column", "-chance AS value"),
+        placed.selectExpr("i", f"{blocks} AS j", "row", "buys AS value"),
+        grid.selectExpr("int(id) AS i", f"explode(sequence(0, {blocks})) AS j"),
+    ]
 
     def dense(key: tuple, entries: pa.Table) -> pa.Table:
-        tile = np.zeros((side, 1 if key[1].as_py() == blocks else side))
+        i, j = (number.as_py() for number in key)
+        tile = np.eye(side) if i == j else np.zeros((side, 1 if j == blocks else side))
         rows, columns, values = (entries[name].to_numpy() for name in ("row", "column", "value"))
         np.add.at(tile, (rows, columns), values)
         return pa.table({"i": [key[0]], "j": [key[1]], "tile": [tile.tobytes()]})
 
-    entries = union_all([chances, identity, grid]).fillna(0)
-    return entries.groupBy("i", "j").applyInArrow(dense, "i int, j int, tile binary")
+    tiled = union_all(entries).fillna(0).groupBy("i", "j")
+    return tiled.applyInArrow(dense, "i int, j int, tile binary")
 
 
 def _eliminated(tiles: DataFrame, pivot: int, side: int) -> DataFrame:
@@ -113,14 +138,13 @@ def _on_tiles(operation: Callable[..., np.ndarray], side: int, *names: str) -> C
     return applied(F.array(*names)).alias("tile")
 
 
-def _escapes(inverted: DataFrame, blocks: int, side: int) -> DataFrame:
-    """A channel's chance of ever buying, divided by the expected number of visits to itself."""
+def _solution(inverted: DataFrame, blocks: int, side: int) -> DataFrame:
+    """The diagonal of the inverse and the solved last column, row by row."""
 
-    def quotients(key: tuple, pair: pa.Table) -> pa.Table:
-        visits, buys = map(np.frombuffer, pair.sort_by("j")["tile"].to_pylist())
-        escapes = buys / visits.reshape(side, side).diagonal()
-        rows = np.arange(side, dtype=np.int32)
-        return pa.table({"i": pa.repeat(key[0], side), "row": rows, "escape": escapes})
+    def listed(key: tuple, pair: pa.Table) -> pa.Table:
+        square, buys = map(np.frombuffer, pair.sort_by("j")["tile"].to_pylist())
+        visits, rows = square.reshape(side, side).diagonal().copy(), np.arange(side, dtype=np.int32)
+        return pa.table({"i": pa.repeat(key[0], side), "row": rows, "buys": buys, "visits": visits})
 
     needed = inverted.where(f"j IN (i, {blocks})")
-    return needed.groupBy("i").applyInArrow(quotients, "i int, row int, escape double")
+    return needed.groupBy("i").applyInArrow(listed, "i int, row int, buys double, visits double")
