@@ -96,8 +96,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _load(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
+    if args.compact_every and args.warehouse == _POSTGRES:
+        raise SystemExit("--compact-every needs a Parquet warehouse")
     start = start_distinct_load if args.distinct else start_star_load
-    return start(spark, source, _warehouse(spark, args), run)
+    return start(spark, source, _warehouse(spark, args), run, args.compact_every)
 
 
 def _ingest(spark: SparkSession, source: Topic, args: Namespace, run: Run) -> StreamingQuery:
@@ -205,6 +207,7 @@ def _parser() -> ArgumentParser:
 
     load = stream("load", _load, _LOCAL, "load the local topic into the star schema")
     load.add_argument("--distinct", action="store_true", help="load a redelivered event once")
+    load.add_argument("--compact-every", type=int, default=0, help="batches between file merges")
     backfill = commands.add_parser("backfill", help="load an event archive into the star schema")
     backfill.set_defaults(action=_backfill)
     backfill.add_argument("data_dir")

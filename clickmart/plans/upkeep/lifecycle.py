@@ -4,11 +4,10 @@ Each job rewrites only the days and tables that it changes, and can be run again
 interruption. Stop the loader meanwhile, since a table has one writer at a time.
 """
 
-import math
+import hashlib
+from collections.abc import Container
 from functools import partial
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +19,12 @@ from clickmart.operators.joins import broadcast_if_small, lookup, union_all
 from clickmart.operators.star import key_sum
 from clickmart.schemas import DIMENSION_KEYS, FACT_TABLE, STAR, STAR_KEYS
 from clickmart.session import materialize_measured, scratch_folder, side_by_side
-from clickmart.sources.folders import AppendTable
+from clickmart.sources.compaction import FILE_BYTES, compact
+from clickmart.sources.folders import AppendTable, Folder
 from clickmart.sources.tables import read_table, table_path
 from clickmart.sources.topics import local_topic
 from clickmart.sources.warehouse import Warehouse
 
-FILE_BYTES = 256 * 2**20
 VIEW_HISTORY = dict.fromkeys(["date_id", "store_id", "product_id", "views"], "bigint")
 
 _PEOPLE = ("dim_user", "dim_device")
@@ -38,25 +37,7 @@ def compact_files(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> None:
     No row changes, and a batch that was merged away is still not taken a second time.
     """
     spark = warehouse.tables[FACT_TABLE].spark
-    side_by_side(spark, lambda name: _compact(warehouse.tables[name], file_bytes), STAR)
-
-
-def _compact(table: AppendTable, file_bytes: int) -> None:
-    """Merge until no part has more files than its size calls for; merging shrinks that size."""
-    while wanted := {
-        part: files
-        for part, stored, size in table.sizes().collect()
-        if (files := math.ceil(size / file_bytes)) < stored
-    }:
-        *firsts, total = accumulate(wanted.values(), initial=0)
-        columns = pa.array(list(wanted), pa.int64()), list(wanted.values()), firsts
-        layout = table.spark.createDataFrame(pa.table(columns, ["part", "files", "first_file"]))
-        # The position in the old files spreads even rows that are all alike.
-        lot = F.hash("_metadata.file_path", "_metadata.row_index")
-        rows = table.read_parts(wanted).withColumn("lot", lot)
-        rows = lookup(rows, broadcast_if_small(layout, "file-layout"), ["part"])
-        file = F.expr("int(first_file + pmod(lot, files))")
-        table.replace(rows.repartitionById(total, file), wanted)
+    side_by_side(spark, lambda name: compact(warehouse.tables[name], file_bytes), STAR)
 
 
 def stored_groups(warehouse: Warehouse) -> DataFrame:
@@ -65,7 +46,9 @@ def stored_groups(warehouse: Warehouse) -> DataFrame:
     def groups(name: str) -> DataFrame:
         table = warehouse.tables[name]
         totals = F.count("*").alias("row_count"), key_sum(F.col(STAR_KEYS[name])).alias("key_sum")
-        counted = lookup(table.read().groupBy(table.part).agg(*totals), table.sizes(), ["part"])
+        sizes = F.count("*").alias("files"), F.sum("length").alias("total_bytes")
+        files = table.files().groupBy("part").agg(*sizes)
+        counted = lookup(table.read().groupBy(table.part).agg(*totals), files, ["part"])
         return counted.selectExpr(f"'{name}' AS table_name", "int(part) AS date_id", "*")
 
     return union_all(map(groups, STAR)).drop("part")
@@ -82,16 +65,16 @@ def expire_facts(warehouse: Warehouse, history: AppendTable, first_kept_day: int
     Then drop the users and devices that no remaining fact has.
     """
     facts = warehouse.tables[FACT_TABLE]
-    files = facts.files().where(F.col("part") < first_kept_day)
-    days, digest = files.agg(F.collect_set("part"), F.bit_xor(F.xxhash64("part", "name"))).first()
-    if days:
-        # The counts are named after the files counted, so an interrupted run is recognised.
-        counted = f"expired-{digest % 2**64:016x}"
+    expired = [f for f in facts.folders() if f.part is not None and f.part < first_kept_day]
+    if expired:
+        # The counts are named after the folders counted, so an interrupted run is recognised.
+        counted = f"expired-{hashlib.sha256(repr(expired).encode()).hexdigest()[:32]}"
         if not history.holds(counted):
-            views = union_all([history.read_parts(days), facts.read_parts(days)]).fillna(1, "views")
-            totals = views.groupBy(_HISTORY_KEYS).agg(F.sum("views").alias("views"))
-            history.replace(totals.hint("rebalance", "date_id"), days, counted)
-        facts.replace(facts.read([]), days)
+            earlier = _of_days(history, {folder.part for folder in expired})
+            views = union_all([history.read_folders(earlier), facts.read_folders(expired)])
+            totals = views.groupBy(_HISTORY_KEYS).agg(F.expr("sum(coalesce(views, 1)) AS views"))
+            history.replace(earlier, totals.hint("rebalance", "date_id"), counted)
+        facts.replace(expired, facts.read([]))
     for name in _PEOPLE:
         key = [DIMENSION_KEYS[name]]
         used = facts.read().select(key).distinct()
@@ -154,12 +137,12 @@ def erase_devices(warehouse: Warehouse, devices: DataFrame) -> None:
     _delete(warehouse.tables["dim_device"], devices.select("device_id"))
 
     touched = marked(facts.read()).where(withdrawn).select("date_id").distinct()
-    if days := [day for (day,) in touched.collect()]:
+    if folders := _of_days(facts, {day for (day,) in touched.collect()}):
         blanks = dict.fromkeys(["device_id", "user_id"], NULL_ID_KEY)
         blanks |= dict.fromkeys(["ip_address", "referrer_url"])
         erased = {name: F.when(withdrawn, v).otherwise(F.col(name)) for name, v in blanks.items()}
-        rows = marked(facts.read_parts(days)).withColumns(erased).select(*facts.schema)
-        facts.replace(rows.hint("rebalance", "date_id"), days)
+        rows = marked(facts.read_folders(folders)).withColumns(erased).select(*facts.schema)
+        facts.replace(folders, rows.hint("rebalance", "date_id"))
 
 
 def consent_erasure(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -180,10 +163,14 @@ def _writable_copy(spark: SparkSession, data_dir: str, work_dir: str) -> Warehou
     return warehouse
 
 
+def _of_days(table: AppendTable, days: Container[int | None]) -> list[Folder]:
+    return [folder for folder in table.folders() if folder.part in days]
+
+
 def _delete(dimension: AppendTable, keys: DataFrame) -> None:
     """Rewrite a dimension without the rows of some keys, if it has any of them."""
     stored = dimension.read()
     present = lookup(stored.select(keys.columns).distinct(), keys.distinct(), keys.columns, "semi")
     present, found = materialize_measured(present, "deleted-keys", keys=F.count("*"))
     if found["keys"]:
-        dimension.replace(lookup(stored, present, keys.columns, "anti"), [None])
+        dimension.replace(dimension.folders(), lookup(stored, present, keys.columns, "anti"))

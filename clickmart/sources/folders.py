@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +38,20 @@ def _series(batch: str) -> str:
     return match[1] if match else batch
 
 
-def _is_among(parts: Collection[int | None]) -> Column:
-    part = F.col("part")
-    named = part.isNotNull() & part.isin([value for value in parts if value is not None])
-    return named | part.isNull() if None in parts else named
+class Folder(NamedTuple):
+    """The data files of one batch and part. The ``name`` is relative to the table."""
+
+    name: str
+    batch: str
+    part: int | None
+    files: int
+    total_bytes: int
 
 
 class AppendTable:
     """A table that grows by batches. Any Parquet reader can read its folder as it is.
 
-    Upkeep can replace it part by part. A *part* is the rows with one value of the integer column
+    Upkeep can replace its folders. A *part* is the rows with one value of the integer column
     ``partition_by``; a table without that column has the single part None.
     """
 
@@ -90,14 +95,11 @@ class AppendTable:
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """All stored rows, or those of the named batches."""
-        self._storage.settle(self.path)
-        paths = [self.path] if batches is None else [self._folder(batch) for batch in batches]
-        if not paths or not self._storage.exists(self.path):
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl(self.schema))
-        if batches is not None:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.schema)
+        return self._read(None if batches is None else [_PREFIX + batch for batch in batches])
+
+    def read_folders(self, folders: Iterable[Folder]) -> DataFrame:
+        """The rows in some folders. No other folder is listed or opened."""
+        return self._read([folder.name for folder in folders])
 
     @property
     def part(self) -> Column:
@@ -105,44 +107,36 @@ class AppendTable:
         value = F.col(self._partition_by) if self._partition_by else F.lit(None)
         return value.cast("long").alias("part")
 
-    def read_parts(self, parts: Collection[int | None]) -> DataFrame:
-        """The rows of some parts, each with its ``part``. No other files are opened."""
-        return self.read().select("*", self.part).where(_is_among(parts))
-
     def files(self) -> DataFrame:
-        """The ``batch``, ``part``, ``folder``, ``name`` and ``length`` of each data file."""
+        """The ``folder``, ``batch``, ``part`` and ``length`` of each data file."""
         self.create()
         self._storage.settle(self.path)
         listed = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        layout = f"/({_PREFIX}([^/]+)(?:/{self._partition_by}=([^/]+))?)/([^/]+)$"
-        fields = enumerate(["folder", "batch", "part", "name"], start=1)
+        layout = f"/({_PREFIX}([^/]+)(?:/{self._partition_by}=([^/]+))?)/[^/]+$"
+        fields = enumerate(["folder", "batch", "part"], start=1)
         parsed = (F.regexp_extract("path", layout, group).alias(name) for group, name in fields)
         return listed.select(*parsed, "length").withColumn("part", F.col("part").try_cast("long"))
 
-    def sizes(self) -> DataFrame:
-        """Each ``part`` with its number of ``files`` and their ``total_bytes``."""
-        totals = F.count("*").alias("files"), F.sum("length").alias("total_bytes")
-        return self.files().groupBy("part").agg(*totals)
+    def folders(self) -> list[Folder]:
+        """The folders that hold data, in the order of their names."""
+        totals = self.files().groupBy("folder", "batch", "part").agg(F.count("*"), F.sum("length"))
+        folders = sorted(Folder(*row) for row in totals.collect())
+        if not all(folder.name for folder in folders):
+            raise ValueError(f"{self.path} has files that are not in a batch folder")
+        return folders
 
-    def replace(
-        self, rows: DataFrame, parts: Collection[int | None], batch: str | None = None
-    ) -> None:
-        """Make ``rows`` the whole content of some parts, in one step that survives a crash.
+    def replace(self, old: Collection[Folder], rows: DataFrame, batch: str | None = None) -> None:
+        """Put ``rows`` in the place of some folders, in one step that survives a crash.
 
         The rows are written as they are partitioned. Batches that lose theirs still count as held.
         """
-        goes = _is_among(parts)
-        folders = F.collect_set(F.when(goes, F.col("folder"))).alias("folders")
-        touched = self.files().groupBy("batch").agg(folders, F.bool_and(goes).alias("whole"))
-        touched = touched.where("size(folders) > 0 OR batch = ''").collect()
-        if not all(row.batch for row in touched):
-            raise ValueError(f"{self.path} has files that are not in a batch folder")
-        emptied = [row.batch for row in touched if row.whole]
+        staying = {folder.batch for folder in set(self.folders()).difference(old)}
+        emptied = {folder.batch for folder in old} - staying
         self._note_absorbed(emptied)
-        old = [_PREFIX + name for name in emptied]
-        old += [folder for row in touched if not row.whole for folder in row.folders]
+        names = [_PREFIX + name for name in emptied]
+        names += [folder.name for folder in old if folder.batch in staying]
         new = _PREFIX + (batch or f"rewritten-{uuid.uuid4().hex}")
-        with self._storage.replacing(self.path, old, new) as pending:
+        with self._storage.replacing(self.path, names, new) as pending:
             self._typed(rows).write.parquet(pending, partitionBy=self._partition_by)
 
     def withdraw(self, keep: Container[str]) -> list[str]:
@@ -153,6 +147,16 @@ class AppendTable:
             self._storage.remove(folder)
         return left
 
+    def _read(self, names: list[str] | None) -> DataFrame:
+        self._storage.settle(self.path)
+        paths = [self.path] if names is None else [f"{self.path}/{name}" for name in names]
+        if not paths or not self._storage.exists(self.path):
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(ddl(self.schema))
+        if names is not None:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*self.schema)
+
     def _note_absorbed(self, batches: Iterable[str]) -> None:
         for latest in {_series(batch): batch for batch in sorted(batches)}.values():
             self._storage.create(f"{self.path}/{_ABSORBED}/{latest}")
@@ -192,11 +196,9 @@ class MemberTable(AppendTable):
 
             yield publish_and_note
 
-    def replace(
-        self, rows: DataFrame, parts: Collection[int | None], batch: str | None = None
-    ) -> None:
+    def replace(self, old: Collection[Folder], rows: DataFrame, batch: str | None = None) -> None:
         self._gathered, self._published = None, []
-        super().replace(rows, parts, batch)
+        super().replace(old, rows, batch)
 
     def _stored_keys(self) -> DataFrame:
         if self._gathered is None:

@@ -1,5 +1,7 @@
 """The main job: a stream of JSON events becomes a star schema."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,37 +9,52 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart.operators.events import curate_messages
 from clickmart.schemas import FACT_TABLE
 from clickmart.session import scratch_folder
+from clickmart.sources.compaction import compact
 from clickmart.sources.topics import Topic, local_topic
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming.ingest import start_first_copies
 from clickmart.streaming.relay import relay_into
-from clickmart.streaming.runner import Run, start_batches
+from clickmart.streaming.runner import BatchHandler, Run, start_batches
 
 
 def start_star_load(
-    spark: SparkSession, topic: Topic, warehouse: Warehouse, run: Run
+    spark: SparkSession, topic: Topic, warehouse: Warehouse, run: Run, compact_every: int = 0
 ) -> StreamingQuery:
     """Load every message as one fact, with the dimension members that it brings.
 
     Nothing is filtered or deduplicated, and a late event is filed under its own date. The stream
     holds no state besides its position. Decoding happens inside the batch, where Spark can leave
-    out the curated columns that no table stores.
+    out the curated columns that no table stores. A Parquet warehouse can have its small files
+    merged after every ``compact_every`` batches.
     """
+    store = _storing(warehouse, compact_every)
 
     def load(messages: DataFrame, batch: str) -> None:
-        warehouse.load(curate_messages(messages), batch)
+        store(curate_messages(messages), batch)
 
     return start_batches(topic.read_stream(spark).select("msg_value"), load, run)
 
 
 def start_distinct_load(
-    spark: SparkSession, topic: Topic, warehouse: Warehouse, run: Run
+    spark: SparkSession, topic: Topic, warehouse: Warehouse, run: Run, compact_every: int = 0
 ) -> StreamingQuery:
     """Like ``start_star_load``, but all copies of an event become one fact.
 
     A batch's ids count as seen only once its facts are stored, so a crash loses and doubles none.
     """
-    return start_first_copies(spark, topic, warehouse.load, run)
+    return start_first_copies(spark, topic, _storing(warehouse, compact_every), run)
+
+
+def _storing(warehouse: Warehouse, compact_every: int) -> BatchHandler:
+    numbers = count(1)
+
+    def store(events: DataFrame, batch: str) -> None:
+        warehouse.load(events, batch)
+        if compact_every and next(numbers) % compact_every == 0:
+            for table in warehouse.tables.values():
+                compact(table)
+
+    return store
 
 
 def _load_all(spark: SparkSession, topic: Topic, work_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ import pytest
 
 from clickmart import cli
 from clickmart.jobs import all_jobs
+from clickmart.schemas import ENVELOPE
 from clickmart.sources.topics import FolderTopic
 from clickmart.sources.warehouse import Warehouse
 from clickmart.statements import statement
 from clickmart.streaming.counts import category_count_table
+from tests.columns import table_of
 from tests.compare import assert_same_rows, run_sql
 from tests.folders import DAY, event, message
 
@@ -116,3 +118,16 @@ def test_connectors_are_added_only_where_needed(monkeypatch, options, submitted,
     monkeypatch.setattr(cli, "build_session", lambda _name, settings=None: settings or {})
     settings = cli._session(cli._parser().parse_args(f"load --checkpoint c {options}".split()))
     assert re.findall(r":([^:,]+):", settings.get("spark.jars.packages", "")) == connectors
+
+
+def test_a_loader_can_merge_its_own_files(spark, clickmart, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    for number in range(3):
+        topic.write(table_of(spark, [message(number, event("1", 0))], ENVELOPE), str(number))
+    clickmart(
+        f"load --once --source {topic.path} --batch-limit 1 --compact-every 2"
+        f" --warehouse {tmp_path} --checkpoint {tmp_path}/load"
+    )
+    tables = Warehouse.in_folder(spark, str(tmp_path)).tables
+    assert [tables[name].read().count() for name in ("dim_device", "fact_view")] == [1, 3]
+    assert len(tables["fact_view"].batches()) == 2

@@ -12,6 +12,7 @@ from clickmart.operators.events import curate_events
 from clickmart.plans.upkeep import lifecycle
 from clickmart.schemas import ENVELOPE, EVENT, FACT_TABLE, STAR
 from clickmart.sources import storage
+from clickmart.sources.compaction import compact
 from clickmart.sources.folders import AppendTable
 from clickmart.sources.storage import Storage
 from clickmart.sources.warehouse import Warehouse
@@ -89,13 +90,22 @@ def test_compaction_keeps_rows_and_remembers_batches(spark, warehouse, tmp_path,
     assert groups[FACT_TABLE, 20240101] == (3 + 2, 2)
 
 
-def test_a_large_day_of_equal_rows_is_spread_over_several_files(spark, tmp_path):
-    warehouse = Warehouse.in_folder(spark, str(tmp_path))
-    facts = warehouse.tables[FACT_TABLE]
-    for batch in "abcdef":
-        facts.append(spark.range(100).selectExpr(*(f"1 AS {name}" for name in facts.schema)), batch)
-    lifecycle.compact_files(warehouse, file_bytes=facts.sizes().first().total_bytes // 4)
-    assert 1 < facts.sizes().first().files < 6 and facts.read().count() == 600
+def test_equal_rows_are_spread_over_files_and_large_files_are_left_alone(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), {"id": "bigint"})
+    table.append(spark.range(5000, numPartitions=1), "large")
+    table.append(spark.range(800, numPartitions=16).selectExpr("1 AS id"), "small")
+    large, small = table.folders()
+    spread = []
+    replace = table.replace
+
+    def noting_replace(old, rows) -> None:
+        replace(old, rows)
+        spread.append(table.folders()[1].files)
+
+    table.replace = noting_replace
+    compact(table, file_bytes=small.total_bytes // 3 + 1)
+    assert spread == [3, 1] and table.folders()[0] == large
+    assert table.read().count() == 5800
 
 
 def test_files_of_an_earlier_run_are_set_aside_but_never_deleted(spark, tmp_path, monkeypatch):
@@ -105,7 +115,7 @@ def test_files_of_an_earlier_run_are_set_aside_but_never_deleted(spark, tmp_path
     table.append(frame(spark, [(2,)], id="int"), "own")
     with pytest.raises(PermissionError):
         Storage(spark, table.path).remove(f"{table.path}/batch=earlier")
-    table.replace(frame(spark, [(3,)], id="int"), [None])
+    table.replace(table.folders(), frame(spark, [(3,)], id="int"))
     assert [row.id for row in spark.read.parquet(table.path).collect()] == [3]
     assert on_disk(tmp_path, "things", "id") == {1: 1, 3: 1}
     assert table.holds("earlier") and table.holds("own") and not table.holds("other")
