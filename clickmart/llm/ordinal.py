@@ -31,6 +31,12 @@ class SparseRows(NamedTuple):
         scores[filled] = np.add.reduceat(weights.take(self.features) * self.values, starts)
         return scores
 
+    def only(self, is_used: np.ndarray) -> "SparseRows":
+        """The same rows with just the marked features, which are numbered anew from 0."""
+        stays = is_used[self.features]
+        counts = np.diff(offsets_of(stays)[offsets_of(self.counts)])
+        return SparseRows(counts, offsets_of(is_used)[self.features[stays]], self.values[stays])
+
     def feature_sums(self, factors: np.ndarray, width: int) -> np.ndarray:
         """For each feature, its values summed over the rows, each row times its factor."""
         return np.bincount(self.features, np.repeat(factors, self.counts) * self.values, width)
@@ -64,13 +70,13 @@ def fit_ordinal(
     the top one and the logarithms of the gaps below it, so they cannot cross. Without any evidence
     the top grade is the likeliest.
     """
-    used = np.flatnonzero(spread)
+    used, all_weights = np.flatnonzero(spread), np.zeros(len(spread))
+    sample, spread = [(rows.only(spread > 0), grades) for rows, grades in sample], spread[used]
     start = np.concatenate([np.zeros(len(used)), [-1.0], np.zeros(levels - 2)])
     penalty = np.concatenate([np.ones(len(used)), np.full(levels - 1, _THRESHOLD_PENALTY)])
 
     def unpacked(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        weights, gaps = np.zeros(len(spread)), np.exp(point[len(used) + 1 :])
-        weights[used] = point[: len(used)] * spread[used]
+        weights, gaps = point[: len(used)] * spread, np.exp(point[len(used) + 1 :])
         return weights, (point[len(used)] - np.cumsum([0, *gaps]))[::-1], gaps
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -83,10 +89,11 @@ def fit_ordinal(
             by_threshold += by_edge
         by_step = np.cumsum(by_threshold)[::-1] * [1, *-gaps]
         pull = penalty * (point - start)
-        gradient = np.concatenate([by_weight[used] * spread[used], by_step])
+        gradient = np.concatenate([by_weight * spread, by_step])
         return total + pull @ (point - start) / 2, gradient + pull
 
-    return unpacked(minimize(objective, start))[:2]
+    all_weights[used], thresholds, _ = unpacked(minimize(objective, start))
+    return all_weights, thresholds
 
 
 def minimize(

@@ -14,14 +14,17 @@ from clickmart.llm.arrays import offsets_of, portions, scrambled, whole
 from clickmart.llm.ordinal import SparseRows, fit_ordinal
 from clickmart.llm.tables import one_row_per_id
 from clickmart.llm.words import Words, string_hashes, text_slices
+from clickmart.session import materialize, release
 
 FEATURES = 2**18
 
 _HASHED = "doc_id bigint, grade int, features array<int>, values array<float>"
 _ENTRIES_PER_BATCH = 2**19
 _FULL_RATE = 1 / 50
-# The prior spread of a weight for each unit of evidence, and the least evidence assumed.
-_SPREAD, _MIN_EVIDENCE = 8.0, 0.002
+# The prior spread of a weight for each unit of evidence.
+_SPREAD = 8.0
+# What most texts have says little by being there, but may by its amount.
+_EVIDENCE_IF_COMMON = 0.5
 
 # What a byte contributes to the shape of a word. Bytes beyond ASCII count as small letters.
 _BYTE_SHAPES = np.frombuffer(
@@ -41,18 +44,37 @@ class QualityModel:
     thresholds: tuple[float, ...]
 
 
-def fit_quality_model(
+def training_sample(
     documents: DataFrame,
     ratings: DataFrame,
-    levels: int,
     max_rows: int = 20_000,
-    max_bytes: int = 48 * 2**20,
+    max_features: int = 2**23,
     seed: int = 0,
+) -> pa.Table:
+    """A reproducible random sample of the rated documents, hashed by the executors, in id order.
+
+    It has at most ``max_rows`` documents, and stops before they exceed ``max_features`` together.
+    """
+    grades = ratings.groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
+    texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
+    order = F.xxhash64("doc_id", F.lit(seed)), "doc_id"
+    drawn = texts.select("doc_id").join(grades, "doc_id").orderBy(*order).limit(max_rows)
+    rated = texts.join(F.broadcast(drawn), "doc_id")
+    hashed = materialize(rated.mapInArrow(_hashed, _HASHED), "rated")
+    sizes = hashed.selectExpr("doc_id", "size(features) AS size").orderBy(*order).limit(max_rows)
+    totals = sizes.select("doc_id", F.sum("size").over(Window.orderBy(*order)).alias("total"))
+    fitting = F.broadcast(totals.where(F.col("total") <= max_features))
+    sample = hashed.join(fitting, "doc_id", "left_semi").toArrow()
+    release(hashed)
+    return sample.sort_by("doc_id")
+
+
+def fit_quality_model(
+    documents: DataFrame, ratings: DataFrame, levels: int, **sampling: int
 ) -> QualityModel:
     """Learn from ``ratings``, which give a ``doc_id`` a ``grade`` from 0 to ``levels`` - 1.
 
-    The fit sees a reproducible random sample of the rated documents: at most ``max_rows``, with at
-    most ``max_bytes`` of text. Executors hash the texts, and only the features are collected.
+    The fit sees the bounded ``training_sample``, to which ``sampling`` is passed.
 
     Null grades, grades out of range and ratings of missing or wordless documents are ignored. A
     document that is rated twice has its lowest grade, and of rows that share an id the least text
@@ -60,19 +82,8 @@ def fit_quality_model(
     """
     if levels < 2:
         raise ValueError("There must be at least two grades")
-    grades = (
-        ratings.where(F.col("grade").between(0, levels - 1))
-        .groupBy("doc_id")
-        .agg(F.min("grade").cast("int").alias("grade"))
-    )
-    texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
-    # However long a text is, it has no more features than there are.
-    sizes = texts.select("doc_id", F.least(F.octet_length("text"), F.lit(FEATURES)).alias("size"))
-    order = F.xxhash64("doc_id", F.lit(seed)), "doc_id"
-    drawn = sizes.join(grades, "doc_id").orderBy(*order).limit(max_rows)
-    drawn = drawn.withColumn("size", F.sum("size").over(Window.orderBy(*order)))
-    chosen = F.broadcast(drawn.where(F.col("size") <= max_bytes).drop("size"))
-    sample = _batches(texts.join(chosen, "doc_id").mapInArrow(_hashed, _HASHED).toArrow())
+    ratings = ratings.where(F.col("grade").between(0, levels - 1))
+    sample = _batches(training_sample(documents, ratings, **sampling))
     weights, thresholds = fit_ordinal(sample, levels, _prior_spread(sample, levels))
     return QualityModel(weights, tuple(thresholds.tolist()))
 
@@ -175,8 +186,6 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _batches(hashed: pa.Table) -> list[tuple[SparseRows, np.ndarray]]:
-    """The sample in id order, so that the fit does not depend on the partitioning."""
-    hashed = hashed.sort_by("doc_id")
     features, values = whole(hashed["features"]), whole(hashed["values"])
     counts, grades = features.value_lengths().to_numpy(), hashed["grade"].to_numpy()
 
@@ -197,7 +206,8 @@ def _prior_spread(sample: list[tuple[SparseRows, np.ndarray]], levels: int) -> n
     for rows, grades in sample:
         np.add.at(mass, (np.repeat(grades, rows.counts), rows.features), 1)
     mass = mass[mass.any(axis=1)]
-    spread = np.where(mass.any(axis=0), _MIN_EVIDENCE, 0.0)
+    is_common = 2 * mass.sum(axis=0) > sum(len(grades) for _, grades in sample)
+    spread = is_common * _EVIDENCE_IF_COMMON
     for lower, upper in zip(mass[:-1], mass[1:], strict=True):
         share = lower.sum() / (lower.sum() + upper.sum())
         lower, upper = lower + share, upper + 1 - share

@@ -4,18 +4,18 @@ import numpy as np
 import pytest
 
 from clickmart.llm.ordinal import SparseRows, fit_ordinal
-from clickmart.llm.quality import fit_quality_model, grade_documents
+from clickmart.llm.quality import fit_quality_model, grade_documents, training_sample
 from clickmart.llm.queries import graded_by_labels
 from clickmart.llm.tables import read_corpus
 from tests.llm.samples import physical_plan, prose, table, texts_table
 
 RATINGS = "doc_id bigint, grade int"
-VERDICTS = ["awful", "poor", "decent", "superb"]
+PRAISE = ["awful", "poor", "decent", "superb"]
 
 
-def review(seed: int) -> str:
+def opinion(seed: int) -> str:
     """A made-up text whose grade is ``seed % 4``."""
-    return " ".join([*prose(seed, 30, 300), VERDICTS[seed % 4]])
+    return " ".join([*prose(seed, 30, 300), PRAISE[seed % 4]])
 
 
 def test_the_fit_recovers_weights_and_thresholds():
@@ -29,8 +29,8 @@ def test_the_fit_recovers_weights_and_thresholds():
 
 
 def test_four_grades_are_learned_despite_odd_rows(spark):
-    rows = [(n, review(n)) for n in range(440)]
-    odd = [(500, None), (501, ""), (502, " \n"), (None, review(3)), rows[3], (503, "x " * 10**6)]
+    rows = [(n, opinion(n)) for n in range(440)]
+    odd = [(500, None), (501, ""), (502, " \n"), (None, opinion(3)), rows[3], (503, "x " * 10**6)]
     ratings = [(n, n % 4) for n in range(400)]
     ratings += [(0, 3), (1, None), (None, 1), (2, 9), (500, 3), (999, 0)]
     documents = texts_table(spark, rows + odd)
@@ -44,15 +44,16 @@ def test_four_grades_are_learned_despite_odd_rows(spark):
             assert (round(row.expected_grade), row.kept) == (row.doc_id % 4, row.doc_id % 4 >= 2)
         if row.doc_id in (500, 501, 502):
             assert (row.expected_grade, row.tail_probability) == (0, 0)
-    assert len({row.expected_grade for row in graded if row.text == review(3)}) == 1
+    assert len({row.expected_grade for row in graded if row.text == opinion(3)}) == 1
 
 
 def test_the_bounded_sample_does_not_depend_on_the_partitioning(spark):
     documents = texts_table(spark, [(n, f"only{n}") for n in range(200)])
     ratings = table(spark, RATINGS, [(n, n % 2) for n in range(200)])
-    one, other = (fit_quality_model(documents.repartition(n), ratings, 2, 20) for n in (1, 5))
-    assert np.array_equal(one.weights, other.weights)
-    assert 20 <= np.count_nonzero(one.weights) < 30
+    one, other = (training_sample(documents.repartition(n), ratings, 20) for n in (1, 5))
+    assert one.equals(other) and len(one) == 20 and max(one["doc_id"].to_pylist()) > 100
+    # Each of these texts has three features: its word, that word's shape and its repetition.
+    assert len(training_sample(documents, ratings, max_features=32)) == 10
 
 
 def test_without_ratings_every_text_with_words_is_kept(spark):
