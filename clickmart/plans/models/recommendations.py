@@ -57,7 +57,7 @@ def recommend(views: DataFrame, size: int = 10, neighbours: int = 20) -> DataFra
     best = top_per_group(scored, ["device_id"], [F.desc("score"), "rank"], size)
     best = materialize(best, "recommended")
     named = salted_lookup(best, products, ["rank"], best.groupBy("rank").count())
-    return named.select("device_id", "position", "product_id", "score")
+    return named.dropna(subset="product_id").select("device_id", "position", "product_id", "score")
 
 
 def product_recommender(
