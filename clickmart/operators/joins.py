@@ -88,11 +88,17 @@ def tiled_join(
     return left.join(right, tile).drop(*tile[len(keys) :])
 
 
-def broadcast_if_small(table: DataFrame, label: str) -> DataFrame:
-    """Store a table, and mark it for broadcast if its rows, written as JSON, fit the limit."""
+def measured(table: DataFrame, label: str) -> tuple[DataFrame, bool]:
+    """Store a table, and tell whether its rows, written as JSON, are few enough to broadcast."""
     size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
-    stored, measured = materialize_measured(table, label, size=size)
-    return F.broadcast(stored) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else stored
+    stored, found = materialize_measured(table, label, size=size)
+    return stored, (found["size"] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, label: str) -> DataFrame:
+    """Store a table, and mark it for broadcast if it is ``measured`` to be small."""
+    stored, is_small = measured(table, label)
+    return F.broadcast(stored) if is_small else stored
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

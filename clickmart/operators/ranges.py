@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.operators.joins import broadcast_if_small
+from clickmart.operators.joins import measured, salted_lookup
+from clickmart.session import materialize
 
 _LAST_ADDRESS = 2**32 - 1
 _CELL_BITS = 14
@@ -49,12 +50,22 @@ def with_block(
 ) -> DataFrame:
     """Add the attributes of the narrowest block around each row's numeric address, or nulls.
 
-    Unless the segments turn out too large to broadcast, the rows are not shuffled at all.
+    Unless the segments turn out too large to broadcast, the rows are not shuffled at all. If they
+    do, each distinct address is located once, and the rows of the busiest addresses are salted.
     """
-    segments = broadcast_if_small(address_segments(blocks, attributes), "segments").alias("segment")
+    segments, is_small = measured(address_segments(blocks, attributes), "segments")
+    rows = rows.withColumn("_address", address)
+    if is_small:
+        return _located(rows, F.broadcast(segments), attributes).drop("_address")
+    counts = materialize(rows.groupBy("_address").count(), "addresses")
+    places = _located(counts.drop("count"), segments, attributes)
+    return salted_lookup(rows, places, ["_address"], counts).drop("_address")
+
+
+def _located(rows: DataFrame, segments: DataFrame, attributes: Sequence[str]) -> DataFrame:
     inside = F.expr(
         f"shiftright(_address, {_CELL_BITS}) = segment.cell"
         " AND segment.start <= _address AND _address < segment.end"
     )
-    located = rows.withColumn("_address", address).alias("row").join(segments, inside, "left")
-    return located.select("row.*", *(f"segment.{name}" for name in attributes)).drop("_address")
+    located = rows.alias("row").join(segments.alias("segment"), inside, "left")
+    return located.select("row.*", *(f"segment.{name}" for name in attributes))

@@ -96,7 +96,9 @@ def test_a_batch_filter_keeps_what_is_near_and_drops_what_is_far(spark, days):
         assert not kept & {-1000, 10_000, 20_000}
 
 
-def test_the_narrowest_block_wins(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_the_narrowest_block_wins(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("clickmart.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = Random(7)
     blocks = [
         (n, *sorted(rng.randrange(0, 80_000, 1024) - rng.randrange(2) for _ in "ab"))
