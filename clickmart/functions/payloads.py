@@ -119,8 +119,10 @@ def parse_object(text: Column, schema: Schema) -> Column:
             choice = choice.when(may_be_quoted, event.withField("time_stamp", time))
         return choice.otherwise(event)
 
-    plain = _prepared(text)
-    return F.transform(F.array(_parse(plain, schema)), lambda event: checked(plain, event))
+    def parsed(plain: Column) -> Column:
+        return F.transform(F.array(_parse(plain, schema)), lambda event: checked(plain, event))[0]
+
+    return F.transform(F.transform(F.array(text), _prepared), parsed)
 
 
 def event_json(event: Column) -> Column:

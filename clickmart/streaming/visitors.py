@@ -186,8 +186,9 @@ class CartMatches:
         with cached(events) as arrived:
             interests = arrived.select("device_id", "product_id").distinct()
             earlier = self._events.read(interests, around(arrived, "event_time", CART_REACH))
-            of_new_carts = _pairs(arrived, arrived.unionByName(earlier))
-            self._pairs.append(of_new_carts.unionByName(_pairs(earlier, arrived)), batch)
+            with cached(earlier):
+                of_new_carts = _pairs(arrived, arrived.unionByName(earlier))
+                self._pairs.append(of_new_carts.unionByName(_pairs(earlier, arrived)), batch)
             self._events.upsert(arrived, batch)
 
     def read(self) -> DataFrame:
