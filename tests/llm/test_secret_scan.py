@@ -33,6 +33,7 @@ HARMLESS = (
     "AbstractSingletonProxyFactoryBean usr/local/lib/python3/site-packages/numpy",
     "550e8400-e29b-41d4-a716-446655440000 31415926535897932384626",
     f"{RANDOM_KEY}EXAMPLE XXXXXXXXXXXXXXXXXXXXXXXXXXXXXX how-to-fix-my-squeaky-door-in-2024",
+    "oneVeryLong-path/" * 30_000,
 )
 REDACTIONS = {
     None: None,
