@@ -126,19 +126,13 @@ def _classes(texts: DataFrame, similarity: Similarity, block_documents: int) ->
 def _routes(originals: DataFrame, block_documents: int) -> DataFrame:
     """Each original that has candidates, its ``block``, and the blocks of its ``partners``.
 
-    Originals are blocked by their ``leader``, the least of their candidates, so that most of a
-    family shares one block. A family that is too large for a block is hashed into several.
+    Originals are blocked by their ``leader``, the least among the candidates of their candidates,
+    so that nearly all of a family has the same. A family too large for a block gets several.
     """
-    entries = originals.select("original", F.explode("buckets").alias("bucket"))
-    summary = F.min("original").alias("leader"), F.count("*").alias("members")
-    buckets = entries.groupBy("bucket").agg(*summary).where("members > 1")
-    shared = lookup(entries, buckets, ["bucket"], "inner")
-    candidates = materialize(
-        shared.groupBy("original")
-        .agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))
-        .join(originals.select("original", "copies", "size"), "original"),
-        "candidates",
-    )
+    candidates = originals.withColumn("leader", F.col("original"))
+    for _ in range(2):
+        candidates = materialize(_led_by_least(candidates), "candidates")
+    candidates = candidates.join(originals.select("original", "copies", "size"), "original")
     load = F.sum(F.greatest("size", F.lit(_GRAMS_PER_DOCUMENT)))
     parts = F.ceil(load / (block_documents * _GRAMS_PER_DOCUMENT)).alias("parts")
     placed = lookup(candidates, candidates.groupBy("leader").agg(parts), ["leader"]).select(
@@ -155,6 +149,15 @@ def _routes(originals: DataFrame, block_documents: int) -> DataFrame:
     )
 
 
+def _led_by_least(originals: DataFrame) -> DataFrame:
+    """The originals that share ``buckets``, with just those and the least ``leader`` in them."""
+    entries = originals.select("original", "leader", F.explode("buckets").alias("bucket"))
+    least = F.min("leader").alias("leader")
+    buckets = entries.groupBy("bucket").agg(least, F.count("*").alias("members"))
+    shared = lookup(entries.drop("leader"), buckets.where("members > 1"), ["bucket"], "inner")
+    return shared.groupBy("original").agg(least, F.collect_list("bucket").alias("buckets"))
+
+
 def _gram_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct n-grams."""
     words = Words(pc.utf8_lower(texts))
