@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,13 @@ _log = logging.getLogger(__name__)
 _HITS = "query_id bigint, vec_id bigint, score double"
 
 
+class _Probes(NamedTuple):
+    """In each of some ``tables``, the cells with the given ``ranks`` by promise; 0 is the own."""
+
+    tables: range
+    ranks: range
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -62,27 +70,29 @@ def nearest_neighbours(
 
     bits = max(1, round(math.log2(stored["count"] / bucket_rows)))
     hasher = CrossPolytopeHash(max(stored["dimension"], asked["dimension"]), tables, bits, seed)
-    index = _Index(_with_cells(vectors, hasher, range(1)), hasher, k, tile_rows=4 * bucket_rows)
+    homes = _with_cells(vectors, hasher, _Probes(range(tables), range(1)))
+    index = _Index(homes, hasher, k, tile_rows=4 * bucket_rows)
     sample = queries.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(audit_queries)
     needed = index.probes_needed(sample.toArrow().sort_by("vec_id"), target_recall)
 
-    # A query's own cells come first. Its k-th best score there is a floor that spares the further
-    # probes most of their output. After those, only queries that are still short go on.
-    probes, waiting = range(1), queries.withColumn("floor", F.lit(None).cast("double"))
+    # The first table is searched on its own. A query's k-th best score there is a floor that spares
+    # the other tables most of their output. After those, only queries that are still short go on.
+    planned = [_Probes(range(1), range(needed)), _Probes(range(1, tables), range(needed))][:tables]
+    probes, waiting = planned.pop(0), queries.withColumn("floor", F.lit(None).cast("double"))
     while True:
         hits = index.search(waiting, probes).unionByName(found.drop("rank"))
         found, seen = materialize_measured(
             _ranked(hits, k), "neighbours", served=F.count_if(F.col("rank") == k)
         )
-        done = probes.stop
-        if done >= hasher.buckets or (done >= needed and seen["served"] == asked["count"]):
-            return found
         floors = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-        waiting = queries.join(floors, "vec_id", "left")
-        if done < needed:
-            probes = range(done, needed)
+        waiting, done = queries.join(floors, "vec_id", "left"), probes.ranks.stop
+        if planned:
+            probes = planned.pop(0)
+        elif seen["served"] < asked["count"] and done < hasher.buckets:
+            probes = _Probes(range(tables), range(done, 4 * done))
+            waiting = waiting.where("floor IS NULL")
         else:
-            probes, waiting = range(done, 4 * done), waiting.where("floor IS NULL")
+            return found
 
 
 @dataclass(frozen=True)
@@ -109,13 +119,13 @@ class _Index:
                 return probes
             probes = math.ceil(probes * 1.2)
 
-    def search(self, queries: DataFrame, probes: range) -> DataFrame:
+    def search(self, queries: DataFrame, probes: _Probes) -> DataFrame:
         """The best hits, not below a query's ``floor``, in each cell of the given probes."""
         k, dimension = self.k, self.hasher.dimension
-        asking, held = (
-            side.withColumn("cell", F.explode("cells")).drop("cells")
-            for side in (_with_cells(queries, self.hasher, probes), self.rows)
-        )
+        homes = F.slice("cells", probes.tables.start + 1, len(probes.tables))
+        held = self.rows.select("vec_id", "embedding", F.explode(homes).alias("cell"))
+        asking = _with_cells(queries, self.hasher, probes)
+        asking = asking.withColumn("cell", F.explode("cells")).drop("cells")
         crowded = self._crowded(asking, held)
 
         def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -161,14 +171,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(has_direction(F.col("embedding")))
 
 
-def _with_cells(rows: DataFrame, hasher: CrossPolytopeHash, probes: range) -> DataFrame:
-    """Store the rows with the ``cells`` of the given probes in all tables."""
+def _with_cells(rows: DataFrame, hasher: CrossPolytopeHash, probes: _Probes) -> DataFrame:
+    """Store the rows with the ``cells`` of the given probes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = as_matrix(batch["embedding"], hasher.dimension)
-            for cells in hasher.in_turns(vectors, probes.stop):
-                chosen = cells[:, :, probes.start :].reshape(len(cells), -1)
+            for cells in hasher.in_turns(vectors, probes.ranks.stop):
+                chosen = cells[:, probes.tables, probes.ranks.start :].reshape(len(cells), -1)
                 yield batch[: len(cells)].append_column("cells", as_lists(chosen))
                 batch = batch[len(cells) :]
 
