@@ -72,6 +72,19 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, start_all):
     assert [result.result() for result in results.values()] == [[]] * len(QUERIES)
 
 
+def test_tables_that_hold_nothing_but_ids(spark, tmp_path, start_all):
+    def bare(columns: int) -> list[tuple]:
+        return [(n, *[None] * columns) for n in (0, 20)]
+
+    tables = {"documents": bare(4), "labels": bare(2), "embeddings": bare(2)}
+    folder = corpus_folder(spark, tmp_path, **tables, conversations=bare(3))
+    results = start_all(lambda query: query(spark, folder).collect(), QUERIES)
+    without_rows = (queries.neighbour_search, queries.temperature_mix, corpus_pipeline.run)
+    for query, result in results.items():
+        ids = sorted(row[0] for row in result.result())
+        assert ids == ([] if query in without_rows else [0, 20])
+
+
 def test_the_command_line_stores_a_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda _name: spark)
     folder = corpus_folder(spark, tmp_path, documents=[document(1, "a")])
