@@ -90,7 +90,8 @@ def embedding_components(embeddings: DataFrame, search: Search = SEARCH) -> Data
         .groupBy("label", "low", "high")
         .applyInArrow(linked, TALLY)
     )
-    members = lookup(rows.withColumnRenamed("vec_id", "member"), originals, ["label", "embedding"])
+    copied = broadcast_if_small(originals.where("copies > 1"), "copied")
+    members = lookup(rows.withColumnRenamed("vec_id", "member"), copied, ["label", "embedding"])
     return link_classes(members, materialize(tallies, "tallies")).selectExpr(
         "member AS vec_id", "n_links", "least AS component_id", "member = least AS kept"
     )

@@ -49,8 +49,8 @@ class Tally:
 def link_classes(members: DataFrame, tallies: DataFrame) -> DataFrame:
     """Each ``member`` with its ``n_links`` and ``least``, the least member it is connected to.
 
-    ``members`` gives each one's ``original`` and the ``copies`` of that, both null for a member
-    that links with nothing. ``tallies`` are the stored reports of all tiles.
+    ``members`` gives each one's ``original`` and the ``copies`` of that; both may be null for a
+    member without copies. ``tallies`` are the stored reports of all tiles.
     """
     components = connected_components(tallies.selectExpr("original AS src", "root AS dst"))
     linked = (
