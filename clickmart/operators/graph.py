@@ -28,16 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014), which even on long chains needs only about log n passes.
     """
     links = edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-    moved, previous = links.where("high != low").distinct(), None
-    while True:
-        stored, summary = materialize_measured(
-            moved, "components", links=F.count("*"), digest=F.bit_xor(F.xxhash64("high", "low"))
-        )
-        release(links)
-        links = stored
-        if summary == previous or not summary["links"]:
-            return links.selectExpr("high AS node", "low AS component")
-        moved, previous = _small_star(_large_star(links)), summary
+    links = materialize(links.where("high != low").distinct(), "components")
+    while not _are_stars(links):
+        links, before = materialize(_small_star(_large_star(links)), "components"), links
+        release(before)
+    return links.selectExpr("high AS node", "low AS component")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """True once every node that links to a lesser one has no other link. One shuffle tells that."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    unsettled = ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("open"))
+    return not unsettled.where("open").count()
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
