@@ -24,13 +24,16 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     both_ways = materialize(both_ways, "edges")
     numbered = both_ways.withColumns({end: F.xxhash64(end) for end in ("src", "dst")})
     members = both_ways.selectExpr("src AS node", "xxhash64(src) AS community").distinct()
+    finer = []
     for level in count():
         graph, nodes, total = _level(numbered)
+        release(*finer)
+        finer = [graph]
         if not total:
             break
         merged, gain = _settled(graph, nodes, total, min_gain, level)
         members = _renamed(members, "community", merged)
-        if gain < min_gain:
+        if gain < min_gain or not gain:
             break
         numbered = _renamed(_renamed(graph, "src", merged), "dst", merged)
     return members

@@ -118,7 +118,7 @@ def _advanced(scores: DataFrame, edges: DataFrame, jump: float) -> tuple[DataFra
     for _ in range(_STEPS_PER_PASS):
         before, scores = scores, lookup(edges, scores, ["src"], "inner").groupBy(target).agg(score)
     constant = F.col("before") - F.col("score") + jump
-    scores, seen = materialize_measured(
+    return materialize_measured(
         lookup(scores, before.withColumnRenamed("score", "before"), ["src"]),
         "scores",
         least=F.min(constant),
@@ -126,7 +126,6 @@ def _advanced(scores: DataFrame, edges: DataFrame, jump: float) -> tuple[DataFra
         mean=F.avg(constant),
         total=F.sum("score"),
     )
-    return scores.drop("before"), seen
 
 
 def _extrapolated(earlier: DataFrame, later: DataFrame, decay: float) -> DataFrame:
