@@ -78,7 +78,8 @@ def plan_mixture(
 
     Null is a source like any other. Documents without an id or without tokens, as with a null or
     empty text, are never drawn, and rows that share an id count as the one with the least text.
-    Equal sources get equal weights. Other columns are ignored, and no rows give no draws.
+    Texts of any length are counted and drawn whole, and equal sources get equal weights. Other
+    columns are ignored, and no rows give no draws.
     """
     return _plan(one_row_per_id(documents, "doc_id", "text"), recipe, tokens)
 

@@ -55,8 +55,9 @@ def cut_pieces(
     Returns ``doc_id``, ``piece`` (from 0), its ``start`` among the document's ids, its ``length``
     and its ``ids`` as little-endian 32-bit integers. Only a first piece can be short of capacity.
 
-    A null or empty text is just ``end_id``. Every row is cut on its own, so repeated rows give
-    repeated pieces and a null id is passed on. Other columns are ignored. No rows give no pieces.
+    A null or empty text is just ``end_id``, and a long one loses no token. Every row is cut on its
+    own, so repeated rows give repeated pieces and a null id is passed on. Other columns are
+    ignored, and no rows give no pieces.
     """
     encoder = BatchEncoder(tokenizer_path or default_tokenizer_path())
     # A worker keeps a broadcast from task to task, and with it the words it has already encoded.
