@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 Each stage's result is written to the shared folder and read back by the next one, so a lost
-executor costs part of one stage.
+executor costs part of one stage. Every stage reads texts of any length whole, ignores columns
+beyond those of a document, settles ties by id or by a fixed hash, and turns no rows into none.
 """
 
 import argparse
@@ -64,7 +65,6 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_pieces(checksummed_pieces(docs), SEQUENCE_TOKENS).select(*PIECE_COLUMNS)
 
 
-# Every stage reads whole texts, ignores columns beyond a document's, and turns no rows into none.
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("jaccard_join", keep_one_of_each),
