@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by inner product, from multiprobe cross-polytope hash tables.
 
-Vectors and queries meet by a shuffle on their cells, so neither side is broadcast. The tables grow
-with the data, a crowded cell is tiled on both sides, and candidates are ranked exactly.
+Vectors and queries meet by a shuffle, so neither side is broadcast. Its key is a *region*, up to 64
+adjacent cells of one table: a query travels there once, with a bitmap of the cells that it probes.
+The tables grow with the data, a crowded region is tiled on both sides, a region that no query
+visits is not shuffled, and candidates are ranked exactly.
 """
 
 import logging
@@ -15,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import StructType
 
-from clickmart.llm.arrays import as_lists
+from clickmart.llm.arrays import offsets_of
 from clickmart.llm.cross_polytope import CrossPolytopeHash
+from clickmart.llm.reranking import BestHits
 from clickmart.llm.tables import one_row_per_id
 from clickmart.llm.vectors import as_matrix, has_direction
 from clickmart.operators.joins import broadcast_if_small, lookup, union_all
@@ -28,6 +31,9 @@ from clickmart.session import materialize, materialize_measured
 _log = logging.getLogger(__name__)
 
 _HITS = "query_id bigint, vec_id bigint, score double"
+_VISITS = "visits array<struct<region:bigint,cells:bigint>>"
+_MAX_REGION_CELLS = 64
+_MIN_REGIONS_PER_TABLE = 4
 
 
 class _Probes(NamedTuple):
@@ -70,8 +76,8 @@ def nearest_neighbours(
 
     bits = max(1, round(math.log2(stored["count"] / bucket_rows)))
     hasher = CrossPolytopeHash(max(stored["dimension"], asked["dimension"]), tables, bits, seed)
-    homes = _with_cells(vectors, hasher, _Probes(range(tables), range(1)))
-    index = _Index(homes, hasher, k, tile_rows=4 * bucket_rows)
+    homes = _with_visits(vectors, hasher, _Probes(range(tables), range(1)))
+    index = _Index(homes, hasher, k, bucket_rows)
     sample = queries.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(audit_queries)
     needed = index.probes_needed(sample.toArrow().sort_by("vec_id"), target_recall)
 
@@ -97,18 +103,20 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Index:
-    """Stored vectors with their ``cells``, one in each table."""
+    """Stored vectors with their ``visits``, to one cell in each table."""
 
     rows: DataFrame
     hasher: CrossPolytopeHash
     k: int
-    tile_rows: int
+    bucket_rows: int
 
     def probes_needed(self, sample: pa.Table, target_recall: float) -> int:
         """The probes per table at which the sampled queries reach enough true neighbours."""
         truth = self._true_neighbours(sample)
+        if not len(truth):
+            return 1
         asker = np.searchsorted(sample["vec_id"].to_numpy(), truth["query_id"].to_numpy())
-        homes = truth["cells"].combine_chunks().flatten().to_numpy().reshape(-1, self.hasher.tables)
+        homes = self.hasher.cells(as_matrix(truth["embedding"], self.hasher.dimension))[:, :, 0]
         queries = as_matrix(sample["embedding"], self.hasher.dimension)
         probes = 1
         while True:
@@ -120,50 +128,51 @@ class _Index:
             probes = math.ceil(probes * 1.2)
 
     def search(self, queries: DataFrame, probes: _Probes) -> DataFrame:
-        """The best hits, not below a query's ``floor``, in each cell of the given probes."""
+        """The best hits, not below a query's ``floor``, in each region of the given probes."""
         k, dimension = self.k, self.hasher.dimension
-        homes = F.slice("cells", probes.tables.start + 1, len(probes.tables))
-        held = self.rows.select("vec_id", "embedding", F.explode(homes).alias("cell"))
-        asking = _with_cells(queries, self.hasher, probes)
-        asking = asking.withColumn("cell", F.explode("cells")).drop("cells")
-        crowded = self._crowded(asking, held)
+        homes = F.slice("visits", probes.tables.start + 1, len(probes.tables))
+        held = self.rows.select("vec_id", "embedding", F.inline(homes))
+        asking = _with_visits(queries, self.hasher, probes)
+        asking = asking.select(*queries.columns, F.inline("visits"))
+        uneven = self._uneven(asking, held)
 
         def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-            counted = lookup(side, crowded, ["cell"]).fillna(1, [own, other])
+            counted = lookup(side, uneven, ["region"]).fillna(1, [own, other]).where(f"{other} > 0")
             dealt = counted.withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
             return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
         def best(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-            return _best_hits(queries, vectors, k, dimension)
+            return _tile_hits(queries, vectors, k, dimension)
 
-        tile = ("cell", "query_part", "vector_part")
+        tile = ("region", "query_part", "vector_part")
         left = tiled(asking, "query_part", "vector_part").groupBy(*tile)
         right = tiled(held, "vector_part", "query_part").groupBy(*tile)
         return left.cogroup(right).applyInArrow(best, _HITS)
 
-    def _crowded(self, asking: DataFrame, held: DataFrame) -> DataFrame:
-        """The cells that exceed a tile, with the number of parts that each side is dealt into."""
-        both = union_all([asking.selectExpr("cell", "true AS asks"), held.select("cell")])
+    def _uneven(self, asking: DataFrame, held: DataFrame) -> DataFrame:
+        """The regions that need no tile or several, with the parts that each side is dealt into."""
+        tile_rows = 2 * self.bucket_rows * _region_cells(self.hasher)
+        both = union_all([asking.selectExpr("region", "true AS asks"), held.select("region")])
         parts = (
-            F.greatest(F.ceil(F.count_if(side) / self.tile_rows), F.lit(1)).alias(name)
+            F.ceil(F.count_if(side) / tile_rows).alias(name)
             for name, side in (("query_part", F.col("asks")), ("vector_part", F.isnull("asks")))
         )
-        crowded = both.groupBy("cell").agg(*parts).where("query_part * vector_part > 1")
-        return broadcast_if_small(crowded, "crowded-cells")
+        uneven = both.groupBy("region").agg(*parts).where("query_part * vector_part != 1")
+        return broadcast_if_small(uneven, "uneven-regions")
 
     def _true_neighbours(self, sample: pa.Table) -> pa.Table:
-        """The ``cells`` of the sample's exact neighbours, from one scan of all vectors."""
-        k, dimension, step = self.k, self.hasher.dimension, self.tile_rows
+        """The embeddings of the sample's exact neighbours, from one scan of all vectors."""
+        k, dimension = self.k, self.hasher.dimension
         sample = sample.append_column("floor", pa.nulls(len(sample), pa.float64()))
 
         def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = BestHits(sample, k, dimension)
             for batch in batches:
-                for first in range(0, len(batch), step):
-                    tile = batch.slice(first, step)
-                    yield from _best_hits(sample, tile, k, dimension).to_batches()
+                best.offer(np.arange(len(sample)), batch)
+            yield from best.table().to_batches()
 
-        truth = _ranked(self.rows.drop("cells").mapInArrow(scanned, _HITS), k)
-        return self.rows.join(F.broadcast(truth), "vec_id").select("query_id", "cells").toArrow()
+        truth = F.broadcast(_ranked(self.rows.drop("visits").mapInArrow(scanned, _HITS), k))
+        return self.rows.join(truth, "vec_id").select("query_id", "embedding").toArrow()
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -171,19 +180,33 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(has_direction(F.col("embedding")))
 
 
-def _with_cells(rows: DataFrame, hasher: CrossPolytopeHash, probes: _Probes) -> DataFrame:
-    """Store the rows with the ``cells`` of the given probes."""
+def _region_cells(hasher: CrossPolytopeHash) -> int:
+    return min(_MAX_REGION_CELLS, max(1, hasher.buckets // _MIN_REGIONS_PER_TABLE))
+
+
+def _with_visits(rows: DataFrame, hasher: CrossPolytopeHash, probes: _Probes) -> DataFrame:
+    """Store the rows with the ``visits`` that the given probes take."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = as_matrix(batch["embedding"], hasher.dimension)
             for cells in hasher.in_turns(vectors, probes.ranks.stop):
                 chosen = cells[:, probes.tables, probes.ranks.start :].reshape(len(cells), -1)
-                yield batch[: len(cells)].append_column("cells", as_lists(chosen))
+                visits = _visits(chosen, _region_cells(hasher))
+                yield batch[: len(cells)].append_column("visits", visits)
                 batch = batch[len(cells) :]
 
-    schema = StructType(list(rows.schema)).add("cells", ArrayType(LongType()))
-    return materialize(rows.mapInArrow(hashed, schema), "cells")
+    schema = StructType([*rows.schema, *StructType.fromDDL(_VISITS)])
+    return materialize(rows.mapInArrow(hashed, schema), "visits")
+
+
+def _visits(cells: np.ndarray, region_cells: int) -> pa.ListArray:
+    """For each row, its distinct regions in order, each with the bitmap of its ``cells`` there."""
+    regions, places = np.divmod(np.sort(cells), region_cells)
+    enters = np.diff(regions, prepend=-1) > 0
+    bitmaps = np.bitwise_or.reduceat(1 << places.ravel(), np.flatnonzero(enters))
+    visits = pa.StructArray.from_arrays([regions[enters], bitmaps], ["region", "cells"])
+    return pa.ListArray.from_arrays(offsets_of(enters.sum(axis=1)), visits)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -193,29 +216,10 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).distinct()
 
 
-def _best_hits(
-    queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int, dimension: int
-) -> pa.Table:
-    """The best ``k`` vectors of a tile for each of its queries.
-
-    A matrix product rounds differently from tile to tile. It only makes a shortlist, with a margin
-    for its error; the scores are then summed in component order, and so are the same everywhere.
-    """
-    query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
-    asked, held = (as_matrix(side["embedding"], dimension) for side in (queries, vectors))
-    is_other = query_ids[:, None] != ids
-    rough = np.where(is_other, asked @ held.T, -np.inf)
-    bar = queries["floor"].fill_null(-np.inf).to_numpy()
-    if len(ids) > k:
-        bar = np.maximum(bar, np.partition(rough, -k, axis=1)[:, -k])
-    largest = np.abs(asked) @ np.abs(held).max(axis=0, initial=0)
-    margin = 4 * dimension * np.finfo(float).eps * largest
-    rows, columns = np.nonzero(is_other & (rough >= (bar - margin)[:, None]))
-    scores = np.zeros(len(rows))
-    for of_queries, of_vectors in zip(asked.T.copy(), held.T.copy(), strict=True):
-        scores += of_queries[rows] * of_vectors[columns]
-    order = np.lexsort((ids[columns], -scores, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return pa.table(
-        {"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]}
-    )
+def _tile_hits(queries: pa.Table, vectors: pa.Table, k: int, dimension: int) -> pa.Table:
+    """Each query's best ``k`` among those vectors of a tile that lie in the cells it probes."""
+    best = BestHits(queries, k, dimension)
+    probed, homes = queries["cells"].to_numpy(), vectors["cells"].to_numpy()
+    for cell in np.unique(homes):
+        best.offer(np.flatnonzero(probed & cell), vectors.filter(homes == cell))
+    return best.table()

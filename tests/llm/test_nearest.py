@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickmart.llm.cross_polytope import CrossPolytopeHash, hadamard
 from clickmart.llm.nearest import nearest_neighbours
 from clickmart.llm.queries import neighbour_search
+from clickmart.llm.reranking import BestHits
 from clickmart.llm.tables import read_corpus
 from tests.llm.samples import table
 
@@ -53,6 +55,34 @@ def test_recall_with_uneven_lengths_copies_and_a_crowded_bucket(spark):
     assert recall_of(found, vectors, range(0, 3000, 10), 10) >= 0.9
 
 
+def test_a_region_that_is_crowded_on_both_sides_loses_no_neighbour(spark):
+    random = np.random.default_rng(2)
+    vectors = random.standard_normal((900, 16))
+    vectors[:600] = vectors[0] + 0.01 * random.standard_normal((600, 16))
+    rows = table(spark, SCHEMA, enumerate(vectors.tolist()))
+    found = nearest_neighbours(rows, rows, 3, target_recall=1, audit_queries=900, bucket_rows=2)
+    assert recall_of(found.collect(), vectors, range(900), 3) == 1
+
+
+def test_reranking_does_not_depend_on_how_the_vectors_are_offered():
+    random = np.random.default_rng(3)
+    vectors = random.integers(-2, 3, (2500, 6)) / 10
+    stored = pa.table({"vec_id": np.arange(2500), "embedding": vectors.tolist()})
+    queries = stored[:40].append_column("floor", pa.nulls(40, pa.float64()))
+    for offers in (1, 7, 600):
+        best = BestHits(queries, 5, 6)
+        for part in np.array_split(random.permutation(2500), offers):
+            best.offer(np.arange(40), stored.take(part))
+        for query, found in enumerate(best.table()["vec_id"].to_numpy().reshape(40, 5)):
+            order = np.argsort(-np.cumsum(vectors * vectors[query], axis=1)[:, -1], kind="stable")
+            assert found.tolist() == order[order != query][:5].tolist()
+
+
+def test_a_lone_vector_has_no_neighbours(spark):
+    rows = table(spark, SCHEMA, [(1, [1.0, 2.0])])
+    assert nearest_neighbours(rows, rows).isEmpty()
+
+
 def test_few_and_odd_vectors_are_all_ranked(spark):
     usable = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.0, 1.0]), (4, [0.0, -2.0]), (5, [3.0])]
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]]
