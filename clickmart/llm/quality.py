@@ -20,7 +20,10 @@ FEATURES = 2**18
 
 _HASHED = "doc_id bigint, grade int, features array<int>, values array<float>"
 _ENTRIES_PER_BATCH = 2**19
-_FULL_RATE = 1 / 50
+_FULL_RATE = 1 / 100
+# A rate is taken as if the text were this much longer, so that one word decides no short text.
+_PADDING_WORDS = 50
+_STEM_LENGTHS = (4, 6)
 # The prior spread of a weight for each unit of evidence.
 _SPREAD = 8.0
 # What most texts have says little by being there, but may by its amount.
@@ -127,9 +130,10 @@ def grade_documents(
 def text_features(texts: pa.Array) -> SparseRows:
     """Hash what each text says, how its words look, and how much it repeats itself.
 
-    A word, without case and surrounding punctuation, counts by its rate, up to one word in fifty so
-    that the commonest do not drown the telling ones. Shapes, such as ``Aaa.`` or ``AA!!``, and
-    classes of repetition count by the root of their share of the words.
+    A word, without case and surrounding punctuation, counts by its rate, up to one in a hundred so
+    that the commonest do not drown the telling ones. So do its stems, the first few letters, which
+    carry what was learned over to unseen inflections and compounds. Shapes, such as ``Aaa.`` or
+    ``AA!!``, and classes of repetition count by the root of their share of the words.
     """
     words = Words(texts)
     encoded = words.values.dictionary_encode()
@@ -141,16 +145,29 @@ def text_features(texts: pa.Array) -> SparseRows:
     def shares(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return counts / words.counts[entries // FEATURES]
 
-    stems = pc.ascii_trim(pc.utf8_lower(encoded.dictionary), string.punctuation)
-    said, times = counted(rows, string_hashes(stems)[codes])
+    def rates(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        padded = words.counts[entries // FEATURES] + _PADDING_WORDS
+        return np.minimum(counts / padded / _FULL_RATE, 1)
+
+    bare = pc.ascii_trim(pc.utf8_lower(encoded.dictionary), string.punctuation)
+    letters = pc.utf8_length(bare).to_numpy()[codes]
+
+    def stems(length: int) -> tuple[np.ndarray, np.ndarray]:
+        hashes = scrambled(string_hashes(pc.utf8_slice_codeunits(bare, 0, length)))
+        return counted(rows[letters >= length], hashes[codes[letters >= length]])
+
+    said, times = counted(rows, string_hashes(bare)[codes])
+    terms = [(said, times), *map(stems, _STEM_LENGTHS)]
     shapes = counted(rows, _shape_hashes(encoded.dictionary)[codes])
     # A word's class is the tenth in which the root of its repeats' share of the text falls.
     classes = scrambled((10 * np.sqrt(shares(said, times - 1))).astype(np.uint64))
     repeats = counted(np.repeat(said // FEATURES, times), np.repeat(classes, times))
 
-    entries = np.concatenate([said, shapes[0], repeats[0]])
-    rates = np.minimum(shares(said, times) / _FULL_RATE, 1)
-    values = np.concatenate([rates, np.sqrt(shares(*shapes)), np.sqrt(shares(*repeats))])
+    forms = [shapes, repeats]
+    entries = np.concatenate([found for found, _ in terms + forms])
+    values = np.concatenate(
+        [rates(*found) for found in terms] + [np.sqrt(shares(*found)) for found in forms]
+    )
     order = np.argsort(entries, kind="stable")
     owners, features = np.divmod(entries[order], FEATURES)
     counts = np.bincount(owners, minlength=len(texts))

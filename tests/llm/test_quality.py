@@ -48,12 +48,22 @@ def test_four_grades_are_learned_despite_odd_rows(spark):
 
 
 def test_the_bounded_sample_does_not_depend_on_the_partitioning(spark):
-    documents = texts_table(spark, [(n, f"only{n}") for n in range(200)])
+    documents = texts_table(spark, [(n, f"only{n:03}") for n in range(200)])
     ratings = table(spark, RATINGS, [(n, n % 2) for n in range(200)])
     one, other = (training_sample(documents.repartition(n), ratings, 20) for n in (1, 5))
     assert one.equals(other) and len(one) == 20 and max(one["doc_id"].to_pylist()) > 100
-    # Each of these texts has three features: its word, that word's shape and its repetition.
-    assert len(training_sample(documents, ratings, max_features=32)) == 10
+    # Each of these texts has five features: its word, two stems, a shape and a repetition.
+    assert len(training_sample(documents, ratings, max_features=52)) == 10
+
+
+def test_unseen_inflections_are_graded_like_the_rated_ones(spark):
+    # Made-up texts, in which no two have the same form of the telling word.
+    rows = [(n, " ".join([*prose(n, 30, 300), f"{PRAISE[n % 2 * 3]}{n}"])) for n in range(100, 240)]
+    documents = texts_table(spark, rows)
+    ratings = table(spark, RATINGS, [(n, n % 2) for n in range(100, 200)])
+    graded = grade_documents(documents, fit_quality_model(documents, ratings, levels=2))
+    kept = graded.where("doc_id >= 200").select("doc_id", "kept")
+    assert dict(kept.collect()) == {n: n % 2 == 1 for n in range(200, 240)}
 
 
 def test_without_ratings_every_text_with_words_is_kept(spark):
@@ -71,4 +81,4 @@ def test_held_out_documents_of_the_corpus(spark, large_sample_dir):
     held_out = graded.join(labels.where("doc_id % 4 = 0"), "doc_id")
     shares = held_out.selectExpr("quality * (2 - toxic) AS grade", "int(kept)").groupBy("grade")
     junk, toxic, clean = (share for _, share in sorted(shares.avg("kept").collect()))
-    assert junk < 0.02 and toxic < 0.1 and clean > 0.98
+    assert junk < 0.02 and toxic < 0.06 and clean > 0.99
