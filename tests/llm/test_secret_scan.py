@@ -48,9 +48,9 @@ REDACTIONS = {
 }
 
 
-def known_shapes(text: str | None) -> list[tuple[str, int, int]]:
+def known_shapes(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     found = (
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -108,10 +108,26 @@ def test_the_corpus_scan_is_native_and_digests_the_known_shapes(spark, sample_di
     assert is_native(result) and "Exchange" not in physical_plan(result)
     texts = dict(read_corpus(spark, sample_dir, "documents").select("doc_id", "text").collect())
     for row in result.collect():
-        spans = known_shapes(texts.pop(row.doc_id))
+        spans = known_shapes(texts.pop(row.doc_id), whole=True)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         kinds = Counter(kind for kind, _, _ in spans)
         assert [row[f"n_{kind}"] for kind, *_ in RULES] == [kinds[kind] for kind, *_ in RULES]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(",")) and bool(row.spans) == bool(listed)
     assert not texts
+
+
+def test_the_corpus_scan_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    expected = {
+        None: "",
+        "password = short": "",
+        "😀 PassWd: 'hunter22' token=abc secret=sixsix": "assign:2:19,assign:31:44",
+        f"é token={'a' * 24}": "assign:2:32,hex:8:32",
+        f"api_key=AKIA{'A' * 16}": "assign:0:28,access:8:28",
+    }
+    documents = spark.createDataFrame(list(enumerate(expected)), "doc_id bigint, text string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, listed in zip(found, expected.values(), strict=True):
+        counts = [listed.count(kind) for kind, *_ in RULES]
+        assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
