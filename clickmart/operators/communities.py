@@ -2,7 +2,8 @@
 
 Nodes move to the neighbouring community that raises modularity most. Communities then become the
 nodes of a smaller graph, and the process repeats. Every choice is made by hashes and whole-number
-weights, so the same graph always gives the same communities.
+weights, so the same graph always gives the same communities. Every table grows with the graph and
+changes with each sweep, so none is broadcast.
 """
 
 from itertools import count
@@ -10,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.operators.joins import lookup, union_all
+from clickmart.operators.joins import shuffled_lookup, union_all
 from clickmart.session import materialize, materialize_measured, release
 
 
@@ -41,7 +42,7 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
 
 def _renamed(rows: DataFrame, name: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their communities."""
-    joined = lookup(rows, merged.toDF(name, "_merged"), [name], "inner")
+    joined = shuffled_lookup(rows, merged.toDF(name, "_merged"), [name])
     return joined.drop(name).withColumnRenamed("_merged", name)
 
 
@@ -83,21 +84,23 @@ def _settled(
 
 def _moved(graph: DataFrame, nodes: DataFrame, total: int, salt: str) -> DataFrame:
     """Move all nodes at once, but for a changing quarter that stays so that swaps die out."""
-    neighbours = nodes.selectExpr("node AS dst", "community")
-    pulls = lookup(graph.where("src != dst"), neighbours, ["dst"], "inner")
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    # Joining the volumes to the nodes saves a shuffle of the far more numerous choices.
+    placed = shuffled_lookup(nodes.select("node", "community"), volumes, ["community"])
+    neighbours = placed.withColumnRenamed("node", "dst")
+    pulls = shuffled_lookup(graph.where("src != dst"), neighbours, ["dst"])
     choices = (
         union_all(
             [
-                pulls.selectExpr("src AS node", "community", "weight"),
-                nodes.selectExpr("node", "community", "0L AS weight"),
+                pulls.selectExpr("src AS node", "community", "volume", "weight"),
+                placed.selectExpr("node", "community", "volume", "0L AS weight"),
             ]
         )
-        .groupBy("node", "community")
+        .groupBy("node", "community", "volume")
         .agg(F.sum("weight").alias("pull"))
     )
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     homes = nodes.selectExpr("node", "community AS home", "degree")
-    choices = lookup(lookup(choices, volumes, ["community"], "inner"), homes, ["node"], "inner")
+    choices = shuffled_lookup(choices, homes, ["node"])
 
     stays, degree = F.col("community") == F.col("home"), F.col("degree")
     others = F.col("volume") - F.when(stays, degree).otherwise(0)

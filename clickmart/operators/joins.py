@@ -28,6 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` that broadcasts neither side, however small.
+
+    A broadcast is first collected in the application's own process. In a loop that happens on
+    every pass, so tables that are each small enough add up to many times their size.
+    """
+    return lookup(rows, table.hint("merge"), keys, "inner")
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickmart.operators.communities import communities
 from clickmart.operators.events import product_events, product_views
 from clickmart.operators.graph import nearest_sources, page_rank
-from clickmart.operators.joins import lookup
+from clickmart.operators.joins import shuffled_lookup
 from clickmart.operators.ranking import with_share
 from clickmart.operators.sessions import SESSION_GAP
 from clickmart.operators.timeline import with_neighbours
@@ -69,7 +69,7 @@ def browsing_communities(events: DataFrame) -> DataFrame:
     names = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )
-    return lookup(members, names, ["community"]).selectExpr(
+    return shuffled_lookup(members, names, ["community"]).selectExpr(
         "node AS product_id", "community_id", "community_size"
     )
 

@@ -129,6 +129,20 @@ def test_planted_communities_are_found_whatever_the_partitioning(spark):
     assert_same_rows(communities(graph.repartition(5)), found)
 
 
+def test_communities_are_found_without_any_broadcast(spark, folder_of):
+    views = [
+        event(walk, millis, product_id=product)
+        for walk in ("abcabcabca", "xyzxyzxyzx", "cx")
+        for millis, product in enumerate(walk)
+    ]
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    found = product_communities(strict, folder_of(raw_events=views)).collect()
+    assert sorted(map(tuple, found)) == [
+        (product, group[0], 3) for group in ("abc", "xyz") for product in group
+    ]
+
+
 def effects_by_removal(steps: Counter, channels: list[str] | None = None) -> dict:
     """Solve the chain once as it is and once without each channel."""
     states = [START, *sorted({state for state, _ in steps} - {START})]
